@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from cartcast.errors import CartcastError
 from cartcast.jobs import cycle, ingest, metrics, monitor, predict, serve, serving_table, train
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH
@@ -189,7 +191,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, path in vars(options).items()
         if name.startswith("table_") and path
     }
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     try:
         tables, output = Tables(spark, options.data, **paths), Location(spark, options.output)
         summary = options.run(tables, output, options)

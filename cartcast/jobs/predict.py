@@ -85,10 +85,10 @@ def require_full_coverage(predictions: DataFrame, users: DataFrame, catalog: Cat
     }
     sizes = predictions.selectExpr(*aliased(**SIZES)).withColumns(expected)
     coverage = with_coverage_verdict(sizes).first()
+    if not coverage.expected_rows:
+        raise InvalidDataError("there is no user with usable events, or no valid product")
     if not coverage.passed:
         raise PublishError(f"predictions do not cover users times products: {coverage.asDict()}")
-    if not coverage.actual_rows:
-        raise InvalidDataError("there is no user with usable events, or no valid product")
 
 
 def rescore_changed(tables: Tables, output: Location, model_version: int | None = None) -> DataFrame:

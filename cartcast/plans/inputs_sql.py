@@ -1,20 +1,26 @@
 """DuckDB statements for `inputs`, and the definitions that the other areas build on."""
 
+
+def up_to(column: str, highest: int) -> str:
+    """From 0 to `highest`. NaN is named because DuckDB trusts Parquet statistics, which omit it."""
+    return f"(NOT isnan({column}) AND {column} BETWEEN 0 AND {highest})"
+
+
 USABLE_EVENTS = "SELECT * FROM shop_events WHERE user_id <> '' AND product_id <> ''"
 
 DISTINCT_PRODUCTS = "SELECT DISTINCT * FROM products"
 
-VALID_PRODUCTS = """
+VALID_PRODUCTS = f"""
 SELECT DISTINCT * FROM products
 WHERE isfinite(price) AND price > 0
-  AND avg_rating BETWEEN 0 AND 5 AND popularity_score BETWEEN 0 AND 1
+  AND {up_to("avg_rating", 5)} AND {up_to("popularity_score", 1)}
 """
 
-FAILED_PRODUCT_RULES = """
+FAILED_PRODUCT_RULES = f"""
 list_filter([
     CASE WHEN isfinite(price) AND price > 0 THEN NULL ELSE 'price' END,
-    CASE WHEN avg_rating BETWEEN 0 AND 5 THEN NULL ELSE 'avg_rating' END,
-    CASE WHEN popularity_score BETWEEN 0 AND 1 THEN NULL ELSE 'popularity_score' END
+    CASE WHEN {up_to("avg_rating", 5)} THEN NULL ELSE 'avg_rating' END,
+    CASE WHEN {up_to("popularity_score", 1)} THEN NULL ELSE 'popularity_score' END
 ], lambda rule: rule IS NOT NULL)
 """
 

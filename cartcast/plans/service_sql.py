@@ -121,6 +121,13 @@ SELECT * FROM (SELECT line_id, status FROM judged) LEFT JOIN (
 ) USING (line_id)
 """
 
+STREAM_LOG_ALERTS = f"""
+SELECT date_trunc('hour', logged_at) AS hour_start, count(*) AS requests,
+       count(*) FILTER (is_error) AS errors, errors / requests AS error_rate,
+       error_rate > 0.5 AND requests >= 6 AS breached
+FROM ({INGEST_API_LOGS}) WHERE event_name = 'api_request_metric' GROUP BY hour_start
+"""
+
 METRICS_LOG_QUERY = f"""
 SELECT line_id, row_number() OVER (ORDER BY ingested_at DESC, line_id DESC) AS newest_rank,
        replica_id, make_timestamp(epoch_us(ingested_at)) AS ingested_at,

@@ -1,7 +1,7 @@
 """DuckDB statements for `serving`."""
 
 from cartcast.plans.features_sql import BASELINE, USER_TOP_AFFINITY, all_products_for
-from cartcast.plans.inputs_sql import DISTINCT_PRODUCTS, USABLE_EVENTS, VALID_PRODUCTS
+from cartcast.plans.inputs_sql import DISTINCT_PRODUCTS, USABLE_EVENTS, VALID_PRODUCTS, up_to
 from cartcast.plans.models_sql import BATCH_PREDICT_JOB, SCORE
 
 _FRESH_RANK = """(row_number() OVER (
@@ -137,9 +137,9 @@ def _first_broken_rule(mistyped: str) -> str:
             exclude_categories), lambda c: c IS NULL OR c NOT IN {_CATEGORIES}))""",
         "category": f"{_TRIMMED_CATEGORY} NOT IN {_CATEGORIES}",
         "price_range": "isnan(min_price) OR isnan(max_price) OR min_price > max_price",
-        "min_avg_rating": "min_avg_rating NOT BETWEEN 0 AND 5",
-        "min_popularity_score": "min_popularity_score NOT BETWEEN 0 AND 1",
-        "min_recommendation_score": "min_recommendation_score NOT BETWEEN 0 AND 1",
+        "min_avg_rating": f"NOT {up_to('min_avg_rating', 5)}",
+        "min_popularity_score": f"NOT {up_to('min_popularity_score', 1)}",
+        "min_recommendation_score": f"NOT {up_to('min_recommendation_score', 1)}",
     }
     branches = (f"WHEN {test} OR '{rule}' IN {mistyped} THEN '{rule}'" for rule, test in breaks.items())
     return f"CASE {' '.join(branches)} END"

@@ -1,13 +1,13 @@
 """DuckDB statements for `snapshots`."""
 
 from cartcast.plans.features_sql import BASELINE
-from cartcast.plans.inputs_sql import USABLE_EVENTS, VALID_PRODUCTS
+from cartcast.plans.inputs_sql import USABLE_EVENTS, VALID_PRODUCTS, up_to
 from cartcast.plans.models_sql import SCORE
 
-IS_ACCEPTED = """coalesce(
-    user_id <> '' AND product_id <> '' AND recommendation_score BETWEEN 0 AND 1
-    AND interactions >= 0 AND isfinite(price) AND price > 0 AND avg_rating BETWEEN 0 AND 5
-    AND popularity_score BETWEEN 0 AND 1 AND user_affinity_match IN (0, 1), false)"""
+IS_ACCEPTED = f"""coalesce(
+    user_id <> '' AND product_id <> '' AND {up_to("recommendation_score", 1)}
+    AND interactions >= 0 AND isfinite(price) AND price > 0 AND {up_to("avg_rating", 5)}
+    AND {up_to("popularity_score", 1)} AND user_affinity_match IN (0, 1), false)"""
 
 ACCEPTED_ROWS = f"SELECT * FROM prediction_snapshots WHERE {IS_ACCEPTED}"
 
@@ -44,11 +44,11 @@ USING (snapshot_file)
 SNAPSHOT_VALIDATION = f"""
 SELECT snapshot_file, count(*) AS row_count,
        row_count - count(*) FILTER (user_id <> '' AND product_id <> '') AS bad_ids,
-       row_count - count(*) FILTER (recommendation_score BETWEEN 0 AND 1) AS bad_score,
+       row_count - count(*) FILTER ({up_to("recommendation_score", 1)}) AS bad_score,
        row_count - count(*) FILTER (interactions >= 0) AS bad_interactions,
        row_count - count(*) FILTER (isfinite(price) AND price > 0) AS bad_price,
-       row_count - count(*) FILTER (avg_rating BETWEEN 0 AND 5) AS bad_rating,
-       row_count - count(*) FILTER (popularity_score BETWEEN 0 AND 1) AS bad_popularity,
+       row_count - count(*) FILTER ({up_to("avg_rating", 5)}) AS bad_rating,
+       row_count - count(*) FILTER ({up_to("popularity_score", 1)}) AS bad_popularity,
        row_count - count(*) FILTER (user_affinity_match IN (0, 1)) AS bad_affinity,
        count(*) FILTER ({IS_ACCEPTED}) AS accepted_rows,
        accepted_rows = row_count AS is_valid

@@ -25,8 +25,6 @@ def write_snapshot(predictions: DataFrame, target: Location) -> None:
 def read_snapshot(source: Location) -> DataFrame:
     """The predictions of one CSV snapshot."""
     require_well_named(source.name)
-    if not source.exists():
-        raise InvalidDataError(f"there is no snapshot {source}")
     return read_csv(source, PREDICTIONS, optional=["is_cold_start"])
 
 

@@ -36,23 +36,23 @@ class Tables:
         if unknown:
             raise CartcastError(f"no such input tables: {', '.join(unknown)}")
         self.spark = spark
-        self._folder = folder
+        self.folder = folder
         self._paths = paths
 
     def with_paths(self, **paths: str) -> "Tables":
         """The same tables, except for those given here."""
-        return Tables(self.spark, self._folder, **{**self._paths, **paths})
+        return Tables(self.spark, self.folder, **{**self._paths, **paths})
 
     def has(self, name: str) -> bool:
         """Whether a path was given for the table, or the folder holds it."""
-        return name in self._paths or (self._folder is not None and self.location(name).exists())
+        return name in self._paths or (self.folder is not None and self.location(name).exists())
 
     def location(self, name: str) -> Location:
         if name in self._paths:
             return Location(self.spark, self._paths[name])
-        if self._folder is None:
+        if self.folder is None:
             raise CartcastError(f"no location was given for the table {name}")
-        return Location(self.spark, self._folder) / f"{name}.parquet"
+        return Location(self.spark, self.folder) / f"{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
         source, schema = self.location(name), INPUT_TABLES[name]

@@ -1,14 +1,46 @@
-"""Comparing Spark results with DuckDB's and with expected rows."""
+"""Building small input tables, and comparing results with DuckDB's or with expected rows."""
 
 import math
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from cartcast.schemas import INPUT_TABLES
+from cartcast.schemas import INPUT_TABLES, MODEL_VERSIONS
+from cartcast.sources.storage import Location
+
+_WEIGHT = pa.struct(
+    {"feature": pa.string(), "mean": pa.float64(), "std": pa.float64(), "coef": pa.float64()}
+)
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "decimal(18,9)": pa.decimal128(18, 9),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+    MODEL_VERSIONS["features"]: pa.list_(_WEIGHT),
+}
+
+
+def utc(*fields: int) -> datetime:
+    return datetime(*fields, tzinfo=UTC)
+
+
+def write_table(path: Path, name: str, rows) -> None:
+    """Write rows of an input table, given as dicts or tuples; columns left out are null."""
+    schema = INPUT_TABLES[name]
+    records = [r if isinstance(r, dict) else dict(zip(schema, r, strict=False)) for r in rows]
+    fields = pa.schema({column: _ARROW_TYPES[kind] for column, kind in schema.items()})
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, fields), path)
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -65,8 +97,38 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-12) -> None:
     assert len(actual) == len(expected)
 
 
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(statement).to_arrow_table()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    expected = duckdb_over(data_dir).sql(statement).to_arrow_table()
+    expected = run_sql(statement, data_dir)
     assert result.columns == expected.column_names
-    # Figures given to two decimals may have had an exact half rounded either way.
-    assert_same_rows(result, expected, 0.0201 if ", 2)" in statement and "_ms" in statement else 1e-12)
+    assert_same_rows(result, expected)
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+def _stop_at(path_part: str, is_published: bool) -> AbstractContextManager:
+    move_to = Location.move_to
+
+    def interrupted(source: Location, target: Location) -> None:
+        is_the_spot = path_part in target.path
+        if is_published or not is_the_spot:
+            move_to(source, target)
+        if is_the_spot:
+            raise Stop(target.path)
+
+    return patch.object(Location, "move_to", interrupted)
+
+
+def stop_before_publishing(path_part: str) -> AbstractContextManager:
+    """Stop a job when it has written, but not yet published, a path with this part."""
+    return _stop_at(path_part, is_published=False)
+
+
+def stop_after_publishing(path_part: str) -> AbstractContextManager:
+    return _stop_at(path_part, is_published=True)

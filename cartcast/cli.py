@@ -59,7 +59,8 @@ def _predict(tables: Tables, output: Location, options: argparse.Namespace) -> S
     run = predict.batch_predict(
         tables, output, options.model_version, options.strict, options.run_id
     )
-    return {"snapshot": run.snapshot.path, "model_version": run.model_version, **asdict(run.serving)}
+    published = {"snapshot": run.snapshot.path, "model_version": run.model_version}
+    return published | asdict(run.serving)
 
 
 def _monitor(tables: Tables, output: Location, options: argparse.Namespace) -> Summary:

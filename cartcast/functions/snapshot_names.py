@@ -31,7 +31,11 @@ def snapshot_name(run_id: str) -> str:
     return require_well_named(f"predictions_{run_id}.csv")
 
 
+def is_well_named(name: str) -> bool:
+    return bool(re.fullmatch(_FORM, name))
+
+
 def require_well_named(name: str) -> str:
-    if not re.fullmatch(_FORM, name):
+    if not is_well_named(name):
         raise InvalidDataError(f"{name!r} is not named predictions_<14 digits>_<8 hex>.csv")
     return name

@@ -1,4 +1,4 @@
-"""The whole loop: score and publish, monitor the fresh snapshot, and retrain if it asks for that."""
+"""The whole loop: score and publish, monitor the fresh snapshot, and retrain if it is due."""
 
 from collections.abc import Callable
 from datetime import UTC, datetime

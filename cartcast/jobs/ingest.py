@@ -46,7 +46,7 @@ def ingest_events(tables: Tables, output: Location) -> Ingestion:
     """Append the good lines of delivered CSV files to `events/`."""
     ingestion = Ingestion(
         AppendTable(output / "events", {"file_name": "string", "line_no": "bigint", **SHOP_EVENTS}),
-        AppendTable(output / "quarantine" / "event_lines", {**EVENT_FILE_LINES, "status": "string"}),
+        AppendTable(output / "quarantine/event_lines", {**EVENT_FILE_LINES, "status": "string"}),
         ["file_name", "line_no"],
     )
     ingestion.load(parse_event_lines(tables.event_file_lines))
@@ -58,7 +58,7 @@ def ingest_logs(tables: Tables, output: Location) -> Ingestion:
     origin = {name: kind for name, kind in API_LOG_LINES.items() if name != "log_line"}
     ingestion = Ingestion(
         AppendTable(output / "logs", {**origin, **LOG_FIELDS}),
-        AppendTable(output / "quarantine" / "log_lines", {**API_LOG_LINES, "status": "string"}),
+        AppendTable(output / "quarantine/log_lines", {**API_LOG_LINES, "status": "string"}),
         ["line_id"],
     )
     ingestion.load(parse_lines(tables.api_log_lines))

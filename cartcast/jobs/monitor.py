@@ -15,7 +15,10 @@ from cartcast.functions.snapshot_names import (
 )
 from cartcast.jobs.common import Quarantine, concurrently
 from cartcast.operators.catalog import Catalog
+from cartcast.operators.drift import FeatureDrift
+from cartcast.operators.evaluation import snapshot_outcomes
 from cartcast.operators.events import observed_pairs
+from cartcast.operators.features import training_rows
 from cartcast.operators.monitoring import alerts, judge_snapshots
 from cartcast.operators.snapshots import accepted_rows, rejected_rows
 from cartcast.sources.scratch import materialize
@@ -25,9 +28,15 @@ from cartcast.sources.tables import Tables
 
 
 def judge(tables: Tables, snapshots: DataFrame) -> DataFrame:
-    """The verdicts on `snapshots`, against the purchases and training data of `tables`."""
+    """The verdicts on the well-named `snapshots`, by the events and catalog of `tables`."""
     pairs = materialize(observed_pairs(tables.shop_events))
-    return judge_snapshots(snapshots, pairs, Catalog(tables.products))
+    training = training_rows(pairs, Catalog(tables.products))
+    drift_report, outcomes = concurrently(
+        tables.spark,
+        lambda: materialize(FeatureDrift(training, snapshots).report()),
+        lambda: materialize(snapshot_outcomes(snapshots, pairs)),
+    )
+    return judge_snapshots(drift_report, outcomes)
 
 
 def monitor_snapshots(
@@ -46,18 +55,16 @@ def monitor_snapshots(
     """
     monitored_at = monitored_at or datetime.now(UTC)
     run_id = run_id or new_run_id(monitored_at)
-    if snapshot_file is None:
-        snapshots = tables.prediction_snapshots.where(WELL_NAMED)
-    else:
-        is_asked_for = F.col("snapshot_file") == require_well_named(snapshot_file)
-        snapshots = tables.prediction_snapshots.where(is_asked_for)
+    snapshots = tables.prediction_snapshots
+    if snapshot_file is not None:
+        snapshots = snapshots.where(F.col("snapshot_file") == require_well_named(snapshot_file))
         if accepted_rows(snapshots).isEmpty():
             raise InvalidDataError(f"the snapshot {snapshot_file} has no valid rows")
 
-    quarantine = Quarantine(output, run_id, strict)
+    invalid = rejected_rows(snapshots).where(WELL_NAMED)
     _, verdicts = concurrently(
         tables.spark,
-        lambda: quarantine.set_aside("invalid_predictions", rejected_rows(snapshots)),
+        lambda: Quarantine(output, run_id, strict).set_aside("invalid_predictions", invalid),
         lambda: materialize(judge(tables, snapshots)),
     )
     concurrently(
@@ -83,7 +90,8 @@ def read_reports(output: Location) -> DataFrame:
 
 def _write_reports(verdicts: DataFrame, folder: Location, monitored_at: datetime) -> None:
     """Write `model_performance_<hash>_<run time>_<monitoring time>.parquet` per snapshot."""
-    name = f"concat_ws('_', 'model_performance', run_hash, {RUN_DIGITS}, '{time_stamp(monitored_at)}')"
+    stamp = time_stamp(monitored_at)
+    name = f"concat_ws('_', 'model_performance', run_hash, {RUN_DIGITS}, '{stamp}')"
     reports = verdicts.selectExpr(
         "* EXCEPT (feature_drift)",
         f"timestamp('{monitored_at.astimezone(UTC).isoformat()}') AS monitored_at",

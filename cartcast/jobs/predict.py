@@ -16,7 +16,7 @@ from cartcast.operators.catalog import Catalog, check_products
 from cartcast.operators.events import observed_pairs
 from cartcast.operators.features import feature_grid, user_profiles
 from cartcast.operators.scoring import with_score
-from cartcast.operators.serving_changes import outdated_pairs
+from cartcast.operators.serving_changes import count_outside_grid, outdated_pairs
 from cartcast.operators.snapshots import SIZES, with_coverage_verdict
 from cartcast.schemas import PAIR, Schema
 from cartcast.sources.formats import from_records
@@ -59,22 +59,27 @@ def batch_predict(
     served = served_model(tables.model_versions, model_version)
     serving = ServingTable(output)
     if snapshot.exists():
-        predictions = read_snapshot(snapshot)
-    else:
-        events, catalog = tables.shop_events, Catalog(tables.products)
-        invalid = check_products(tables.products).where("NOT is_valid")
-        quarantine = Quarantine(output, run_id, strict)
-        profiles, *_ = concurrently(
-            tables.spark,
-            lambda: materialize(user_profiles(observed_pairs(events), catalog)),
-            lambda: quarantine.set_aside("invalid_products", invalid),
-            lambda: quarantine.set_aside("unusable_events", events.where(broken(HAS_IDS))),
-            lambda: serving.start_from(tables),
-        )
-        predictions = with_score(feature_grid(profiles, catalog), served.model)
-        require_full_coverage(predictions, profiles, catalog)
-        write_snapshot(predictions, snapshot)
-    return PredictionRun(snapshot, served.model_version, serving.replace(predictions))
+        replacement = serving.replace(read_snapshot(snapshot))
+        return PredictionRun(snapshot, served.model_version, replacement)
+
+    events, catalog = tables.shop_events, Catalog(tables.products)
+    invalid = check_products(tables.products).where("NOT is_valid")
+    quarantine = Quarantine(output, run_id, strict)
+    profiles, *_ = concurrently(
+        tables.spark,
+        lambda: materialize(user_profiles(observed_pairs(events), catalog)),
+        lambda: quarantine.set_aside("invalid_products", invalid),
+        lambda: quarantine.set_aside("unusable_events", events.where(broken(HAS_IDS))),
+        lambda: serving.start_from(tables),
+    )
+    predictions = with_score(feature_grid(profiles, catalog), served.model)
+    _, stale_rows = concurrently(
+        tables.spark,
+        lambda: require_full_coverage(predictions, profiles, catalog),
+        lambda: count_outside_grid(serving.read(), profiles, catalog.valid),
+    )
+    write_snapshot(predictions, snapshot)
+    return PredictionRun(snapshot, served.model_version, serving.replace(predictions, stale_rows))
 
 
 def require_full_coverage(predictions: DataFrame, users: DataFrame, catalog: Catalog) -> None:
@@ -91,7 +96,9 @@ def require_full_coverage(predictions: DataFrame, users: DataFrame, catalog: Cat
         raise PublishError(f"predictions do not cover users times products: {coverage.asDict()}")
 
 
-def rescore_changed(tables: Tables, output: Location, model_version: int | None = None) -> DataFrame:
+def rescore_changed(
+    tables: Tables, output: Location, model_version: int | None = None
+) -> DataFrame:
     """Score only the pairs that the serving table lacks or has other features for, and upsert them.
 
     Returns those pairs with their `reason`. Other stored rows, stale ones included, stay.

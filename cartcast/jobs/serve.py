@@ -6,7 +6,7 @@ from cartcast.functions.snapshot_names import new_run_id
 from cartcast.jobs.common import concurrently
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.filter_requests import parse_bodies
-from cartcast.operators.filtering import filtered_answers
+from cartcast.operators.filtering import FilteredRequests
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH
 from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls
 from cartcast.schemas import Schema
@@ -27,15 +27,19 @@ def serve_plain_requests(
     return _deliver(answers, rejected_calls(calls), output / "answers", run_id)
 
 
-def serve_filtered_requests(tables: Tables, output: Location, run_id: str | None = None) -> DataFrame:
+def serve_filtered_requests(
+    tables: Tables, output: Location, run_id: str | None = None
+) -> DataFrame:
     """Answer every POST request by the filters in its body, into `filtered_answers/`."""
     requests = materialize(parse_bodies(tables.api_requests))
     accepted, rejected = requests.where("reason IS NULL"), requests.where("reason IS NOT NULL")
-    answers = filtered_answers(accepted, tables.serving_predictions, Catalog(tables.products))
-    return _deliver(answers, rejected, output / "filtered_answers", run_id)
+    filtered = FilteredRequests(accepted, tables.serving_predictions, Catalog(tables.products))
+    return _deliver(filtered.answers(), rejected, output / "filtered_answers", run_id)
 
 
-def _deliver(answers: DataFrame, rejected: DataFrame, folder: Location, run_id: str | None) -> DataFrame:
+def _deliver(
+    answers: DataFrame, rejected: DataFrame, folder: Location, run_id: str | None
+) -> DataFrame:
     """Write both outcomes, and return what was written with `status_code` 200 or 400."""
     run_id = run_id or new_run_id()
     responses = answers.withColumnRenamed("item_count", "count")
@@ -47,6 +51,7 @@ def _deliver(answers: DataFrame, rejected: DataFrame, folder: Location, run_id:
         lambda: refused.append(rejected, run_id),
     )
     ids = ["request_id", "user_id"]
-    ok = answered.read(run_id).selectExpr(*ids, "200 AS status_code", f"* EXCEPT ({', '.join(ids)})")
+    body = [name for name in responses.columns if name not in ids]
+    ok = answered.read(run_id).selectExpr(*ids, "200 AS status_code", *body)
     bad = refused.read(run_id).selectExpr(*ids, "400 AS status_code")
     return ok.withColumnRenamed("count", "item_count").unionByName(bad, allowMissingColumns=True)

@@ -37,12 +37,17 @@ class ServingTable:
         if self._table.version < 0 and tables.has("serving_predictions"):
             self._table.replace(tables.serving_predictions)
 
-    def replace(self, predictions: DataFrame) -> Replacement:
-        """Upsert `predictions`, one per key, and delete all other keys, in one atomic step."""
+    def replace(self, predictions: DataFrame, stale_rows: int | None = None) -> Replacement:
+        """Upsert `predictions`, one per key, and delete all other keys, in one atomic step.
+
+        The keys to delete are counted for the report, unless the caller knows their number.
+        """
         before = self.read()
         rows, verify, incoming = _checked(predictions, may_be_empty=False)
         self._table.replace(rows, verify)
-        done = Replacement(incoming.get["rows"], stale_keys(before, self.read()).count())
+        if stale_rows is None:
+            stale_rows = stale_keys(before, self.read()).count()
+        done = Replacement(incoming.get["rows"], stale_rows)
         _log.info("replaced %s: %s", self._table.folder, done)
         return done
 

@@ -13,9 +13,9 @@ _WEIGHT_TOLERANCE = 1e-9
 _HALF_LIVES_PER_ERA = 32
 
 
-def leading_category(count: str) -> str:
+def leading_category(count: str, over: str = "") -> str:
     """An aggregate for the category with the highest positive `count`; null if there is none."""
-    return f"min_by(category, if({count} > 0, struct(-{count}, category), NULL))"
+    return f"(min(if({count} > 0, struct(-{count}, category), NULL)) {over}).category"
 
 
 def _categorised(pair_rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -40,9 +40,10 @@ def category_shares(pairs: DataFrame, catalog: Catalog) -> DataFrame:
 
 def top_affinity(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Each user's favourite category, its events, and how many categories reach that count."""
+    place = "rank() OVER (PARTITION BY user_id ORDER BY interaction_count DESC)"
     return (
         _category_counts(pairs, catalog)
-        .selectExpr("*", "rank() OVER (PARTITION BY user_id ORDER BY interaction_count DESC) AS place")
+        .selectExpr("*", f"{place} AS place")
         .where("place = 1")
         .groupBy("user_id")
         .agg(

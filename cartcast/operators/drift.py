@@ -86,7 +86,7 @@ def value_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         rows.groupBy(*by, *FEATURES)
         .count()
-        .selectExpr(*by, "count", f"stack({len(FEATURES)}, {named_values}) AS (feature, feature_value)")
+        .selectExpr("*", f"stack({len(FEATURES)}, {named_values}) AS (feature, feature_value)")
         .groupBy(*by, "feature", "feature_value")
         .agg(*columns(value_count="sum(count)"))
     )

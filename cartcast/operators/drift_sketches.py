@@ -47,12 +47,13 @@ def _profiles(training: DataFrame, snapshots: DataFrame, shares: str) -> DataFra
 def approximate_deciles(training: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Deciles 0 to 10 of each feature, for the training rows and for every snapshot."""
     inner = array(number(decile / 10) for decile in range(1, 10))
+    deciles = "concat(array(lowest), quantiles, array(highest))"
     return (
         _profiles(training, snapshots, inner)
         .selectExpr(
             "*",
             f"coalesce(snapshot_file, '{TRAINING}') AS source",
-            "posexplode(concat(array(lowest), quantiles, array(highest))) AS (decile, feature_value)",
+            f"posexplode({deciles}) AS (decile, feature_value)",
         )
         .select("source", "feature", "decile", "row_count", "feature_value")
     )
@@ -74,18 +75,20 @@ def approximate_ks(training: DataFrame, snapshots: DataFrame) -> DataFrame:
             "snapshot_file",
             "feature",
             f"{_KS_COEFFICIENT}D * sqrt(1D / row_count + 1D / training_rows) AS critical_value",
-            """inline(concat(transform(quantiles, v -> struct(v AS value, 1 AS step)),
-                             transform(training_quantiles, v -> struct(v AS value, -1 AS step))))""",
+            """inline(concat(
+                transform(quantiles, v -> struct(v AS value, 1 AS step)),
+                transform(training_quantiles, v -> struct(v AS value, -1 AS step))))""",
         )
     )
+    gap = f"sum(step) OVER (PARTITION BY snapshot_file, feature ORDER BY value) / {_GRID_POINTS}"
     verdict = f"""CASE
         WHEN ks_estimate - {number(KS_TOLERANCE)} > critical_value THEN 'drift'
         WHEN ks_estimate + {number(KS_TOLERANCE)} < critical_value THEN 'stable'
         ELSE 'unsure'
     END"""
     return (
-        steps.selectExpr("*", "sum(step) OVER (PARTITION BY snapshot_file, feature ORDER BY value) AS gap")
+        steps.selectExpr("*", f"{gap} AS gap")
         .groupBy("snapshot_file", "feature")
-        .agg(*columns(ks_estimate=f"max(abs(gap)) / {_GRID_POINTS}", critical_value="max(critical_value)"))
+        .agg(*columns(ks_estimate="max(abs(gap))", critical_value="max(critical_value)"))
         .selectExpr("*", f"{verdict} AS verdict")
     )

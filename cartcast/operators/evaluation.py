@@ -11,7 +11,7 @@ from cartcast.model import APPROVED, ModelVersion
 from cartcast.operators.events import IS_PURCHASE
 from cartcast.operators.ordered import running_totals
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, with_score_per_version
-from cartcast.operators.skew import salted_join, top_k
+from cartcast.operators.skew import Salting, colocate, largest_group, top_k
 from cartcast.operators.snapshots import accepted_rows, dated_runs, last_line_per_pair
 from cartcast.schemas import FEATURES, PAIR
 from cartcast.sources.scratch import materialize_measured
@@ -23,7 +23,9 @@ MIN_PRECISION_AND_RECALL = 0.5
 SWEEP_PERCENTS = range(5, 100, 5)
 
 
-def predicts_purchase(score: str = "recommendation_score", threshold: float = DECISION_THRESHOLD) -> str:
+def predicts_purchase(
+    score: str = "recommendation_score", threshold: float = DECISION_THRESHOLD
+) -> str:
     return f"{score} > {number(threshold)}"
 
 
@@ -53,8 +55,14 @@ def with_precision_and_recall(counts: DataFrame) -> DataFrame:
 
 def labelled_predictions(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     """The accepted snapshot rows whose pair was observed, with its `purchased` label."""
-    rows, labels = accepted_rows(snapshots), pairs.select(*PAIR, "purchased")
-    return salted_join(rows, labels, PAIR, ["snapshot_file", "line_no"], measure=snapshots)
+    rows, labels = accepted_rows(snapshots), pairs.select(*PAIR, "purchased").hint("merge")
+    return Salting(snapshots, PAIR).join(rows, labels, ["snapshot_file", "line_no"])
+
+
+def snapshot_outcomes(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `outcome_counts` of each snapshot that has a labelled row."""
+    labelled = labelled_predictions(snapshots, pairs)
+    return labelled.groupBy("snapshot_file").agg(*columns(**outcome_counts()))
 
 
 def threshold_sweep(
@@ -62,13 +70,16 @@ def threshold_sweep(
 ) -> DataFrame:
     """Precision and recall at each of the thresholds, all from one aggregation."""
     sweep = array(
-        struct(threshold_pct=f"{percent:d}", **outcome_counts(percent / 100)) for percent in percents
+        struct(threshold_pct=f"{percent:d}", **outcome_counts(percent / 100))
+        for percent in percents
     )
     counts = labelled.groupBy(*groups).agg(*columns(sweep=sweep))
     return with_precision_and_recall(counts.selectExpr(*groups, "inline(sweep)"))
 
 
-def classification_quality(labelled: DataFrame, groups: Sequence[str], weight: str = "1L") -> DataFrame:
+def classification_quality(
+    labelled: DataFrame, groups: Sequence[str], weight: str = "1L"
+) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and the exact ROC-AUC of each group.
 
     Rows are counted per distinct score first. Each purchase then beats the non-purchases with
@@ -147,12 +158,14 @@ def hit_rates(snapshots: DataFrame, events: DataFrame, n: int = DEFAULT_LIST_LEN
         .agg(*columns(pair_bought_at="max(event_time)"))
     )
     buyers = purchases.groupBy("user_id").agg(*columns(user_bought_at="max(pair_bought_at)"))
-    candidates = last_line_per_pair(accepted_rows(snapshots)).selectExpr(
+    user_run = ["user_id", "snapshot_file"]
+    rows = colocate(accepted_rows(snapshots), user_run, largest_group(snapshots, user_run))
+    candidates = last_line_per_pair(rows).selectExpr(
         "snapshot_file",
         *PAIR,
         "stack(2, true, recommendation_score, false, popularity_score) AS (by_model, merit)",
     )
-    listed = top_k(candidates, ["snapshot_file", "user_id", "by_model"], "merit DESC, product_id", n)
+    listed = top_k(candidates, [*user_run, "by_model"], "merit DESC, product_id", n)
     hits = (
         listed.join(purchases, list(PAIR), "left")
         .groupBy("snapshot_file", "user_id")

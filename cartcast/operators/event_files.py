@@ -9,7 +9,7 @@ from cartcast.functions.csv_line import (
 )
 from cartcast.functions.sql import once
 from cartcast.functions.times import UTC_SECONDS_FORM, parse_instant
-from cartcast.operators.skew import salted_join, top_k
+from cartcast.operators.skew import Salting, spread, top_k
 from cartcast.schemas import SHOP_EVENTS
 
 _REQUIRED = ("user_id", "product_id", "event_type")
@@ -41,7 +41,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     END"""
     values["event_time"] = parse_instant(values["event_time"], UTC_SECONDS_FORM)
     return (
-        salted_join(lines, _layouts(lines), ["file_name"], ["line_no"])
+        Salting(lines, ["file_name"])
+        .join(spread(lines, ["file_name", "line_no"]), _layouts(lines), ["line_no"])
         .selectExpr("*", f"{_LINE} AS line")
         .where("line_no > header_no AND line <> ''")
         .selectExpr("*", once(split_fields("line"), "fields"))

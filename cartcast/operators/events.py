@@ -80,9 +80,11 @@ def overview(events: DataFrame, products: DataFrame) -> DataFrame:
                   sort_array(collect_set(category)) AS categories)"""
     )
     counts = per_user.columns[1:]
-    return per_user.selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in counts)).select(
-        "*", catalog_sizes.scalar().alias("catalog")
-    ).select(*counts, "catalog.*")
+    return (
+        per_user.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
+        .withColumn("catalog", catalog_sizes.scalar())
+        .select(*counts, "catalog.*")
+    )
 
 
 def approximate_coverage(events: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ def pair_features(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     window of its own, with a null favourite, so no window is ever larger than the catalog.
     """
     per_user = "PARTITION BY user_id, uncategorised"
+    favourite = leading_category("votes", f"OVER ({per_user})")
     return (
         pairs.join(catalog.products, "product_id", "left")
         .selectExpr("*", "if(category IS NULL, product_id, NULL) AS uncategorised")
         .repartition("user_id", "uncategorised")
         .selectExpr("*", f"sum(interactions) OVER ({per_user}, category) AS votes")
-        .selectExpr("*", f"{leading_category('votes')} OVER ({per_user}) AS top_affinity_category")
+        .selectExpr("*", f"{favourite} AS top_affinity_category")
         .selectExpr("* EXCEPT (uncategorised, votes)", AFFINITY_MATCH)
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cartcast.functions import strict_json
 from cartcast.functions.rules import FILTER_REQUEST_RULES, first_broken_rule, passes
 from cartcast.functions.sql import all_of, once, trim_white_space
+from cartcast.operators.skew import spread
 from cartcast.schemas import FILTER_REQUESTS
 
 _FIELDS = {name: kind for name, kind in FILTER_REQUESTS.items() if name != "request_id"}
@@ -60,13 +61,12 @@ def parse_bodies(api_requests: DataFrame) -> DataFrame:
             for name in _FIELDS_OF_RULE.get(rule, (rule,))
         )
         rules[rule] = all_of([condition, *well_typed])
+    body = strict_json.parse_object("request_body", _BODY_KEYS.values())
+    posts = api_requests.where("http_method = 'POST'").select("request_id", "request_body")
     return (
-        api_requests.where("http_method = 'POST'")
-        .select("request_id", "request_body")
+        spread(posts, ["request_id"])
         .distinct()
-        .selectExpr(
-            "request_id", once(strict_json.parse_object("request_body", _BODY_KEYS.values()), "body")
-        )
+        .selectExpr("request_id", once(body, "body"))
         .selectExpr("*", *(f"{_read(name)} AS {name}" for name in _FIELDS))
         .selectExpr("*", f"{first_broken_rule(rules)} AS reason")
         .selectExpr(

@@ -6,30 +6,36 @@ popular products, cut to the request's limit before filtering, so the answer may
 
 from pyspark.sql import DataFrame
 
-from cartcast.functions.sql import all_of, array, columns, names_where, struct, text
+from cartcast.functions.sql import aliased, all_of, array, columns, names_where, struct, text
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.scoring import DEFAULT_LIST_LENGTH
+from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, ranked_items
 from cartcast.operators.serving import AS_FALLBACK, warm_users
 from cartcast.operators.serving_changes import as_plain
-from cartcast.operators.skew import salted_join
+from cartcast.operators.skew import Salting, max_group_rows
 from cartcast.schemas import FILTER_REQUESTS, PREDICTIONS
 
-# What a candidate must meet under each filter. `asked` is the struct of the request's filters.
+# What the candidate `c` must meet under each of the filters `asked`.
 _CONDITIONS = {
-    "categories": "array_contains(asked.categories, category)",
-    "category": "category = asked.category",
-    "exclude_categories": "array_contains(asked.exclude_categories, category) IS NOT TRUE",
-    "exclude_cold_start": "NOT is_cold_start",
-    "exclude_product_ids": "NOT array_contains(asked.exclude_product_ids, product_id)",
-    "max_price": "price <= asked.max_price",
-    "min_avg_rating": "avg_rating >= asked.min_avg_rating",
-    "min_popularity_score": "popularity_score >= asked.min_popularity_score",
-    "min_price": "price >= asked.min_price",
-    "min_recommendation_score": "recommendation_score >= asked.min_recommendation_score",
-    "only_affinity_match": "user_affinity_match = 1",
+    "categories": "array_contains(asked.categories, c.category)",
+    "category": "c.category = asked.category",
+    "exclude_categories": "array_contains(asked.exclude_categories, c.category) IS NOT TRUE",
+    "exclude_cold_start": "NOT c.is_cold_start",
+    "exclude_product_ids": "NOT array_contains(asked.exclude_product_ids, c.product_id)",
+    "max_price": "c.price <= asked.max_price",
+    "min_avg_rating": "c.avg_rating >= asked.min_avg_rating",
+    "min_popularity_score": "c.popularity_score >= asked.min_popularity_score",
+    "min_price": "c.price >= asked.min_price",
+    "min_recommendation_score": "c.recommendation_score >= asked.min_recommendation_score",
+    "only_affinity_match": "c.user_affinity_match = 1",
 }
 
-ITEM_COLUMNS = (*PREDICTIONS, "category")
+_ITEM_FIELDS = [name for name in (*PREDICTIONS, "category") if name != "user_id"]
+_CANDIDATE = f"struct(-recommendation_score AS sort_key, {', '.join(_ITEM_FIELDS)})"
+_BEST_FIRST = f"sort_array(collect_list({_CANDIDATE}))"
+
+# Checking a request's candidates costs about as much as this many plain rows.
+_WORK_PER_REQUEST = 20
+_LONGEST_LIST = 2**31 - 1
 
 
 def _is_active(name: str) -> str:
@@ -41,87 +47,85 @@ def _is_active(name: str) -> str:
     return f"asked.{name} IS NOT NULL"
 
 
-def _lets_through(name: str) -> str:
-    return f"NOT ({_is_active(name)}) OR ({_CONDITIONS[name]}) IS TRUE"
-
-
-_PASSES = all_of(map(_lets_through, _CONDITIONS))
-
-
-def _routed(requests: DataFrame, serving: DataFrame) -> DataFrame:
-    """Each request with its effective limit, its filters as `asked`, and `cold_start_flag`."""
-    packed = requests.selectExpr(
-        "request_id",
-        "user_id",
-        f"bigint(coalesce(result_limit, {DEFAULT_LIST_LENGTH})) AS result_limit",
-        f"struct({', '.join(_CONDITIONS)}) AS asked",
-    )
-    warm = warm_users(serving).selectExpr("user_id", "false AS cold_start_flag")
-    flagged = salted_join(packed, warm, ["user_id"], ["request_id"], "left")
-    return flagged.fillna(True, ["cold_start_flag"])
-
-
-def _candidates(routed: DataFrame, serving: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per routed request and candidate product."""
-    stored = catalog.with_category(as_plain(serving))
-    own = salted_join(routed.where("NOT cold_start_flag"), stored, ["user_id"], ["request_id"])
-    depth = f"least(result_limit, {max(catalog.max_products, 1)}L)"
-    popular = catalog.by_popularity().selectExpr("popularity_rank", *AS_FALLBACK)
-    fallback = (
-        routed.where("cold_start_flag")
-        .selectExpr("*", f"explode(sequence(1L, {depth})) AS popularity_rank")
-        .join(catalog.broadcast_if_small(popular), "popularity_rank")
-        .drop("popularity_rank")
-    )
-    return own.unionByName(fallback)
-
-
-def _best_passing(candidates: DataFrame) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY request_id ORDER BY recommendation_score DESC, product_id)"
-    return (
-        candidates.where(_PASSES)
-        .selectExpr("*", f"{rank} AS item_rank")
-        .where("item_rank <= result_limit")
-        .select("request_id", "item_rank", *ITEM_COLUMNS)
-    )
-
-
-def filtered_items(requests: DataFrame, serving: DataFrame, catalog: Catalog) -> DataFrame:
-    """The best candidates that pass each request's filters, ranked and cut to its limit."""
-    return _best_passing(_candidates(_routed(requests, serving), serving, catalog))
-
-
-def filtered_answers(requests: DataFrame, serving: DataFrame, catalog: Catalog) -> DataFrame:
-    """One response per request, empty ones included, with the full record of every item."""
-    routed = _routed(requests, serving)
-    item = f"struct({', '.join(ITEM_COLUMNS)})"
-    lists = (
-        _best_passing(_candidates(routed, serving, catalog))
-        .groupBy("request_id")
-        .agg(*columns(items=f"sort_array(collect_list(struct(item_rank, {item} AS item))).item"))
-    )
-    return routed.join(lists, "request_id", "left").selectExpr(
-        "request_id",
-        "user_id",
-        "cold_start_flag",
-        "coalesce(array_size(items), 0) AS item_count",
-        "asked.category",
-        "coalesce(items, array()) AS recommendations",
-    )
-
-
-def filter_audit(requests: DataFrame, serving: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per request, the filters it applied and how many candidates were left at each step."""
-    routed = _routed(requests, serving)
-    counts = (
-        _candidates(routed, serving, catalog)
-        .groupBy("request_id")
-        .agg(*columns(initial_rows="count(*)", passing_rows=f"count_if({_PASSES})"))
-    )
-    return (
-        routed.join(counts, "request_id", "left")
-        .fillna(0, ["initial_rows", "passing_rows"])
-        .selectExpr(
+def _passing(*names: str) -> str:
+    """The candidates that pass the named filters."""
+    passes = all_of(f"NOT ({_is_active(n)}) OR ({_CONDITIONS[n]}) IS TRUE" for n in names)
+    return f"filter(candidates, c -> {passes})"
+
+
+def _packed(requests: DataFrame) -> DataFrame:
+    """Each request with its effective limit, and its filters as the struct `asked`."""
+    limit = f"int(least(coalesce(result_limit, {DEFAULT_LIST_LENGTH}), {_LONGEST_LIST}))"
+    filters = f"struct({', '.join(_CONDITIONS)})"
+    return requests.selectExpr("request_id", "user_id", *aliased(result_limit=limit, asked=filters))
+
+
+class FilteredRequests:
+    """Accepted requests, each matched with its candidates.
+
+    Candidates are ranked once per user and packed into an array, which each request filters and
+    cuts where it is. So the rows of requests times candidates are never built or shuffled. A
+    user with very many stored rows has several arrays, called pages, whose results are merged.
+    """
+
+    def __init__(self, requests: DataFrame, serving: DataFrame, catalog: Catalog) -> None:
+        busy = Salting(requests, ["user_id"], work_per_row=_WORK_PER_REQUEST)
+        paging = Salting(serving, ["user_id"], "page")
+        page_rows = max_group_rows(requests.sparkSession)
+        self._is_paged = bool(paging) or catalog.max_products > page_rows
+
+        stored = serving.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+        warm = warm_users(stored).selectExpr("user_id", "false AS cold_start_flag")
+        routed = busy.join(_packed(requests), warm, ["request_id"], "left").fillna(
+            True, ["cold_start_flag"]
+        )
+        self._request_columns = routed.columns
+
+        own_pages = (
+            paging.deal(catalog.with_category(as_plain(stored)), ["product_id"])
+            .repartition("user_id", "page")
+            .groupBy("user_id", "page")
+            .agg(*columns(own=_BEST_FIRST))
+        )
+        popular_pages = (
+            catalog.by_popularity()
+            .selectExpr(f"int((popularity_rank - 1) div {page_rows}) AS page", *AS_FALLBACK)
+            .groupBy("page")
+            .agg(*columns(cold_start_flag="true", popular=_BEST_FIRST))
+        )
+        depth = f"least(result_limit, {max(catalog.max_products, 1)})"
+        page_count = f"if(cold_start_flag, int(ceil({depth} / {page_rows})), {paging.ways})"
+        wanted = routed.selectExpr("*", f"explode(sequence(0, {page_count} - 1)) AS page")
+        fallback = f"slice(popular, 1, least({depth} - page * {page_rows}, {page_rows}))"
+        self._pages = (
+            busy.join(wanted, own_pages.hint("merge"), ["request_id"], "left", also_on=["page"])
+            .join(catalog.broadcast_if_small(popular_pages), ["cold_start_flag", "page"], "left")
+            .selectExpr(
+                *routed.columns,
+                f"coalesce(if(cold_start_flag, {fallback}, own), array()) AS candidates",
+            )
+        )
+
+    def items(self) -> DataFrame:
+        """The best candidates that pass each request's filters, one row each with its rank."""
+        lists = self._results().select("request_id", "user_id", "items")
+        return ranked_items(lists).select("request_id", "item_rank", "user_id", *_ITEM_FIELDS)
+
+    def answers(self) -> DataFrame:
+        """One response per request, empty ones included, with the full record of every item."""
+        record = struct(user_id="user_id", **{name: f"c.{name}" for name in _ITEM_FIELDS})
+        return self._results().selectExpr(
+            "request_id",
+            "user_id",
+            "cold_start_flag",
+            "size(items) AS item_count",
+            "asked.category",
+            f"transform(items, c -> {record}) AS recommendations",
+        )
+
+    def audit(self) -> DataFrame:
+        """Per request, the filters it applied and how many candidates were left at each step."""
+        return self._results().selectExpr(
             "request_id",
             "cold_start_flag",
             f"{names_where({name: _is_active(name) for name in _CONDITIONS})} AS active_filters",
@@ -129,21 +133,38 @@ def filter_audit(requests: DataFrame, serving: DataFrame, catalog: Catalog) -> D
             "passing_rows",
             "least(passing_rows, result_limit) AS returned_rows",
         )
-    )
 
+    def selectivity(self) -> DataFrame:
+        """Per filter, the candidates it was applied to and how many it would remove by itself."""
+
+        def total(name: str, count: str) -> str:
+            return f"coalesce(sum(if({_is_active(name)}, {count}, 0)), 0)"
 
-def filter_selectivity(requests: DataFrame, serving: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per filter, the candidates it was applied to and how many it would remove by itself."""
-    per_filter = array(
-        struct(
-            filter_name=text(name),
-            checked_rows=f"count_if({_is_active(name)})",
-            removed_rows=f"count_if(NOT ({_lets_through(name)}))",
+        per_filter = array(
+            struct(
+                filter_name=text(name),
+                checked_rows=total(name, "size(candidates)"),
+                removed_rows=total(name, f"size(candidates) - size({_passing(name)})"),
+            )
+            for name in _CONDITIONS
+        )
+        counts = self._pages.selectExpr(f"inline({per_filter})")
+        return counts.selectExpr("*", "try_divide(removed_rows, checked_rows) AS removed_share")
+
+    def _results(self) -> DataFrame:
+        per_page = self._pages.selectExpr("*", f"{_passing(*_CONDITIONS)} AS passing").selectExpr(
+            *self._request_columns,
+            "bigint(size(candidates)) AS initial_rows",
+            "bigint(size(passing)) AS passing_rows",
+            "slice(passing, 1, least(result_limit, size(passing))) AS items",
+        )
+        if not self._is_paged:
+            return per_page
+        merged = "sort_array(flatten(collect_list(items)))"
+        return per_page.groupBy(*self._request_columns).agg(
+            *columns(
+                initial_rows="sum(initial_rows)",
+                passing_rows="sum(passing_rows)",
+                items=f"slice({merged}, 1, int(least(result_limit, sum(passing_rows))))",
+            )
         )
-        for name in _CONDITIONS
-    )
-    return (
-        _candidates(_routed(requests, serving), serving, catalog)
-        .selectExpr(f"inline({per_filter})")
-        .selectExpr("*", "try_divide(removed_rows, checked_rows) AS removed_share")
-    )

@@ -32,11 +32,11 @@ def round_summaries(results: DataFrame) -> DataFrame:
 
 def session_summaries(results: DataFrame) -> DataFrame:
     """Outcomes and latency of each session as the client saw it, to two decimals."""
-    counts = {"requests": "count(*)", **_OUTCOMES, "cold_start_responses": "sum(int(cold_start_flag))"}
+    cold_starts = "sum(int(cold_start_flag))"
+    counts = {"requests": "count(*)", **_OUTCOMES, "cold_start_responses": cold_starts}
     quantiles = {"client_p50_ms": MEDIAN, "client_p95_ms": _P95}
-    exact = aggregate_with_quantiles(
-        results, _SESSION, _OK_LATENCY, quantiles, {**counts, "client_avg_ms": f"avg({_OK_LATENCY})"}
-    )
+    aggregates = {**counts, "client_avg_ms": f"avg({_OK_LATENCY})"}
+    exact = aggregate_with_quantiles(results, _SESSION, _OK_LATENCY, quantiles, aggregates)
     rounded = (f"round({name}, 2) AS {name}" for name in ("client_avg_ms", *quantiles))
     return exact.selectExpr(*_SESSION, *counts, *rounded)
 
@@ -96,8 +96,10 @@ def compare_sessions(results: DataFrame) -> DataFrame:
         with_history, without = known(f"client_{quantile}"), cold(f"client_{quantile}")
         figures[f"known_{quantile}"] = with_history
         figures[f"cold_{quantile}"] = without
-        figures[f"delta_{quantile}"] = f"round(coalesce({without}, 0D) - coalesce({with_history}, 0D), 2)"
-    routed = f"{known('cold_start_responses')} = 0 AND {cold('cold_start_responses')} = {cold('ok')}"
+        delta = f"coalesce({without}, 0D) - coalesce({with_history}, 0D)"
+        figures[f"delta_{quantile}"] = f"round({delta}, 2)"
+    flagged = "cold_start_responses"
+    routed = f"{known(flagged)} = 0 AND {cold(flagged)} = {cold('ok')}"
     return (
         session_summaries(results)
         .groupBy("test_id")

@@ -6,6 +6,7 @@ from cartcast.functions import strict_json
 from cartcast.functions.sql import once, text
 from cartcast.functions.times import ISO_INSTANT_FORM, parse_instant
 from cartcast.operators.ordered import running_totals
+from cartcast.operators.skew import spread
 from cartcast.schemas import Schema
 from cartcast.sources.scratch import materialize_measured
 
@@ -61,7 +62,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         **{n: strict_json.typed(f"entry.`{key}`", kind) for n, (key, kind) in _LINE_FIELDS.items()},
     }
     return (
-        lines.selectExpr("*", once(strict_json.parse_object("log_line", keys), "entry"))
+        spread(lines, ["line_id"])
+        .selectExpr("*", once(strict_json.parse_object("log_line", keys), "entry"))
         .selectExpr("*", f"{instant} AS instant")
         .selectExpr("*", once(status, "status"))
         .selectExpr(
@@ -75,7 +77,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def logged_metric_snapshots(lines: DataFrame) -> DataFrame:
     """The metric snapshots that replicas logged, with `newest_rank` from 1 by time of ingestion."""
     parsed = strict_json.parse_object("log_line", ["event", *_SNAPSHOT_FIELDS])
-    values = (f"{strict_json.typed(f'entry.{n}', kind)} AS {n}" for n, kind in _SNAPSHOT_FIELDS.items())
+    values = (
+        f"{strict_json.typed(f'entry.{name}', kind)} AS {name}"
+        for name, kind in _SNAPSHOT_FIELDS.items()
+    )
     snapshots, measured = materialize_measured(
         may_be_event(lines, _SNAPSHOT_EVENT)
         .selectExpr("*", once(parsed, "entry"))

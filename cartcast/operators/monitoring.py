@@ -3,36 +3,29 @@
 from pyspark.sql import DataFrame
 
 from cartcast.functions.snapshot_names import RUN_HASH
-from cartcast.functions.sql import array, columns, struct
-from cartcast.operators.catalog import Catalog
-from cartcast.operators.drift import FeatureDrift
-from cartcast.operators.evaluation import (
-    labelled_predictions,
-    outcome_counts,
-    with_precision_and_recall,
-)
-from cartcast.operators.features import training_rows
+from cartcast.functions.sql import array, columns, once, struct
+from cartcast.operators.evaluation import outcome_counts, with_precision_and_recall
 
 _MAX_SUBJECT_LENGTH = 100
 
 
-def judge_snapshots(snapshots: DataFrame, pairs: DataFrame, catalog: Catalog) -> DataFrame:
-    """One verdict per snapshot with accepted rows; `feature_drift` holds its five drift records.
+def judge_snapshots(drift_report: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One verdict per well-named snapshot in the report; `feature_drift` holds its five records.
 
     Retraining is asked for if precision or recall is too low, or if any feature has drifted.
-    `pairs` is read twice, so it should be materialized.
     """
-    report = FeatureDrift(training_rows(pairs, catalog), snapshots).report()
-    record = f"struct({', '.join(report.columns[1:])})"
-    drift = report.groupBy("snapshot_file").agg(
-        *columns(feature_drift=f"sort_array(collect_list({record}))")
+    record = f"struct({', '.join(drift_report.columns[1:])})"
+    both = (
+        drift_report.groupBy("snapshot_file")
+        .agg(*columns(feature_drift=f"sort_array(collect_list({record}))"))
+        .selectExpr("*", once(RUN_HASH, "run_hash"))
+        .where("run_hash IS NOT NULL")
+        .join(outcomes, "snapshot_file", "left")
+        .fillna(0, list(outcome_counts()))
     )
-    counts = outcome_counts()
-    outcomes = labelled_predictions(snapshots, pairs).groupBy("snapshot_file").agg(*columns(**counts))
-    both = drift.join(outcomes, "snapshot_file", "left").fillna(0, list(counts))
     return with_precision_and_recall(both).selectExpr(
         "snapshot_file",
-        f"{RUN_HASH} AS run_hash",
+        "run_hash",
         "evaluated_rows",
         "positive_labels",
         "predicted_positives",
@@ -67,7 +60,10 @@ def alerts(verdicts: DataFrame) -> DataFrame:
     candidates = array(
         [
             _alert(
-                "data_drift", "data_drift_detected", "Features have drifted in", feature_drift="feature_drift"
+                "data_drift",
+                "data_drift_detected",
+                "Features have drifted in",
+                feature_drift="feature_drift",
             ),
             _alert(
                 "retrain",

@@ -27,7 +27,8 @@ def with_score(features: DataFrame, model: PurchaseModel) -> DataFrame:
 def with_score_per_version(features: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
     """Each row once per model, with `model_version` and that model's score."""
     if not versions:
-        return features.selectExpr("*", "0L AS model_version", "0D AS recommendation_score").limit(0)
+        nothing = features.limit(0)
+        return nothing.selectExpr("*", "0L AS model_version", "0D AS recommendation_score")
     parts = ("mean", "std", "coef")
     parameters = array(
         struct(
@@ -53,7 +54,9 @@ def _rounded(score: str, tie_decimals: int | None) -> str:
     return score if tie_decimals is None else f"double(floor({score} * 1e{tie_decimals} + 0.5D))"
 
 
-def _ranked_scores(features: DataFrame, model: PurchaseModel, tie_decimals: int | None) -> DataFrame:
+def _ranked_scores(
+    features: DataFrame, model: PurchaseModel, tie_decimals: int | None
+) -> DataFrame:
     sort_key = f"-{_rounded('recommendation_score', tie_decimals)} AS sort_key"
     return with_score(features, model).selectExpr("*", sort_key)
 
@@ -127,9 +130,12 @@ def best_products(
 def ranked_items(lists: DataFrame, items: str = "items") -> DataFrame:
     """One row per element of the `items` column, with its fields and `item_rank` from 1."""
     kept = [name for name in lists.columns if name != items]
-    return lists.selectExpr(*kept, f"posexplode_outer({items}) AS (place, item)").where(
-        "place IS NOT NULL"
-    ).selectExpr(*kept, "place + 1 AS item_rank", "item.*")
+    # A plain explode would make Spark compute the list once more, to filter out empty ones.
+    return (
+        lists.selectExpr(*kept, f"posexplode_outer({items}) AS (place, item)")
+        .where("place IS NOT NULL")
+        .selectExpr(*kept, "place + 1 AS item_rank", "item.*")
+    )
 
 
 def recommend(
@@ -141,7 +147,8 @@ def recommend(
     tie_decimals: int | None = None,
 ) -> DataFrame:
     """Ranked products for distinct `users`: by the model with history, by popularity without."""
-    known = best_products(pairs.join(users, "user_id", "left_semi"), catalog, model, n, tie_decimals)
+    history = pairs.join(users, "user_id", "left_semi")
+    known = best_products(history, catalog, model, n, tie_decimals)
     as_item = struct(
         sort_key="p.sort_key",
         product_id="p.product_id",

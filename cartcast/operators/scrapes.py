@@ -22,7 +22,7 @@ from cartcast.operators.metrics_export import (
 )
 from cartcast.operators.ordered import with_previous
 from cartcast.operators.service_metrics import COUNTERS, LATENCY_QUANTILES
-from cartcast.operators.skew import largest_group
+from cartcast.operators.skew import largest_group, spread
 
 # The service counts as healthy from this many requests on, up to this share of errors.
 MIN_REQUESTS = 6
@@ -55,10 +55,11 @@ def text_readings(scrapes: DataFrame) -> DataFrame:
         reading=f"CASE {branches} END",
         value=f"if({matches(last_word, _DECIMAL_FORM)}, try_cast({last_word} AS double), NULL)",
     )
-    usable = f"filter(zip_with({names}, samples, (name, line) -> {parsed}), s -> {is_finite('s.value')})"
+    every_sample = f"zip_with({names}, samples, (name, line) -> {parsed})"
+    usable = f"filter({every_sample}, s -> {is_finite('s.value')})"
     kept = [name for name in scrapes.columns if name != "payload"]
     return (
-        scrapes.where("scrape_format = 'text'")
+        spread(scrapes.where("scrape_format = 'text'"), ["scrape_id"])
         .selectExpr(*kept, once(samples, "samples"))
         .selectExpr(*kept, once(usable, "usable"))
         .selectExpr(

@@ -70,7 +70,8 @@ def with_latency_figures(replicas: DataFrame) -> DataFrame:
 def replica_metrics(request_log: DataFrame, window: int = LATENCY_WINDOW) -> DataFrame:
     """Per replica: all-time counters, recent latency figures, and `last_logged_at`."""
     entries = distinct_entries(request_log)
-    totals = entries.groupBy("replica_id").agg(*columns(**COUNTERS, last_logged_at="max(logged_at)"))
+    all_time = columns(**COUNTERS, last_logged_at="max(logged_at)")
+    totals = entries.groupBy("replica_id").agg(*all_time)
     latest = latest_latencies(entries, window, largest_group(request_log, ["replica_id"]))
     return with_latency_figures(totals.join(latest, "replica_id", "left")).drop("latest")
 
@@ -106,7 +107,9 @@ def approximate_daily_latency(request_log: DataFrame) -> DataFrame:
         .groupBy("log_date", "event_name")
         .agg(
             *columns(
-                latency_count="count(*)", latency_p50_ms=f"{sketch}[0]", latency_p95_ms=f"{sketch}[1]"
+                latency_count="count(*)",
+                latency_p50_ms=f"{sketch}[0]",
+                latency_p95_ms=f"{sketch}[1]",
             )
         )
     )
@@ -123,6 +126,10 @@ def cold_starts_by_cohort(request_log: DataFrame, events: DataFrame) -> DataFram
         .agg(*columns(requests="count(*)", cold_starts="count_if(is_cold_start)"))
         .join(cohorts, "user_id", "left")
         .groupBy("cohort_week")
-        .agg(*columns(requests="sum(requests)", user_count="count(*)", cold_starts="sum(cold_starts)"))
+        .agg(
+            *columns(
+                requests="sum(requests)", user_count="count(*)", cold_starts="sum(cold_starts)"
+            )
+        )
         .selectExpr("*", "cold_starts / requests AS cold_start_rate")
     )

@@ -14,7 +14,7 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import usable_events
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, ranked_items
 from cartcast.operators.serving_changes import as_plain
-from cartcast.operators.skew import salted_join, top_k
+from cartcast.operators.skew import Salting, top_k
 from cartcast.schemas import PRODUCT_FEATURES
 
 # A catalog product in the shape of a prediction, as cold users get it.
@@ -96,7 +96,7 @@ def answer_calls(
     """One answer per distinct call with a well-formed user id."""
     calls = calls.where(WELL_FORMED_USER)
     lists = user_lists(calls.select("user_id").distinct(), serving, catalog, n)
-    answered = salted_join(calls.distinct(), lists, ["user_id"], ["request_id"], measure=calls)
+    answered = Salting(calls, ["user_id"]).join(calls.distinct(), lists, ["request_id"])
     return answered.selectExpr(
         "request_id",
         "user_id",

@@ -1,7 +1,12 @@
-"""Converting predictions to and from their stored form, and finding what differs."""
+"""Converting predictions to and from their stored form, and finding what differs.
+
+Predictions compress so well that Spark would take millions of them for small enough to
+broadcast, so the joins here ask for a sort-merge.
+"""
 
 from pyspark.sql import DataFrame
 
+from cartcast.functions.sql import columns
 from cartcast.schemas import DECIMAL_COLUMNS, PAIR, PREDICTIONS, PRODUCT_FEATURES, STORED_DECIMAL
 
 # Half a unit of the last stored place is lost in storing; a whole unit is a real change.
@@ -43,7 +48,21 @@ def change_set(serving: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def stale_keys(serving: DataFrame, predictions: DataFrame) -> DataFrame:
     """The stored keys that `predictions` no longer has."""
-    return serving.select(*PAIR).join(predictions.select(*PAIR), list(PAIR), "left_anti")
+    current = predictions.select(*PAIR).hint("merge")
+    return serving.select(*PAIR).join(current, list(PAIR), "left_anti")
+
+
+def count_outside_grid(serving: DataFrame, users: DataFrame, products: DataFrame) -> int:
+    """The number of `stale_keys` against all `users` times all `products`, which stays unbuilt."""
+    listed = products.selectExpr("product_id", "true AS has_product")
+    active = users.selectExpr("user_id", "true AS has_user").distinct()
+    per_user = (
+        serving.join(listed, "product_id", "left")
+        .groupBy("user_id")
+        .agg(*columns(stored="count(*)", still_listed="count(has_product)"))
+        .join(active, "user_id", "left")
+    )
+    return per_user.selectExpr("sum(stored - if(has_user, still_listed, 0))").first()[0] or 0
 
 
 def outdated_pairs(features: DataFrame, serving: DataFrame) -> DataFrame:
@@ -55,9 +74,10 @@ def outdated_pairs(features: DataFrame, serving: DataFrame) -> DataFrame:
         "stored.user_affinity_match <> user_affinity_match",
         *(f"abs(stored.{name} - {name}) > {_STORED_PRECISION}" for name in PRODUCT_FEATURES),
     ]
-    reason = f"CASE WHEN stored IS NULL THEN 'new' WHEN {' OR '.join(differences)} THEN 'changed' END"
+    has_changed = " OR ".join(differences)
+    reason = f"CASE WHEN stored IS NULL THEN 'new' WHEN {has_changed} THEN 'changed' END"
     return (
-        features.join(stored, list(PAIR), "left")
+        features.join(stored.hint("merge"), list(PAIR), "left")
         .selectExpr(*features.columns, f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )

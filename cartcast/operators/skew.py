@@ -22,6 +22,8 @@ _PROBE_ROWS = 500
 # Only the largest groups are listed. Any other holds less than a thousandth of the rows.
 _LISTED_GROUPS = 1000
 
+_SALTS_PER_TASK = 8
+
 # Up to this k, Spark applies a filter on `row_number()` to each input partition by itself.
 _MAP_SIDE_TOP_K = 1000
 
@@ -39,9 +41,8 @@ def _hash(names: Sequence[str]) -> str:
     return f"xxhash64({', '.join(names) or 0})"
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
     """The estimated sizes of the groups above the limit, by hash of their key."""
-    limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _PROBE_ROWS / limit)
     largest = (
         rows.select(*keys)
@@ -57,7 +58,8 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """About how many rows the largest group has; the limit itself if none exceeds it."""
-    return max(_hot_groups(rows, keys).values(), default=max_group_rows(rows.sparkSession))
+    limit = max_group_rows(rows.sparkSession)
+    return max(_hot_groups(rows, keys, limit).values(), default=limit)
 
 
 def colocate(rows: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
@@ -69,37 +71,73 @@ def colocate(rows: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame
     return rows.repartition(*keys) if fits_one_task(rows, group_rows) else rows
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    measure: DataFrame | None = None,
-) -> DataFrame:
-    """Join `facts` to `lookup`, dealing the facts of each hot key over several tasks.
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every core a share of rows that are costly to parse, if they come in too few splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *keys)
+
 
-    Adaptive execution cannot split a skewed partition when the other side comes straight from
-    an aggregation, as lookups here do. Only the lookup rows of hot keys are copied.
+class Salting:
+    """Splits the hot keys of `rows` into groups that fit a task, told apart by `column`.
 
-    `spread_by` names columns that vary within a key. `measure` may stand in for `facts` when
-    the keys are counted, if it has the same keys and is cheaper to read. `how` is any join
-    type that keeps no unmatched lookup rows.
+    All other keys have the single salt 0. The object is false if no key is hot. Rows that each
+    cause as much work as many, by `work_per_row`, make a key hot that much sooner.
     """
-    hot = _hot_groups(facts if measure is None else measure, keys)
-    if not hot:
-        return facts.join(lookup, list(keys), how)
-    spark = facts.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = max_group_rows(spark)
-    # Several salts per task's worth of rows even out the tasks that the salts hash to.
-    salts = {key: 8 * min(tasks, math.ceil(size / limit)) for key, size in hot.items()}
-    by_key = ", ".join(f"{key}L, {count}" for key, count in salts.items())
-    is_hot = f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in salts)})"
-    ways = f"if({is_hot}, map({by_key})[{_hash(keys)}], 1)"
-    dealt = facts.selectExpr("*", f"int(pmod({_hash(spread_by)}, {ways})) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], column: str = "salt", work_per_row: int = 1
+    ) -> None:
+        self.keys = list(keys)
+        self.column = column
+        limit = math.ceil(max_group_rows(rows.sparkSession) / work_per_row)
+        # Several salts per task's worth of rows even out the tasks that the salts hash to.
+        self._salts = {
+            key_hash: math.ceil(_SALTS_PER_TASK * size / limit)
+            for key_hash, size in _hot_groups(rows, keys, limit).items()
+        }
+
+    def __bool__(self) -> bool:
+        return bool(self._salts)
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts, by columns that vary within a key."""
+        return rows.selectExpr("*", f"int(pmod({_hash(spread_by)}, {self.ways})) AS {self.column}")
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once for every salt of its key."""
+        return rows.selectExpr("*", f"explode(sequence(0, {self.ways} - 1)) AS {self.column}")
+
+    def join(
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
+        """Join on the keys, dealing the facts of each hot key over several tasks.
+
+        Adaptive execution cannot split a skewed partition when the other side comes straight
+        from an aggregation, as lookups here do. `how` is any join type that keeps no unmatched
+        lookup rows.
+        """
+        on = [*self.keys, *also_on]
+        if not self:
+            return facts.join(lookup, on, how)
+        salted = self.deal(facts, spread_by).join(self.copy(lookup), [*on, self.column], how)
+        return salted.drop(self.column)
+
+    @property
+    def ways(self) -> str:
+        """SQL for the number of salts that the key of a row has."""
+        if not self:
+            return "1"
+        key = _hash(self.keys)
+        hot = ", ".join(f"{key_hash}L" for key_hash in self._salts)
+        salts = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self._salts.items())
+        return f"if({key} IN ({hot}), map({salts})[{key}], 1)"
 
 
 def top_k(

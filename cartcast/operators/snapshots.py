@@ -62,7 +62,7 @@ def latest_run(snapshots: DataFrame) -> DataFrame:
 
 def last_line_per_pair(snapshots: DataFrame) -> DataFrame:
     """Of the rows that a file has for the same pair, the last."""
-    return top_k(snapshots, ["snapshot_file", *PAIR], "line_no DESC", 1).drop("item_rank")
+    return top_k(snapshots, [*PAIR, "snapshot_file"], "line_no DESC", 1).drop("item_rank")
 
 
 def run_summaries(snapshots: DataFrame) -> DataFrame:
@@ -100,8 +100,10 @@ def coverage(snapshots: DataFrame, events: DataFrame, catalog: Catalog) -> DataF
         .agg(*columns(**SIZES))
         .selectExpr("*", once(RUN_AT, "instant"), "0L AS new_users")
     )
-    arrivals = first_seen(events).groupBy(*columns(instant="first_seen")).agg(
-        *columns(new_users="count(*)")
+    arrivals = (
+        first_seen(events)
+        .groupBy(*columns(instant="first_seen"))
+        .agg(*columns(new_users="count(*)"))
     )
     timeline, measured = materialize_measured(
         runs.unionByName(arrivals, allowMissingColumns=True).where("instant IS NOT NULL"),
@@ -132,17 +134,18 @@ def diff_with_previous(snapshots: DataFrame) -> DataFrame:
     runs = scratch_table(
         with_previous(numbered, [], ["snapshot_file"], ["snapshot_file"], **size), "runs"
     )
-    content = [*PREDICTIONS]
-    rows = snapshots.join(runs.select("snapshot_file", "run_no"), "snapshot_file").fillna(
-        False, ["is_cold_start"]
+    rows = (
+        snapshots.join(runs, "snapshot_file")
+        .select("run_no", *PREDICTIONS)
+        .fillna(False, ["is_cold_start"])
     )
     # A row is the current side of its own run's comparison and the previous side of the next.
-    sides = colocate(rows.select("run_no", *content), PAIR, largest_group(snapshots, PAIR)).selectExpr(
-        *content, "stack(2, run_no, 1, run_no + 1, 0) AS (compared_run, is_current)"
+    sides = colocate(rows, PAIR, largest_group(snapshots, PAIR)).selectExpr(
+        *PREDICTIONS, "stack(2, run_no, 1, run_no + 1, 0) AS (compared_run, is_current)"
     )
     per_content = (
         sides.where(f"compared_run BETWEEN 2 AND {measured['rows']}")
-        .groupBy("compared_run", *content)
+        .groupBy("compared_run", *PREDICTIONS)
         .agg(*columns(now="sum(is_current)", before="sum(1 - is_current)"))
     )
     per_pair = per_content.groupBy("compared_run", *PAIR).agg(

@@ -51,7 +51,8 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The observed pairs that cannot become training rows, and why. `strict` fails on any."""
     tables = Tables(spark, data_dir)
-    rejected = features.rejected_pairs(features.all_pairs(tables.shop_events), Catalog(tables.products))
+    pairs = features.all_pairs(tables.shop_events)
+    rejected = features.rejected_pairs(pairs, Catalog(tables.products))
     if strict:
         require_none("rejected_pairs", rejected)
     return rejected

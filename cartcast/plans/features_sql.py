@@ -57,7 +57,8 @@ WITH aged AS (
 )
 SELECT user_id,
        first(category ORDER BY events DESC, category) AS top_category,
-       first(category ORDER BY purchases DESC, category) FILTER (purchases > 0) AS purchase_category,
+       first(category ORDER BY purchases DESC, category) FILTER (purchases > 0)
+           AS purchase_category,
        min(category) FILTER (is_heaviest) AS recent_category,
        first(weight ORDER BY category) FILTER (is_heaviest) AS recent_weight
 FROM totals GROUP BY user_id

@@ -38,7 +38,7 @@ WITH lines AS (
     FROM terminated
 ), picked AS (
     SELECT l.file_name, l.line_no,
-           coalesce(list_has_all(h.fields, ['user_id', 'product_id', 'event_type']), false) AS known,
+           list_has_all(h.fields, ['user_id', 'product_id', 'event_type']) IS TRUE AS known,
            coalesce(len(l.fields) = len(h.fields), false) AS whole,
            nullif(l.fields[list_position(h.fields, 'user_id')], '') AS user_text,
            nullif(l.fields[list_position(h.fields, 'product_id')], '') AS product_text,

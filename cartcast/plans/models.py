@@ -10,14 +10,14 @@ from cartcast.jobs.train import train_model
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.evaluation import compare_versions, predicts_purchase
 from cartcast.operators.events import observed_pairs
-from cartcast.operators.features import training_rows
+from cartcast.operators.features import feature_grid, training_rows, user_profiles
 from cartcast.operators.scoring import best_products, ranked_items, with_score
 from cartcast.operators.split import stratified_split
 from cartcast.operators.training import fit_model
 from cartcast.plans.features import training_dataset
 from cartcast.schemas import MODEL_VERSIONS, PAIR, Schema
 from cartcast.sources.formats import from_records
-from cartcast.sources.registry import ModelRegistry, registered_models
+from cartcast.sources.registry import ModelRegistry, registered_models, served_model
 from cartcast.sources.scratch import materialize, scratch_folder
 from cartcast.sources.snapshots import read_snapshot
 from cartcast.sources.tables import Tables
@@ -43,6 +43,14 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(spark, [run.version.to_record() | run.metrics], _TRAINING_SUMMARY)
 
 
+def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a scoring run would publish, as a dry run that writes nothing."""
+    tables = Tables(spark, data_dir)
+    catalog = Catalog(tables.products)
+    grid = feature_grid(user_profiles(observed_pairs(tables.shop_events), catalog), catalog)
+    return with_score(grid, served_model(tables.model_versions).model)
+
+
 def batch_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all users against all products and publish; the rows of the written snapshot."""
     run = batch_predict(Tables(spark, data_dir), scratch_folder(spark, "predict"))
@@ -87,7 +95,8 @@ def retrained_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All registered models judged on today's labelled pairs, and the best approved one."""
     registry = Tables(spark, data_dir).model_versions
-    return compare_versions(training_dataset(spark, data_dir), registry, registered_models(registry))
+    training = training_dataset(spark, data_dir)
+    return compare_versions(training, registry, registered_models(registry))
 
 
 def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

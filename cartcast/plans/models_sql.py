@@ -14,6 +14,8 @@ SELECT * EXCLUDE (model), {SCORE} AS recommendation_score
 FROM (SELECT *, ({BASELINE}) AS model FROM ({_GRID}))
 """
 
+SCORE_PAIRS = BATCH_PREDICT_JOB
+
 VERSIONED_PREDICTIONS = f"""
 SELECT model.model_version, user_id, product_id, {SCORE} AS recommendation_score
 FROM (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.functions.snapshot_names import WELL_NAMED, new_run_id
+from cartcast.functions.snapshot_names import new_run_id
 from cartcast.jobs.monitor import judge, monitor_snapshots, record_alerts
 from cartcast.operators import evaluation
 from cartcast.operators.drift import FeatureDrift
@@ -35,7 +35,7 @@ def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift and retraining alerts that the snapshots call for, recorded but not sent."""
     tables = Tables(spark, data_dir)
-    verdicts = judge(tables, tables.prediction_snapshots.where(WELL_NAMED))
+    verdicts = judge(tables, tables.prediction_snapshots)
     return record_alerts(verdicts, scratch_folder(spark, "alerts"), new_run_id())
 
 

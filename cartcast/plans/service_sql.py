@@ -147,7 +147,8 @@ WITH lines AS (
     SELECT scrape_id, line_no, regexp_extract(line, '(?s)^(.*) ', 1) AS name,
            try_cast(regexp_extract(line, ' ([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\z', 1)
                     AS DOUBLE) AS value,
-           CASE WHEN NOT contains(name, '{') THEN regexp_extract(name, '^recommendations_api_(.*)', 1)
+           CASE WHEN NOT contains(name, '{')
+                    THEN regexp_extract(name, '^recommendations_api_(.*)', 1)
                 WHEN contains(name, 'quantile="0.5"') THEN '{p50'
                 WHEN contains(name, 'quantile="0.95"') THEN '{p95' END AS reading
     FROM lines WHERE line NOT LIKE '#%'
@@ -193,7 +194,8 @@ WITH payloads AS (
                list_transform(['cold_start.total', 'errors.total', 'latency.avg_ms',
                                'latency.p50_ms', 'latency.p95_ms', 'requests.total'],
                               lambda name: 'recommendations_api.' || name),
-               lambda name: NOT list_contains(list_transform(entries, lambda e: e ->> 'metric'), name)
+               lambda name: NOT list_contains(
+                   list_transform(entries, lambda e: e ->> 'metric'), name)
            ) AS missing_metrics,
            len(list_filter(entries,
                lambda doc: coalesce({json_field("type", "DOUBLE")}, 0) NOT IN (1, 3)))::INT
@@ -256,7 +258,8 @@ def _outermost_scrapes(phase: str, direction: str) -> str:
     return f"""
     SELECT * FROM ({_READINGS}) WHERE test_phase = '{phase}'
     QUALIFY row_number() OVER (
-        PARTITION BY test_id, session_name ORDER BY scraped_at {direction}, scrape_id {direction}) = 1
+        PARTITION BY test_id, session_name
+        ORDER BY scraped_at {direction}, scrape_id {direction}) = 1
     AND coalesce(requests_total, errors_total, cold_start_total, latency_count, latency_sum_ms,
                  latency_avg_ms, latency_p50_ms, latency_p95_ms) IS NOT NULL
     """

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs.serve import serve_filtered_requests, serve_plain_requests
-from cartcast.operators import filter_requests, filtering, serving
+from cartcast.operators import filter_requests, serving
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import observed_pairs
+from cartcast.operators.filtering import FilteredRequests
 from cartcast.operators.scoring import SCORE_DECIMALS, recommend
 from cartcast.sources.registry import served_model
 from cartcast.sources.scratch import scratch_folder
@@ -14,10 +15,10 @@ from cartcast.streaming.events import track_recommendations
 from cartcast.streaming.requests import answer_requests
 
 
-def _filter_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Catalog]:
+def _filtered(spark: SparkSession, data_dir: str) -> FilteredRequests:
     tables = Tables(spark, data_dir)
     requests = filter_requests.accepted_requests(tables.filter_requests)
-    return requests, tables.serving_predictions, Catalog(tables.products)
+    return FilteredRequests(requests, tables.serving_predictions, Catalog(tables.products))
 
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,17 +99,17 @@ def request_body_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked products that pass each accepted request's own filters."""
-    return filtering.filtered_items(*_filter_inputs(spark, data_dir))
+    return _filtered(spark, data_dir).items()
 
 
 def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filters that each accepted request applied, and how many candidates they left."""
-    return filtering.filter_audit(*_filter_inputs(spark, data_dir))
+    return _filtered(spark, data_dir).audit()
 
 
 def filter_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many candidates each kind of filter removes by itself, to see which ones empty lists."""
-    return filtering.filter_selectivity(*_filter_inputs(spark, data_dir))
+    return _filtered(spark, data_dir).selectivity()
 
 
 def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:

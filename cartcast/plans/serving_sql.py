@@ -47,8 +47,8 @@ FROM ({VALID_PRODUCTS})
 
 TOP_N_PER_USER = """
 SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY recommendation_score DESC, product_id))::INT
-           AS item_rank,
+       (row_number() OVER (
+           PARTITION BY user_id ORDER BY recommendation_score DESC, product_id))::INT AS item_rank,
        product_id, recommendation_score::DOUBLE AS recommendation_score
 FROM serving_predictions QUALIFY item_rank <= 10
 """
@@ -141,7 +141,9 @@ def _first_broken_rule(mistyped: str) -> str:
         "min_popularity_score": f"NOT {up_to('min_popularity_score', 1)}",
         "min_recommendation_score": f"NOT {up_to('min_recommendation_score', 1)}",
     }
-    branches = (f"WHEN {test} OR '{rule}' IN {mistyped} THEN '{rule}'" for rule, test in breaks.items())
+    branches = (
+        f"WHEN {test} OR '{rule}' IN {mistyped} THEN '{rule}'" for rule, test in breaks.items()
+    )
     return f"CASE {' '.join(branches)} END"
 
 
@@ -170,7 +172,8 @@ def json_field(key: str, sql_type: str) -> str:
     """The top-level `key` of the column `doc`; null unless its JSON type suits `sql_type`."""
     value = f"(doc -> '{key}')"
     if sql_type == "VARCHAR[]":
-        others = f"list_filter(json_extract(doc, '$.{key}[*]'), lambda e: json_type(e) <> 'VARCHAR')"
+        elements = f"json_extract(doc, '$.{key}[*]')"
+        others = f"list_filter({elements}, lambda e: json_type(e) <> 'VARCHAR')"
         suits = f"json_type({value}) = 'ARRAY' AND len({others}) = 0"
         return f"if({suits}, try_cast({value} AS VARCHAR[]), NULL)"
     suits = f"json_type({value}) IN {_JSON_TYPES[sql_type]}"
@@ -191,7 +194,9 @@ _BODY_FIELDS = (
     ("min_popularity_score", "min_popularity_score", "DOUBLE", "min_popularity_score"),
     ("min_recommendation_score", "min_recommendation_score", "DOUBLE", "min_recommendation_score"),
 )
-_BODY_VALUES = ", ".join(f"{json_field(key, kind)} AS {name}" for name, key, kind, _ in _BODY_FIELDS)
+_BODY_VALUES = ", ".join(
+    f"{json_field(key, kind)} AS {name}" for name, key, kind, _ in _BODY_FIELDS
+)
 _MISTYPED = ", ".join(
     f"if({name} IS NULL AND json_type(doc -> '{key}') <> 'NULL', '{rule}', '')"
     for name, key, _, rule in _BODY_FIELDS

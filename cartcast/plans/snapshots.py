@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.errors import InvalidDataError
 from cartcast.jobs.serving_table import ServingTable, latest_predictions, serve_latest_snapshot
-from cartcast.operators import snapshots
+from cartcast.operators import serving_changes, snapshots
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.evaluation import score_audit
-from cartcast.operators.serving_changes import change_set
 from cartcast.sources.registry import served_model
 from cartcast.sources.scratch import scratch_folder
 from cartcast.sources.snapshots import SnapshotArchive
@@ -52,7 +51,15 @@ def snapshot_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """What serving the newest snapshot would insert, update and delete. Writes nothing."""
     tables = Tables(spark, data_dir)
-    return change_set(tables.serving_predictions, latest_predictions(tables.prediction_snapshots))
+    newest = latest_predictions(tables.prediction_snapshots)
+    return serving_changes.change_set(tables.serving_predictions, newest)
+
+
+def stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys to delete from an outside key/value store that is to serve the newest snapshot."""
+    tables = Tables(spark, data_dir)
+    newest = snapshots.accepted_rows(snapshots.latest_run(tables.prediction_snapshots))
+    return serving_changes.stale_keys(tables.serving_predictions, newest)
 
 
 def replace_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,5 @@ SELECT coalesce(o.user_id, n.user_id) AS user_id,
 FROM serving_predictions o
 FULL JOIN ({REPLACE_SERVING_TABLE}) n ON n.user_id = o.user_id AND n.product_id = o.product_id
 """
+
+STALE_KEYS = f"SELECT user_id, product_id FROM ({SERVING_CHANGE_SET}) WHERE change_type = 'delete'"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import InvalidDataError
-from cartcast.functions.snapshot_names import WELL_NAMED, require_well_named
+from cartcast.functions.snapshot_names import is_well_named, require_well_named
 from cartcast.schemas import PREDICTION_SNAPSHOTS, PREDICTIONS, ddl
 from cartcast.sources.formats import from_records, read_csv, write_csv
 from cartcast.sources.scratch import scratch_table
@@ -35,7 +35,8 @@ def snapshot_as_table(source: Location) -> DataFrame:
     """
     parts = F.lit([part.name for part in source.children()])
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    line_no = F.shiftleft(F.array_position(parts, F.col("_metadata.file_name")), _ROW_BITS) + row_in_task
+    part_no = F.array_position(parts, F.col("_metadata.file_name"))
+    line_no = F.shiftleft(part_no, _ROW_BITS) + row_in_task
     rows = read_snapshot(source).select(
         F.lit(source.name).alias("snapshot_file"), line_no.alias("line_no"), "*"
     )
@@ -58,7 +59,9 @@ class SnapshotArchive:
 
         One Spark job writes them all out of sight; then each is renamed into place.
         """
-        fresh = snapshots.where(WELL_NAMED).where(~F.col("snapshot_file").isin(self.runs()))
+        names = {name for (name,) in snapshots.select("snapshot_file").distinct().collect()}
+        missing = sorted(filter(is_well_named, names - set(self.runs())))
+        fresh = snapshots.where(F.col("snapshot_file").isin(missing))
         staging = self.folder.staging_area()
         fresh.write.partitionBy("snapshot_file").parquet(staging.path)
         for run in staging.children():

@@ -94,7 +94,8 @@ def track_windows(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
         windows.upsert(windowed_metrics(affected, WINDOW_SECONDS), batch_id)
 
     window_no = f"unix_seconds({window_start('logged_at', WINDOW_SECONDS)}) div {WINDOW_SECONDS}"
-    log = tables.stream("request_log", pace.files_per_batch).selectExpr("*", f"{window_no} AS window_no")
+    log = tables.stream("request_log", pace.files_per_batch)
+    log = log.selectExpr("*", f"{window_no} AS window_no")
     run_stream(log.select(*_KEPT_ENTRIES), refresh, output, pace)
     return windows.read()
 
@@ -119,7 +120,8 @@ def track_replicas(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> D
             )
             kept = before.selectExpr("replica_id", "inline(latest)")
             latest = latest_latencies(kept.union(entries.select(*kept.columns)))
-            replicas.upsert(with_latency_figures(totals.join(latest, "replica_id", "left")), batch_id)
+            merged = with_latency_figures(totals.join(latest, "replica_id", "left"))
+            replicas.upsert(merged, batch_id)
 
     log = tables.stream("request_log", pace.files_per_batch)
     run_stream(distinct_entries(log), merge, output, pace)

@@ -45,7 +45,9 @@ def run_stream(
         query.stop()
 
 
-def keep_current(aggregated: DataFrame, table: KeyedTable, output: Location, pace: Pace) -> DataFrame:
+def keep_current(
+    aggregated: DataFrame, table: KeyedTable, output: Location, pace: Pace
+) -> DataFrame:
     """Upsert the groups of a streaming aggregation into `table` whenever they change."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from cartcast.functions.rules import PREDICTION_RULES, broken, passes
 from cartcast.functions.snapshot_names import WELL_NAMED
-from cartcast.functions.sql import array, columns, number, struct, text
+from cartcast.functions.sql import array, columns, number, once, struct, text
 from cartcast.functions.statistics import bin_totals
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.drift import training_baseline, with_stability_index
 from cartcast.operators.evaluation import (
-    labelled_predictions,
     outcome_counts,
+    snapshot_outcomes,
     with_precision_and_recall,
 )
 from cartcast.operators.events import observed_pairs
@@ -53,20 +53,17 @@ def track_quality(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
 
     def add(rows: DataFrame, batch_id: int) -> None:
         sizes = rows.groupBy("snapshot_file").agg(*columns(**_ROW_COUNTS))
-        outcomes = (
-            labelled_predictions(rows, labels).groupBy("snapshot_file").agg(*columns(**outcome_counts()))
-        )
         totals = (
             reports.read()
             .unionByName(sizes, allowMissingColumns=True)
-            .unionByName(outcomes, allowMissingColumns=True)
+            .unionByName(snapshot_outcomes(rows, labels), allowMissingColumns=True)
             .groupBy("snapshot_file")
             .agg(*columns(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}))
+            .selectExpr("*", once(WELL_NAMED, "well_named"))
         )
-        reports.upsert(with_precision_and_recall(totals), batch_id)
+        reports.upsert(with_precision_and_recall(totals.where("well_named")), batch_id)
 
-    rows = tables.stream("prediction_snapshots", pace.files_per_batch).where(WELL_NAMED)
-    run_stream(rows, add, output, pace)
+    run_stream(tables.stream("prediction_snapshots", pace.files_per_batch), add, output, pace)
     return reports.read().drop("positive_labels", "predicted_positives", "true_positives")
 
 

@@ -117,7 +117,9 @@ def _event_files() -> list:
         "blank_header.csv": ["", header],
         "header_only.csv": [header],
     }
-    return [(name, 3 * n - 2, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    return [
+        (name, 3 * n - 2, line) for name, lines in files.items() for n, line in enumerate(lines)
+    ]
 
 
 def _prediction(pick: random.Random, user, product, number=float) -> list:
@@ -178,7 +180,8 @@ def _filters(pick: random.Random) -> dict:
         "only_affinity_match": [True, False],
         "exclude_cold_start": [True, False],
     }
-    asked = {name: pick.choice(choices[name]) for name in pick.sample(list(choices), pick.randrange(4))}
+    names = pick.sample(list(choices), pick.randrange(4))
+    asked = {name: pick.choice(choices[name]) for name in names}
     return {"user_id": pick.choice([GUEST] * 25 + USERS * 4 + ODD_USERS), **asked}
 
 
@@ -224,19 +227,25 @@ def _log_lines(pick: random.Random) -> list:
     lines += [line(metric, "2026-03-25T11:00:00Z", is_error=True, latency_ms=12)] * 5
     lines += [line(metric, time, is_error=True) for time in times]
     lines += [line(event) for event in ("", None, 7, " padded ", "é\n\"quoted\"")]
-    lines += [line("done", count=value, latency_ms=value, user_id=value) for value in (3, 3.0, "3", [3])]
-    lines += [line(snapshot, None, requests_total=n, errors_total=n / 2, latency_p50_ms=n) for n in range(9)]
-    lines += [line(snapshot).replace("api_", "\\u0061pi_"), line("other", detail={"event": snapshot})]
-    lines += [line(snapshot)[:-1], line(snapshot) + "}", line(metric, latency_ms=NAN), "", "[]", "204"]
+    lines += [line("done", count=v, latency_ms=v, user_id=v) for v in (3, 3.0, "3", [3])]
+    lines += [
+        line(snapshot, None, requests_total=n, errors_total=n / 2, latency_p50_ms=n)
+        for n in range(9)
+    ]
+    lines += [line(snapshot).replace("api_", "\\u0061pi_"), line("x", detail={"event": snapshot})]
+    lines += [line(snapshot)[:-1], line(snapshot) + "}", line(metric, latency_ms=NAN)]
+    lines += ["", "[]", "204"]
     lines += ["Traceback (most recent call last):", line(metric).replace("event", "Event")]
     return [(n, "A", pick.choice([START, _moment(pick)]), text) for n, text in enumerate(lines)]
 
 
 def _text_payload(pick: random.Random) -> str | None:
     names = ["requests_total", "errors_total", "cold_start_total"] * 3
-    names += ["latency_avg_ms", "latency_ms_count", "latency_ms_sum", "Requests_total", "errors_total "]
-    names += ['latency_ms{quantile="0.5"}', 'x{a="b c",quantile="0.95"}', 'errors_total{code="500"}']
-    values = ["0", "3", "6.0", "12.", "4e1", "1.2E+2", "+77", "NaN", "+Inf", "1e999", "0x10", "5d", ""]
+    names += ["latency_avg_ms", "latency_ms_count", "latency_ms_sum"]
+    names += ['latency_ms{quantile="0.5"}', 'x{a="b c",quantile="0.95"}']
+    names += ["Requests_total", "errors_total ", 'errors_total{code="500"}']
+    values = ["0", "3", "6.0", "12.", "4e1", "1.2E+2", "+77"]
+    values += ["NaN", "+Inf", "1e999", "0x10", "5d", ""]
     lines = [
         f"{pick.choice(['', '', '', ' \t', '# '])}recommendations_api_{name} {pick.choice(values)}"
         for name in pick.sample(names, 15)
@@ -250,8 +259,8 @@ def _series_payloads() -> list:
     names += ["latency.avg_ms", "latency.p50_ms", "latency.p95_ms"]
     point = {"timestamp": 1, "value": 0}
     good = [{"metric": f"recommendations_api.{n}", "type": 3, "points": [point]} for n in names]
-    extras = [good[0], {**good[0], "type": 1.0}, {**good[0], "type": "1"}, {**good[0], "type": True}]
-    extras += [{**good[0], "points": points} for points in ([], point, [{"value": 1}, point], [None])]
+    extras = [{**good[0], "type": kind} for kind in (3, 1.0, "1", True)]
+    extras += [{**good[0], "points": p} for p in ([], point, [{"value": 1}, point], [None])]
     documents = [{"series": [*good, extra]} for extra in [*extras, None, 5, {}]]
     documents += [{"series": value} for value in (good[2:], [], None, "x", good[0])] + [good, {}]
     return [*map(json.dumps, documents), json.dumps({"series": good})[:-1], None]
@@ -260,7 +269,8 @@ def _series_payloads() -> list:
 def _scrapes(pick: random.Random) -> list:
     def labels() -> tuple:
         session = pick.choice(["known_users", "cold_start"])
-        return pick.choice([(None,) * 3, (pick.randrange(4), session, pick.choice(["before", "after"]))])
+        phase = pick.choice(["before", "after"])
+        return pick.choice([(None, None, None), (pick.randrange(4), session, phase)])
 
     payloads = [("text", _text_payload(pick)) for _ in range(120)]
     payloads += [("series", payload) for payload in _series_payloads()]
@@ -277,10 +287,8 @@ def _load_tests(pick: random.Random) -> list:
         return test, session, pick.randrange(1, 3), GUEST, status, latency, flag, ""
 
     sessions = ["known_users", "cold_start", "cold_start", "Cold_start"]
-    rows = [
-        call(pick.choice([0, 0, 0, 1, 2, 3]), pick.choice(sessions), pick.choice([200] * 4 + [0, 504]))
-        for _ in range(200)
-    ]
+    tests, statuses = [0, 0, 0, 1, 2, 3], [200] * 4 + [0, 504]
+    rows = [call(*map(pick.choice, (tests, sessions, statuses))) for _ in range(200)]
     return [*rows, *rows[:10], call(8, "known_users", 200), call(9, "cold_start", 0)]
 
 

@@ -54,7 +54,8 @@ def test_a_constant_feature_is_scaled_by_one(spark, make_tables):
 
 
 def test_no_scaler_is_fitted_without_rows(spark, make_tables):
-    assert features.scaler_fit(spark, make_tables(shop_events=[], products=PRODUCTS).folder).isEmpty()
+    folder = make_tables(shop_events=[], products=PRODUCTS).folder
+    assert features.scaler_fit(spark, folder).isEmpty()
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])

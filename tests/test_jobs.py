@@ -89,8 +89,9 @@ def test_coverage_notices_a_missing_user(spark, make_tables):
 def test_a_bad_snapshot_leaves_the_serving_table_as_it_was(make_tables, output, price):
     old = ("u", "p", False, 1, *[Decimal(1)] * 3, 1, Decimal("0.5"))
     new = (SNAPSHOT, 1, "v", "p", False, 1, price, 1.0, 1.0, 1, 0.5)
+    tables = make_tables(serving_predictions=[old], prediction_snapshots=[new])
     with pytest.raises(PublishError):
-        serve_latest_snapshot(make_tables(serving_predictions=[old], prediction_snapshots=[new]), output)
+        serve_latest_snapshot(tables, output)
     assert_same_rows(ServingTable(output).read(), [old])
 
 

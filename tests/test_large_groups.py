@@ -11,7 +11,7 @@ import pytest
 from cartcast.functions.statistics import MEDIAN, Quantile
 from cartcast.operators.ordered import running_totals, with_previous
 from cartcast.operators.quantiles import aggregate_with_quantiles
-from cartcast.operators.skew import largest_group, max_group_rows, salted_join, top_k
+from cartcast.operators.skew import Salting, largest_group, max_group_rows, top_k
 from tests.support import assert_same_rows
 
 _pick = random.Random(3)
@@ -79,14 +79,14 @@ def test_exact_quantiles(rows, either_plan):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, rows, tiny_tasks, how):
     lookup = spark.sql("FROM VALUES ('hot', 1), ('hot', 2), (NULL, 3), ('absent', 4) t(key, tag)")
-    salted = salted_join(rows, lookup, ["key"], ["id"], how)
+    salted = Salting(rows, ["key"]).join(rows, lookup, ["id"], how)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     facts = spark.range(1_200_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     lookup = facts.select("key").distinct().hint("merge")
-    joined = salted_join(facts, lookup, ["key"], ["id"])
+    joined = Salting(facts, ["key"]).join(facts, lookup, ["id"])
     tasks = joined.selectExpr("spark_partition_id() AS task", "int(key = -1) AS is_hot")
     hot_rows = [row[1] for row in tasks.groupBy("task").sum("is_hot").collect()]
     assert sum(hot_rows) == 400_000

@@ -23,7 +23,10 @@ def test_quality_measures_count_ties_half(spark):
         """FROM VALUES ('a', 1, 0.9D), ('a', 1, 0.5D), ('a', 0, 0.5D), ('a', 0, 0.7D), ('b', 0, 0D)
            t(run, purchased, recommendation_score)"""
     )
-    expected = [("a", 4, 1, 1, 1, 1, 0.5, 0.5, 0.5, 0.625), ("b", 1, 0, 0, 0, 1, 1.0, 0.0, 0.0, None)]
+    expected = [
+        ("a", 4, 1, 1, 1, 1, 0.5, 0.5, 0.5, 0.625),
+        ("b", 1, 0, 0, 0, 1, 1.0, 0.0, 0.0, None),
+    ]
     assert_same_rows(classification_quality(rows, ["run"]), expected)
 
 
@@ -50,7 +53,8 @@ def test_drift_measures_agree_with_numpy(spark, either_plan):
         e, a = (np.maximum(np.histogram(side, edges)[0] / len(side), 1e-6) for side in sides)
         cdfs = [np.searchsorted(side, np.concatenate(sides), "right") / len(side) for side in sides]
         row = report[feature]
-        assert [row.training_median, row.prediction_median] == pytest.approx([*map(np.median, sides)])
+        medians = [row.training_median, row.prediction_median]
+        assert medians == pytest.approx([np.median(side) for side in sides])
         assert row.psi == pytest.approx(((a - e) * np.log(a / e)).sum())
         assert row.ks_statistic == pytest.approx(np.abs(cdfs[0] - cdfs[1]).max())
     assert [name for name in FEATURES if not report[name].drift_detected] == ["popularity_score"]
@@ -130,4 +134,5 @@ def test_alerts_agree_with_the_verdicts(spark, sample_dir):
         assert payload[flags[alert.alert_type]] is True
         if alert.alert_type == "data_drift":
             sent = [{"snapshot_file": alert.snapshot_file, **r} for r in payload["feature_drift"]]
-            assert_same_rows(sent, [r for r in records if r["snapshot_file"] == alert.snapshot_file])
+            reported = [r for r in records if r["snapshot_file"] == alert.snapshot_file]
+            assert_same_rows(sent, reported)

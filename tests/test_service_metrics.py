@@ -18,7 +18,8 @@ START = utc(2026, 3, 25)
 
 
 def entry(number, latency, replica="a", second=0, is_error=False, is_cold=False):
-    return number, replica, START + timedelta(seconds=second), "done", None, latency, is_error, is_cold
+    logged_at = START + timedelta(seconds=second)
+    return number, replica, logged_at, "done", None, latency, is_error, is_cold
 
 
 def test_figures_of_three_requests(make_tables):
@@ -30,11 +31,11 @@ def test_figures_of_three_requests(make_tables):
 
 @pytest.mark.parametrize("window", [1, 7, 150])
 def test_replay_matches_a_request_by_request_count(make_tables, either_plan, window):
-    pick = random.Random(window)
+    pick, unusual = random.Random(window), [None] * 5 + [1e18]
     log = [
         entry(
             number,
-            None if 900 < number < 1400 else pick.choice([pick.random()] * 30 + [None] * 5 + [1e18]),
+            None if 900 < number < 1400 else pick.choice([pick.random()] * 30 + unusual),
             pick.choice("aaaaaab"),
             max(number, 500) // 3,
             pick.choice([True, False, None]),

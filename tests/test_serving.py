@@ -48,12 +48,16 @@ def test_plain_requests_are_answered_as_json(make_tables, output):
         0: answer(USER, False, 0.95, 0.8),
         1: answer(NEWCOMER, True, 0.9, 0.7),
     }
-    assert json_lines(output / "answers/rejected") == {2: {"user_id": "nobody", "reason": "user_id"}}
+    rejected = json_lines(output / "answers/rejected")
+    assert rejected == {2: {"user_id": "nobody", "reason": "user_id"}}
 
 
 def test_filtered_requests_are_answered_with_full_records(make_tables, output):
     bodies = [{"category": " esporte "}, {"min_price": 99}, {"min_price": True}]
-    calls = [(n, None, "POST", None, json.dumps({"user_id": USER, **b})) for n, b in enumerate(bodies)]
+    calls = [
+        (number, None, "POST", None, json.dumps({"user_id": USER, **body}))
+        for number, body in enumerate(bodies)
+    ]
     tables = make_tables(api_requests=calls, serving_predictions=SERVING, products=PRODUCTS)
     serve_filtered_requests(tables, output)
     answers = json_lines(output / "filtered_answers/accepted")

@@ -91,7 +91,8 @@ def test_distinct_counts(spark, folder):
     counts = run_sql(
         f"""SELECT grouping(day) = 1, day, count(*), count(DISTINCT user_id),
                    count(DISTINCT product_id), count(DISTINCT (user_id, product_id))
-            FROM (SELECT *, make_timestamp(epoch_us(event_time))::DATE AS day FROM ({USABLE_EVENTS}))
+            FROM (SELECT *, make_timestamp(epoch_us(event_time))::DATE AS day
+                  FROM ({USABLE_EVENTS}))
             GROUP BY ROLLUP (day)""",
         folder,
     )

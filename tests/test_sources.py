@@ -60,7 +60,8 @@ def test_a_csv_snapshot_is_numbered_in_the_order_of_its_parts(spark, tmp_path):
 
 
 def test_scratch_goes_to_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    in_use = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", in_use)
     assert scratch_folder(spark, "trial").path.startswith(configured)
 
 

@@ -46,9 +46,11 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, odd_dir, tmp_p
     deliver(1)
     deliver(2)
     for table in written_tables:
-        with pytest.raises(StreamingQueryException, match="Stop"), stop_after_publishing(f"/{table}/"):
+        stop = stop_after_publishing(f"/{table}/")
+        with pytest.raises(StreamingQueryException, match="Stop"), stop:
             job(tables, output, Pace(files_per_batch=1))
-    assert_matches_sql(job(tables, output, Pace(files_per_batch=1)), sql_statements()[name], odd_dir)
+    result = job(tables, output, Pace(files_per_batch=1))
+    assert_matches_sql(result, sql_statements()[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -34,7 +34,8 @@ class Optimum:
             self.weights -= 0.5 * np.linalg.solve(curvature, gradient)
 
     def _design(self, rows):
-        return np.insert((rows[list(FEATURES)].to_numpy(float) - self.mean) / self.std, 0, 1, axis=1)
+        scaled = (rows[list(FEATURES)].to_numpy(float) - self.mean) / self.std
+        return np.insert(scaled, 0, 1, axis=1)
 
     def score(self, rows):
         return np.exp(-np.logaddexp(0, -self._design(rows) @ self.weights))
@@ -112,7 +113,8 @@ def test_retrained_lists_are_the_best_under_the_optimum(spark, odd_dir):
     grid["exact"] = Optimum(training_rows(odd_dir)).score(grid)
     listed = models.retrained_recommendations(spark, odd_dir).toPandas()
     listed = listed.merge(grid[[*PAIR, "exact"]]).sort_values(["user_id", "item_rank"])
-    best = grid.sort_values(["user_id", "exact"], ascending=[True, False]).groupby("user_id").head(10)
+    ranked = grid.sort_values(["user_id", "exact"], ascending=[True, False])
+    best = ranked.groupby("user_id").head(10)
     for column in ("exact", "recommendation_score"):
         assert listed[column].to_numpy() == pytest.approx(best["exact"].to_numpy(), abs=1e-5)
 

@@ -14,14 +14,14 @@ from cartcast.jobs.serving_table import Replacement, ServingTable
 from cartcast.model import APPROVED, ModelVersion
 from cartcast.operators.catalog import Catalog, check_products
 from cartcast.operators.events import observed_pairs
-from cartcast.operators.features import feature_grid, user_profiles
+from cartcast.operators.features import FeatureGrid
 from cartcast.operators.scoring import with_score
 from cartcast.operators.serving_changes import count_outside_grid, outdated_pairs
 from cartcast.operators.snapshots import SIZES, with_coverage_verdict
 from cartcast.schemas import PAIR, Schema
 from cartcast.sources.formats import from_records
 from cartcast.sources.registry import registered_models, served_model
-from cartcast.sources.scratch import materialize, scratch_table
+from cartcast.sources.scratch import scratch_table
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.snapshots import read_snapshot, write_snapshot
 from cartcast.sources.storage import Location
@@ -65,27 +65,27 @@ def batch_predict(
     events, catalog = tables.shop_events, Catalog(tables.products)
     invalid = check_products(tables.products).where("NOT is_valid")
     quarantine = Quarantine(output, run_id, strict)
-    profiles, *_ = concurrently(
+    grid, *_ = concurrently(
         tables.spark,
-        lambda: materialize(user_profiles(observed_pairs(events), catalog)),
+        lambda: FeatureGrid(observed_pairs(events), catalog),
         lambda: quarantine.set_aside("invalid_products", invalid),
         lambda: quarantine.set_aside("unusable_events", events.where(broken(HAS_IDS))),
         lambda: serving.start_from(tables),
     )
-    predictions = with_score(feature_grid(profiles, catalog), served.model)
+    predictions = with_score(grid.rows(), served.model)
     _, stale_rows = concurrently(
         tables.spark,
-        lambda: require_full_coverage(predictions, profiles, catalog),
-        lambda: count_outside_grid(serving.read(), profiles, catalog.valid),
+        lambda: require_full_coverage(predictions, grid.users, catalog),
+        lambda: count_outside_grid(serving.read(), grid.users, catalog.valid),
     )
     write_snapshot(predictions, snapshot)
     return PredictionRun(snapshot, served.model_version, serving.replace(predictions, stale_rows))
 
 
 def require_full_coverage(predictions: DataFrame, users: DataFrame, catalog: Catalog) -> None:
-    """Fail unless there are predictions, and as many as `users` times valid products."""
+    """Fail unless there are predictions, and as many as distinct `users` times valid products."""
     expected = {
-        "expected_users": users.selectExpr("count(DISTINCT user_id)").scalar(),
+        "expected_users": users.selectExpr("count(*)").scalar(),
         "expected_products": catalog.valid.selectExpr("count(*)").scalar(),
     }
     sizes = predictions.selectExpr(*aliased(**SIZES)).withColumns(expected)
@@ -105,12 +105,12 @@ def rescore_changed(
     """
     model = served_model(tables.model_versions, model_version).model
     catalog, serving = Catalog(tables.products), ServingTable(output)
-    profiles, _ = concurrently(
+    grid, _ = concurrently(
         tables.spark,
-        lambda: materialize(user_profiles(observed_pairs(tables.shop_events), catalog)),
+        lambda: FeatureGrid(observed_pairs(tables.shop_events), catalog),
         lambda: serving.start_from(tables),
     )
-    outdated = outdated_pairs(feature_grid(profiles, catalog), serving.read())
+    outdated = outdated_pairs(grid.rows(), serving.read())
     rescored = scratch_table(with_score(outdated, model), "rescored")
     serving.upsert(rescored)
     return rescored
@@ -126,9 +126,8 @@ def score_versions(tables: Tables, output: Location, model_version: int | None =
         versions = [version for version in known if version.approval_status == APPROVED]
     else:
         versions = [served_model(tables.model_versions, model_version)]
-    folder, catalog = output / "scores", Catalog(tables.products)
-    profiles = materialize(user_profiles(observed_pairs(tables.shop_events), catalog))
-    features = feature_grid(profiles, catalog)
+    folder = output / "scores"
+    features = FeatureGrid(observed_pairs(tables.shop_events), Catalog(tables.products)).rows()
 
     def write(version: ModelVersion) -> None:
         number = version.model_version

@@ -8,7 +8,7 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.filter_requests import parse_bodies
 from cartcast.operators.filtering import FilteredRequests
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH
-from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls
+from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls, stored_lists
 from cartcast.schemas import Schema
 from cartcast.sources.scratch import materialize
 from cartcast.sources.sinks import AppendTable
@@ -23,7 +23,8 @@ def serve_plain_requests(
 ) -> DataFrame:
     """Answer every GET request with the user's best `n` products, into `answers/`."""
     calls = plain_calls(tables.api_requests)
-    answers = answer_calls(calls, tables.serving_predictions, Catalog(tables.products), n)
+    lists = stored_lists(tables.serving_predictions, n)
+    answers = answer_calls(calls, lists, Catalog(tables.products), n)
     return _deliver(answers, rejected_calls(calls), output / "answers", run_id)
 
 

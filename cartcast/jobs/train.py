@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cartcast.errors import ModelError
 from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.snapshot_names import new_run_id
-from cartcast.jobs.common import Quarantine, concurrently
+from cartcast.jobs.common import Quarantine
 from cartcast.model import PENDING_APPROVAL, ModelVersion, PurchaseModel
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.evaluation import classification_quality
@@ -48,19 +48,16 @@ def train_model(
         if metrics.get("run_id") == run_id:
             return TrainingRun(registry.load(number), metrics)
 
-    catalog = Catalog(tables.products)
-    pairs, observed = materialize_measured(all_pairs(tables.shop_events), rows="count(*)")
-    quarantine = Quarantine(output, run_id, strict)
-    _, known, (model, metrics) = concurrently(
-        tables.spark,
-        lambda: quarantine.set_aside("rejected_pairs", rejected_pairs(pairs, catalog)),
-        lambda: registered_models(tables.model_versions),
-        lambda: _fit_and_evaluate(training_rows(pairs.where(HAS_IDS), catalog)),
-    )
-    metrics |= {"rejected_rows": observed["rows"] - metrics["validated_rows"], "run_id": run_id}
-
+    catalog, events = Catalog(tables.products), tables.shop_events
+    known = registered_models(tables.model_versions)
     if known and known[0].model_version not in registry.versions():
         registry.register(known[0])
+
+    pairs, observed = materialize_measured(all_pairs(events), rows="count(*)")
+    Quarantine(output, run_id, strict).set_aside("rejected_pairs", rejected_pairs(pairs, catalog))
+    model, metrics = _fit_and_evaluate(training_rows(pairs.where(HAS_IDS), catalog))
+    metrics |= {"rejected_rows": observed["rows"] - metrics["validated_rows"], "run_id": run_id}
+
     number = 1 + max([0, *registry.versions(), *(version.model_version for version in known)])
     now = datetime.now(UTC).isoformat()
     version = ModelVersion(number, release_tag, PENDING_APPROVAL, now, model)

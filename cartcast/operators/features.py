@@ -11,7 +11,10 @@ from cartcast.model import PurchaseModel
 from cartcast.operators.affinity import leading_category
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import PAIR_TOTALS
+from cartcast.operators.skew import max_group_rows
 from cartcast.schemas import FEATURES, PAIR, PRODUCT_FEATURES
+from cartcast.session import parallelism
+from cartcast.sources.scratch import materialize_measured
 
 AFFINITY_MATCH = "if(category = top_affinity_category, 1, 0) AS user_affinity_match"
 
@@ -70,64 +73,60 @@ def standardised(rows: DataFrame, model: PurchaseModel) -> DataFrame:
     return rows.selectExpr(*PAIR, *scaled)
 
 
-def _block_count(catalog: Catalog) -> int:
-    return max(1, math.ceil(catalog.max_products / _PRODUCTS_PER_BLOCK))
+class FeatureGrid:
+    """Features of every user with history, or of the given distinct `users`, for every product.
 
-
-def _block(catalog: Catalog) -> str:
-    return f"int(pmod(xxhash64(product_id), {_block_count(catalog)})) AS block"
-
-
-def user_profiles(pairs: DataFrame, catalog: Catalog, users: DataFrame | None = None) -> DataFrame:
-    """Pack all that the features need of each user's history, as input to `feature_grid`.
-
-    Products are hashed into blocks of bounded size. A user has one row per block they touched,
-    with a map from product to interactions. Given distinct `users`, the result covers exactly
-    those, with or without history.
+    This is the largest table there is, so it is produced last and never shuffled. Products are
+    hashed into blocks of bounded size, and each user's history is packed into one map per block.
+    Those compact rows are laid out over the tasks first, and only then meet the block's products.
     """
-    if users is not None:
-        pairs = users.select("user_id").join(pairs, "user_id", "left")
-    entry = "if(is_valid, struct(product_id, interactions), NULL)"
-    return (
-        pair_features(pairs, catalog)
-        .groupBy("user_id", F.expr(_block(catalog)))
-        .agg(
-            *columns(
-                is_cold_start="count(interactions) = 0",
-                top_affinity_category="max(top_affinity_category)",
-                history=f"map_from_entries(collect_list({entry}))",
+
+    def __init__(self, pairs: DataFrame, catalog: Catalog, users: DataFrame | None = None) -> None:
+        self._catalog = catalog
+        self._blocks = max(1, math.ceil(catalog.max_products / _PRODUCTS_PER_BLOCK))
+        self._block = f"int(pmod(xxhash64(product_id), {self._blocks})) AS block"
+        if users is not None:
+            pairs = users.select("user_id").join(pairs, "user_id", "left")
+        entry = "if(is_valid, struct(product_id, interactions), NULL)"
+        profile = columns(
+            is_cold_start="count(interactions) = 0",
+            top_affinity_category="max(top_affinity_category)",
+            history=f"map_from_entries(collect_list({entry}))",
+        )
+        self._profiles, measured = materialize_measured(
+            pair_features(pairs, catalog).groupBy("user_id", F.expr(self._block)).agg(*profile),
+            rows="count(*)",
+        )
+        self._max_rows = measured["rows"] * catalog.max_products
+
+    @property
+    def users(self) -> DataFrame:
+        return self._profiles.select("user_id").distinct()
+
+    def rows(self, *further_columns: str) -> DataFrame:
+        """The grid, with users in descending ranges so that a sorted export needs no shuffle."""
+        spark = self._profiles.sparkSession
+        tasks = min(1 + self._max_rows // max_group_rows(spark), parallelism(spark))
+        by_block = "OVER (PARTITION BY user_id ORDER BY block)"
+        # A row also stands in for the untouched blocks next to it, whose products its map lacks.
+        user_blocks = (
+            self._profiles.repartitionByRange(tasks, F.desc("user_id"))
+            .selectExpr(
+                "user_id",
+                "is_cold_start",
+                "history",
+                "max(top_affinity_category) OVER (PARTITION BY user_id) AS top_affinity_category",
+                f"if(lag(block) {by_block} IS NULL, 0, block) AS first_block",
+                f"lead(block, 1, {self._blocks}) {by_block} - 1 AS last_block",
             )
+            .selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
         )
-    )
-
-
-def feature_grid(profiles: DataFrame, catalog: Catalog) -> DataFrame:
-    """Features of every profiled user for every valid product.
-
-    This is the largest table there is, so it is produced last and never shuffled: each user is
-    given a row for every block, and those rows are joined to the block's products. Users are
-    spread over tasks in descending ranges, which also makes a sorted export shuffle-free.
-    """
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_block = "OVER (PARTITION BY user_id ORDER BY block)"
-    # A row also stands in for the untouched blocks next to it: its map has none of their products.
-    user_blocks = (
-        profiles.repartitionByRange(tasks, F.desc("user_id"))
-        .selectExpr(
-            "user_id",
+        products = self._catalog.valid.selectExpr("*", self._block)
+        return user_blocks.join(self._catalog.broadcast_if_small(products), "block").selectExpr(
+            *PAIR,
             "is_cold_start",
-            "history",
-            "max(top_affinity_category) OVER (PARTITION BY user_id) AS top_affinity_category",
-            f"if(lag(block) {by_block} IS NULL, 0, block) AS first_block",
-            f"lead(block, 1, {_block_count(catalog)}) {by_block} - 1 AS last_block",
+            "coalesce(history[product_id], 0L) AS interactions",
+            *PRODUCT_FEATURES,
+            AFFINITY_MATCH,
+            *further_columns,
         )
-        .selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
-    )
-    products = catalog.broadcast_if_small(catalog.valid.selectExpr("*", _block(catalog)))
-    return user_blocks.join(products, "block").selectExpr(
-        *PAIR,
-        "is_cold_start",
-        "coalesce(history[product_id], 0L) AS interactions",
-        *PRODUCT_FEATURES,
-        AFFINITY_MATCH,
-    )

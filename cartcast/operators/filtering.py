@@ -11,7 +11,7 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, ranked_items
 from cartcast.operators.serving import AS_FALLBACK, warm_users
 from cartcast.operators.serving_changes import as_plain
-from cartcast.operators.skew import Salting, max_group_rows
+from cartcast.operators.skew import Salting, max_group_rows, narrow_to
 from cartcast.schemas import FILTER_REQUESTS, PREDICTIONS
 
 # What the candidate `c` must meet under each of the filters `asked`.
@@ -70,11 +70,11 @@ class FilteredRequests:
 
     def __init__(self, requests: DataFrame, serving: DataFrame, catalog: Catalog) -> None:
         busy = Salting(requests, ["user_id"], work_per_row=_WORK_PER_REQUEST)
-        paging = Salting(serving, ["user_id"], "page")
+        paging = Salting(serving, ["user_id"])
         page_rows = max_group_rows(requests.sparkSession)
         self._is_paged = bool(paging) or catalog.max_products > page_rows
 
-        stored = serving.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+        stored = narrow_to(serving, requests, "user_id")
         warm = warm_users(stored).selectExpr("user_id", "false AS cold_start_flag")
         routed = busy.join(_packed(requests), warm, ["request_id"], "left").fillna(
             True, ["cold_start_flag"]
@@ -82,7 +82,8 @@ class FilteredRequests:
         self._request_columns = routed.columns
 
         own_pages = (
-            paging.deal(catalog.with_category(as_plain(stored)), ["product_id"])
+            catalog.with_category(as_plain(stored))
+            .selectExpr("*", f"{paging.salt(['product_id'])} AS page")
             .repartition("user_id", "page")
             .groupBy("user_id", "page")
             .agg(*columns(own=_BEST_FIRST))
@@ -94,7 +95,7 @@ class FilteredRequests:
             .agg(*columns(cold_start_flag="true", popular=_BEST_FIRST))
         )
         depth = f"least(result_limit, {max(catalog.max_products, 1)})"
-        page_count = f"if(cold_start_flag, int(ceil({depth} / {page_rows})), {paging.ways})"
+        page_count = f"if(cold_start_flag, int(ceil({depth} / {page_rows})), {paging.salts})"
         wanted = routed.selectExpr("*", f"explode(sequence(0, {page_count} - 1)) AS page")
         fallback = f"slice(popular, 1, least({depth} - page * {page_rows}, {page_rows}))"
         self._pages = (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from cartcast.functions.sql import aliased, columns
 from cartcast.operators.skew import fits_one_task, largest_group
+from cartcast.session import parallelism
 from cartcast.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
@@ -35,7 +36,7 @@ def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Dat
     Range bounds come from a sample, so the result is checkpointed: every later step, and every
     retry of one, must see the same slices.
     """
-    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
     key = ", ".join([*groups, "spark_partition_id() AS place"])
     return materialize(
         rows.repartitionByRange(slices, *groups, *order).selectExpr("*", f"struct({key}) AS _slice")

@@ -8,7 +8,7 @@ from cartcast.functions.sql import array, columns, number, struct
 from cartcast.functions.statistics import logistic_score
 from cartcast.model import ModelVersion, PurchaseModel
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.features import pair_features
+from cartcast.operators.features import FeatureGrid, pair_features
 from cartcast.operators.skew import top_k
 from cartcast.schemas import FEATURES
 
@@ -75,22 +75,16 @@ def best_products(
     leaders of the favourite category, and the leaders outside it. Work grows with the observed
     pairs and not with the catalog.
 
+    That holds unless history lowers a score: then any number of leaders may drop out for a user,
+    and all products are scored.
+
     Scores that agree to `tie_decimals` places tie, and ties go by product id.
     """
-    touched = _ranked_scores(pair_features(pairs, catalog), model, tie_decimals)
-    users = touched.groupBy("user_id").agg(
-        *columns(
-            top_affinity_category="max(top_affinity_category)",
-            touched=f"collect_list(if(is_valid, {_ITEM}, NULL))",
-        )
-    )
-
-    # Where history raises a score, a touched leader stays ahead of everything it led. Where
-    # history lowers it, each touched product may let one more untouched product in.
-    depth = n
     if model.weight("interactions").coef < 0:
-        depth += users.selectExpr("coalesce(max(size(touched)), 0)").first()[0]
+        grid = FeatureGrid(pairs, catalog).rows("top_affinity_category", "true AS is_valid")
+        return _best_per_user(_ranked_scores(grid, model, tie_decimals), n)
 
+    touched = _best_per_user(_ranked_scores(pair_features(pairs, catalog), model, tie_decimals), n)
     untouched = catalog.valid.selectExpr(
         "*", "0L AS interactions", "explode(array(0, 1)) AS user_affinity_match"
     )
@@ -98,35 +92,47 @@ def best_products(
         _ranked_scores(untouched, model, tie_decimals),
         ["category", "user_affinity_match"],
         "sort_key, product_id",
-        depth,
+        n,
     )
     inside = (
         leaders.where("user_affinity_match = 1")
         .groupBy(*columns(top_affinity_category="category"))
         .agg(*columns(inside=f"collect_list({_ITEM})"))
     )
-    # No category has more than `depth` leaders, so twice as many leave `depth` outside any one.
+    # No category has more than n leaders, so twice as many leave n outside any one of them.
     outside = (
         leaders.where("user_affinity_match = 0")
         .orderBy("sort_key", "product_id")
-        .limit(2 * depth)
+        .limit(2 * n)
         .selectExpr(f"collect_list(struct(category, {_ITEM} AS item))")
     )
     others = "filter(outside, o -> (o.category = top_affinity_category) IS NOT TRUE).item"
+    # A touched leader that is not among the best touched ones stays out anyway: n of those beat it.
     fresh = f"""filter(concat(coalesce(inside, array()), {others}),
-                       i -> NOT array_contains(touched_ids, i.product_id))"""
+                       i -> NOT array_contains(items.product_id, i.product_id))"""
     return (
-        users.selectExpr("*", "touched.product_id AS touched_ids")
-        .join(inside, "top_affinity_category", "left")
+        touched.join(catalog.broadcast_if_small(inside), "top_affinity_category", "left")
         .withColumn("outside", outside.scalar())
         .selectExpr(
             "user_id",
             "top_affinity_category",
-            f"slice(sort_array(concat(touched, {fresh})), 1, {n:d}) AS items",
+            f"slice(sort_array(concat(items, {fresh})), 1, {n:d}) AS items",
         )
     )
 
 
+def _best_per_user(scored: DataFrame, n: int) -> DataFrame:
+    """Every user's favourite category, and their `n` best valid rows in order as `items`."""
+    # Only some of a user's rows carry the favourite, so those are cut apart from the others.
+    order = "if(is_valid, sort_key, NULL) NULLS LAST, product_id"
+    best = f"slice(sort_array(collect_list(if(is_valid, {_ITEM}, NULL))), 1, {n:d})"
+    return (
+        top_k(scored, ["user_id", "top_affinity_category"], order, n)
+        .groupBy("user_id")
+        .agg(*columns(top_affinity_category="max(top_affinity_category)", items=best))
+    )
+
+
 def ranked_items(lists: DataFrame, items: str = "items") -> DataFrame:
     """One row per element of the `items` column, with its fields and `item_rank` from 1."""
     kept = [name for name in lists.columns if name != items]

@@ -14,7 +14,7 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import usable_events
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, ranked_items
 from cartcast.operators.serving_changes import as_plain
-from cartcast.operators.skew import Salting, top_k
+from cartcast.operators.skew import Salting, narrow_to, top_k
 from cartcast.schemas import PRODUCT_FEATURES
 
 # A catalog product in the shape of a prediction, as cold users get it.
@@ -65,45 +65,37 @@ def best_stored(serving: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     return as_plain(top_k(serving, ["user_id"], "recommendation_score DESC, product_id", n))
 
 
-def user_lists(
-    users: DataFrame, serving: DataFrame, catalog: Catalog, n: int = DEFAULT_LIST_LENGTH
-) -> DataFrame:
-    """Add `cold_start_flag` and the ranked `recommendations` to distinct `users`."""
-    stored = serving.join(users, "user_id", "left_semi")
-    ranked = "sort_array(collect_list(struct(item_rank, struct(product_id, score) AS item))).item"
-    own = (
-        best_stored(stored, n)
-        .withColumnRenamed("recommendation_score", "score")
+def stored_lists(serving: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+    """Each warm user's best products as the array `own`. Rows are cut before they are shuffled."""
+    item = "struct(product_id, recommendation_score AS score)"
+    return (
+        best_stored(serving, n)
         .groupBy("user_id")
-        .agg(*columns(own=ranked))
-        .join(warm_users(stored), "user_id")
+        .agg(*columns(own=f"sort_array(collect_list(struct(item_rank, {item} AS item))).item"))
+        .join(warm_users(serving), "user_id")
     )
+
+
+def _with_fallback(rows: DataFrame, catalog: Catalog, n: int) -> DataFrame:
+    """Turn `own` into an answer, with the most popular products where it is null."""
     fallback = "transform(popular, p -> struct(p.product_id, p.popularity_score AS score))"
-    return (
-        users.join(own, "user_id", "left")
-        .withColumn("popular", catalog.most_popular(n))
-        .selectExpr(
-            *users.columns,
-            "own IS NULL AS cold_start_flag",
-            f"coalesce(own, {fallback}) AS recommendations",
-        )
+    return rows.withColumn("popular", catalog.most_popular(n)).selectExpr(
+        "* EXCEPT (own, popular)",
+        "own IS NULL AS cold_start_flag",
+        "if(own IS NULL, size(popular), size(own)) AS item_count",
+        f"coalesce(own, {fallback}) AS recommendations",
     )
 
 
 def answer_calls(
-    calls: DataFrame, serving: DataFrame, catalog: Catalog, n: int = DEFAULT_LIST_LENGTH
+    calls: DataFrame, lists: DataFrame, catalog: Catalog, n: int = DEFAULT_LIST_LENGTH
 ) -> DataFrame:
-    """One answer per distinct call with a well-formed user id."""
+    """One answer per distinct call with a well-formed user id, from the `stored_lists`."""
     calls = calls.where(WELL_FORMED_USER)
-    lists = user_lists(calls.select("user_id").distinct(), serving, catalog, n)
-    answered = Salting(calls, ["user_id"]).join(calls.distinct(), lists, ["request_id"])
-    return answered.selectExpr(
-        "request_id",
-        "user_id",
-        "cold_start_flag",
-        "array_size(recommendations) AS item_count",
-        "recommendations",
+    matched = Salting(calls, ["user_id"], work_per_row=n).join(
+        calls.distinct(), lists, ["request_id"], "left"
     )
+    return _with_fallback(matched.select("request_id", "user_id", "own"), catalog, n)
 
 
 def fallback_rows(
@@ -117,7 +109,8 @@ def fallback_rows(
 
 def stored_predictions(users: DataFrame, serving: DataFrame, catalog: Catalog) -> DataFrame:
     """All stored rows of the `users`, with plain numbers and product categories."""
-    return catalog.with_category(as_plain(serving.join(users, "user_id", "left_semi")))
+    found = Salting(serving, ["user_id"]).join(serving, users, ["product_id"], "left_semi")
+    return catalog.with_category(as_plain(found))
 
 
 def group_users(users: DataFrame, serving: DataFrame, events: DataFrame) -> DataFrame:
@@ -142,6 +135,7 @@ def group_users(users: DataFrame, serving: DataFrame, events: DataFrame) -> Data
 
 def first_events(users: DataFrame, events: DataFrame, n: int = 3) -> DataFrame:
     """The `n` earliest events of each of the `users`, and how many events they have in all."""
+    events = narrow_to(events, users, "user_id")
     order = "event_time NULLS LAST, product_id NULLS LAST, event_type NULLS LAST"
     counts = events.groupBy("user_id").agg(*columns(event_count="count(*)")).join(users, "user_id")
     return (
@@ -183,9 +177,9 @@ def product_exposure(
 
     Each user's list is weighted by their number of requests instead of being repeated.
     """
-    lists = user_lists(requests_per_user(api_requests), serving, catalog, n)
+    users = requests_per_user(api_requests).join(stored_lists(serving, n), "user_id", "left")
     return (
-        ranked_items(lists, "recommendations")
+        ranked_items(_with_fallback(users, catalog, n), "recommendations")
         .groupBy("product_id")
         .agg(
             *columns(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.sql import columns
+from cartcast.session import parallelism
 
 MAX_GROUP_ROWS_SETTING = "spark.cartcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -22,8 +23,12 @@ _PROBE_ROWS = 500
 # Only the largest groups are listed. Any other holds less than a thousandth of the rows.
 _LISTED_GROUPS = 1000
 
+# Several salts per task's worth of rows even out the tasks that the salts hash to.
 _SALTS_PER_TASK = 8
 
+# Keys are broadcast as 8-byte hashes, so their number bounds their size.
+_BROADCAST_KEYS = 1_000_000
+
 # Up to this k, Spark applies a filter on `row_number()` to each input partition by itself.
 _MAP_SIDE_TOP_K = 1000
 
@@ -79,20 +84,26 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Shed at the scan most rows whose key is not `wanted`, if few enough are wanted to broadcast.
+
+    Other rows may remain, so this only saves work ahead of a real join.
+    """
+    if wanted.limit(_BROADCAST_KEYS + 1).count() > _BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.selectExpr(f"{_hash([key])} AS wanted_hash"))
+    return rows.join(hashes, F.expr(f"{_hash([key])} = wanted_hash"), "left_semi")
+
+
 class Salting:
-    """Splits the hot keys of `rows` into groups that fit a task, told apart by `column`.
+    """Splits the hot keys of `rows` into groups that fit a task. False if no key is hot.
 
-    All other keys have the single salt 0. The object is false if no key is hot. Rows that each
-    cause as much work as many, by `work_per_row`, make a key hot that much sooner.
+    Rows that each cause as much work as many, by `work_per_row`, make a key hot that much sooner.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], column: str = "salt", work_per_row: int = 1
-    ) -> None:
-        self.keys = list(keys)
-        self.column = column
+    def __init__(self, rows: DataFrame, keys: Sequence[str], work_per_row: int = 1) -> None:
+        self._keys = list(keys)
         limit = math.ceil(max_group_rows(rows.sparkSession) / work_per_row)
-        # Several salts per task's worth of rows even out the tasks that the salts hash to.
         self._salts = {
             key_hash: math.ceil(_SALTS_PER_TASK * size / limit)
             for key_hash, size in _hot_groups(rows, keys, limit).items()
@@ -101,13 +112,15 @@ class Salting:
     def __bool__(self) -> bool:
         return bool(self._salts)
 
-    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Give each row one of its key's salts, by columns that vary within a key."""
-        return rows.selectExpr("*", f"int(pmod({_hash(spread_by)}, {self.ways})) AS {self.column}")
+    @property
+    def salts(self) -> str:
+        """SQL for how many salts a row's key needs so that none of its groups is too large."""
+        may_be_more = len(self._salts) == _LISTED_GROUPS
+        return self._salts_or(min(self._salts.values()) if may_be_more else 1)
 
-    def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once for every salt of its key."""
-        return rows.selectExpr("*", f"explode(sequence(0, {self.ways} - 1)) AS {self.column}")
+    def salt(self, spread_by: Sequence[str]) -> str:
+        """SQL for a row's salt, from 0, chosen by columns that vary within a key."""
+        return f"int(pmod({_hash(spread_by)}, {self.salts}))"
 
     def join(
         self,
@@ -120,24 +133,24 @@ class Salting:
         """Join on the keys, dealing the facts of each hot key over several tasks.
 
         Adaptive execution cannot split a skewed partition when the other side comes straight
-        from an aggregation, as lookups here do. `how` is any join type that keeps no unmatched
-        lookup rows.
+        from an aggregation, as lookups here do. Only the lookup rows of hot keys are copied.
+        `how` is any join type that keeps no unmatched lookup rows.
         """
-        on = [*self.keys, *also_on]
+        on = [*self._keys, *also_on]
         if not self:
             return facts.join(lookup, on, how)
-        salted = self.deal(facts, spread_by).join(self.copy(lookup), [*on, self.column], how)
-        return salted.drop(self.column)
+        salts = f"least({self._salts_or(1)}, {_SALTS_PER_TASK * parallelism(facts.sparkSession)})"
+        dealt = facts.selectExpr("*", f"int(pmod({_hash(spread_by)}, {salts})) AS salt")
+        copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+        return dealt.join(copied, [*on, "salt"], how).drop("salt")
 
-    @property
-    def ways(self) -> str:
-        """SQL for the number of salts that the key of a row has."""
+    def _salts_or(self, unlisted: int) -> str:
         if not self:
-            return "1"
-        key = _hash(self.keys)
+            return str(unlisted)
+        key = _hash(self._keys)
         hot = ", ".join(f"{key_hash}L" for key_hash in self._salts)
         salts = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self._salts.items())
-        return f"if({key} IN ({hot}), map({salts})[{key}], 1)"
+        return f"if({key} IN ({hot}), map({salts})[{key}], {unlisted})"
 
 
 def top_k(

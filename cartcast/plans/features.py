@@ -62,8 +62,7 @@ def requested_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of every user in a filter request for every valid product, cold users included."""
     tables = Tables(spark, data_dir)
     catalog, users = Catalog(tables.products), named_users(tables.filter_requests)
-    profiles = features.user_profiles(observed_pairs(tables.shop_events), catalog, users)
-    return features.feature_grid(profiles, catalog)
+    return features.FeatureGrid(observed_pairs(tables.shop_events), catalog, users).rows()
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:

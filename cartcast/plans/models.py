@@ -10,7 +10,7 @@ from cartcast.jobs.train import train_model
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.evaluation import compare_versions, predicts_purchase
 from cartcast.operators.events import observed_pairs
-from cartcast.operators.features import feature_grid, training_rows, user_profiles
+from cartcast.operators.features import FeatureGrid, training_rows
 from cartcast.operators.scoring import best_products, ranked_items, with_score
 from cartcast.operators.split import stratified_split
 from cartcast.operators.training import fit_model
@@ -46,9 +46,8 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a scoring run would publish, as a dry run that writes nothing."""
     tables = Tables(spark, data_dir)
-    catalog = Catalog(tables.products)
-    grid = feature_grid(user_profiles(observed_pairs(tables.shop_events), catalog), catalog)
-    return with_score(grid, served_model(tables.model_versions).model)
+    grid = FeatureGrid(observed_pairs(tables.shop_events), Catalog(tables.products))
+    return with_score(grid.rows(), served_model(tables.model_versions).model)
 
 
 def batch_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,29 @@
-"""The Spark session that the command line and the tests use.
+"""Starting a Spark session, and sizing work to the one at hand.
 
-The library itself works in any session: it sets no options and depends on neither the
-session's time zone nor its ANSI mode.
+The library works in any session, whatever its time zone or ANSI mode.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks for steps that adaptive execution cannot size.
+
+    That is the session's shuffle partitions. Where nobody chose those, it follows the cores.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
 
 def build_session(
     app_name: str = "cartcast",

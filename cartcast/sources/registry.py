@@ -50,7 +50,7 @@ class ModelRegistry:
         self.folder = folder
 
     def versions(self) -> list[int]:
-        entries = self.folder.children("version-[0-9]+")
+        entries = self.folder.children("version-*")
         return sorted(int(entry.name.removeprefix("version-")) for entry in entries)
 
     def register(self, version: ModelVersion, metrics: Mapping[str, Any] | None = None) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cartcast.errors import CartcastError
 from cartcast.functions.sql import columns
+from cartcast.session import is_local
 from cartcast.sources.storage import Location
 
 _SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise CartcastError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cartcast-")
     if not in_use:

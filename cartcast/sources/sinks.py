@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.errors import InvalidDataError
 from cartcast.schemas import Schema, ddl
 from cartcast.sources.formats import from_records
 from cartcast.sources.storage import Location
@@ -37,7 +38,7 @@ class AppendTable:
         Only stored rows within the incoming range of the first key are read, which skips most
         of the history when that key rises over time.
         """
-        if self.folder.children():
+        if self.folder.children(last=1):
             lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
             stored = self.read().where(F.col(keys[0]).between(lowest, highest))
             rows = rows.join(stored, list(keys), "left_anti")
@@ -45,7 +46,7 @@ class AppendTable:
 
     def read(self, batch: str | None = None) -> DataFrame:
         """One batch, or all of them."""
-        if not self.folder.children():
+        if not self.folder.children(last=1):
             return from_records(self.folder.spark, [], self.schema)
         source = self._partition(batch) if batch else self.folder
         rows = self.folder.spark.read.load(source.path, self._format, ddl(self.schema))
@@ -77,7 +78,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last write, or -1 before the first."""
-        writes = self._writes()
+        writes = self._writes(last=1)
         return int(writes[-1].name.partition("-")[0]) if writes else -1
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -104,13 +105,15 @@ class KeyedTable:
             merged = self._newest([*map(self._read_folder, live), rows])
             self._write(merged, version, "full", verify)
 
-    def _writes(self) -> list[Location]:
-        return self.folder.children("[0-9]+-(full|changes)")
+    def _writes(self, last: int) -> list[Location]:
+        return self.folder.children("[0-9]*-{full,changes}", last)
 
     def _live_writes(self) -> list[Location]:
-        writes = self._writes()
+        writes = self._writes(last=self.MAX_CHANGE_FOLDERS + 1)
         full = [place for place, folder in enumerate(writes) if folder.name.endswith("-full")]
-        return writes[full[-1] :] if full else []
+        if writes and not full:
+            raise InvalidDataError(f"{self.folder} has lost its last full write")
+        return writes[max(full, default=0) :]
 
     def _read_folder(self, folder: Location) -> DataFrame:
         return folder.spark.read.schema(ddl(self.schema)).parquet(folder.path)

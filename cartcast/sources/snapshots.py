@@ -70,7 +70,7 @@ class SnapshotArchive:
     def read(self, name: str | None = None) -> DataFrame:
         """All runs, or the named one without touching the others' files."""
         source = self.folder / f"{self._PREFIX}{require_well_named(name)}" if name else self.folder
-        if not source.children():
+        if not source.children(last=1):
             if name:
                 raise InvalidDataError(f"{name} is not in the archive {self.folder}")
             return from_records(self.folder.spark, [], PREDICTION_SNAPSHOTS)

@@ -1,7 +1,6 @@
 """Paths on any file system that Spark can reach, and all-or-nothing publishing to them."""
 
 import json
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,12 +43,11 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def children(self, pattern: str = "[^_.].*") -> list["Location"]:
-        """The entries that match, by default all visible ones, in name order."""
-        if not self.exists():
-            return []
-        names = (s.getPath().getName() for s in self._file_system.listStatus(self._hadoop_path))
-        return [self / name for name in sorted(names) if re.fullmatch(pattern, name)]
+    def children(self, glob: str = "[^_.]*", last: int | None = None) -> list["Location"]:
+        """The entries that match, by default all visible ones, in name order; or the `last` few."""
+        found = self._file_system.globStatus((self / glob)._hadoop_path) or []
+        places = range(len(found))[-last:] if last else range(len(found))
+        return [self / found[place].getPath().getName() for place in places]
 
     def parquet_columns(self) -> list[str]:
         """The columns of a Parquet table; for a single file, without starting a Spark job."""

@@ -61,7 +61,7 @@ class Tables:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
         source, schema = self.location(name), INPUT_TABLES[name]
-        if source.children():
+        if source.is_file() or source.children(last=1):
             require_columns(source.parquet_columns(), schema, source.path)
         if source.is_file():
             # The file source watches folders and patterns; this pattern matches the one file.

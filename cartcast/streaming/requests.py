@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cartcast.functions.sql import columns, number, text
-from cartcast.functions.times import HOUR, MINUTE, window_start
+from cartcast.functions.times import DAY, HOUR, MINUTE, window_start
 from cartcast.jobs.serve import REJECTED_REQUESTS
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.logs import may_be_event, parse_lines
@@ -17,9 +17,9 @@ from cartcast.operators.service_metrics import (
     windowed_metrics,
     with_latency_figures,
 )
-from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls
-from cartcast.schemas import REQUEST_LOG, Schema
-from cartcast.sources.scratch import cached
+from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls, stored_lists
+from cartcast.schemas import Schema
+from cartcast.sources.scratch import cached, scratch_table
 from cartcast.sources.sinks import AppendTable, KeyedTable
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
@@ -28,6 +28,9 @@ from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream
 WINDOW_SECONDS = 5 * MINUTE
 _REQUEST_EVENT = "api_request_metric"
 
+# A batch that touches more windows than this, five weeks' worth, has all windows recomputed.
+_MAX_NAMED_WINDOWS = 10_000
+
 ANSWER_ITEMS: Schema = {
     "request_id": "bigint",
     "item_rank": "int",
@@ -54,22 +57,20 @@ HOURLY_ERRORS: Schema = {
     "error_rate": "double",
     "breached": "boolean",
 }
-_KEPT_ENTRIES: Schema = {
-    name: kind for name, kind in REQUEST_LOG.items() if name not in ("event_name", "user_id")
-} | {"window_no": "bigint"}
 
 
 def answer_requests(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> DataFrame:
     """Answer each GET request once, one row per item, and keep the rejected ones."""
-    serving, catalog = tables.serving_predictions, Catalog(tables.products)
+    lists = scratch_table(stored_lists(tables.serving_predictions), "lists")
+    catalog = Catalog(tables.products)
     answers = AppendTable(output / "answers", ANSWER_ITEMS)
     rejected = AppendTable(output / "rejected", REJECTED_REQUESTS)
 
     def answer(calls: DataFrame, batch_id: int) -> None:
         with cached(calls):
             rejected.append(rejected_calls(calls), str(batch_id))
-            lists = answer_calls(calls, serving, catalog)
-            answers.append(ranked_items(lists, "recommendations"), str(batch_id))
+            items = ranked_items(answer_calls(calls, lists, catalog), "recommendations")
+            answers.append(items, str(batch_id))
 
     calls = plain_calls(tables.stream("api_requests", pace.files_per_batch))
     run_stream(calls.dropDuplicates(["request_id"]), answer, output, pace)
@@ -80,23 +81,32 @@ def track_windows(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
     """Keep five-minute traffic figures and exact latency quantiles current.
 
     An exact quantile needs all of a window's latencies, which is too much for one state row.
-    Entries are kept in a table instead, and the windows that a batch touches are recomputed.
+    Entries are kept in a table by day instead, and the windows that a batch touches are
+    recomputed. A replayed batch is kept twice, which is harmless: repeated entries count once.
     """
-    entries = AppendTable(output / "entries", _KEPT_ENTRIES)
+    history = output / "entries"
     windows = KeyedTable(output / "windows", WINDOW_METRICS, ["window_start"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        entries.append(batch, str(batch_id))
-        # A year has about 100,000 windows. Naming the touched ones lets Parquet skip the others.
-        touched = entries.read(str(batch_id)).select("window_no").distinct().collect()
-        wanted = ", ".join(f"{row.window_no}L" for row in touched) or "NULL"
-        affected = entries.read().where(f"window_no IN ({wanted})")
-        windows.upsert(windowed_metrics(affected, WINDOW_SECONDS), batch_id)
-
-    window_no = f"unix_seconds({window_start('logged_at', WINDOW_SECONDS)}) div {WINDOW_SECONDS}"
-    log = tables.stream("request_log", pace.files_per_batch)
-    log = log.selectExpr("*", f"{window_no} AS window_no")
-    run_stream(log.select(*_KEPT_ENTRIES), refresh, output, pace)
+        batch.write.partitionBy("day").mode("append").parquet(history.path)
+        touched = batch.select("day", "window_no").distinct().take(_MAX_NAMED_WINDOWS + 1)
+        if not touched:
+            return
+        reader = tables.spark.read.schema(batch.schema).option("basePath", history.path)
+        if len(touched) > _MAX_NAMED_WINDOWS:
+            entries = reader.parquet(history.path)
+        else:
+            entries = reader.parquet(*{f"{history}/day={day}" for day, _ in touched})
+            entries = entries.where(f"window_no IN ({', '.join(f'{no}L' for _, no in touched)})")
+        windows.upsert(windowed_metrics(entries, WINDOW_SECONDS), batch_id)
+
+    start = f"unix_seconds({window_start('logged_at', WINDOW_SECONDS)})"
+    log = tables.stream("request_log", pace.files_per_batch).selectExpr(
+        "* EXCEPT (event_name, user_id)",
+        f"{start} div {WINDOW_SECONDS} AS window_no",
+        f"{start} div {DAY} AS day",
+    )
+    run_stream(log, refresh, output, pace)
     return windows.read()
 
 

@@ -4,11 +4,13 @@ Spark replays an unfinished micro-batch under the same number. Tables store each
 that number and skip one they already have, so a restart neither loses nor doubles rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.session import SHUFFLE_PARTITIONS, parallelism
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.storage import Location
 
@@ -24,6 +26,18 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Size a new stream's state, whose partitions are fixed for good, if the session does not."""
+    is_chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.set(SHUFFLE_PARTITIONS, parallelism(spark))
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def run_stream(
     rows: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -32,13 +46,14 @@ def run_stream(
     mode: str = "append",
 ) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", (output / "checkpoint").path)
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_partitions(rows.sparkSession):
+        query = (
+            rows.writeStream.outputMode(mode)
+            .foreachBatch(on_batch)
+            .option("checkpointLocation", (output / "checkpoint").path)
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

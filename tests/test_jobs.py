@@ -36,7 +36,7 @@ def tables(spark, odd_dir):
     return Tables(spark, odd_dir)
 
 
-def test_a_stopped_prediction_run_keeps_serving_and_is_finished_by_a_rerun(tables, output):
+def test_a_stopped_prediction_keeps_serving_and_a_rerun_finishes_it(tables, output, tiny_tasks):
     with pytest.raises(Stop), stop_before_publishing("1-full"):
         batch_predict(tables, output, run_id=RUN_ID)
     assert_same_rows(ServingTable(output).read(), tables.serving_predictions)

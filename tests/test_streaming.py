@@ -11,7 +11,12 @@ from cartcast.sources.tables import Tables
 from cartcast.streaming import events, requests, snapshots
 from cartcast.streaming.runner import Pace
 from tests import odd_tables
-from tests.support import assert_matches_sql, stop_after_publishing, write_table
+from tests.support import (
+    assert_matches_sql,
+    stop_after_publishing,
+    stop_before_publishing,
+    write_table,
+)
 
 # Per query: its job, the table that streams in, and the tables that a batch writes, in order.
 STREAMS = {
@@ -22,7 +27,7 @@ STREAMS = {
         ["recommendations", "history"],
     ),
     "stream_answer_requests": (requests.answer_requests, "api_requests", ["rejected", "answers"]),
-    "stream_request_metrics": (requests.track_windows, "request_log", ["entries", "windows"]),
+    "stream_request_metrics": (requests.track_windows, "request_log", ["windows"]),
     "stream_request_totals": (requests.track_replicas, "request_log", ["replicas"]),
     "stream_log_alerts": (requests.watch_error_rate, "api_log_lines", ["hours"]),
     "stream_snapshot_monitor": (snapshots.track_quality, "prediction_snapshots", ["quality"]),
@@ -45,8 +50,8 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, odd_dir, tmp_p
     job(tables, output)
     deliver(1)
     deliver(2)
-    for table in written_tables:
-        stop = stop_after_publishing(f"/{table}/")
+    stops = [stop_after_publishing(f"/{table}/") for table in written_tables]
+    for stop in [stop_before_publishing(f"/{written_tables[0]}/"), *stops]:
         with pytest.raises(StreamingQueryException, match="Stop"), stop:
             job(tables, output, Pace(files_per_batch=1))
     result = job(tables, output, Pace(files_per_batch=1))
@@ -58,3 +63,9 @@ def test_a_stream_without_rows_gives_an_empty_table(spark, odd_dir, make_tables,
     job, source, _ = STREAMS[name]
     inbox = Path(make_tables(**{source: []}).folder)
     assert job(Tables(spark, odd_dir, **{source: str(inbox)}), output).isEmpty()
+
+
+def test_a_batch_over_very_many_windows_recomputes_all(spark, odd_dir, output, monkeypatch):
+    monkeypatch.setattr(requests, "_MAX_NAMED_WINDOWS", 3)
+    result = requests.track_windows(Tables(spark, odd_dir), output)
+    assert_matches_sql(result, sql_statements()["stream_request_metrics"], odd_dir)

@@ -148,10 +148,10 @@ def test_the_registry_keeps_the_baseline_and_every_trained_version(spark, odd_di
     assert_same_rows(quarantined, run_sql(FEATURE_VALIDATION, odd_dir))
 
 
-def test_strict_training_registers_nothing(spark, odd_dir, output):
+def test_strict_training_registers_no_new_version(spark, odd_dir, output):
     with pytest.raises(InvalidDataError):
         train_model(Tables(spark, odd_dir), output, "tag", strict=True)
-    assert ModelRegistry(output / "models").versions() == []
+    assert ModelRegistry(output / "models").versions() == [2]
 
 
 def test_training_needs_each_label_twice(make_tables, output):

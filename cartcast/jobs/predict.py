@@ -73,12 +73,13 @@ def batch_predict(
         lambda: serving.start_from(tables),
     )
     predictions = with_score(grid.rows(), served.model)
-    _, stale_rows = concurrently(
-        tables.spark,
-        lambda: require_full_coverage(predictions, grid.users, catalog),
-        lambda: count_outside_grid(serving.read(), grid.users, catalog.valid),
-    )
-    write_snapshot(predictions, snapshot)
+    with snapshot.publishing() as staging:
+        *_, stale_rows = concurrently(
+            tables.spark,
+            lambda: require_full_coverage(predictions, grid.users, catalog),
+            lambda: write_snapshot(predictions, staging),
+            lambda: count_outside_grid(serving.read(), grid.users, catalog.valid),
+        )
     return PredictionRun(snapshot, served.model_version, serving.replace(predictions, stale_rows))
 
 

@@ -6,7 +6,7 @@ popular products, cut to the request's limit before filtering, so the answer may
 
 from pyspark.sql import DataFrame
 
-from cartcast.functions.sql import aliased, all_of, array, columns, names_where, struct, text
+from cartcast.functions.sql import aliased, all_of, array, columns, names_where, once, struct, text
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, ranked_items
 from cartcast.operators.serving import AS_FALLBACK, warm_users
@@ -98,13 +98,11 @@ class FilteredRequests:
         page_count = f"if(cold_start_flag, int(ceil({depth} / {page_rows})), {paging.salts})"
         wanted = routed.selectExpr("*", f"explode(sequence(0, {page_count} - 1)) AS page")
         fallback = f"slice(popular, 1, least({depth} - page * {page_rows}, {page_rows}))"
+        candidates = f"coalesce(if(cold_start_flag, {fallback}, own), array())"
         self._pages = (
             busy.join(wanted, own_pages.hint("merge"), ["request_id"], "left", also_on=["page"])
             .join(catalog.broadcast_if_small(popular_pages), ["cold_start_flag", "page"], "left")
-            .selectExpr(
-                *routed.columns,
-                f"coalesce(if(cold_start_flag, {fallback}, own), array()) AS candidates",
-            )
+            .selectExpr(*routed.columns, once(candidates, "candidates"))
         )
 
     def items(self) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs.ingest import ingest_events
 from cartcast.operators import catalog, events
 from cartcast.schemas import SHOP_EVENTS
-from cartcast.sources.formats import write_csv
 from cartcast.sources.scratch import scratch_folder
 from cartcast.sources.tables import Tables
 
@@ -16,13 +15,6 @@ def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.outcomes(list(SHOP_EVENTS))
 
 
-def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the catalog as CSV, load that, and mark the products that the model may use."""
-    export = scratch_folder(spark, "catalog") / "products.csv"
-    write_csv(Tables(spark, data_dir).products, export)
-    return catalog.check_products(Tables(spark, products=export.path).products)
-
-
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact sizes of the event history and the catalog."""
     tables = Tables(spark, data_dir)

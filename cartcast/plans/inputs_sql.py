@@ -60,12 +60,6 @@ SELECT file_name, line_no,
 FROM picked
 """
 
-CATALOG_LOAD = f"""
-SELECT product_id, nullif(category, '') AS category, price, avg_rating, popularity_score, copies,
-       {FAILED_PRODUCT_RULES} AS failed_rules, len(failed_rules) = 0 AS is_valid
-FROM (SELECT *, count(*) AS copies FROM products GROUP BY ALL)
-"""
-
 DATASET_OVERVIEW = f"""
 SELECT (SELECT count(*) FROM shop_events) AS event_rows,
        count(*) AS usable_events,

@@ -17,6 +17,7 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
 }
 
 # A file whose values may hold line breaks cannot be split between tasks, so files stay small.

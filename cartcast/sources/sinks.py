@@ -5,6 +5,7 @@ reader sees the table as it was before a write or as it is after it.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class AppendTable:
 
 
 class KeyedTable:
-    """Holds the current rows of each key, for one writer and any number of readers.
+    """Holds the current rows of each non-null key, for one writer and any number of readers.
 
     A write is a numbered folder with either the whole table (`full`) or the rows of changed keys
     (`changes`), so an upsert costs what changed and not what is stored. Reading takes each key
@@ -84,7 +85,9 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; given `only`, those that match it in its columns, which are keys."""
         layers = [self._read_folder(folder) for folder in self._live_writes()]
-        return self._newest(layers or [from_records(self.folder.spark, [], self.schema)], only)
+        if only is not None:
+            layers = [rows.join(only.distinct(), only.columns, "left_semi") for rows in layers]
+        return self._newest(layers or [from_records(self.folder.spark, [], self.schema)])
 
     def replace(self, rows: DataFrame, verify: Verifier | None = None) -> None:
         """Make `rows` the whole table."""
@@ -118,16 +121,16 @@ class KeyedTable:
     def _read_folder(self, folder: Location) -> DataFrame:
         return folder.spark.read.schema(ddl(self.schema)).parquet(folder.path)
 
-    def _newest(self, layers: list[DataFrame], only: DataFrame | None = None) -> DataFrame:
-        rows = layers[0].selectExpr(*self.schema, "0 AS layer")
-        for place, layer in enumerate(layers[1:], start=1):
-            rows = rows.union(layer.selectExpr(*self.schema, f"{place} AS layer"))
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
-        if len(layers) > 1:
-            newest = f"max(layer) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
-            rows = rows.selectExpr("*", newest).where("layer = newest")
-        return rows.selectExpr(*self.schema)
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        """Lay changes over the whole table, which is not shuffled as long as they are small."""
+        whole, *changes = (layer.selectExpr(*self.schema) for layer in layers)
+        if not changes:
+            return whole
+        numbered = (rows.selectExpr("*", f"{n} AS layer") for n, rows in enumerate(changes))
+        changed = reduce(DataFrame.union, numbered)
+        newest = f"max(layer) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
+        current = changed.selectExpr("*", newest).where("layer = newest").selectExpr(*self.schema)
+        return current.unionByName(whole.join(changed, self.keys, "left_anti"))
 
     def _write(self, rows: DataFrame, version: int, kind: str, verify: Verifier | None) -> None:
         with (self.folder / f"{version:012d}-{kind}").publishing() as staging:

@@ -15,11 +15,9 @@ _ROW_BITS = 33
 
 
 def write_snapshot(predictions: DataFrame, target: Location) -> None:
-    """Publish a run as a folder of CSV parts which, in name order, hold the ids descending."""
-    require_well_named(target.name)
-    ordered = predictions.select(*PREDICTIONS).orderBy(F.desc("user_id"), F.desc("product_id"))
-    with target.publishing() as staging:
-        write_csv(ordered, staging)
+    """Write a run as a folder of CSV parts which, in name order, hold the ids descending."""
+    descending = [F.desc("user_id"), F.desc("product_id")]
+    write_csv(predictions.select(*PREDICTIONS).orderBy(*descending), target)
 
 
 def read_snapshot(source: Location) -> DataFrame:

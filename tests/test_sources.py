@@ -11,15 +11,17 @@ from cartcast.errors import (
     ModelError,
     PublishError,
 )
+from cartcast.operators.catalog import check_products
 from cartcast.plans.snapshots import snapshot_validation
-from cartcast.sources.formats import from_records
+from cartcast.schemas import INPUT_TABLES
+from cartcast.sources.formats import from_records, write_csv
 from cartcast.sources.registry import ARTIFACT_FILE, ModelRegistry, served_model
 from cartcast.sources.scratch import scratch_folder
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.snapshots import SnapshotArchive
 from cartcast.sources.tables import Tables
 from tests.odd_tables import SNAPSHOT_FILES
-from tests.support import Stop, assert_same_rows, stop_before_publishing
+from tests.support import Stop, assert_same_rows, stop_before_publishing, utc
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
@@ -29,6 +31,32 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert events.collect() == [(" u_1", "p_1", "view", None)]
 
 
+def test_a_catalog_survives_csv_and_its_products_are_checked(spark, odd_dir, output):
+    products, export = Tables(spark, odd_dir).products, output / "products.csv"
+    write_csv(products, export)
+    loaded = Tables(spark, products=export.path).products
+    assert_same_rows(loaded, products.replace("", None, "category"))
+    checked = {row.product_id: row[5:] for row in check_products(loaded).collect()}
+    assert checked["p_021"] == (2, [], True)
+    assert checked["p_022"] == checked["p_023"] == (1, [], True)
+    assert checked["p_030"] == (1, ["price"], False)
+    assert checked["p_032"] == (1, ["price", "avg_rating", "popularity_score"], False)
+
+
+@pytest.mark.parametrize(
+    ("table", "lines", "row"),
+    [
+        ("products", "p,a,1,2,0.5", ("p", "a", 1.0, 2.0, 0.5)),
+        ("shop_events", "u,p,view,2026-03-01T10:00:00Z", ("u", "p", "view", utc(2026, 3, 1, 10))),
+        ("shop_events", "u,p,view,2026-03-01 10:00:00", ("u", "p", "view", utc(2026, 3, 1, 10))),
+    ],
+)
+def test_csv_from_a_spreadsheet_is_read(spark, tmp_path, table, lines, row):
+    path = tmp_path / "export.csv"
+    path.write_text(f"{','.join(INPUT_TABLES[table])}\r\n{lines}\r\n", encoding="utf-8-sig")
+    assert_same_rows(getattr(Tables(spark, **{table: str(path)}), table), [row])
+
+
 def test_a_missing_column_fails(spark, tmp_path):
     (tmp_path / "products.csv").write_text("product_id,category,avg_rating,popularity_score\n")
     with pytest.raises(MissingColumnsError, match="price"):
@@ -57,6 +85,10 @@ def test_a_csv_snapshot_is_numbered_in_the_order_of_its_parts(spark, tmp_path):
         (folder / f"part-{part}.csv").write_text(header + lines)
     rows = Tables(spark, prediction_snapshots=str(folder)).prediction_snapshots
     assert "".join(row.user_id for row in rows.orderBy("line_no").collect()) == "abcdef"
+    single_file = tmp_path / SNAPSHOT_FILES[3]
+    single_file.write_text(header + lines)
+    rows = Tables(spark, prediction_snapshots=str(single_file)).prediction_snapshots
+    assert [row[:3] for row in rows.collect()] == [(single_file.name, *r) for r in enumerate("ef")]
 
 
 def test_scratch_goes_to_the_configured_folder(spark):
@@ -111,6 +143,7 @@ def test_the_archive_shows_whole_runs_only_and_never_changes_them(spark, odd_dir
     assert all(name in file for file in archive.read(name).inputFiles())
 
 
+# The corruptions are made up for the test.
 @pytest.mark.parametrize(
     "damage",
     [

@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -132,12 +133,27 @@ def _query(tables: Tables, output: Location, options: argparse.Namespace) -> Sum
     named_queries()[options.name](tables.spark, options.data).write.parquet(output.path)
 
 
+def _positive(value: str) -> int:
+    if int(value) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(value)
+
+
+def _folder_name(value: str) -> str:
+    if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", value):
+        raise argparse.ArgumentTypeError("may hold letters and digits, then also '_', '.' and '-'")
+    return value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartcast")
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "strict": {"action": "store_true", "help": "fail on bad rows instead of quarantining them"},
-        "run-id": {"help": "<yyyyMMddHHmmss>_<8 hex>; give the same one again to finish a run"},
+        "run-id": {
+            "type": _folder_name,
+            "help": "<yyyyMMddHHmmss>_<8 hex>; give the same one again to finish a stopped run",
+        },
         "model-version": {"type": int, "help": "the registered version to score with"},
     }
 
@@ -160,14 +176,14 @@ def _parser() -> argparse.ArgumentParser:
     command = add("monitor", _monitor, "snapshots", "events", "products", "strict")
     command.add_argument("--snapshot-file", help="the name of the one snapshot to judge")
     command = add("cycle", _cycle, *scoring, "serving", "strict")
-    command.add_argument("--name", required=True, help="names this cycle, for instance by date")
+    command.add_argument("--name", required=True, type=_folder_name, help="such as the date")
     command.add_argument("--no-monitoring", action="store_true")
     add("rescore", _rescore, *scoring, "serving", "model-version")
     add("score-versions", _score_versions, *scoring, "model-version")
     add("replace-serving", _replace_serving, "snapshots", "serving")
     add("archive", _archive, "snapshots")
     command = add("serve", _serve, *serving)
-    command.add_argument("--top", type=int, default=DEFAULT_LIST_LENGTH, help="items per answer")
+    command.add_argument("--top", type=_positive, default=DEFAULT_LIST_LENGTH, help="list length")
     add("serve-filtered", _serve_filtered, *serving)
     add("ingest-events", _ingest_events, "event-files")
     add("ingest-logs", _ingest_logs, "log-lines")
@@ -175,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=metrics.FORMATS, default="both")
     command = add("stream", _stream, *_INPUT_OPTIONS)
     command.add_argument("job", choices=_STREAMS)
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--files-per-batch", type=_positive)
     command.add_argument("--interval", help="for instance '1 minute'")
     command = add("query", _query)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name")

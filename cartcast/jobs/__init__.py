@@ -1,2 +1,6 @@
 """Batch jobs. Each reads `Tables`, writes below an output folder, and can be run again after a
-stop without doubling anything."""
+stop without doubling anything.
+
+Training, scoring and monitoring all begin by counting the events per user and product. A caller
+that runs several of them can do that once, and pass the materialized `all_pairs` as `pairs`.
+"""

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import cache
 from typing import Any
 
 from cartcast.functions.snapshot_names import new_run_id
 from cartcast.jobs.monitor import monitor_snapshots
 from cartcast.jobs.predict import batch_predict
 from cartcast.jobs.train import train_model
+from cartcast.operators.events import all_pairs
 from cartcast.schemas import Schema
+from cartcast.sources.scratch import materialize
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
 
@@ -45,8 +48,14 @@ def run_cycle(
                 staging.write_json(work())
         done.update(note.read_json())
 
+    @cache
+    def shared() -> dict[str, Any]:
+        """What all three jobs are given. The events are counted once, when first needed."""
+        pairs = materialize(all_pairs(tables.shop_events))
+        return {"strict": strict, "run_id": done["run_id"], "pairs": pairs}
+
     def predict() -> dict[str, Any]:
-        run = batch_predict(tables, output, strict=strict, run_id=done["run_id"])
+        run = batch_predict(tables, output, **shared())
         return {
             "snapshot_file": run.snapshot.name,
             "prediction_rows": run.serving.rows_written,
@@ -59,14 +68,13 @@ def run_cycle(
             tables.with_paths(prediction_snapshots=snapshot.path),
             output,
             snapshot.name,
-            strict,
-            done["run_id"],
-            datetime.fromisoformat(done["monitored_at"]),
+            monitored_at=datetime.fromisoformat(done["monitored_at"]),
+            **shared(),
         )
         return verdicts.drop("feature_drift").first().asDict()
 
     def retrain() -> dict[str, Any]:
-        run = train_model(tables, output, f"cycle-{name}", strict, done["run_id"])
+        run = train_model(tables, output, f"cycle-{name}", **shared())
         return {"new_version": run.version.model_version}
 
     stage("started", lambda: {"run_id": new_run_id()})

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cartcast.concurrency import concurrently
 from cartcast.functions.snapshot_names import new_run_id
-from cartcast.jobs.common import concurrently
 from cartcast.operators.event_files import parse_event_lines
 from cartcast.operators.logs import LOG_FIELDS, parse_lines
 from cartcast.schemas import API_LOG_LINES, EVENT_FILE_LINES, SHOP_EVENTS

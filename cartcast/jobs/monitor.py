@@ -5,7 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.concurrency import concurrently
 from cartcast.errors import InvalidDataError
+from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.snapshot_names import (
     RUN_DIGITS,
     WELL_NAMED,
@@ -13,11 +15,11 @@ from cartcast.functions.snapshot_names import (
     require_well_named,
     time_stamp,
 )
-from cartcast.jobs.common import Quarantine, concurrently
+from cartcast.jobs.quarantine import Quarantine
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.drift import FeatureDrift
 from cartcast.operators.evaluation import snapshot_outcomes
-from cartcast.operators.events import observed_pairs
+from cartcast.operators.events import all_pairs
 from cartcast.operators.features import training_rows
 from cartcast.operators.monitoring import alerts, judge_snapshots
 from cartcast.operators.snapshots import accepted_rows, rejected_rows
@@ -27,14 +29,15 @@ from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
 
 
-def judge(tables: Tables, snapshots: DataFrame) -> DataFrame:
+def judge(tables: Tables, snapshots: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The verdicts on the well-named `snapshots`, by the events and catalog of `tables`."""
-    pairs = materialize(observed_pairs(tables.shop_events))
-    training = training_rows(pairs, Catalog(tables.products))
+    pairs = materialize(all_pairs(tables.shop_events)) if pairs is None else pairs
+    observed = pairs.where(HAS_IDS)
+    training = training_rows(observed, Catalog(tables.products))
     drift_report, outcomes = concurrently(
         tables.spark,
         lambda: materialize(FeatureDrift(training, snapshots).report()),
-        lambda: materialize(snapshot_outcomes(snapshots, pairs)),
+        lambda: materialize(snapshot_outcomes(snapshots, observed)),
     )
     return judge_snapshots(drift_report, outcomes)
 
@@ -46,6 +49,7 @@ def monitor_snapshots(
     strict: bool = False,
     run_id: str | None = None,
     monitored_at: datetime | None = None,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Judge the named snapshot, or all well-named ones, and return one verdict for each.
 
@@ -65,7 +69,7 @@ def monitor_snapshots(
     _, verdicts = concurrently(
         tables.spark,
         lambda: Quarantine(output, run_id, strict).set_aside("invalid_predictions", invalid),
-        lambda: materialize(judge(tables, snapshots)),
+        lambda: materialize(judge(tables, snapshots, pairs)),
     )
     concurrently(
         tables.spark,

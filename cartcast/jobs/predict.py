@@ -5,15 +5,16 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from cartcast.concurrency import concurrently
 from cartcast.errors import InvalidDataError, PublishError
 from cartcast.functions.rules import HAS_IDS, broken
 from cartcast.functions.snapshot_names import new_run_id, snapshot_name
 from cartcast.functions.sql import aliased
-from cartcast.jobs.common import Quarantine, concurrently
+from cartcast.jobs.quarantine import Quarantine
 from cartcast.jobs.serving_table import Replacement, ServingTable
 from cartcast.model import APPROVED, ModelVersion
 from cartcast.operators.catalog import Catalog, check_products
-from cartcast.operators.events import observed_pairs
+from cartcast.operators.events import all_pairs, observed_pairs
 from cartcast.operators.features import FeatureGrid
 from cartcast.operators.scoring import with_score
 from cartcast.operators.serving_changes import count_outside_grid, outdated_pairs
@@ -48,6 +49,7 @@ def batch_predict(
     model_version: int | None = None,
     strict: bool = False,
     run_id: str | None = None,
+    pairs: DataFrame | None = None,
 ) -> PredictionRun:
     """Write a new snapshot to `snapshots/` and make it the serving table.
 
@@ -63,11 +65,12 @@ def batch_predict(
         return PredictionRun(snapshot, served.model_version, replacement)
 
     events, catalog = tables.shop_events, Catalog(tables.products)
+    pairs = all_pairs(events) if pairs is None else pairs
     invalid = check_products(tables.products).where("NOT is_valid")
     quarantine = Quarantine(output, run_id, strict)
     grid, *_ = concurrently(
         tables.spark,
-        lambda: FeatureGrid(observed_pairs(events), catalog),
+        lambda: FeatureGrid(pairs.where(HAS_IDS), catalog),
         lambda: quarantine.set_aside("invalid_products", invalid),
         lambda: quarantine.set_aside("unusable_events", events.where(broken(HAS_IDS))),
         lambda: serving.start_from(tables),

@@ -1,18 +1,11 @@
-"""Steps that several jobs share."""
+"""Setting bad rows aside, or failing on them."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cartcast.errors import InvalidDataError
 from cartcast.sources.sinks import AppendTable
 from cartcast.sources.storage import Location
 
-_MAX_CONCURRENT_STEPS = 4
-
 
 def require_none(kind: str, rows: DataFrame) -> None:
     """Fail, showing one of them, if there are any such bad rows."""
@@ -33,13 +26,3 @@ class Quarantine:
             require_none(kind, rows)
         else:
             AppendTable(self._folder / kind, dict(rows.dtypes)).append(rows, self._run_id)
-
-
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once, so that one's small stages do not idle the cluster.
-
-    Waits for all of them; returns their results in order, or raises the first failure.
-    """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]

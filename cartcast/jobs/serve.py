@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from cartcast.concurrency import concurrently
 from cartcast.functions.snapshot_names import new_run_id
-from cartcast.jobs.common import concurrently
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.filter_requests import parse_bodies
 from cartcast.operators.filtering import FilteredRequests

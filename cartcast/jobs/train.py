@@ -6,19 +6,21 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from cartcast.concurrency import concurrently
 from cartcast.errors import ModelError
 from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.snapshot_names import new_run_id
-from cartcast.jobs.common import Quarantine
+from cartcast.jobs.quarantine import Quarantine
 from cartcast.model import PENDING_APPROVAL, ModelVersion, PurchaseModel
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.evaluation import classification_quality
-from cartcast.operators.features import all_pairs, rejected_pairs, training_rows
+from cartcast.operators.events import all_pairs
+from cartcast.operators.features import rejected_pairs, training_rows
 from cartcast.operators.scoring import with_score
 from cartcast.operators.split import stratified_split
 from cartcast.operators.training import fit_model
 from cartcast.sources.registry import ModelRegistry, registered_models
-from cartcast.sources.scratch import materialize_measured
+from cartcast.sources.scratch import materialize, materialize_measured
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
 
@@ -35,6 +37,7 @@ def train_model(
     release_tag: str,
     strict: bool = False,
     run_id: str | None = None,
+    pairs: DataFrame | None = None,
 ) -> TrainingRun:
     """Add a version, pending approval, to the registry in `models/`; earlier ones stay.
 
@@ -53,10 +56,15 @@ def train_model(
     if known and known[0].model_version not in registry.versions():
         registry.register(known[0])
 
-    pairs, observed = materialize_measured(all_pairs(events), rows="count(*)")
-    Quarantine(output, run_id, strict).set_aside("rejected_pairs", rejected_pairs(pairs, catalog))
-    model, metrics = _fit_and_evaluate(training_rows(pairs.where(HAS_IDS), catalog))
-    metrics |= {"rejected_rows": observed["rows"] - metrics["validated_rows"], "run_id": run_id}
+    pairs = materialize(all_pairs(events)) if pairs is None else pairs
+    quarantine = Quarantine(output, run_id, strict)
+    _, pair_count, (model, metrics) = concurrently(
+        tables.spark,
+        lambda: quarantine.set_aside("rejected_pairs", rejected_pairs(pairs, catalog)),
+        pairs.count,
+        lambda: _fit_and_evaluate(training_rows(pairs.where(HAS_IDS), catalog)),
+    )
+    metrics |= {"rejected_rows": pair_count - metrics["validated_rows"], "run_id": run_id}
 
     number = 1 + max([0, *registry.versions(), *(version.model_version for version in known)])
     now = datetime.now(UTC).isoformat()

@@ -14,7 +14,7 @@ from cartcast.errors import InvalidDataError
 from cartcast.functions.sql import aliased, array, columns, number
 from cartcast.functions.statistics import MEDIAN, Quantile, bin_totals, ks_p_value, stability_index
 from cartcast.operators.ordered import running_totals
-from cartcast.operators.skew import colocate
+from cartcast.operators.skew import Salting, colocate, fits_one_task
 from cartcast.operators.snapshots import accepted_rows
 from cartcast.schemas import FEATURES
 from cartcast.sources.scratch import materialize_measured
@@ -36,11 +36,7 @@ _MEDIANS = {
 }
 _LARGEST_GAP = {"ks_statistic": "max(abs(training_cdf - prediction_cdf))"}
 _BIN_COUNTS = {
-    "edges": "first(edges)",
-    **{
-        f"{side}_bins": bin_totals("feature_value", "edges", BINS, f"{side}_count")
-        for side in _SIDES
-    },
+    f"{side}_bins": bin_totals("feature_value", "edges", BINS, f"{side}_count") for side in _SIDES
 }
 
 
@@ -114,16 +110,12 @@ def training_baseline(training: DataFrame) -> DataFrame:
     counts, measured = materialize_measured(value_counts(training), rows="count(*)")
     if not measured["rows"]:
         raise InvalidDataError("drift cannot be measured without training rows")
-    return (
-        counts.join(F.broadcast(decile_edges(counts, measured["rows"])), "feature")
-        .groupBy("feature", "edges")
-        .agg(
-            *columns(
-                training_bins=bin_totals("feature_value", "edges", BINS, "value_count"),
-                training_rows="sum(value_count)",
-            )
-        )
+    edges = F.broadcast(decile_edges(counts, measured["rows"]))
+    totals = columns(
+        training_bins=bin_totals("feature_value", "edges", BINS, "value_count"),
+        training_rows="sum(value_count)",
     )
+    return counts.join(edges, "feature").groupBy("feature").agg(*totals).join(edges, "feature")
 
 
 class FeatureDrift:
@@ -141,6 +133,7 @@ class FeatureDrift:
         if not measured["training_values"]:
             raise InvalidDataError("drift cannot be measured without training rows")
         self._distinct_values = measured["values"]
+        self._training_values = measured["training_values"]
         self._training = counts.where("snapshot_file IS NULL").drop("snapshot_file")
         self._predictions = counts.where("snapshot_file IS NOT NULL")
 
@@ -201,7 +194,12 @@ class FeatureDrift:
         """Per snapshot, feature and value, the counts of both sides."""
         key = [*_KEY, "feature_value"]
         compared = self._predictions.select(*_KEY).distinct()
-        training = self._training.join(compared, "feature").selectExpr(
+        if fits_one_task(compared, self._training_values):
+            paired = self._training.join(compared, "feature")
+        else:
+            by_feature = Salting(self._training, ["feature"])
+            paired = by_feature.join(self._training, compared, ["feature_value"])
+        training = paired.selectExpr(
             *key, "value_count AS training_count", "0L AS prediction_count"
         )
         stacked = training.union(self._predictions.selectExpr(*key, "0L", "value_count"))
@@ -222,6 +220,6 @@ class FeatureDrift:
         ).selectExpr("*", *(f"{side}_so_far / {side}_total AS {side}_cdf" for side in _SIDES))
 
     def _binned(self, values: DataFrame, **further_aggregates: str) -> DataFrame:
-        edges = F.broadcast(decile_edges(self._training, self._distinct_values))
+        edges = F.broadcast(decile_edges(self._training, self._training_values))
         aggregates = columns(**_SIZES, **_BIN_COUNTS, **further_aggregates)
-        return values.join(edges, "feature").groupBy(*_KEY).agg(*aggregates)
+        return values.join(edges, "feature").groupBy(*_KEY).agg(*aggregates).join(edges, "feature")

@@ -30,9 +30,14 @@ def usable_events(events: DataFrame) -> DataFrame:
     return events.where(HAS_IDS)
 
 
+def all_pairs(events: DataFrame) -> DataFrame:
+    """One row per user and product, missing ids included: `interactions`, `purchased` (0 or 1)."""
+    return events.groupBy(*PAIR).agg(*columns(**PAIR_TOTALS))
+
+
 def observed_pairs(events: DataFrame) -> DataFrame:
-    """One row per user and product with usable events: `interactions` and `purchased` (0 or 1)."""
-    return usable_events(events).groupBy(*PAIR).agg(*columns(**PAIR_TOTALS))
+    """Those of `all_pairs` that have both ids."""
+    return all_pairs(usable_events(events))
 
 
 def pair_counts_by_type(events: DataFrame) -> DataFrame:
@@ -59,8 +64,7 @@ def overview(events: DataFrame, products: DataFrame) -> DataFrame:
     """Exact sizes of the event history and the catalog in one row, from one pass over events."""
     listed = products.selectExpr("product_id", "true AS listed").distinct()
     per_user = (
-        events.groupBy(*PAIR)
-        .agg(*columns(**PAIR_TOTALS))
+        all_pairs(events)
         .join(listed, "product_id", "left")
         .selectExpr("*", f"({HAS_IDS}) IS TRUE AS usable")
         .groupBy("user_id")

@@ -10,7 +10,6 @@ from cartcast.functions.sql import columns, number
 from cartcast.model import PurchaseModel
 from cartcast.operators.affinity import leading_category
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.events import PAIR_TOTALS
 from cartcast.operators.skew import max_group_rows
 from cartcast.schemas import FEATURES, PAIR, PRODUCT_FEATURES
 from cartcast.session import parallelism
@@ -44,11 +43,6 @@ def training_rows(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     return pair_features(pairs, catalog).where("is_valid").select(*PAIR, *FEATURES, "purchased")
 
 
-def all_pairs(events: DataFrame) -> DataFrame:
-    """Like `observed_pairs`, but including pairs with a missing id."""
-    return events.groupBy(*PAIR).agg(*columns(**PAIR_TOTALS))
-
-
 def rejected_pairs(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Those of `all_pairs` that cannot become training rows, with their `reasons`."""
     reasons = f"""CASE

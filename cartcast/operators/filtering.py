@@ -6,6 +6,7 @@ popular products, cut to the request's limit before filtering, so the answer may
 
 from pyspark.sql import DataFrame
 
+from cartcast.concurrency import concurrently
 from cartcast.functions.sql import aliased, all_of, array, columns, names_where, once, struct, text
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, ranked_items
@@ -29,6 +30,7 @@ _CONDITIONS = {
     "only_affinity_match": "c.user_affinity_match = 1",
 }
 
+_REQUEST_COLUMNS = ("request_id", "user_id", "result_limit", "asked", "cold_start_flag")
 _ITEM_FIELDS = [name for name in (*PREDICTIONS, "category") if name != "user_id"]
 _CANDIDATE = f"struct(-recommendation_score AS sort_key, {', '.join(_ITEM_FIELDS)})"
 _BEST_FIRST = f"sort_array(collect_list({_CANDIDATE}))"
@@ -60,6 +62,28 @@ def _packed(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("request_id", "user_id", *aliased(result_limit=limit, asked=filters))
 
 
+def _own_pages(serving: DataFrame, catalog: Catalog, paging: Salting) -> DataFrame:
+    """Each user's stored rows as ranked arrays, too bulky to broadcast however they compress."""
+    return (
+        catalog.with_category(as_plain(serving))
+        .selectExpr("*", f"{paging.salt(['product_id'])} AS page")
+        .repartition("user_id", "page")
+        .groupBy("user_id", "page")
+        .agg(*columns(own=_BEST_FIRST))
+        .hint("merge")
+    )
+
+
+def _popular_pages(catalog: Catalog, page_rows: int) -> DataFrame:
+    """What cold users are offered: the catalog in order of popularity, in consecutive arrays."""
+    return catalog.broadcast_if_small(
+        catalog.by_popularity()
+        .selectExpr(f"int((popularity_rank - 1) div {page_rows}) AS page", *AS_FALLBACK)
+        .groupBy("page")
+        .agg(*columns(cold_start_flag="true", popular=_BEST_FIRST))
+    )
+
+
 class FilteredRequests:
     """Accepted requests, each matched with its candidates.
 
@@ -69,40 +93,32 @@ class FilteredRequests:
     """
 
     def __init__(self, requests: DataFrame, serving: DataFrame, catalog: Catalog) -> None:
-        busy = Salting(requests, ["user_id"], work_per_row=_WORK_PER_REQUEST)
-        paging = Salting(serving, ["user_id"])
+        busy, paging, stored, catalog_size = concurrently(
+            requests.sparkSession,
+            lambda: Salting(requests, ["user_id"], work_per_row=_WORK_PER_REQUEST),
+            lambda: Salting(serving, ["user_id"]),
+            lambda: narrow_to(serving, requests, "user_id"),
+            lambda: max(catalog.max_products, 1),
+        )
         page_rows = max_group_rows(requests.sparkSession)
-        self._is_paged = bool(paging) or catalog.max_products > page_rows
+        self._is_paged = bool(paging) or catalog_size > page_rows
 
-        stored = narrow_to(serving, requests, "user_id")
         warm = warm_users(stored).selectExpr("user_id", "false AS cold_start_flag")
-        routed = busy.join(_packed(requests), warm, ["request_id"], "left").fillna(
-            True, ["cold_start_flag"]
-        )
-        self._request_columns = routed.columns
-
-        own_pages = (
-            catalog.with_category(as_plain(stored))
-            .selectExpr("*", f"{paging.salt(['product_id'])} AS page")
-            .repartition("user_id", "page")
-            .groupBy("user_id", "page")
-            .agg(*columns(own=_BEST_FIRST))
-        )
-        popular_pages = (
-            catalog.by_popularity()
-            .selectExpr(f"int((popularity_rank - 1) div {page_rows}) AS page", *AS_FALLBACK)
-            .groupBy("page")
-            .agg(*columns(cold_start_flag="true", popular=_BEST_FIRST))
-        )
-        depth = f"least(result_limit, {max(catalog.max_products, 1)})"
+        depth = f"least(result_limit, {catalog_size})"
         page_count = f"if(cold_start_flag, int(ceil({depth} / {page_rows})), {paging.salts})"
-        wanted = routed.selectExpr("*", f"explode(sequence(0, {page_count} - 1)) AS page")
+        wanted = (
+            busy.join(_packed(requests), warm, ["request_id"], "left")
+            .fillna(True, ["cold_start_flag"])
+            .selectExpr("*", f"explode(sequence(0, {page_count} - 1)) AS page")
+        )
+
+        own_pages = _own_pages(stored, catalog, paging)
         fallback = f"slice(popular, 1, least({depth} - page * {page_rows}, {page_rows}))"
         candidates = f"coalesce(if(cold_start_flag, {fallback}, own), array())"
         self._pages = (
-            busy.join(wanted, own_pages.hint("merge"), ["request_id"], "left", also_on=["page"])
-            .join(catalog.broadcast_if_small(popular_pages), ["cold_start_flag", "page"], "left")
-            .selectExpr(*routed.columns, once(candidates, "candidates"))
+            busy.join(wanted, own_pages, ["request_id"], "left", also_on=["page"])
+            .join(_popular_pages(catalog, page_rows), ["cold_start_flag", "page"], "left")
+            .selectExpr(*_REQUEST_COLUMNS, once(candidates, "candidates"))
         )
 
     def items(self) -> DataFrame:
@@ -152,7 +168,7 @@ class FilteredRequests:
 
     def _results(self) -> DataFrame:
         per_page = self._pages.selectExpr("*", f"{_passing(*_CONDITIONS)} AS passing").selectExpr(
-            *self._request_columns,
+            *_REQUEST_COLUMNS,
             "bigint(size(candidates)) AS initial_rows",
             "bigint(size(passing)) AS passing_rows",
             "slice(passing, 1, least(result_limit, size(passing))) AS items",
@@ -160,7 +176,7 @@ class FilteredRequests:
         if not self._is_paged:
             return per_page
         merged = "sort_array(flatten(collect_list(items)))"
-        return per_page.groupBy(*self._request_columns).agg(
+        return per_page.groupBy(*_REQUEST_COLUMNS).agg(
             *columns(
                 initial_rows="sum(initial_rows)",
                 passing_rows="sum(passing_rows)",

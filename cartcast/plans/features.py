@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.jobs.common import require_none
+from cartcast.jobs.quarantine import require_none
 from cartcast.operators import affinity, features, split, training
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.events import observed_pairs, pair_counts_by_type
+from cartcast.operators.events import all_pairs, observed_pairs, pair_counts_by_type
 from cartcast.operators.serving import named_users
 from cartcast.schemas import PAIR
 from cartcast.sources.registry import served_model
@@ -51,7 +51,7 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The observed pairs that cannot become training rows, and why. `strict` fails on any."""
     tables = Tables(spark, data_dir)
-    pairs = features.all_pairs(tables.shop_events)
+    pairs = all_pairs(tables.shop_events)
     rejected = features.rejected_pairs(pairs, Catalog(tables.products))
     if strict:
         require_none("rejected_pairs", rejected)

@@ -24,14 +24,14 @@ _CSV_OPTIONS = {
 _CSV_ROWS_PER_FILE = 2_000_000
 
 
-def _require_present(source: Location) -> None:
+def require_present(source: Location) -> None:
     if not source.exists():
         raise InvalidDataError(f"the input {source} does not exist")
 
 
 def read_parquet(source: Location, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
     """Read the declared columns. A missing one fails, or is null if it is `optional`."""
-    _require_present(source)
+    require_present(source)
     require_columns(source.parquet_columns(), set(schema) - set(optional), source.path)
     return source.spark.read.schema(ddl(schema)).parquet(source.path).selectExpr(*schema)
 
@@ -44,7 +44,7 @@ def read_csv(
     All files must share one header. With `line_breaks` quoted values may span lines, at the
     price of one task per file.
     """
-    _require_present(source)
+    require_present(source)
     reader = source.spark.read.options(**_CSV_OPTIONS, multiLine=line_breaks)
     header = reader.csv(source.path).columns
     require_columns(header, set(schema) - set(optional), source.path)

@@ -5,7 +5,6 @@ reader sees the table as it was before a write or as it is after it.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from cartcast.sources.storage import Location
 
 Verifier = Callable[[DataFrame], None]
 
+_FOLDER_OF_ROW = "split_part(_metadata.file_path, '/', -2)"
+
 
 class AppendTable:
     """Grows by one partition per named batch. Appending the same batch again changes nothing."""
@@ -62,8 +63,8 @@ class KeyedTable:
 
     A write is a numbered folder with either the whole table (`full`) or the rows of changed keys
     (`changes`), so an upsert costs what changed and not what is stored. Reading takes each key
-    from the newest folder that has it. Every so often an upsert writes the whole table, after
-    which the folders before it are no longer read.
+    from the newest folder that has it. Every so often an upsert first writes the whole table
+    afresh, after which the folders before it are no longer read.
 
     A write's `verify` function is given the written rows before anyone else can see them, and
     calls the write off by raising.
@@ -84,10 +85,22 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; given `only`, those that match it in its columns, which are keys."""
-        layers = [self._read_folder(folder) for folder in self._live_writes()]
-        if only is not None:
-            layers = [rows.join(only.distinct(), only.columns, "left_semi") for rows in layers]
-        return self._newest(layers or [from_records(self.folder.spark, [], self.schema)])
+        live = self._live_writes()
+        if not live:
+            return from_records(self.folder.spark, [], self.schema)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only.distinct(), only.columns, "left_semi")
+
+        rows = wanted(self._read(live[0]))
+        if changes := live[1:]:
+            changed = wanted(self._read(*changes).selectExpr("*", f"{_FOLDER_OF_ROW} AS folder"))
+            newest = f"max(folder) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
+            current = changed.selectExpr("*", newest).where("folder = newest")
+            # As long as the changes are small, the whole table is not shuffled.
+            unchanged = rows.join(changed, self.keys, "left_anti")
+            rows = unchanged.unionByName(current.drop("folder", "newest"))
+        return rows.selectExpr(*self.schema)
 
     def replace(self, rows: DataFrame, verify: Verifier | None = None) -> None:
         """Make `rows` the whole table."""
@@ -102,11 +115,9 @@ class KeyedTable:
         if version <= stored:
             return
         live = self._live_writes()
-        if 0 < len(live) <= self.MAX_CHANGE_FOLDERS:
-            self._write(rows, version, "changes", verify)
-        else:
-            merged = self._newest([*map(self._read_folder, live), rows])
-            self._write(merged, version, "full", verify)
+        if len(live) > self.MAX_CHANGE_FOLDERS:
+            self._write(self.read(), stored, "full")
+        self._write(rows, version, "changes" if live else "full", verify)
 
     def _writes(self, last: int) -> list[Location]:
         return self.folder.children("[0-9]*-{full,changes}", last)
@@ -118,22 +129,14 @@ class KeyedTable:
             raise InvalidDataError(f"{self.folder} has lost its last full write")
         return writes[max(full, default=0) :]
 
-    def _read_folder(self, folder: Location) -> DataFrame:
-        return folder.spark.read.schema(ddl(self.schema)).parquet(folder.path)
-
-    def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        """Lay changes over the whole table, which is not shuffled as long as they are small."""
-        whole, *changes = (layer.selectExpr(*self.schema) for layer in layers)
-        if not changes:
-            return whole
-        numbered = (rows.selectExpr("*", f"{n} AS layer") for n, rows in enumerate(changes))
-        changed = reduce(DataFrame.union, numbered)
-        newest = f"max(layer) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
-        current = changed.selectExpr("*", newest).where("layer = newest").selectExpr(*self.schema)
-        return current.unionByName(whole.join(changed, self.keys, "left_anti"))
-
-    def _write(self, rows: DataFrame, version: int, kind: str, verify: Verifier | None) -> None:
+    def _read(self, *folders: Location) -> DataFrame:
+        reader = self.folder.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, verify: Verifier | None = None
+    ) -> None:
         with (self.folder / f"{version:012d}-{kind}").publishing() as staging:
             rows.selectExpr(*self.schema).write.parquet(staging.path)
             if verify:
-                verify(self._read_folder(staging))
+                verify(self._read(staging))

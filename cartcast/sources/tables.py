@@ -13,7 +13,7 @@ from cartcast.schemas import (
     ddl,
     require_columns,
 )
-from cartcast.sources.formats import read_csv, read_parquet
+from cartcast.sources.formats import read_csv, read_parquet, require_present
 from cartcast.sources.registry import ModelRegistry
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.snapshots import snapshot_as_table
@@ -61,6 +61,7 @@ class Tables:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
         source, schema = self.location(name), INPUT_TABLES[name]
+        require_present(source)
         if source.is_file() or source.children(last=1):
             require_columns(source.parquet_columns(), schema, source.path)
         if source.is_file():

@@ -2,5 +2,5 @@
 
 None of them uses a watermark: a row counts however late it comes, so the result depends on
 neither the order of arrival nor the batch sizes. Each takes `(tables, output, pace)`, keeps its
-checkpoint and tables in `output`, and returns its result table once it has caught up.
+table and state below `output`, and returns the table once it has caught up.
 """

@@ -12,7 +12,7 @@ from cartcast.sources.scratch import cached
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
-from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream
+from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream, state_folder
 
 PAIR_COUNTS: Schema = {"user_id": "string", "product_id": "string", "interactions": "bigint"}
 PAIR_FEATURES: Schema = {**PAIR_COUNTS, "purchased": "int", "last_event_time": "timestamp"}
@@ -32,14 +32,14 @@ def track_pairs(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Data
         .groupBy(*PAIR)
         .agg(*columns(**PAIR_TOTALS, last_event_time="max(event_time)"))
     )
-    return keep_current(totals, KeyedTable(output / "pairs", PAIR_FEATURES, PAIR), output, pace)
+    return keep_current(totals, KeyedTable(output / "pairs", PAIR_FEATURES, PAIR), pace)
 
 
 def track_recommendations(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> DataFrame:
     """Rebuild the favourite category and best products of each user who has new events."""
     model, catalog = served_model(tables.model_versions).model, Catalog(tables.products)
-    history = KeyedTable(output / "history", PAIR_COUNTS, PAIR)
     lists = KeyedTable(output / "recommendations", USER_LISTS, ["user_id"])
+    history = KeyedTable(state_folder(lists.folder) / "history", PAIR_COUNTS, PAIR)
 
     def refresh(events: DataFrame, batch_id: int) -> None:
         earlier = history.read(only=events.select("user_id")).selectExpr("*", "false AS is_new")
@@ -55,5 +55,5 @@ def track_recommendations(tables: Tables, output: Location, pace: Pace = CATCH_U
             history.upsert(pairs.where("has_changed"), batch_id)
 
     events = usable_events(tables.stream("shop_events", pace.files_per_batch))
-    run_stream(events.select(*PAIR), refresh, output, pace)
+    run_stream(events.select(*PAIR), refresh, lists.folder, pace)
     return lists.read()

@@ -23,7 +23,7 @@ from cartcast.sources.scratch import cached, scratch_table
 from cartcast.sources.sinks import AppendTable, KeyedTable
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
-from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream
+from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream, state_folder
 
 WINDOW_SECONDS = 5 * MINUTE
 _REQUEST_EVENT = "api_request_metric"
@@ -63,8 +63,8 @@ def answer_requests(tables: Tables, output: Location, pace: Pace = CATCH_UP) ->
     """Answer each GET request once, one row per item, and keep the rejected ones."""
     lists = scratch_table(stored_lists(tables.serving_predictions), "lists")
     catalog = Catalog(tables.products)
-    answers = AppendTable(output / "answers", ANSWER_ITEMS)
-    rejected = AppendTable(output / "rejected", REJECTED_REQUESTS)
+    answers = AppendTable(output / "live_answers", ANSWER_ITEMS)
+    rejected = AppendTable(output / "live_rejections", REJECTED_REQUESTS)
 
     def answer(calls: DataFrame, batch_id: int) -> None:
         with cached(calls):
@@ -73,7 +73,7 @@ def answer_requests(tables: Tables, output: Location, pace: Pace = CATCH_UP) ->
             answers.append(items, str(batch_id))
 
     calls = plain_calls(tables.stream("api_requests", pace.files_per_batch))
-    run_stream(calls.dropDuplicates(["request_id"]), answer, output, pace)
+    run_stream(calls.dropDuplicates(["request_id"]), answer, answers.folder, pace)
     return answers.read()
 
 
@@ -84,8 +84,8 @@ def track_windows(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
     Entries are kept in a table by day instead, and the windows that a batch touches are
     recomputed. A replayed batch is kept twice, which is harmless: repeated entries count once.
     """
-    history = output / "entries"
     windows = KeyedTable(output / "windows", WINDOW_METRICS, ["window_start"])
+    history = state_folder(windows.folder) / "entries"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.write.partitionBy("day").mode("append").parquet(history.path)
@@ -106,7 +106,7 @@ def track_windows(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
         f"{start} div {WINDOW_SECONDS} AS window_no",
         f"{start} div {DAY} AS day",
     )
-    run_stream(log, refresh, output, pace)
+    run_stream(log, refresh, windows.folder, pace)
     return windows.read()
 
 
@@ -134,7 +134,7 @@ def track_replicas(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> D
             replicas.upsert(merged, batch_id)
 
     log = tables.stream("request_log", pace.files_per_batch)
-    run_stream(distinct_entries(log), merge, output, pace)
+    run_stream(distinct_entries(log), merge, replicas.folder, pace)
     return replicas.read().drop("latest")
 
 
@@ -152,5 +152,4 @@ def watch_error_rate(tables: Tables, output: Location, pace: Pace = CATCH_UP) ->
             f"error_rate > {number(MAX_ERROR_RATE)} AND requests >= {MIN_REQUESTS} AS breached",
         )
     )
-    table = KeyedTable(output / "hours", HOURLY_ERRORS, ["hour_start"])
-    return keep_current(hours, table, output, pace)
+    return keep_current(hours, KeyedTable(output / "hours", HOURLY_ERRORS, ["hour_start"]), pace)

@@ -2,6 +2,9 @@
 
 Spark replays an unfinished micro-batch under the same number. Tables store each batch under
 that number and skip one they already have, so a restart neither loses nor doubles rows.
+
+Batch numbers only mean something together with the checkpoint that issued them. So all of a
+stream's state is kept inside its result table's folder, where it cannot be parted from it.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,6 +29,10 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def state_folder(result: Location) -> Location:
+    return result / "_state"
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession) -> Iterator[None]:
     """Size a new stream's state, whose partitions are fixed for good, if the session does not."""
@@ -41,16 +48,17 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
 def run_stream(
     rows: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
-    output: Location,
+    result: Location,
     pace: Pace,
     mode: str = "append",
 ) -> None:
+    """Call `on_batch` with each micro-batch and its number, to fill the table in `result`."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _state_partitions(rows.sparkSession):
         query = (
             rows.writeStream.outputMode(mode)
             .foreachBatch(on_batch)
-            .option("checkpointLocation", (output / "checkpoint").path)
+            .option("checkpointLocation", (state_folder(result) / "checkpoint").path)
             .trigger(**trigger)
             .start()
         )
@@ -60,9 +68,7 @@ def run_stream(
         query.stop()
 
 
-def keep_current(
-    aggregated: DataFrame, table: KeyedTable, output: Location, pace: Pace
-) -> DataFrame:
+def keep_current(aggregated: DataFrame, table: KeyedTable, pace: Pace) -> DataFrame:
     """Upsert the groups of a streaming aggregation into `table` whenever they change."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -72,5 +78,5 @@ def keep_current(
             # The table has this batch, but Spark's own state only advances if it is computed.
             changed.write.format("noop").mode("append").save()
 
-    run_stream(aggregated, upsert, output, pace, "update")
+    run_stream(aggregated, upsert, table.folder, pace, "update")
     return table.read()

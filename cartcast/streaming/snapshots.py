@@ -21,7 +21,7 @@ from cartcast.sources.scratch import scratch_table
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
-from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream
+from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream, state_folder
 
 _ROW_COUNTS = {
     "row_count": "count(*)",
@@ -63,7 +63,8 @@ def track_quality(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
         )
         reports.upsert(with_precision_and_recall(totals.where("well_named")), batch_id)
 
-    run_stream(tables.stream("prediction_snapshots", pace.files_per_batch), add, output, pace)
+    arriving = tables.stream("prediction_snapshots", pace.files_per_batch)
+    run_stream(arriving, add, reports.folder, pace)
     return reports.read().drop("positive_labels", "predicted_positives", "true_positives")
 
 
@@ -73,7 +74,8 @@ def track_stability(tables: Tables, output: Location, pace: Pace = CATCH_UP) ->
     The training bins are saved at the first start, because the running counts only have a
     meaning under the bins that they were counted in.
     """
-    saved = output / "baseline.json"
+    table = KeyedTable(output / "stability", SNAPSHOT_STABILITY, ["snapshot_file", "feature"])
+    saved = state_folder(table.folder) / "baseline.json"
     if not saved.exists():
         training = training_rows(observed_pairs(tables.shop_events), Catalog(tables.products))
         with saved.publishing() as staging:
@@ -85,8 +87,7 @@ def track_stability(tables: Tables, output: Location, pace: Pace = CATCH_UP) ->
         .agg(*columns(prediction_rows="count(*)", features=array(map(_binned, saved.read_json()))))
         .selectExpr("snapshot_file", "prediction_rows", "inline(features)")
     )
-    table = KeyedTable(output / "stability", SNAPSHOT_STABILITY, ["snapshot_file", "feature"])
-    return keep_current(with_stability_index(counted), table, output, pace)
+    return keep_current(with_stability_index(counted), table, pace)
 
 
 def _binned(baseline: dict) -> str:

@@ -292,8 +292,8 @@ def _load_tests(pick: random.Random) -> list:
     return [*rows, *rows[:10], call(8, "known_users", 200), call(9, "cold_start", 0)]
 
 
-def build() -> dict[str, list]:
-    pick = random.Random(7)
+def build(seed: int = 7) -> dict[str, list]:
+    pick = random.Random(seed)
     return {
         "shop_events": _events(pick),
         "event_file_lines": _event_files(),

@@ -52,6 +52,9 @@ def test_a_failed_job_exits_with_an_error(spark, sample_dir, output, capsys):
     assert main(["predict", "--data", f"{output}/absent", "--output", output.path]) == 1
 
 
-def test_an_unknown_format_is_a_usage_error():
+@pytest.mark.parametrize(
+    "arguments", ["metrics --format xml", "serve --top 0", "cycle --name ../other", "query unknown"]
+)
+def test_bad_options_are_usage_errors(arguments):
     with pytest.raises(SystemExit, match="2"):
-        main(["metrics", "--format", "xml", "--output", "unused"])
+        main([*arguments.split(), "--output", "unused"])

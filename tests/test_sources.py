@@ -124,7 +124,7 @@ def test_a_keyed_table_keeps_the_newest_rows_of_each_key(spark, output, monkeypa
         expected |= {key: [(key, version)] * keys.count(key) for key in keys}
         assert_same_rows(table.read(), [row for kept in expected.values() for row in kept])
     kinds = [folder.name.partition("-")[2] for folder in output.children()]
-    assert kinds == ["full", "changes", "changes", "full", "changes"]
+    assert kinds == ["full", "changes", "changes"] * 2
 
 
 def test_the_archive_shows_whole_runs_only_and_never_changes_them(spark, odd_dir, output):

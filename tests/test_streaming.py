@@ -26,7 +26,11 @@ STREAMS = {
         "shop_events",
         ["recommendations", "history"],
     ),
-    "stream_answer_requests": (requests.answer_requests, "api_requests", ["rejected", "answers"]),
+    "stream_answer_requests": (
+        requests.answer_requests,
+        "api_requests",
+        ["live_rejections", "live_answers"],
+    ),
     "stream_request_metrics": (requests.track_windows, "request_log", ["windows"]),
     "stream_request_totals": (requests.track_replicas, "request_log", ["replicas"]),
     "stream_log_alerts": (requests.watch_error_rate, "api_log_lines", ["hours"]),
@@ -69,3 +73,11 @@ def test_a_batch_over_very_many_windows_recomputes_all(spark, odd_dir, output, m
     monkeypatch.setattr(requests, "_MAX_NAMED_WINDOWS", 3)
     result = requests.track_windows(Tables(spark, odd_dir), output)
     assert_matches_sql(result, sql_statements()["stream_request_metrics"], odd_dir)
+
+
+def test_each_malformed_request_is_rejected_once(spark, make_tables, output):
+    calls = [(1, None, "GET", "u_1"), (2, None, "GET", None), (3, None, "POST", None)]
+    tables = make_tables(api_requests=calls * 2, serving_predictions=[], products=[])
+    requests.answer_requests(tables, output)
+    rejected = spark.read.parquet((output / "live_rejections").path).drop("batch")
+    assert sorted(rejected.collect()) == [(1, "u_1", "user_id"), (2, None, "user_id")]

@@ -23,18 +23,20 @@ _PRODUCTS_PER_BLOCK = 256
 def pair_features(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Add to observed pairs the product's columns, `top_affinity_category` and the match flag.
 
-    Pairs without a category neither vote for the user's favourite nor match it. Each gets a
-    window of its own, with a null favourite, so no window is ever larger than the catalog.
+    A product that the catalog lacks neither votes for the user's favourite nor matches it. Such
+    a pair has its product as `unlisted_id`, which gives it a window of its own and a null
+    favourite. So no window is ever larger than the catalog, whatever ids a user sends.
     """
-    per_user = "PARTITION BY user_id, uncategorised"
+    per_user = "PARTITION BY user_id, unlisted_id"
+    votes = f"sum(if(category IS NULL, 0, interactions)) OVER ({per_user}, category)"
     favourite = leading_category("votes", f"OVER ({per_user})")
     return (
         pairs.join(catalog.products, "product_id", "left")
-        .selectExpr("*", "if(category IS NULL, product_id, NULL) AS uncategorised")
-        .repartition("user_id", "uncategorised")
-        .selectExpr("*", f"sum(interactions) OVER ({per_user}, category) AS votes")
+        .selectExpr("*", "if(is_valid IS NULL, product_id, NULL) AS unlisted_id")
+        .repartition("user_id", "unlisted_id")
+        .selectExpr("*", f"{votes} AS votes")
         .selectExpr("*", f"{favourite} AS top_affinity_category")
-        .selectExpr("* EXCEPT (uncategorised, votes)", AFFINITY_MATCH)
+        .selectExpr("* EXCEPT (votes)", AFFINITY_MATCH)
     )
 
 

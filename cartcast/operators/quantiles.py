@@ -26,7 +26,7 @@ def aggregate_with_quantiles(
 
     `value` is an expression that is finite or null. Nulls are left out, and a group without
     values has null quantiles. `group_rows` bounds the size of a group; it is measured if the
-    caller does not know it.
+    caller does not know it. With groups too large for one task, `rows` is read three times.
     """
     if group_rows is None:
         group_rows = largest_group(rows, groups)

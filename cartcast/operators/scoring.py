@@ -82,9 +82,10 @@ def best_products(
     """
     if model.weight("interactions").coef < 0:
         grid = FeatureGrid(pairs, catalog).rows("top_affinity_category", "true AS is_valid")
-        return _best_per_user(_ranked_scores(grid, model, tie_decimals), n)
+        return _best_per_user(_ranked_scores(grid, model, tie_decimals), ["user_id"], n)
 
-    touched = _best_per_user(_ranked_scores(pair_features(pairs, catalog), model, tie_decimals), n)
+    history = _ranked_scores(pair_features(pairs, catalog), model, tie_decimals)
+    touched = _best_per_user(history, ["user_id", "unlisted_id"], n)
     untouched = catalog.valid.selectExpr(
         "*", "0L AS interactions", "explode(array(0, 1)) AS user_affinity_match"
     )
@@ -121,13 +122,13 @@ def best_products(
     )
 
 
-def _best_per_user(scored: DataFrame, n: int) -> DataFrame:
+def _best_per_user(scored: DataFrame, partitioned_by: Sequence[str], n: int) -> DataFrame:
     """Every user's favourite category, and their `n` best valid rows in order as `items`."""
-    # Only some of a user's rows carry the favourite, so those are cut apart from the others.
+    # Invalid rows are ranked last instead of being dropped, to keep users who have no others.
     order = "if(is_valid, sort_key, NULL) NULLS LAST, product_id"
-    best = f"slice(sort_array(collect_list(if(is_valid, {_ITEM}, NULL))), 1, {n:d})"
+    best = f"sort_array(collect_list(if(is_valid, {_ITEM}, NULL)))"
     return (
-        top_k(scored, ["user_id", "top_affinity_category"], order, n)
+        top_k(scored, partitioned_by, order, n)
         .groupBy("user_id")
         .agg(*columns(top_affinity_category="max(top_affinity_category)", items=best))
     )

@@ -10,7 +10,8 @@ from cartcast.functions.statistics import Quantile
 from cartcast.functions.times import utc_date, utc_monday, window_start
 from cartcast.operators.events import first_seen
 from cartcast.operators.quantiles import aggregate_with_quantiles
-from cartcast.operators.skew import largest_group, top_k
+from cartcast.operators.skew import fits_one_task, largest_group, top_k
+from cartcast.sources.scratch import materialize
 
 # A replica reports latency over this many of its latest requests.
 LATENCY_WINDOW = 5000
@@ -43,22 +44,22 @@ def latest_latencies(
     entries: DataFrame, window: int = LATENCY_WINDOW, replica_rows: int | None = None
 ) -> DataFrame:
     """Per replica, its latest `window` entries that have a latency, as the array `latest`."""
-    timed = entries.where("latency_ms IS NOT NULL").select(
-        "replica_id", "logged_at", "entry_id", "latency_ms"
-    )
-    newest_first = "logged_at DESC, entry_id DESC"
+    # Entries without a latency are ranked last instead of being filtered out. That way Spark can
+    # feed this and the counters from one and the same shuffle.
+    order = "latency_ms IS NULL, logged_at DESC, entry_id DESC"
+    kept = ("logged_at", "entry_id", "latency_ms")
+    entry = f"if(latency_ms IS NULL, NULL, struct({', '.join(kept)}))"
+    rows = entries.select("replica_id", *kept)
     return (
-        top_k(timed, ["replica_id"], newest_first, window, group_rows=replica_rows)
+        top_k(rows, ["replica_id"], order, window, group_rows=replica_rows)
         .groupBy("replica_id")
-        .agg(*columns(latest="collect_list(struct(logged_at, entry_id, latency_ms))"))
+        .agg(*columns(latest=f"collect_list({entry})"))
     )
 
 
 def with_latency_figures(replicas: DataFrame) -> DataFrame:
     """Add the count, sum, mean and quantiles of the `latest` latencies, all 0 without any."""
-    return replicas.selectExpr(
-        "*", "sort_array(coalesce(latest.latency_ms, array())) AS latencies"
-    ).selectExpr(
+    return replicas.selectExpr("*", "sort_array(latest.latency_ms) AS latencies").selectExpr(
         "* EXCEPT (latencies)",
         "bigint(size(latencies)) AS latency_count",
         "aggregate(latencies, 0D, (total, latency) -> total + latency) AS latency_sum_ms",
@@ -73,14 +74,18 @@ def replica_metrics(request_log: DataFrame, window: int = LATENCY_WINDOW) -> Dat
     all_time = columns(**COUNTERS, last_logged_at="max(logged_at)")
     totals = entries.groupBy("replica_id").agg(*all_time)
     latest = latest_latencies(entries, window, largest_group(request_log, ["replica_id"]))
-    return with_latency_figures(totals.join(latest, "replica_id", "left")).drop("latest")
+    return with_latency_figures(totals.join(latest.hint("merge"), "replica_id")).drop("latest")
 
 
 def windowed_metrics(request_log: DataFrame, seconds: int) -> DataFrame:
     """The whole service's figures per tumbling window, with exact latency quantiles."""
     start = f"{window_start('logged_at', seconds)} AS window_start"
+    window_rows = largest_group(request_log.selectExpr(start), ["window_start"])
+    entries = distinct_entries(request_log).selectExpr(
+        start, "latency_ms", "is_error", "is_cold_start"
+    )
     figures = aggregate_with_quantiles(
-        distinct_entries(request_log).selectExpr("*", start),
+        entries if fits_one_task(entries, window_rows) else materialize(entries),
         ["window_start"],
         "latency_ms",
         LATENCY_QUANTILES,
@@ -92,7 +97,7 @@ def windowed_metrics(request_log: DataFrame, seconds: int) -> DataFrame:
             "latency_count": "count(latency_ms)",
             "latency_avg_ms": "avg(latency_ms)",
         },
-        group_rows=largest_group(request_log.selectExpr(start), ["window_start"]),
+        group_rows=window_rows,
     )
     return figures.fillna(0.0, ["latency_avg_ms", *LATENCY_QUANTILES])
 

@@ -130,7 +130,7 @@ def track_replicas(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> D
             )
             kept = before.selectExpr("replica_id", "inline(latest)")
             latest = latest_latencies(kept.union(entries.select(*kept.columns)))
-            merged = with_latency_figures(totals.join(latest, "replica_id", "left"))
+            merged = with_latency_figures(totals.join(latest.hint("merge"), "replica_id"))
             replicas.upsert(merged, batch_id)
 
     log = tables.stream("request_log", pace.files_per_batch)

@@ -1,7 +1,10 @@
 """Every query that has a DuckDB statement must return the same rows as that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from cartcast.operators.skew import MAX_GROUP_ROWS_SETTING
 from cartcast.plans import named_queries, sql_statements
 from tests.support import assert_matches_sql
 
@@ -9,20 +12,38 @@ QUERIES = named_queries()
 STATEMENTS = sql_statements()
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    return result
+def check_all(spark, data_dir: str) -> dict[str, Future]:
+    """Run the comparisons side by side, since each is too small to keep even one core busy."""
+
+    def check(name: str):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+        return result
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in STATEMENTS}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, sample_dir):
+    return check_all(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "4")
+    return check_all(session, odd_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name, capsys):
-    check(spark, name, sample_dir).explain()
+def test_on_sample_tables(on_sample_tables, name, capsys):
+    on_sample_tables[name].result().explain()
     plan = capsys.readouterr().out
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_with_every_large_group_split(spark, odd_dir, tiny_tasks, name):
-    check(spark, name, odd_dir)
+def test_on_odd_tables_with_every_large_group_split(on_odd_tables, name):
+    on_odd_tables[name].result()

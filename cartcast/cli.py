@@ -78,7 +78,7 @@ def _cycle(tables: Tables, output: Location, options: argparse.Namespace) -> Sum
 
 def _rescore(tables: Tables, output: Location, options: argparse.Namespace) -> Summary:
     """Score only new and changed pairs into the serving table."""
-    return {"rescored": predict.rescore_changed(tables, output, options.model_version).count()}
+    return {"rescored": predict.rescore_changed(tables, output, options.model_version).rows_written}
 
 
 def _score_versions(tables: Tables, output: Location, options: argparse.Namespace) -> Summary:

@@ -22,7 +22,6 @@ from cartcast.operators.snapshots import SIZES, with_coverage_verdict
 from cartcast.schemas import PAIR, Schema
 from cartcast.sources.formats import from_records
 from cartcast.sources.registry import registered_models, served_model
-from cartcast.sources.scratch import scratch_table
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.snapshots import read_snapshot, write_snapshot
 from cartcast.sources.storage import Location
@@ -43,6 +42,14 @@ class PredictionRun:
     serving: Replacement
 
 
+@dataclass(frozen=True)
+class Rescoring:
+    """The predictions that were upserted, each with its `reason`, and their number."""
+
+    predictions: DataFrame
+    rows_written: int
+
+
 def batch_predict(
     tables: Tables,
     output: Location,
@@ -102,10 +109,10 @@ def require_full_coverage(predictions: DataFrame, users: DataFrame, catalog: Cat
 
 def rescore_changed(
     tables: Tables, output: Location, model_version: int | None = None
-) -> DataFrame:
+) -> Rescoring:
     """Score only the pairs that the serving table lacks or has other features for, and upsert them.
 
-    Returns those pairs with their `reason`. Other stored rows, stale ones included, stay.
+    Other stored rows, stale ones included, stay as they are.
     """
     model = served_model(tables.model_versions, model_version).model
     catalog, serving = Catalog(tables.products), ServingTable(output)
@@ -114,10 +121,8 @@ def rescore_changed(
         lambda: FeatureGrid(observed_pairs(tables.shop_events), catalog),
         lambda: serving.start_from(tables),
     )
-    outdated = outdated_pairs(grid.rows(), serving.read())
-    rescored = scratch_table(with_score(outdated, model), "rescored")
-    serving.upsert(rescored)
-    return rescored
+    rescored = with_score(outdated_pairs(grid, serving.read()), model)
+    return Rescoring(rescored, serving.upsert(rescored))
 
 
 def score_versions(tables: Tables, output: Location, model_version: int | None = None) -> DataFrame:

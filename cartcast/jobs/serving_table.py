@@ -51,10 +51,11 @@ class ServingTable:
         _log.info("replaced %s: %s", self._table.folder, done)
         return done
 
-    def upsert(self, predictions: DataFrame) -> None:
-        """Add or overwrite the keys of `predictions` and leave all others as they are."""
-        rows, verify, _ = _checked(predictions, may_be_empty=True)
+    def upsert(self, predictions: DataFrame) -> int:
+        """Add or overwrite the keys of `predictions`, leave all others, and return how many."""
+        rows, verify, incoming = _checked(predictions, may_be_empty=True)
         self._table.upsert(rows, verify=verify)
+        return incoming.get["rows"]
 
 
 def _checked(predictions: DataFrame, may_be_empty: bool) -> tuple[DataFrame, Verifier, Observation]:

@@ -101,11 +101,33 @@ class FeatureGrid:
 
     def rows(self, *further_columns: str) -> DataFrame:
         """The grid, with users in descending ranges so that a sorted export needs no shuffle."""
+        return self._with_products(self._user_blocks(), *further_columns)
+
+    def rows_beside(self, other: DataFrame, column: str) -> DataFrame:
+        """The grid with `column` from `other`, which has at most one row per pair; else null.
+
+        `other` is packed like the histories and joined to them, so the grid still stays put.
+        """
+        entries = f"map_from_entries(collect_list(struct(product_id, {column})))"
+        packed = (
+            other.join(self._products(), "product_id")
+            .groupBy("user_id", "block")
+            .agg(*columns(other=entries))
+            .hint("merge")
+        )
+        user_blocks = self._user_blocks().join(packed, ["user_id", "block"], "left")
+        return self._with_products(user_blocks, f"other[product_id] AS {column}")
+
+    def _products(self) -> DataFrame:
+        return self._catalog.broadcast_if_small(self._catalog.valid.selectExpr("*", self._block))
+
+    def _user_blocks(self) -> DataFrame:
+        """One row for every user and every block."""
         spark = self._profiles.sparkSession
         tasks = min(1 + self._max_rows // max_group_rows(spark), parallelism(spark))
         by_block = "OVER (PARTITION BY user_id ORDER BY block)"
         # A row also stands in for the untouched blocks next to it, whose products its map lacks.
-        user_blocks = (
+        return (
             self._profiles.repartitionByRange(tasks, F.desc("user_id"))
             .selectExpr(
                 "user_id",
@@ -117,8 +139,9 @@ class FeatureGrid:
             )
             .selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
         )
-        products = self._catalog.valid.selectExpr("*", self._block)
-        return user_blocks.join(self._catalog.broadcast_if_small(products), "block").selectExpr(
+
+    def _with_products(self, user_blocks: DataFrame, *further_columns: str) -> DataFrame:
+        return user_blocks.join(self._products(), "block").selectExpr(
             *PAIR,
             "is_cold_start",
             "coalesce(history[product_id], 0L) AS interactions",

@@ -6,7 +6,8 @@ broadcast, so the joins here ask for a sort-merge.
 
 from pyspark.sql import DataFrame
 
-from cartcast.functions.sql import columns
+from cartcast.functions.sql import columns, once
+from cartcast.operators.features import FeatureGrid
 from cartcast.schemas import DECIMAL_COLUMNS, PAIR, PREDICTIONS, PRODUCT_FEATURES, STORED_DECIMAL
 
 # Half a unit of the last stored place is lost in storing; a whole unit is a real change.
@@ -65,7 +66,7 @@ def count_outside_grid(serving: DataFrame, users: DataFrame, products: DataFrame
     return per_user.selectExpr("sum(stored - if(has_user, still_listed, 0))").first()[0] or 0
 
 
-def outdated_pairs(features: DataFrame, serving: DataFrame) -> DataFrame:
+def outdated_pairs(grid: FeatureGrid, serving: DataFrame) -> DataFrame:
     """The feature rows that are 'new' to the serving table or 'changed' since, by `reason`."""
     stored = as_plain(serving).selectExpr(*PAIR, f"struct({', '.join(_VALUES)}) AS stored")
     differences = [
@@ -77,7 +78,7 @@ def outdated_pairs(features: DataFrame, serving: DataFrame) -> DataFrame:
     has_changed = " OR ".join(differences)
     reason = f"CASE WHEN stored IS NULL THEN 'new' WHEN {has_changed} THEN 'changed' END"
     return (
-        features.join(stored.hint("merge"), list(PAIR), "left")
-        .selectExpr(*features.columns, f"{reason} AS reason")
+        grid.rows_beside(stored, "stored")
+        .selectExpr("* EXCEPT (stored)", once(reason, "reason"))
         .where("reason IS NOT NULL")
     )

@@ -127,4 +127,4 @@ def versioned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and upsert the pairs that are new or changed since the serving table was written."""
     rescored = rescore_changed(Tables(spark, data_dir), scratch_folder(spark, "rescore"))
-    return rescored.select(*PAIR, "reason", "recommendation_score")
+    return rescored.predictions.select(*PAIR, "reason", "recommendation_score")

@@ -1,8 +1,11 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from cartcast.cli import main
+from cartcast.plans import named_queries
 
 
 @pytest.fixture
@@ -58,3 +61,9 @@ def test_a_failed_job_exits_with_an_error(spark, sample_dir, output, capsys):
 def test_bad_options_are_usage_errors(arguments):
     with pytest.raises(SystemExit, match="2"):
         main([*arguments.split(), "--output", "unused"])
+
+
+def test_the_list_of_queries_is_up_to_date():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE))
+    assert listed == {name: query.__doc__ for name, query in named_queries().items()}

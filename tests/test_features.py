@@ -1,9 +1,11 @@
 import random
+from decimal import Decimal
 
 import pytest
 
 from cartcast.errors import InvalidDataError
-from cartcast.plans import features, features_sql
+from cartcast.plans import features, features_sql, models, models_sql
+from tests.odd_tables import MODELS
 from tests.support import assert_matches_sql, assert_same_rows, utc
 
 EVENTS = [("u_1", "p_1", "view"), ("u_1", "p_1", "purchase"), ("u_2", "p_2", "click")]
@@ -71,9 +73,22 @@ def test_the_grid_is_whole_for_a_catalog_of_many_blocks(
         for _ in range(size)
     ]
     requests = [(user, f"u{user}") for user in range(1, 9)]
-    folder = make_tables(shop_events=events, products=products, filter_requests=requests).folder
+    stored = [
+        (f"u{user}", name, False, 0, *map(Decimal, numbers), 0, Decimal(0))
+        for user in (1, 6, 7)
+        for name, _, *numbers in products[::2]
+    ]
+    folder = make_tables(
+        shop_events=events,
+        products=products,
+        filter_requests=requests,
+        serving_predictions=stored,
+        model_versions=MODELS,
+    ).folder
     result = features.requested_user_features(spark, folder)
     assert_matches_sql(result, features_sql.REQUESTED_USER_FEATURES, folder)
+    result = models.incremental_rescore(spark, folder)
+    assert_matches_sql(result, models_sql.INCREMENTAL_RESCORE, folder)
 
 
 def test_the_event_scan_is_pruned_filtered_and_done_once(spark, sample_dir, capsys):

@@ -105,12 +105,13 @@ def test_replacing_twice_changes_nothing(tables, output):
 
 
 def test_rescoring_touches_only_outdated_pairs_and_then_finds_none(tables, output):
-    rescored = rescore_changed(tables, output)
+    rescored = rescore_changed(tables, output).predictions
     stored = ServingTable(output).read()
     untouched = tables.serving_predictions.join(rescored, list(PAIR), "left_anti")
     assert_same_rows(stored.join(rescored, list(PAIR), "left_anti"), untouched)
     assert stored.count() == untouched.count() + rescored.count()
-    assert rescore_changed(tables, output).isEmpty()
+    again = rescore_changed(tables, output)
+    assert again.predictions.isEmpty() and again.rows_written == 0
 
 
 def test_rewriting_one_version_leaves_the_others_untouched(tables, output):

@@ -26,9 +26,9 @@ COUNTERS = {
 _SKETCH_ACCURACY = 2000
 
 
-def distinct_entries(request_log: DataFrame) -> DataFrame:
-    """Each entry once, with a null `latency_ms` unless it is finite."""
-    entries = request_log.selectExpr(
+def metric_columns(request_log: DataFrame) -> DataFrame:
+    """What the figures need of each row, with a null `latency_ms` unless it is finite."""
+    return request_log.selectExpr(
         "entry_id",
         "replica_id",
         "logged_at",
@@ -36,8 +36,10 @@ def distinct_entries(request_log: DataFrame) -> DataFrame:
         "is_cold_start",
         f"{finite_or_null('latency_ms')} AS latency_ms",
     )
-    # A stream should keep ids alone in its state; a batch hashes whole rows, which needs no sort.
-    return entries.dropDuplicates(["entry_id"]) if entries.isStreaming else entries.distinct()
+
+
+def distinct_entries(request_log: DataFrame) -> DataFrame:
+    return metric_columns(request_log).distinct()
 
 
 def latest_latencies(

@@ -13,7 +13,8 @@ from cartcast.schemas import PAIR
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
 
-# Draws are uniform, so their leading bits make even buckets whatever the ids look like.
+# Draws are uniform, so their leading bits make even buckets whatever the ids look like. The
+# histogram that is collected has at most 1024 rows per label.
 _BUCKET_BITS = 10
 
 

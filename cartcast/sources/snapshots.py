@@ -57,6 +57,7 @@ class SnapshotArchive:
 
         One Spark job writes them all out of sight; then each is renamed into place.
         """
+        # One name per run, as in a listing of the folder.
         names = {name for (name,) in snapshots.select("snapshot_file").distinct().collect()}
         missing = sorted(filter(is_well_named, names - set(self.runs())))
         fresh = snapshots.where(F.col("snapshot_file").isin(missing))

@@ -12,18 +12,25 @@ from cartcast.operators.scrapes import MAX_ERROR_RATE, MIN_REQUESTS
 from cartcast.operators.service_metrics import (
     COUNTERS,
     LATENCY_QUANTILES,
-    distinct_entries,
     latest_latencies,
+    metric_columns,
     windowed_metrics,
     with_latency_figures,
 )
 from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls, stored_lists
 from cartcast.schemas import Schema
-from cartcast.sources.scratch import cached, scratch_table
+from cartcast.sources.scratch import scratch_table
 from cartcast.sources.sinks import AppendTable, KeyedTable
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
-from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream, state_folder
+from cartcast.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    keep_current,
+    run_on_first_arrivals,
+    run_stream,
+    state_folder,
+)
 
 WINDOW_SECONDS = 5 * MINUTE
 _REQUEST_EVENT = "api_request_metric"
@@ -67,13 +74,12 @@ def answer_requests(tables: Tables, output: Location, pace: Pace = CATCH_UP) ->
     rejected = AppendTable(output / "live_rejections", REJECTED_REQUESTS)
 
     def answer(calls: DataFrame, batch_id: int) -> None:
-        with cached(calls):
-            rejected.append(rejected_calls(calls), str(batch_id))
-            items = ranked_items(answer_calls(calls, lists, catalog), "recommendations")
-            answers.append(items, str(batch_id))
+        rejected.append(rejected_calls(calls), str(batch_id))
+        items = ranked_items(answer_calls(calls, lists, catalog), "recommendations")
+        answers.append(items, str(batch_id))
 
-    calls = plain_calls(tables.stream("api_requests", pace.files_per_batch))
-    run_stream(calls.dropDuplicates(["request_id"]), answer, answers.folder, pace)
+    arriving = plain_calls(tables.stream("api_requests", pace.files_per_batch))
+    run_on_first_arrivals(arriving, answer, answers.folder, pace)
     return answers.read()
 
 
@@ -113,28 +119,27 @@ def track_windows(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
 def track_replicas(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each replica's counters and the quantiles of its latest latencies current.
 
-    Spark's state only remembers entry ids, spread evenly over tasks. A replica's row holds its
+    Spark's state only remembers the entries, spread evenly over tasks. A replica's row holds its
     latest latencies, so a batch is merged in without reading any history.
     """
     replicas = KeyedTable(output / "replicas", REPLICA_TOTALS, ["replica_id"])
 
     def merge(entries: DataFrame, batch_id: int) -> None:
-        with cached(entries):
-            before = replicas.read(only=entries.select("replica_id"))
-            added = entries.groupBy("replica_id").agg(*columns(**COUNTERS))
-            totals = (
-                before.select(*added.columns)
-                .union(added)
-                .groupBy("replica_id")
-                .agg(*columns(**{name: f"sum({name})" for name in COUNTERS}))
-            )
-            kept = before.selectExpr("replica_id", "inline(latest)")
-            latest = latest_latencies(kept.union(entries.select(*kept.columns)))
-            merged = with_latency_figures(totals.join(latest.hint("merge"), "replica_id"))
-            replicas.upsert(merged, batch_id)
-
-    log = tables.stream("request_log", pace.files_per_batch)
-    run_stream(distinct_entries(log), merge, replicas.folder, pace)
+        before = replicas.read(only=entries.select("replica_id"))
+        added = entries.groupBy("replica_id").agg(*columns(**COUNTERS))
+        totals = (
+            before.select(*added.columns)
+            .union(added)
+            .groupBy("replica_id")
+            .agg(*columns(**{name: f"sum({name})" for name in COUNTERS}))
+        )
+        kept = before.selectExpr("replica_id", "inline(latest)")
+        latest = latest_latencies(kept.union(entries.select(*kept.columns)))
+        merged = with_latency_figures(totals.join(latest.hint("merge"), "replica_id"))
+        replicas.upsert(merged, batch_id)
+
+    log = metric_columns(tables.stream("request_log", pace.files_per_batch))
+    run_on_first_arrivals(log, merge, replicas.folder, pace)
     return replicas.read().drop("latest")
 
 

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.functions.sql import columns
 from cartcast.session import SHUFFLE_PARTITIONS, parallelism
+from cartcast.sources.scratch import cached
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.storage import Location
 
@@ -45,6 +47,11 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
+def _advance_state(batch: DataFrame) -> None:
+    """Spark only saves a batch's state if the batch is computed, even if the tables have it."""
+    batch.write.format("noop").mode("append").save()
+
+
 def run_stream(
     rows: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -68,6 +75,31 @@ def run_stream(
         query.stop()
 
 
+def run_on_first_arrivals(
+    rows: DataFrame, on_batch: Callable[[DataFrame, int], None], result: Location, pace: Pace
+) -> None:
+    """Like `run_stream`, but a batch holds only the distinct rows that no earlier batch had.
+
+    `dropDuplicates` on a stream would send every copy of a row to one task, whereas an
+    aggregation merges copies before the shuffle. In a stream, `current_timestamp()` is the
+    batch's own time, which stays the same if the batch is replayed.
+    """
+    first_arrivals = (
+        rows.selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*rows.columns)
+        .agg(*columns(first_batch="min(batch_time)"))
+        .where("first_batch = current_timestamp()")
+        .drop("first_batch")
+    )
+
+    def on_whole_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            _advance_state(batch)
+            on_batch(batch, batch_id)
+
+    run_stream(first_arrivals, on_whole_batch, result, pace, "update")
+
+
 def keep_current(aggregated: DataFrame, table: KeyedTable, pace: Pace) -> DataFrame:
     """Upsert the groups of a streaming aggregation into `table` whenever they change."""
 
@@ -75,8 +107,7 @@ def keep_current(aggregated: DataFrame, table: KeyedTable, pace: Pace) -> DataFr
         if batch_id > table.version:
             table.upsert(changed, batch_id)
         else:
-            # The table has this batch, but Spark's own state only advances if it is computed.
-            changed.write.format("noop").mode("append").save()
+            _advance_state(changed)
 
     run_stream(aggregated, upsert, table.folder, pace, "update")
     return table.read()

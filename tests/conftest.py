@@ -27,7 +27,11 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    gateway = session.sparkContext._gateway
+    yield session
+    session.stop()
+    # The streams' callback threads would otherwise keep the tests' objects alive at exit.
+    gateway.gateway_property.pool.clear()
 
 
 @pytest.fixture(scope="session")

@@ -1,0 +1,27 @@
+"""Building blocks for SQL that works on arrays within one row."""
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` bound to `value`, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def running(values: str, combine: str = "{} + {}") -> str:
+    """Running totals of an array under an associative `combine`.
+
+    Takes log n passes that each double the reach, where appending to an accumulator would copy
+    it n times.
+    """
+    pair = combine.format("scan_totals[scan_at - shiftleft(1, scan_pass)]", "scan_total")
+    one_pass = (
+        "transform(scan_totals, (scan_total, scan_at) ->"
+        f" if(scan_at < shiftleft(1, scan_pass), scan_total, {pair}))"
+    )
+    passes = "sequence(0, int(log2(greatest(size(scan_input), 1))))"
+    scan = f"aggregate({passes}, scan_input, (scan_totals, scan_pass) -> {one_pass})"
+    return let("scan_input", values, scan)
+
+
+def uniform(*seeds: str) -> str:
+    """A number in [0, 1) that depends on nothing but the given expressions."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) / {2**53}D)"

@@ -109,3 +109,10 @@ def whole_groups(batches: Batches, key: str) -> Batches:
 def group_bounds(keys: np.ndarray) -> Iterable[tuple[int, int]]:
     """The (start, stop) of each run of equal keys."""
     return pairwise([*np.flatnonzero(changes(keys)).tolist(), len(keys)])
+
+
+def sliced_groups(batch: pa.RecordBatch, key: str, column: str) -> Batches:
+    """Like `sliced`, for one batch that is sorted by `key`, without parting the rows of a key."""
+    edges = np.append(np.flatnonzero(changes(batch[key].to_numpy())), len(batch))
+    for start, stop in slice_bounds(np.add.reduceat(byte_lengths(batch[column]), edges[:-1])):
+        yield batch[edges[start] : edges[stop]]

@@ -1,7 +1,14 @@
 """The corpus tables in a data folder, and the models and settings that run over them."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.errors import ModelError
+from cartcast.llm.piece_model import PieceModel
+from cartcast.llm.pii import PiiDetector
+from cartcast.llm.pii_examples import made_up_examples
 from cartcast.llm.quality_classifier import QualityClassifier
 from cartcast.sources.formats import read_parquet
 from cartcast.sources.storage import Location
@@ -22,6 +29,8 @@ TABLES = {
 # A fifth of the documents, whose labels only serve to measure the classifier.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of `<data_dir>/<name>.parquet`; narrower number types are widened."""
@@ -32,3 +41,17 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassif
     """A classifier fitted on the folder's labelled documents, except the `HELD_OUT` ones."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
     return QualityClassifier.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def fit_pii_detector(spark: SparkSession) -> PiiDetector:
+    """A detector fitted on the built-in formats, since the corpus has no annotated spans."""
+    return PiiDetector.fit(made_up_examples(spark))
+
+
+def load_piece_model(path: str | None = None) -> PieceModel:
+    """The SentencePiece model at `path`, by default the one in the folder `$TOKENIZER_DIR`."""
+    if path is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ModelError(f"set TOKENIZER_DIR to the folder that holds {PIECE_MODEL_FILE}")
+        path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    return PieceModel.from_bytes(Path(path).read_bytes())

@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.sql import columns
-from cartcast.llm.corpus import HELD_OUT, fit_quality_classifier, read_table
+from cartcast.functions.sql import aliased, array, columns, once
+from cartcast.llm.corpus import (
+    HELD_OUT,
+    fit_pii_detector,
+    fit_quality_classifier,
+    load_piece_model,
+    read_table,
+)
+from cartcast.llm.embedding_duplicates import embedding_groups
+from cartcast.llm.html_extraction import extract_main_text
 from cartcast.llm.mixing import mix_sources
+from cartcast.llm.near_duplicates import near_duplicate_groups
+from cartcast.llm.pii_candidates import KINDS
 from cartcast.llm.quality_classifier import MIN_SCORE
 from cartcast.llm.quality_rules import judge_by_rules
+from cartcast.llm.repeated_passages import remove_repeated_passages
+from cartcast.llm.tokenizer import decode, encode
 from cartcast.llm.url_filter import UrlRule, judge_urls, junk_outcomes
 
 URL_RULES = (
@@ -43,3 +55,63 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page allowed or blocked, by `URL_RULES` or else by how much junk its host serves."""
     pages = read_table(spark, data_dir, "pages")
     return judge_urls(pages, junk_outcomes(pages), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its site's template."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a shingle similarity of 0.85 or more."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group within its label, at a cosine of 0.93 or more."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeated strings of 400 bytes, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *aliased(
+            n_bytes="bigint(coalesce(octet_length(text), 0))",
+            n_removed="aggregate(removed_spans, 0L, (n, span) -> n + span.stop - span.start)",
+            n_spans="bigint(size(removed_spans))",
+            kept_sha256="sha2(kept_bytes, 256)",
+        ),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of its certain spans, and all spans as kind:start:stop."""
+
+    def listed(condition: str) -> str:
+        by_kind = array(f"filter(found, s -> s.kind = '{kind}' AND {condition})" for kind in KINDS)
+        written = f"transform(flatten({by_kind}), s -> concat_ws(':', s.kind, s.start, s.stop))"
+        return f"array_join({written}, ',')"
+
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(found, s -> s.kind = '{kind}' AND s.certain)))"
+        for kind in KINDS
+    }
+    found = fit_pii_detector(spark).find(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("doc_id", once("pii_spans", "found")).selectExpr(
+        "doc_id",
+        *aliased(**counts, base_sha256=f"sha2({listed('s.certain')}, 256)", spans=listed("true")),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    model = load_piece_model()
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "md5(text) AS digest")
+    return encode(docs, model).select(
+        "doc_id",
+        "token_ids",
+        *columns(n_tokens="bigint(coalesce(array_size(token_ids), 0))"),
+        F.md5(decode(F.col("token_ids"), model)).eqNullSafe(F.col("digest")).alias("round_trips"),
+    )

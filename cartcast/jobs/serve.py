@@ -9,7 +9,6 @@ from cartcast.operators.filter_requests import parse_bodies
 from cartcast.operators.filtering import FilteredRequests
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH
 from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls, stored_lists
-from cartcast.operators.skew import narrow_to
 from cartcast.schemas import Schema
 from cartcast.sources.scratch import materialize
 from cartcast.sources.sinks import AppendTable
@@ -24,7 +23,7 @@ def serve_plain_requests(
 ) -> DataFrame:
     """Answer every GET request with the user's best `n` products, into `answers/`."""
     calls = plain_calls(tables.api_requests)
-    lists = stored_lists(narrow_to(tables.serving_predictions, calls, "user_id"), n)
+    lists = stored_lists(tables.serving_predictions, n, wanted=calls)
     answers = answer_calls(calls, lists, Catalog(tables.products), n)
     return _deliver(answers, rejected_calls(calls), output / "answers", run_id)
 

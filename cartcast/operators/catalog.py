@@ -5,12 +5,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartcast.errors import InvalidDataError
 from cartcast.functions.rules import PRODUCT_RULES, broken_rules, passes
 from cartcast.functions.sql import columns, is_finite
 from cartcast.functions.statistics import Quantile
 from cartcast.operators.ordered import running_totals
 from cartcast.operators.quantiles import aggregate_with_quantiles
-from cartcast.schemas import PRODUCTS
+from cartcast.schemas import PRODUCTS, STORED_DECIMAL
 
 _BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_BYTES = "64 + octet_length(product_id) + coalesce(octet_length(category), 0)"
@@ -30,16 +31,31 @@ class Catalog:
 
     @cached_property
     def _size(self) -> Row:
-        return self._export.selectExpr("count(*)", f"coalesce(sum({_ROW_BYTES}), 0)").first()
+        unstorable = f"{passes(PRODUCT_RULES)} AND try_cast(price AS {STORED_DECIMAL}) IS NULL"
+        return self._export.selectExpr(
+            "count(*) AS rows",
+            f"coalesce(sum({_ROW_BYTES}), 0) AS bytes",
+            f"count_if({unstorable}) AS unstorable",
+        ).first()
 
     @property
     def max_products(self) -> int:
         """An upper bound on the number of products."""
-        return self._size[0]
+        return self._size.rows
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the catalog measures small enough to broadcast."""
+        return self._size.bytes <= _BROADCAST_BYTES
 
     def broadcast_if_small(self, product_rows: DataFrame) -> DataFrame:
         """Mark rows made from the catalog, one per product, for broadcast if it measures small."""
-        return F.broadcast(product_rows) if self._size[1] <= _BROADCAST_BYTES else product_rows
+        return F.broadcast(product_rows) if self.is_small else product_rows
+
+    def require_storable(self) -> None:
+        """Fail if a valid product's price would not fit the serving table."""
+        if self._size.unstorable:
+            raise InvalidDataError(f"{self._size.unstorable} catalog prices are too large to store")
 
     def with_category(self, rows: DataFrame) -> DataFrame:
         """Add each product's category, null if unknown, unless the rows already have one."""

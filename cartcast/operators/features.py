@@ -75,6 +75,7 @@ class FeatureGrid:
     This is the largest table there is, so it is produced last and never shuffled. Products are
     hashed into blocks of bounded size, and each user's history is packed into one map per block.
     Those compact rows are laid out over the tasks first, and only then meet the block's products.
+    A catalog too large to broadcast is sent to each task through a shuffle of its own.
     """
 
     def __init__(self, pairs: DataFrame, catalog: Catalog, users: DataFrame | None = None) -> None:
@@ -93,11 +94,8 @@ class FeatureGrid:
             pair_features(pairs, catalog).groupBy("user_id", F.expr(self._block)).agg(*profile),
             rows="count(*)",
         )
-        self._max_rows = measured["rows"] * catalog.max_products
-
-    @property
-    def users(self) -> DataFrame:
-        return self._profiles.select("user_id").distinct()
+        spark, max_rows = pairs.sparkSession, measured["rows"] * catalog.max_products
+        self._tasks = min(1 + max_rows // max_group_rows(spark), parallelism(spark))
 
     def rows(self, *further_columns: str) -> DataFrame:
         """The grid, with users in descending ranges so that a sorted export needs no shuffle."""
@@ -123,12 +121,10 @@ class FeatureGrid:
 
     def _user_blocks(self) -> DataFrame:
         """One row for every user and every block."""
-        spark = self._profiles.sparkSession
-        tasks = min(1 + self._max_rows // max_group_rows(spark), parallelism(spark))
         by_block = "OVER (PARTITION BY user_id ORDER BY block)"
         # A row also stands in for the untouched blocks next to it, whose products its map lacks.
         return (
-            self._profiles.repartitionByRange(tasks, F.desc("user_id"))
+            self._profiles.repartitionByRange(self._tasks, F.desc("user_id"))
             .selectExpr(
                 "user_id",
                 "is_cold_start",
@@ -138,10 +134,19 @@ class FeatureGrid:
                 f"lead(block, 1, {self._blocks}) {by_block} - 1 AS last_block",
             )
             .selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
+            .withColumn("task", F.spark_partition_id())
         )
 
     def _with_products(self, user_blocks: DataFrame, *further_columns: str) -> DataFrame:
-        return user_blocks.join(self._products(), "block").selectExpr(
+        if self._catalog.is_small:
+            grid = user_blocks.join(self._products(), "block")
+        else:
+            copies = self._products().selectExpr("*", f"explode(sequence(0, {self._tasks - 1})) task")
+            users, products = (
+                side.repartitionById(self._tasks, "task") for side in (user_blocks, copies)
+            )
+            grid = users.join(products.hint("merge"), ["task", "block"])
+        return grid.selectExpr(
             *PAIR,
             "is_cold_start",
             "coalesce(history[product_id], 0L) AS interactions",

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from cartcast.functions import strict_json
 from cartcast.functions.rules import FILTER_REQUEST_RULES, first_broken_rule, passes
 from cartcast.functions.sql import all_of, once, trim_white_space
-from cartcast.operators.skew import spread
 from cartcast.schemas import FILTER_REQUESTS
+from cartcast.session import parallelism
 
 _FIELDS = {name: kind for name, kind in FILTER_REQUESTS.items() if name != "request_id"}
 _BODY_TYPES = {**_FIELDS, "result_limit": "bigint"}
@@ -64,8 +64,8 @@ def parse_bodies(api_requests: DataFrame) -> DataFrame:
     body = strict_json.parse_object("request_body", _BODY_KEYS.values())
     posts = api_requests.where("http_method = 'POST'").select("request_id", "request_body")
     return (
-        spread(posts, ["request_id"])
-        .distinct()
+        posts.distinct()
+        .repartition(parallelism(posts.sparkSession), "request_id")
         .selectExpr("request_id", once(body, "body"))
         .selectExpr("*", *(f"{_read(name)} AS {name}" for name in _FIELDS))
         .selectExpr("*", f"{first_broken_rule(rules)} AS reason")

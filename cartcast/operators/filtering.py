@@ -63,15 +63,19 @@ def _packed(requests: DataFrame) -> DataFrame:
 
 
 def _own_pages(serving: DataFrame, catalog: Catalog, paging: Salting) -> DataFrame:
-    """Each user's stored rows as ranked arrays, too bulky to broadcast however they compress."""
-    return (
-        catalog.with_category(as_plain(serving))
-        .selectExpr("*", f"{paging.salt(['product_id'])} AS page")
-        .repartition("user_id", "page")
-        .groupBy("user_id", "page")
-        .agg(*columns(own=_BEST_FIRST))
-        .hint("merge")
-    )
+    """Each warm user's rows as ranked arrays, too bulky to broadcast however they compress.
+
+    Where every user has a single page, that page also tells whether they are warm.
+    """
+    rows = catalog.with_category(as_plain(serving))
+    if paging:
+        warm = paging.join(rows, warm_users(serving), ["product_id"], "left_semi")
+        dealt = paging.deal(warm, ["product_id"]).repartition("user_id", "salt")
+        pages = dealt.groupBy("user_id", "salt").agg(*columns(own=_BEST_FIRST))
+    else:
+        packed = columns(own=_BEST_FIRST, cold="min_by(is_cold_start, product_id)")
+        pages = rows.repartition("user_id").groupBy("user_id").agg(*packed).where("NOT cold")
+    return pages.select("user_id", "own").hint("merge")
 
 
 def _popular_pages(catalog: Catalog, page_rows: int) -> DataFrame:
@@ -80,7 +84,7 @@ def _popular_pages(catalog: Catalog, page_rows: int) -> DataFrame:
         catalog.by_popularity()
         .selectExpr(f"int((popularity_rank - 1) div {page_rows}) AS page", *AS_FALLBACK)
         .groupBy("page")
-        .agg(*columns(cold_start_flag="true", popular=_BEST_FIRST))
+        .agg(*columns(popular=_BEST_FIRST))
     )
 
 
@@ -103,23 +107,25 @@ class FilteredRequests:
         page_rows = max_group_rows(requests.sparkSession)
         self._is_paged = bool(paging) or catalog_size > page_rows
 
-        warm = warm_users(stored).selectExpr("user_id", "false AS cold_start_flag")
         depth = f"least(result_limit, {catalog_size})"
-        page_count = f"if(cold_start_flag, int(ceil({depth} / {page_rows})), {paging.salts})"
-        wanted = (
-            busy.join(_packed(requests), warm, ["request_id"], "left")
-            .fillna(True, ["cold_start_flag"])
-            .selectExpr("*", f"explode(sequence(0, {page_count} - 1)) AS page")
+        popular_pages = f"if(cold_start_flag, sequence(0, int(({depth} - 1) div {page_rows})), NULL)"
+        matched = (
+            busy.join(_packed(requests), _own_pages(stored, catalog, paging), ["request_id"], "left")
+            .selectExpr("*", "own IS NULL AS cold_start_flag")
+            .selectExpr("*", f"explode_outer({popular_pages}) AS page")
         )
+        popular = _popular_pages(catalog, page_rows)
+        if catalog.is_small:
+            offered = matched.join(popular, "page", "left")
+        else:
+            cold, warm = matched.where("cold_start_flag"), matched.where("NOT cold_start_flag")
+            by_page = Salting(cold, ["page"], work_per_row=_WORK_PER_REQUEST)
+            offered = by_page.join(cold, popular, ["request_id"], "left")
+            offered = offered.unionByName(warm, allowMissingColumns=True)
 
-        own_pages = _own_pages(stored, catalog, paging)
         fallback = f"slice(popular, 1, least({depth} - page * {page_rows}, {page_rows}))"
-        candidates = f"coalesce(if(cold_start_flag, {fallback}, own), array())"
-        self._pages = (
-            busy.join(wanted, own_pages, ["request_id"], "left", also_on=["page"])
-            .join(_popular_pages(catalog, page_rows), ["cold_start_flag", "page"], "left")
-            .selectExpr(*_REQUEST_COLUMNS, once(candidates, "candidates"))
-        )
+        candidates = f"coalesce(own, {fallback}, array())"
+        self._pages = offered.selectExpr(*_REQUEST_COLUMNS, once(candidates, "candidates"))
 
     def items(self) -> DataFrame:
         """The best candidates that pass each request's filters, one row each with its rank."""

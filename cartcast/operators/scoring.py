@@ -8,9 +8,11 @@ from cartcast.functions.sql import array, columns, number, struct
 from cartcast.functions.statistics import logistic_score
 from cartcast.model import ModelVersion, PurchaseModel
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.features import FeatureGrid, pair_features
-from cartcast.operators.skew import top_k
-from cartcast.schemas import FEATURES
+from cartcast.operators.features import pair_features
+from cartcast.operators.ordered import running_totals
+from cartcast.operators.skew import Salting, top_k
+from cartcast.schemas import FEATURES, PAIR
+from cartcast.sources.scratch import materialize
 
 DEFAULT_LIST_LENGTH = 10
 
@@ -75,26 +77,24 @@ def best_products(
     leaders of the favourite category, and the leaders outside it. Work grows with the observed
     pairs and not with the catalog.
 
-    That holds unless history lowers a score: then any number of leaders may drop out for a user,
-    and all products are scored.
+    If history lowers a score, each touched product may drop out of the leaders, so a user's
+    shortlists are then longer by as many.
 
     Scores that agree to `tie_decimals` places tie, and ties go by product id.
     """
-    if model.weight("interactions").coef < 0:
-        grid = FeatureGrid(pairs, catalog).rows("top_affinity_category", "true AS is_valid")
-        return _best_per_user(_ranked_scores(grid, model, tie_decimals), ["user_id"], n)
-
     history = _ranked_scores(pair_features(pairs, catalog), model, tie_decimals)
-    touched = _best_per_user(history, ["user_id", "unlisted_id"], n)
     untouched = catalog.valid.selectExpr(
         "*", "0L AS interactions", "explode(array(0, 1)) AS user_affinity_match"
     )
-    leaders = top_k(
-        _ranked_scores(untouched, model, tie_decimals),
-        ["category", "user_affinity_match"],
-        "sort_key, product_id",
-        n,
-    )
+    untouched = _ranked_scores(untouched, model, tie_decimals)
+    if model.weight("interactions").coef < 0:
+        history = materialize(history)
+        fresh = _untouched_leaders(history, untouched, catalog.max_products, n)
+        candidates = history.unionByName(fresh, allowMissingColumns=True)
+        return _best_per_user(candidates, n)
+
+    touched = _best_per_user(history, n)
+    leaders = top_k(untouched, ["category", "user_affinity_match"], "sort_key, product_id", n)
     inside = (
         leaders.where("user_affinity_match = 1")
         .groupBy(*columns(top_affinity_category="category"))
@@ -122,13 +122,51 @@ def best_products(
     )
 
 
-def _best_per_user(scored: DataFrame, partitioned_by: Sequence[str], n: int) -> DataFrame:
+def _untouched_leaders(
+    history: DataFrame, untouched: DataFrame, max_products: int, n: int
+) -> DataFrame:
+    """For each user, at least the `n` best untouched products in and outside their favourite.
+
+    Shortlists come in depths that double, and a user takes one deep enough to lose all they touched.
+    """
+    needed = f"{n:d} + count_if(is_valid)"
+    users = history.groupBy("user_id").agg(
+        *columns(
+            favourite="max(top_affinity_category)",
+            depth=f"shiftleft(1L, length(bin(least({needed}, {max_products}))))",
+        )
+    )
+    depths = array(f"{2 << level}L" for level in range(max_products.bit_length() + 1))
+    order, size = ["sort_key", "product_id"], {"group_rows": max_products}
+    leaders = (
+        running_totals(untouched, ["category", "user_affinity_match"], order, {"place": "1"}, **size)
+        .selectExpr("*", f"explode(filter({depths}, depth -> place <= depth)) AS depth")
+        .drop("place")
+    )
+    inside = leaders.where("user_affinity_match = 1").selectExpr("*", "category AS favourite")
+    outside = running_totals(
+        leaders.where("user_affinity_match = 0"), ["depth"], order, {"place": "1"}, **size
+    ).where("place <= 2 * depth")
+
+    def offered(shortlists: DataFrame, *keys: str) -> DataFrame:
+        return (
+            Salting(users, keys, work_per_row=n)
+            .join(users, shortlists, ["user_id"])
+            .where("user_affinity_match = if(category = favourite, 1, 0)")
+            .selectExpr("user_id", f"inline(array({_ITEM}))", "true AS is_valid")
+        )
+
+    both = offered(inside, "depth", "favourite").union(offered(outside, "depth"))
+    return both.join(history, list(PAIR), "left_anti")
+
+
+def _best_per_user(scored: DataFrame, n: int) -> DataFrame:
     """Every user's favourite category, and their `n` best valid rows in order as `items`."""
     # Invalid rows are ranked last instead of being dropped, to keep users who have no others.
     order = "if(is_valid, sort_key, NULL) NULLS LAST, product_id"
     best = f"sort_array(collect_list(if(is_valid, {_ITEM}, NULL)))"
     return (
-        top_k(scored, partitioned_by, order, n)
+        top_k(scored, ["user_id", "unlisted_id"], order, n)
         .groupBy("user_id")
         .agg(*columns(top_affinity_category="max(top_affinity_category)", items=best))
     )

@@ -7,6 +7,7 @@ often the user asks.
 
 from pyspark.sql import DataFrame
 
+from cartcast.concurrency import concurrently
 from cartcast.functions.rules import WELL_FORMED_USER, broken
 from cartcast.functions.sql import columns
 from cartcast.operators.affinity import leading_category
@@ -54,10 +55,17 @@ def rejected_calls(calls: DataFrame) -> DataFrame:
     return calls.where(broken(WELL_FORMED_USER)).distinct().selectExpr("*", "'user_id' AS reason")
 
 
+def _flagged_users(serving: DataFrame) -> DataFrame:
+    """The stored users who are served cold. Only those with some flagged row are looked at."""
+    suspects = narrow_to(serving, serving.where("is_cold_start"), "user_id")
+    first_rows = suspects.groupBy("user_id").agg(*columns(cold="min_by(is_cold_start, product_id)"))
+    return first_rows.where("cold").select("user_id")
+
+
 def warm_users(serving: DataFrame) -> DataFrame:
     """The users who are served from their stored rows."""
-    first_rows = serving.groupBy("user_id").agg(*columns(cold="min_by(is_cold_start, product_id)"))
-    return first_rows.where("NOT cold").select("user_id")
+    users = serving.select("user_id").distinct()
+    return users.join(_flagged_users(serving), "user_id", "left_anti")
 
 
 def best_stored(serving: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
@@ -65,18 +73,28 @@ def best_stored(serving: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     return as_plain(top_k(serving, ["user_id"], "recommendation_score DESC, product_id", n))
 
 
-def stored_lists(serving: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
-    """Each warm user's best products as the array `own`. Rows are cut before they are shuffled."""
+def stored_lists(
+    serving: DataFrame, n: int = DEFAULT_LIST_LENGTH, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each warm user's best products as the array `own`. Rows are cut before they are shuffled.
+
+    Users who are not among the `wanted` ones may be left out.
+    """
+    rows, flagged = concurrently(
+        serving.sparkSession,
+        lambda: serving if wanted is None else narrow_to(serving, wanted, "user_id"),
+        lambda: _flagged_users(serving),
+    )
     item = "struct(product_id, recommendation_score AS score)"
     return (
-        best_stored(serving, n)
+        best_stored(rows, n)
         .groupBy("user_id")
         .agg(*columns(own=f"sort_array(collect_list(struct(item_rank, {item} AS item))).item"))
-        .join(warm_users(serving), "user_id")
+        .join(flagged, "user_id", "left_anti")
     )
 
 
-def _with_fallback(rows: DataFrame, catalog: Catalog, n: int) -> DataFrame:
+def with_fallback(rows: DataFrame, catalog: Catalog, n: int) -> DataFrame:
     """Turn `own` into an answer, with the most popular products where it is null."""
     fallback = "transform(popular, p -> struct(p.product_id, p.popularity_score AS score))"
     return rows.withColumn("popular", catalog.most_popular(n)).selectExpr(
@@ -95,7 +113,7 @@ def answer_calls(
     matched = Salting(calls, ["user_id"], work_per_row=n).join(
         calls.distinct(), lists, ["request_id"], "left"
     )
-    return _with_fallback(matched.select("request_id", "user_id", "own"), catalog, n)
+    return with_fallback(matched.select("request_id", "user_id", "own"), catalog, n)
 
 
 def fallback_rows(
@@ -179,7 +197,7 @@ def product_exposure(
     """
     users = requests_per_user(api_requests).join(stored_lists(serving, n), "user_id", "left")
     return (
-        ranked_items(_with_fallback(users, catalog, n), "recommendations")
+        ranked_items(with_fallback(users, catalog, n), "recommendations")
         .groupBy("product_id")
         .agg(
             *columns(

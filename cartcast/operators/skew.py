@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.sql import columns
+from cartcast.functions.sql import columns, number
 from cartcast.session import parallelism
+from cartcast.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.cartcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -20,8 +21,9 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # puts the standard error there below 5%.
 _PROBE_ROWS = 500
 
-# Only the largest groups are listed. Any other holds less than a thousandth of the rows.
-_LISTED_GROUPS = 1000
+# Salts are kept per slot that keys hash to, so their table is bounded however many keys are hot.
+# A key that shares its slot with a hot one is split needlessly, which does no harm.
+_SLOTS = 1 << 21
 
 # Several salts per task's worth of rows even out the tasks that the salts hash to.
 _SALTS_PER_TASK = 8
@@ -46,25 +48,23 @@ def _hash(names: Sequence[str]) -> str:
     return f"xxhash64({', '.join(names) or 0})"
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
-    """The estimated sizes of the groups above the limit, by hash of their key."""
+def _hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The `key_hash` and estimated `size` of every group above the limit."""
     fraction = min(1.0, _PROBE_ROWS / limit)
-    largest = (
+    return (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
         .groupBy(*columns(key_hash=_hash(keys)))
-        .count()
-        .where(f"count > {limit * fraction}")
-        .orderBy(F.desc("count"))
-        .take(_LISTED_GROUPS)
+        .agg(*columns(size=f"ceil(count(*) / {number(fraction)})"))
+        .where(f"size > {limit}")
     )
-    return {key_hash: math.ceil(count / fraction) for key_hash, count in largest}
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """About how many rows the largest group has; the limit itself if none exceeds it."""
     limit = max_group_rows(rows.sparkSession)
-    return max(_hot_groups(rows, keys, limit).values(), default=limit)
+    largest = _hot_groups(rows, keys, limit).orderBy(F.desc("size")).first()
+    return largest["size"] if largest else limit
 
 
 def colocate(rows: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
@@ -84,51 +84,45 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Shed at the scan most rows whose key is not `wanted`, if few enough are wanted to broadcast.
 
     Other rows may remain, so this only saves work ahead of a real join.
     """
-    if wanted.limit(_BROADCAST_KEYS + 1).count() > _BROADCAST_KEYS:
+    hashes = wanted.selectExpr(f"{_hash(keys)} AS wanted_hash")
+    if hashes.selectExpr("approx_count_distinct(wanted_hash, 0.1)").first()[0] > _BROADCAST_KEYS:
         return rows
-    hashes = F.broadcast(wanted.selectExpr(f"{_hash([key])} AS wanted_hash"))
-    return rows.join(hashes, F.expr(f"{_hash([key])} = wanted_hash"), "left_semi")
+    is_wanted = F.expr(f"{_hash(keys)} = wanted_hash")
+    return rows.join(F.broadcast(hashes.distinct()), is_wanted, "left_semi")
 
 
 class Salting:
-    """Splits the hot keys of `rows` into groups that fit a task. False if no key is hot.
+    """Splits every hot key of `rows` into groups that fit a task. False if no key is hot.
 
     Rows that each cause as much work as many, by `work_per_row`, make a key hot that much sooner.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], work_per_row: int = 1) -> None:
         self._keys = list(keys)
+        self._salts = None
         limit = math.ceil(max_group_rows(rows.sparkSession) / work_per_row)
-        self._salts = {
-            key_hash: math.ceil(_SALTS_PER_TASK * size / limit)
-            for key_hash, size in _hot_groups(rows, keys, limit).items()
-        }
+        hot = _hot_groups(rows, keys, limit)
+        if not hot.isEmpty():
+            by_slot = hot.groupBy(*columns(salt_slot=f"pmod(key_hash, {_SLOTS})"))
+            salts = f"ceil({_SALTS_PER_TASK} * max(size) / {limit})"
+            self._salts = materialize(by_slot.agg(*columns(salts=salts)))
 
     def __bool__(self) -> bool:
-        return bool(self._salts)
+        return self._salts is not None
 
-    @property
-    def salts(self) -> str:
-        """SQL for how many salts a row's key needs so that none of its groups is too large."""
-        may_be_more = len(self._salts) == _LISTED_GROUPS
-        return self._salts_or(min(self._salts.values()) if may_be_more else 1)
-
-    def salt(self, spread_by: Sequence[str]) -> str:
-        """SQL for a row's salt, from 0, chosen by columns that vary within a key."""
-        return f"int(pmod({_hash(spread_by)}, {self.salts}))"
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add each row's `salt`, from 0, chosen by columns that vary within a key."""
+        if not self:
+            return rows.selectExpr("*", "0L AS salt")
+        return self._with_salts(rows, f"pmod({_hash(spread_by)}, coalesce(salts, 1)) AS salt")
 
     def join(
-        self,
-        facts: DataFrame,
-        lookup: DataFrame,
-        spread_by: Sequence[str],
-        how: str = "inner",
-        also_on: Sequence[str] = (),
+        self, facts: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join on the keys, dealing the facts of each hot key over several tasks.
 
@@ -136,21 +130,20 @@ class Salting:
         from an aggregation, as lookups here do. Only the lookup rows of hot keys are copied.
         `how` is any join type that keeps no unmatched lookup rows.
         """
-        on = [*self._keys, *also_on]
-        if not self:
-            return facts.join(lookup, on, how)
-        salts = f"least({self._salts_or(1)}, {_SALTS_PER_TASK * parallelism(facts.sparkSession)})"
-        dealt = facts.selectExpr("*", f"int(pmod({_hash(spread_by)}, {salts})) AS salt")
-        copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-        return dealt.join(copied, [*on, "salt"], how).drop("salt")
-
-    def _salts_or(self, unlisted: int) -> str:
         if not self:
-            return str(unlisted)
-        key = _hash(self._keys)
-        hot = ", ".join(f"{key_hash}L" for key_hash in self._salts)
-        salts = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self._salts.items())
-        return f"if({key} IN ({hot}), map({salts})[{key}], {unlisted})"
+            return facts.join(lookup, self._keys, how)
+        salts = f"least(coalesce(salts, 1), {_SALTS_PER_TASK * parallelism(facts.sparkSession)})"
+        dealt = self._with_salts(facts, f"pmod({_hash(spread_by)}, {salts}) AS salt")
+        copied = self._with_salts(lookup, f"explode(sequence(0, {salts} - 1)) AS salt")
+        return dealt.join(copied, [*self._keys, "salt"], how).drop("salt")
+
+    def _with_salts(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add a column computed from the `salts` of each row's key, null unless it is hot."""
+        return (
+            rows.selectExpr("*", f"pmod({_hash(self._keys)}, {_SLOTS}) AS salt_slot")
+            .join(F.broadcast(self._salts), "salt_slot", "left")
+            .selectExpr("* EXCEPT (salt_slot, salts)", column)
+        )
 
 
 def top_k(

@@ -3,7 +3,7 @@
 No result exists only on an executor's own disk or memory, so losing executors loses nothing.
 """
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,22 +16,30 @@ from cartcast.session import is_local
 from cartcast.sources.storage import Location
 
 _SETTING = "spark.checkpoint.dir"
+_CHOOSING = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The configured folder. Only a local session may fall back on a temporary one."""
+    """The configured folder, or else one of this application's own in the warehouse."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(_SETTING, None) or in_use
-    if not folder:
-        if not is_local(spark):
-            raise CartcastError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="cartcast-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _CHOOSING:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(_SETTING, None) or in_use or _folder_in_warehouse(spark)
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder
 
 
+def _folder_in_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
+        raise CartcastError(f"set {_SETTING} to a folder that every executor can reach")
+    folder = Location(spark, warehouse) / f"cartcast-scratch-{uuid.uuid4().hex}"
+    folder.make_folder()
+    folder.delete_on_exit()
+    return folder.path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused path in the shared folder."""
     return Location(spark, _shared_folder(spark)) / f"cartcast-{purpose}-{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -58,20 +58,33 @@ class Location:
         schema = footer.getFileMetaData().getSchema()
         return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def first_line(self) -> str | None:
+        """The first line of a text file, which may be compressed; None if it is empty."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._configuration).getCodec(self._hadoop_path)
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            plain = codec.createInputStream(stream) if codec else stream
+            characters = self._java("java.io.InputStreamReader")(plain, "UTF-8")
+            return self._java("java.io.BufferedReader")(characters).readLine()
+
     def read_json(self) -> Any:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+
+    def write_text(self, content: str) -> None:
+        """Create a small file; an existing one is never overwritten."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(content.encode())
 
     def write_json(self, document: Any) -> None:
-        """Create a small JSON file; an existing one is never overwritten."""
-        stream = self._file_system.create(self._hadoop_path, False)
-        try:
-            stream.write((json.dumps(document, allow_nan=False) + "\n").encode())
-        finally:
-            stream.close()
+        self.write_text(json.dumps(document, allow_nan=False) + "\n")
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
 
     def delete_on_exit(self) -> None:
         """Have the path removed when the application ends. Only for scratch made in this run."""

@@ -11,7 +11,7 @@ import pytest
 from cartcast.functions.statistics import MEDIAN, Quantile
 from cartcast.operators.ordered import running_totals, with_previous
 from cartcast.operators.quantiles import aggregate_with_quantiles
-from cartcast.operators.skew import Salting, largest_group, max_group_rows, top_k
+from cartcast.operators.skew import Salting, largest_group, max_group_rows, narrow_to, top_k
 from tests.support import assert_same_rows
 
 _pick = random.Random(3)
@@ -105,3 +105,15 @@ def test_top_k_beyond_the_map_side_limit(spark, tiny_tasks):
     expected = [(9 - place, True, place + 1) for place in range(10)]
     expected += [(60_009 - place, False, place + 1) for place in range(1001)]
     assert_same_rows(result, expected)
+
+
+def test_every_one_of_very_many_hot_keys_is_split(spark, tiny_tasks):
+    rows = spark.range(1500 * 40).selectExpr("id", "id % 1500 AS key")
+    groups = Salting(rows, ["key"]).deal(rows, ["id"]).groupBy("key", "salt").count()
+    keys, largest = groups.selectExpr("count(DISTINCT key)", "max(count)").first()
+    assert keys == 1500 and largest <= 8
+
+
+def test_one_busy_key_does_not_stop_the_narrowing(spark):
+    wanted = spark.range(1_500_000).selectExpr("7L AS id")
+    assert narrow_to(spark.range(100), wanted, "id").collect() == [(7,)]

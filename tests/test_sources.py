@@ -99,8 +99,9 @@ def test_scratch_goes_to_the_configured_folder(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}
     with pytest.raises(CartcastError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "trial")
+        scratch_folder(SimpleNamespace(sparkContext=context, conf=settings), "trial")
 
 
 def test_published_paths_are_never_overwritten(output):

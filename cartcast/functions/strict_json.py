@@ -6,6 +6,7 @@ the wrong type spoils one field rather than the row.
 
 from collections.abc import Iterable
 
+from cartcast.functions.arrays import let, running
 from cartcast.functions.sql import text
 
 _OPTIONS = (
@@ -13,6 +14,9 @@ _OPTIONS = (
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
+# A string with the colon that makes it a key, a brace, or what lies between those.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+(?:"(?:\s*+:)?)?|[{}]|[^"{}]++'
+
 # For each Spark type, the variant types that are read into it without conversion.
 _ACCEPTED_KINDS = {
     "string": "= 'STRING'",
@@ -26,19 +30,51 @@ _ACCEPTED_KINDS = {
 def parse_object(document: str, keys: Iterable[str]) -> str:
     """A struct of the top-level `keys` as variants; null unless the text is one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. The document is
-    therefore put in an envelope that ends with its own hash: the hash is only reached if
-    nothing but white space came after the object.
+    Of a repeated key the last value counts, at any depth. Variants refuse repeated keys, so a
+    nested document that fails is tried once more with the overridden ones renamed.
     """
     fields = ", ".join(f"`{key}`: variant" for key in keys)
+    retry = let("renamed", _with_unique_keys(document), _parse_whole("renamed", fields))
+    is_nested = f"locate('{{', {document}, locate('{{', {document}) + 1) > 0"
+    return f"coalesce({_parse_whole(document, fields)}, if({is_nested}, {retry}, NULL))"
+
+
+def _parse_whole(document: str, fields: str) -> str:
+    """Spark's parser stops after the first value and ignores what follows. The document is
+    therefore put in an envelope that ends with its own hash: the hash is only reached if
+    nothing but white space came after the object."""
     schema = text(f"items array<struct<{fields}>>, seal bigint, corrupt string")
     seal = f"xxhash64({document})"
     envelope = f"""concat('{{"items":[', {document}, '],"seal":', string({seal}), '}}')"""
     is_whole = f"parsed.corrupt IS NULL AND parsed.seal = {seal} AND size(parsed.items) = 1"
-    return (
-        f"transform(array(from_json({envelope}, {schema}, {_OPTIONS})),"
-        f" parsed -> if({is_whole}, parsed.items[0], NULL))[0]"
-    )
+    parsed = f"from_json({envelope}, {schema}, {_OPTIONS})"
+    return let("parsed", parsed, f"if({is_whole}, parsed.items[0], NULL)")
+
+
+def _with_unique_keys(document: str) -> str:
+    """The text with a prefix on each key that a later one of the same object overrides.
+
+    Sorted by depth and place, every key follows the opening brace of its object. Only the
+    insides of strings change, so a text that is no JSON stays none.
+    """
+    name = "get_json_object('[' || left(mark.token, length(mark.token) - 1) || ']', '$[0]')"
+    steps = {
+        "tokens": f"regexp_extract_all({document}, {text(_TOKEN)}, 0)",
+        "depths": running("transform(tokens, token -> int(token = '{') - int(token = '}'))"),
+        "marks": """sort_array(filter(
+            transform(tokens, (token, i) -> struct(depths[i] AS depth, i AS place, token AS token)),
+            mark -> mark.token = '{' OR startswith(mark.token, '"') AND endswith(mark.token, ':')))""",
+        "objects": running("transform(marks, mark -> int(mark.token = '{'))"),
+        "named": f"""sort_array(transform(
+            marks, (mark, i) -> struct(objects[i] || ':' || {name} AS key, mark.place AS place)))""",
+        "overridden": "filter(named, (entry, i) -> entry.key = get(named, i + 1).key).place",
+    }
+    prefixed = f"""concat('"', xxhash64({document}, i), substring(token, 2))"""
+    result = f"""array_join(
+        transform(tokens, (token, i) -> if(array_contains(overridden, i), {prefixed}, token)), '')"""
+    for step, value in reversed(steps.items()):
+        result = let(step, value, result)
+    return result
 
 
 def is_absent(value: str) -> str:

@@ -92,11 +92,13 @@ def price_quartiles(catalog: Catalog) -> DataFrame:
     scopes = catalog.products.where(is_finite("price")).selectExpr(
         "price", "stack(2, true, NULL, false, category) AS (is_overall, scope)"
     )
+    # A row without a price keeps the overall scope there when no product has one.
+    overall = scopes.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "true", "NULL")
     return aggregate_with_quantiles(
-        scopes.withColumnRenamed("scope", "category"),
+        scopes.union(overall).withColumnRenamed("scope", "category"),
         ["is_overall", "category"],
         "price",
         {"price_p25": Quantile(25), "price_p75": Quantile(75)},
-        {"product_count": "count(*)"},
+        {"product_count": "count(price)"},
         group_rows=catalog.max_products,
     )

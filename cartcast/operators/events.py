@@ -103,11 +103,15 @@ def approximate_coverage(events: DataFrame) -> DataFrame:
     }
     sketches = {n: f"hll_sketch_agg({key}, {_SKETCH_PRECISION})" for n, key in counted.items()}
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
+    # A day without events keeps the overall row there when no day has any.
+    no_events = events.sparkSession.range(1, numPartitions=1).selectExpr("0L AS event_count")
     return (
         usable_events(events)
         .groupBy(*columns(event_date=utc_date("event_time")))
         .agg(*columns(event_count="count(*)", **sketches))
+        .unionByName(no_events, allowMissingColumns=True)
         .rollup("event_date")
         .agg(*columns(is_overall="grouping_id() = 1", event_count="sum(event_count)", **estimates))
+        .where("is_overall OR event_count > 0")
         .select("is_overall", "event_date", "event_count", *counted)
     )

@@ -14,7 +14,7 @@ def judge_snapshots(drift_report: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     Retraining is asked for if precision or recall is too low, or if any feature has drifted.
     """
-    record = f"struct({', '.join(drift_report.columns[1:])})"
+    record = f"struct({', '.join(drift_report.columns)})"
     both = (
         drift_report.groupBy("snapshot_file")
         .agg(*columns(feature_drift=f"sort_array(collect_list({record}))"))

@@ -133,6 +133,5 @@ def test_alerts_agree_with_the_verdicts(spark, sample_dir):
         assert payload["recall"] == alert.recall_score == verdict["recall_score"]
         assert payload[flags[alert.alert_type]] is True
         if alert.alert_type == "data_drift":
-            sent = [{"snapshot_file": alert.snapshot_file, **r} for r in payload["feature_drift"]]
             reported = [r for r in records if r["snapshot_file"] == alert.snapshot_file]
-            assert_same_rows(sent, reported)
+            assert_same_rows(payload["feature_drift"], reported)

@@ -12,11 +12,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cartcast.errors import CartcastError
-from cartcast.jobs import cycle, ingest, metrics, monitor, predict, serve, serving_table, train
+from cartcast.jobs import (
+    cycle,
+    deploy,
+    ingest,
+    metrics,
+    monitor,
+    predict,
+    serve,
+    serving_table,
+    train,
+)
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH
 from cartcast.plans import named_queries
 from cartcast.session import build_session
-from cartcast.sources.snapshots import SnapshotArchive
+from cartcast.sources.snapshots import SnapshotArchive, load_snapshot_folder
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
 from cartcast.streaming import events, requests, snapshots
@@ -55,6 +65,18 @@ def _train(tables: Tables, output: Location, options: argparse.Namespace) -> Sum
     return {"model_version": run.version.model_version, **run.metrics}
 
 
+def _deploy(tables: Tables, output: Location, options: argparse.Namespace) -> Summary:
+    """Train, register and serve a first model from events and catalog alone."""
+    done = deploy.deploy_first_model(tables, output, options.strict)
+    served = {"snapshot": done.prediction.snapshot.path, **asdict(done.prediction.serving)}
+    return {"model_version": done.prediction.model_version, **done.training.metrics, **served}
+
+
+def _promote(tables: Tables, output: Location, options: argparse.Namespace) -> Summary:
+    """Approve model versions, and put the best approved one into service."""
+    return {"served_version": deploy.promote_models(tables, output, options.approve).served_version}
+
+
 def _predict(tables: Tables, output: Location, options: argparse.Namespace) -> Summary:
     """Score all users against all products, write a snapshot and replace the serving table."""
     run = predict.batch_predict(
@@ -66,7 +88,9 @@ def _predict(tables: Tables, output: Location, options: argparse.Namespace) -> S
 
 def _monitor(tables: Tables, output: Location, options: argparse.Namespace) -> Summary:
     """Judge one snapshot or all, and write reports and alerts."""
-    verdicts = monitor.monitor_snapshots(tables, output, options.snapshot_file, options.strict)
+    verdicts = monitor.monitor_snapshots(
+        tables, output, options.snapshot_file, options.strict, options.run_id
+    )
     counts = ("count(*) AS snapshots", "count_if(retrain_triggered) AS retrain_triggered")
     return verdicts.selectExpr(*counts).first().asDict()
 
@@ -113,6 +137,13 @@ def _ingest_events(tables: Tables, output: Location, _: argparse.Namespace) -> S
     ingest.ingest_events(tables, output)
 
 
+def _ingest_snapshots(tables: Tables, output: Location, _: argparse.Namespace) -> Summary:
+    """Load a folder of published CSV snapshots as one Parquet table."""
+    rows = load_snapshot_folder(tables.location("prediction_snapshots"))
+    with (output / "runs").publishing() as staging:
+        rows.write.parquet(staging.path)
+
+
 def _ingest_logs(tables: Tables, output: Location, _: argparse.Namespace) -> Summary:
     """Load the service's raw log lines."""
     ingest.ingest_logs(tables, output)
@@ -172,8 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     serving = ("requests", "serving", "products", "run-id")
     command = add("train", _train, *scoring, "strict", "run-id")
     command.add_argument("--release-tag", required=True)
+    add("deploy", _deploy, "events", "products", "strict")
+    command = add("promote", _promote, *scoring, "serving")
+    command.add_argument("--approve", type=int, nargs="*", help="versions; default: all waiting")
     add("predict", _predict, *scoring, "serving", "model-version", "strict", "run-id")
-    command = add("monitor", _monitor, "snapshots", "events", "products", "strict")
+    command = add("monitor", _monitor, "snapshots", "events", "products", "strict", "run-id")
     command.add_argument("--snapshot-file", help="the name of the one snapshot to judge")
     command = add("cycle", _cycle, *scoring, "serving", "strict")
     command.add_argument("--name", required=True, type=_folder_name, help="such as the date")
@@ -186,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--top", type=_positive, default=DEFAULT_LIST_LENGTH, help="list length")
     add("serve-filtered", _serve_filtered, *serving)
     add("ingest-events", _ingest_events, "event-files")
+    add("ingest-snapshots", _ingest_snapshots, "snapshots")
     add("ingest-logs", _ingest_logs, "log-lines")
     command = add("metrics", _metrics, "request-log", "run-id")
     command.add_argument("--format", choices=metrics.FORMATS, default="both")

@@ -28,3 +28,18 @@ def split_fields(line: str) -> str:
         WHEN {matches(line, f"{_FIELD}(?:,{_FIELD})*+")}
             THEN transform({raw_fields}, f -> {unquoted})
     END"""
+
+
+def ends_inside_quotes(line: str) -> str:
+    """Whether a field opens with a quote that the line never closes."""
+    opened = '"(?:[^"]++|"")*+'
+    return matches(line, f'(?:(?:{opened}"|(?!"))[^,]*+,)*+{opened}')
+
+
+def as_field(value: str, spark_type: str) -> str:
+    """A number, boolean or string as a field, quoted only if it must be. Null is an empty one."""
+    if spark_type != "string":
+        return f"coalesce(string({value}), '')"
+    needs_quotes = " OR ".join(f"contains({value}, {text(mark)})" for mark in ',"\r\n')
+    quoted = f"""concat('"', replace({value}, '"', '""'), '"')"""
+    return f"coalesce(if({needs_quotes}, {quoted}, {value}), '')"

@@ -8,6 +8,7 @@ from cartcast.errors import InvalidDataError
 from cartcast.functions.sql import matches, text
 
 _FORM = r"predictions_([0-9]{14})_([0-9a-f]{8})\.csv"
+_TIME_FORMAT = "%Y%m%d%H%M%S"
 
 WELL_NAMED = matches("snapshot_file", _FORM)
 RUN_DIGITS = f"if({WELL_NAMED}, regexp_extract(snapshot_file, {text(_FORM)}, 1), NULL)"
@@ -19,7 +20,7 @@ RUN_AT = (
 
 
 def time_stamp(instant: datetime) -> str:
-    return instant.astimezone(UTC).strftime("%Y%m%d%H%M%S")
+    return instant.astimezone(UTC).strftime(_TIME_FORMAT)
 
 
 def new_run_id(started_at: datetime | None = None) -> str:
@@ -27,6 +28,13 @@ def new_run_id(started_at: datetime | None = None) -> str:
     return f"{time_stamp(started_at or datetime.now(UTC))}_{secrets.token_hex(4)}"
 
 
+def start_of_run(run_id: str) -> datetime:
+    try:
+        return datetime.strptime(run_id.partition("_")[0], _TIME_FORMAT).replace(tzinfo=UTC)
+    except ValueError as error:
+        raise InvalidDataError(f"the run id {run_id!r} does not begin with a time") from error
+
+
 def snapshot_name(run_id: str) -> str:
     return require_well_named(f"predictions_{run_id}.csv")
 

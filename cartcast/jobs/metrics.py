@@ -6,6 +6,7 @@ from cartcast.errors import CartcastError
 from cartcast.functions.snapshot_names import new_run_id
 from cartcast.operators.metrics_export import scrape_payloads
 from cartcast.operators.service_metrics import replica_metrics
+from cartcast.schemas import Schema
 from cartcast.sources.scratch import materialize
 from cartcast.sources.sinks import AppendTable
 from cartcast.sources.storage import Location
@@ -13,6 +14,13 @@ from cartcast.sources.tables import Tables
 
 FORMATS = {"text": ["text"], "series": ["series"], "both": ["text", "series"]}
 
+PAYLOADS: Schema = {
+    "replica_id": "string",
+    "scraped_at": "timestamp",
+    "scrape_format": "string",
+    "payload": "string",
+}
+
 
 def export_metrics(
     tables: Tables, output: Location, payload_format: str = "both", run_id: str | None = None
@@ -22,5 +30,9 @@ def export_metrics(
         raise CartcastError(f"the format must be one of {', '.join(FORMATS)}: {payload_format!r}")
     metrics = materialize(replica_metrics(tables.request_log))
     payloads = scrape_payloads(metrics, FORMATS[payload_format])
-    AppendTable(output / "metrics", dict(payloads.dtypes)).append(payloads, run_id or new_run_id())
+    exported_payloads(output).append(payloads, run_id or new_run_id())
     return metrics
+
+
+def exported_payloads(output: Location) -> AppendTable:
+    return AppendTable(output / "metrics", PAYLOADS)

@@ -13,6 +13,7 @@ from cartcast.functions.snapshot_names import (
     WELL_NAMED,
     new_run_id,
     require_well_named,
+    start_of_run,
     time_stamp,
 )
 from cartcast.jobs.quarantine import Quarantine
@@ -22,7 +23,9 @@ from cartcast.operators.evaluation import snapshot_outcomes
 from cartcast.operators.events import all_pairs
 from cartcast.operators.features import training_rows
 from cartcast.operators.monitoring import alerts, judge_snapshots
+from cartcast.operators.skew import narrow_to
 from cartcast.operators.snapshots import accepted_rows, rejected_rows
+from cartcast.schemas import PAIR
 from cartcast.sources.scratch import materialize
 from cartcast.sources.sinks import AppendTable
 from cartcast.sources.storage import Location
@@ -32,12 +35,12 @@ from cartcast.sources.tables import Tables
 def judge(tables: Tables, snapshots: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The verdicts on the well-named `snapshots`, by the events and catalog of `tables`."""
     pairs = materialize(all_pairs(tables.shop_events)) if pairs is None else pairs
-    observed = pairs.where(HAS_IDS)
+    observed, snapshots = pairs.where(HAS_IDS), snapshots.where(WELL_NAMED)
     training = training_rows(observed, Catalog(tables.products))
     drift_report, outcomes = concurrently(
         tables.spark,
         lambda: materialize(FeatureDrift(training, snapshots).report()),
-        lambda: materialize(snapshot_outcomes(snapshots, observed)),
+        lambda: materialize(snapshot_outcomes(narrow_to(snapshots, observed, *PAIR), observed)),
     )
     return judge_snapshots(drift_report, outcomes)
 
@@ -54,11 +57,11 @@ def monitor_snapshots(
     """Judge the named snapshot, or all well-named ones, and return one verdict for each.
 
     Reports go to `reports/`, alerts to `alerts/`, and invalid rows into quarantine. Nothing is
-    sent and no training is started. A run repeated with the same `run_id` and `monitored_at`
-    adds only what it had not written yet.
+    sent and no training is started. A run repeated with the same `run_id` adds only what it
+    had not written yet. `monitored_at` is by default the time in that id.
     """
-    monitored_at = monitored_at or datetime.now(UTC)
     run_id = run_id or new_run_id(monitored_at)
+    monitored_at = monitored_at or start_of_run(run_id)
     snapshots = tables.prediction_snapshots
     if snapshot_file is not None:
         snapshots = snapshots.where(F.col("snapshot_file") == require_well_named(snapshot_file))
@@ -89,7 +92,10 @@ def record_alerts(verdicts: DataFrame, output: Location, run_id: str) -> DataFra
 
 def read_reports(output: Location) -> DataFrame:
     """Every report that was ever written to `reports/`."""
-    return output.spark.read.parquet(*(report.path for report in (output / "reports").children()))
+    reports = [report.path for report in (output / "reports").children()]
+    if not reports:
+        raise InvalidDataError(f"{output} holds no reports")
+    return output.spark.read.parquet(*reports)
 
 
 def _write_reports(verdicts: DataFrame, folder: Location, monitored_at: datetime) -> None:

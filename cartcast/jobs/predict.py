@@ -6,22 +6,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from cartcast.concurrency import concurrently
-from cartcast.errors import InvalidDataError, PublishError
 from cartcast.functions.rules import HAS_IDS, broken
 from cartcast.functions.snapshot_names import new_run_id, snapshot_name
-from cartcast.functions.sql import aliased
 from cartcast.jobs.quarantine import Quarantine
 from cartcast.jobs.serving_table import Replacement, ServingTable
 from cartcast.model import APPROVED, ModelVersion
 from cartcast.operators.catalog import Catalog, check_products
-from cartcast.operators.events import all_pairs, observed_pairs
+from cartcast.operators.coverage import FullGrid
+from cartcast.operators.events import observed_pairs
 from cartcast.operators.features import FeatureGrid
 from cartcast.operators.scoring import with_score
 from cartcast.operators.serving_changes import count_outside_grid, outdated_pairs
-from cartcast.operators.snapshots import SIZES, with_coverage_verdict
 from cartcast.schemas import PAIR, Schema
 from cartcast.sources.formats import from_records
-from cartcast.sources.registry import registered_models, served_model
+from cartcast.sources.registry import registered_models
+from cartcast.sources.scratch import materialize, scratch_table
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.snapshots import read_snapshot, write_snapshot
 from cartcast.sources.storage import Location
@@ -60,51 +59,50 @@ def batch_predict(
 ) -> PredictionRun:
     """Write a new snapshot to `snapshots/` and make it the serving table.
 
-    Invalid products and unusable events are quarantined. Nothing is published unless every user
-    has a score for every product. A `run_id` whose snapshot exists only finishes serving it.
+    Invalid products and unusable events are quarantined. The grid is scored once, into the
+    snapshot, from which the serving table is then loaded. Neither is published unless what was
+    stored has every user of the events with every valid product. A `run_id` whose snapshot
+    exists only finishes serving it.
     """
     run_id = run_id or new_run_id()
     snapshot = output / "snapshots" / snapshot_name(run_id)
-    served = served_model(tables.model_versions, model_version)
+    served = tables.served_model(model_version)
     serving = ServingTable(output)
     if snapshot.exists():
         replacement = serving.replace(read_snapshot(snapshot))
         return PredictionRun(snapshot, served.model_version, replacement)
 
     events, catalog = tables.shop_events, Catalog(tables.products)
-    pairs = all_pairs(events) if pairs is None else pairs
-    invalid = check_products(tables.products).where("NOT is_valid")
-    quarantine = Quarantine(output, run_id, strict)
-    grid, *_ = concurrently(
+    observed, _ = concurrently(
         tables.spark,
-        lambda: FeatureGrid(pairs.where(HAS_IDS), catalog),
-        lambda: quarantine.set_aside("invalid_products", invalid),
-        lambda: quarantine.set_aside("unusable_events", events.where(broken(HAS_IDS))),
-        lambda: serving.start_from(tables),
+        lambda: materialize(observed_pairs(events)) if pairs is None else pairs.where(HAS_IDS),
+        catalog.require_storable,
+    )
+    quarantine, staging = Quarantine(output, run_id, strict), snapshot.parent.staging_area()
+
+    def score() -> None:
+        write_snapshot(with_score(FeatureGrid(observed, catalog).rows(), served.model), staging)
+
+    def count_stale_rows() -> int:
+        serving.start_from(tables)
+        return count_outside_grid(serving.read(), observed, catalog.valid)
+
+    def set_aside() -> None:
+        invalid = check_products(tables.products).where("NOT is_valid")
+        quarantine.set_aside("invalid_products", invalid)
+        quarantine.set_aside("unusable_events", events.where(broken(HAS_IDS)))
+        quarantine.set_aside("malformed_event_lines", tables.malformed_event_lines)
+
+    expected, stale_rows, *_ = concurrently(
+        tables.spark, lambda: FullGrid(observed, catalog), count_stale_rows, score, set_aside
     )
-    predictions = with_score(grid.rows(), served.model)
-    with snapshot.publishing() as staging:
-        *_, stale_rows = concurrently(
-            tables.spark,
-            lambda: require_full_coverage(predictions, grid.users, catalog),
-            lambda: write_snapshot(predictions, staging),
-            lambda: count_outside_grid(serving.read(), grid.users, catalog.valid),
-        )
-    return PredictionRun(snapshot, served.model_version, serving.replace(predictions, stale_rows))
-
-
-def require_full_coverage(predictions: DataFrame, users: DataFrame, catalog: Catalog) -> None:
-    """Fail unless there are predictions, and as many as distinct `users` times valid products."""
-    expected = {
-        "expected_users": users.selectExpr("count(*)").scalar(),
-        "expected_products": catalog.valid.selectExpr("count(*)").scalar(),
-    }
-    sizes = predictions.selectExpr(*aliased(**SIZES)).withColumns(expected)
-    coverage = with_coverage_verdict(sizes).first()
-    if not coverage.expected_rows:
-        raise InvalidDataError("there is no user with usable events, or no valid product")
-    if not coverage.passed:
-        raise PublishError(f"predictions do not cover users times products: {coverage.asDict()}")
+
+    def publish_if_covered(stored: DataFrame) -> None:
+        expected.require_covered(stored)
+        staging.move_to(snapshot)
+
+    replacement = serving.replace(read_snapshot(staging), stale_rows, publish_if_covered)
+    return PredictionRun(snapshot, served.model_version, replacement)
 
 
 def rescore_changed(
@@ -114,18 +112,23 @@ def rescore_changed(
 
     Other stored rows, stale ones included, stay as they are.
     """
-    model = served_model(tables.model_versions, model_version).model
+    model = tables.served_model(model_version).model
     catalog, serving = Catalog(tables.products), ServingTable(output)
     grid, _ = concurrently(
         tables.spark,
         lambda: FeatureGrid(observed_pairs(tables.shop_events), catalog),
         lambda: serving.start_from(tables),
     )
-    rescored = with_score(outdated_pairs(grid, serving.read()), model)
+    rescored = scratch_table(with_score(outdated_pairs(grid, serving.read()), model), "rescored")
     return Rescoring(rescored, serving.upsert(rescored))
 
 
-def score_versions(tables: Tables, output: Location, model_version: int | None = None) -> DataFrame:
+def score_versions(
+    tables: Tables,
+    output: Location,
+    model_version: int | None = None,
+    grid: FeatureGrid | None = None,
+) -> DataFrame:
     """Write the scores of all approved models, or of the named one, and return all that are kept.
 
     Each version has its own table below `scores/`, so writing one never touches another.
@@ -134,9 +137,10 @@ def score_versions(tables: Tables, output: Location, model_version: int | None =
         known = registered_models(tables.model_versions)
         versions = [version for version in known if version.approval_status == APPROVED]
     else:
-        versions = [served_model(tables.model_versions, model_version)]
+        versions = [tables.served_model(model_version)]
     folder = output / "scores"
-    features = FeatureGrid(observed_pairs(tables.shop_events), Catalog(tables.products)).rows()
+    grid = grid or FeatureGrid(observed_pairs(tables.shop_events), Catalog(tables.products))
+    features = grid.rows()
 
     def write(version: ModelVersion) -> None:
         number = version.model_version

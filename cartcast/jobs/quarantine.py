@@ -21,7 +21,10 @@ class Quarantine:
         self._run_id = run_id
         self._strict = strict
 
-    def set_aside(self, kind: str, rows: DataFrame) -> None:
+    def set_aside(self, kind: str, rows: DataFrame | None) -> None:
+        """`rows` is None where the input cannot hold any of the kind."""
+        if rows is None:
+            return
         if self._strict:
             require_none(kind, rows)
         else:

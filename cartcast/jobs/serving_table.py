@@ -37,13 +37,25 @@ class ServingTable:
         if self._table.version < 0 and tables.has("serving_predictions"):
             self._table.replace(tables.serving_predictions)
 
-    def replace(self, predictions: DataFrame, stale_rows: int | None = None) -> Replacement:
+    def replace(
+        self,
+        predictions: DataFrame,
+        stale_rows: int | None = None,
+        before_publishing: Verifier | None = None,
+    ) -> Replacement:
         """Upsert `predictions`, one per key, and delete all other keys, in one atomic step.
 
         The keys to delete are counted for the report, unless the caller knows their number.
+        `before_publishing` is given the rows as stored, and may still call the step off.
         """
         before = self.read()
-        rows, verify, incoming = _checked(predictions, may_be_empty=False)
+        rows, verify_count, incoming = _checked(predictions, may_be_empty=False)
+
+        def verify(written: DataFrame) -> None:
+            verify_count(written)
+            if before_publishing:
+                before_publishing(written)
+
         self._table.replace(rows, verify)
         if stale_rows is None:
             stale_rows = stale_keys(before, self.read()).count()

@@ -11,7 +11,7 @@ from cartcast.errors import ModelError
 from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.snapshot_names import new_run_id
 from cartcast.jobs.quarantine import Quarantine
-from cartcast.model import PENDING_APPROVAL, ModelVersion, PurchaseModel
+from cartcast.model import APPROVED, PENDING_APPROVAL, ModelVersion, PurchaseModel
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.evaluation import classification_quality
 from cartcast.operators.events import all_pairs
@@ -39,8 +39,9 @@ def train_model(
     run_id: str | None = None,
     pairs: DataFrame | None = None,
 ) -> TrainingRun:
-    """Add a version, pending approval, to the registry in `models/`; earlier ones stay.
+    """Add a version to the registry in `models/`; earlier ones stay.
 
+    It awaits approval, unless it is the first model there is and so becomes the baseline.
     Pairs that cannot be trained on are quarantined. A `run_id` that has already registered its
     version gets that version back.
     """
@@ -52,12 +53,13 @@ def train_model(
             return TrainingRun(registry.load(number), metrics)
 
     catalog, events = Catalog(tables.products), tables.shop_events
-    known = registered_models(tables.model_versions)
+    known = registered_models(tables.model_versions) if tables.has("model_versions") else []
     if known and known[0].model_version not in registry.versions():
         registry.register(known[0])
 
     pairs = materialize(all_pairs(events)) if pairs is None else pairs
     quarantine = Quarantine(output, run_id, strict)
+    quarantine.set_aside("malformed_event_lines", tables.malformed_event_lines)
     _, pair_count, (model, metrics) = concurrently(
         tables.spark,
         lambda: quarantine.set_aside("rejected_pairs", rejected_pairs(pairs, catalog)),
@@ -68,7 +70,8 @@ def train_model(
 
     number = 1 + max([0, *registry.versions(), *(version.model_version for version in known)])
     now = datetime.now(UTC).isoformat()
-    version = ModelVersion(number, release_tag, PENDING_APPROVAL, now, model)
+    status = PENDING_APPROVAL if registry.versions() else APPROVED
+    version = ModelVersion(number, release_tag, status, now, model)
     registry.register(version, metrics)
     return TrainingRun(registry.load(number), metrics)
 

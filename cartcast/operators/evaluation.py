@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cartcast.functions.rules import HAS_IDS
-from cartcast.functions.snapshot_names import RUN_AT
+from cartcast.functions.snapshot_names import RUN_AT, WELL_NAMED
 from cartcast.functions.sql import aliased, array, columns, number, ratio, struct, text
 from cartcast.model import APPROVED, ModelVersion
 from cartcast.operators.events import IS_PURCHASE
 from cartcast.operators.ordered import running_totals
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, with_score_per_version
-from cartcast.operators.skew import Salting, colocate, largest_group, top_k
+from cartcast.operators.skew import Salting, narrow_to, top_k
 from cartcast.operators.snapshots import accepted_rows, dated_runs, last_line_per_pair
 from cartcast.schemas import FEATURES, PAIR
-from cartcast.sources.scratch import materialize_measured
+from cartcast.sources.scratch import materialize, materialize_measured
 
 # A purchase is predicted above this score; a model has degraded below this precision or recall.
 DECISION_THRESHOLD = 0.5
@@ -152,14 +152,15 @@ def hit_rates(snapshots: DataFrame, events: DataFrame, n: int = DEFAULT_LIST_LEN
     "Bought after the run" only depends on a pair's latest purchase, so purchases are reduced to
     that and joined on equal ids, with no join on time ranges.
     """
-    purchases = (
+    purchases = materialize(
         events.where(f"{IS_PURCHASE} AND {HAS_IDS} AND event_time IS NOT NULL")
         .groupBy(*PAIR)
         .agg(*columns(pair_bought_at="max(event_time)"))
     )
     buyers = purchases.groupBy("user_id").agg(*columns(user_bought_at="max(pair_bought_at)"))
     user_run = ["user_id", "snapshot_file"]
-    rows = colocate(accepted_rows(snapshots), user_run, largest_group(snapshots, user_run))
+    rows = narrow_to(accepted_rows(snapshots).where(WELL_NAMED), purchases, "user_id")
+    rows = Salting(snapshots, ["user_id"]).join(rows, buyers.hint("merge"), ["line_no"], "left_semi")
     candidates = last_line_per_pair(rows).selectExpr(
         "snapshot_file",
         *PAIR,

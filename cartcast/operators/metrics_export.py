@@ -34,16 +34,16 @@ TEXT_METRICS = {
 
 # The families of scrape text: name, type, help, and the readings that belong to each.
 _TEXT_FAMILIES = (
-    ("requests_total", "counter", "Requests finished.", ["requests_total"]),
-    ("errors_total", "counter", "Requests that failed.", ["errors_total"]),
-    ("cold_start_total", "counter", "Requests answered by the fallback.", ["cold_start_total"]),
+    ("requests_total", "counter", "Total HTTP requests handled.", ["requests_total"]),
+    ("errors_total", "counter", "Total HTTP errors.", ["errors_total"]),
+    ("cold_start_total", "counter", "Total cold-start fallbacks.", ["cold_start_total"]),
     (
         "latency_ms",
         "summary",
-        "Milliseconds per recent request.",
+        "Request latency in milliseconds.",
         ["latency_count", "latency_sum_ms", "latency_p50_ms", "latency_p95_ms"],
     ),
-    ("latency_avg_ms", "gauge", "Mean milliseconds per recent request.", ["latency_avg_ms"]),
+    ("latency_avg_ms", "gauge", "Average request latency.", ["latency_avg_ms"]),
 )
 
 _POINTS = array(

@@ -4,20 +4,24 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.functions.sql import aliased, columns
 from cartcast.jobs.cycle import CYCLE_SUMMARY, run_cycle
+from cartcast.jobs.deploy import deploy_first_model, promote_models
 from cartcast.jobs.predict import batch_predict, rescore_changed, score_versions
+from cartcast.jobs.serving_table import ServingTable
 from cartcast.jobs.train import train_model
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.evaluation import compare_versions, predicts_purchase
 from cartcast.operators.events import observed_pairs
 from cartcast.operators.features import FeatureGrid, training_rows
 from cartcast.operators.scoring import best_products, ranked_items, with_score
+from cartcast.operators.serving_changes import as_plain
 from cartcast.operators.split import stratified_split
 from cartcast.operators.training import fit_model
 from cartcast.plans.features import training_dataset
 from cartcast.schemas import MODEL_VERSIONS, PAIR, Schema
 from cartcast.sources.formats import from_records
-from cartcast.sources.registry import ModelRegistry, registered_models, served_model
+from cartcast.sources.registry import ModelRegistry, registered_models
 from cartcast.sources.scratch import materialize, scratch_folder
 from cartcast.sources.snapshots import read_snapshot
 from cartcast.sources.tables import Tables
@@ -43,11 +47,58 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(spark, [run.version.to_record() | run.metrics], _TRAINING_SUMMARY)
 
 
+def first_deployment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, register and serve a first model from events and catalog; one row that sums it up."""
+    output = scratch_folder(spark, "deploy")
+    run = deploy_first_model(Tables(spark, data_dir), output).training
+    schema = {"model_version": "bigint", "approval_status": "string", **_TRAINING_SUMMARY}
+    served = as_plain(ServingTable(output).read()).agg(
+        *columns(
+            user_count="count(DISTINCT user_id)",
+            product_count="count(DISTINCT product_id)",
+            prediction_rows="count(*)",
+            min_score="min(recommendation_score)",
+            mean_score="avg(recommendation_score)",
+            max_score="max(recommendation_score)",
+        )
+    )
+    summary = run.version.to_record() | run.metrics | served.first().asDict()
+    rows = from_records(spark, [summary], schema | dict(served.dtypes))
+    return rows.drop("positive_labels", "train_rows")
+
+
+def promote_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approve all waiting versions and serve the best approved one; one row per version."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "promote")
+    promotion = promote_models(tables, output)
+    before = tables.model_versions.selectExpr("model_version", "approval_status AS previous_status")
+    figures = "struct(count(*) AS size, avg(double(recommendation_score)) AS mean)"
+    scored = promotion.scores.groupBy("model_version").agg(*columns(scored=figures))
+    return (
+        promotion.comparison.join(before, "model_version")
+        .join(scored, "model_version", "left")
+        .withColumn("served", ServingTable(output).read().selectExpr(figures).scalar())
+        .selectExpr(
+            "model_version",
+            "previous_status",
+            "approval_status",
+            "roc_auc",
+            *aliased(
+                is_served="is_best",
+                scored_rows="coalesce(scored.size, 0)",
+                mean_score="scored.mean",
+                served_rows="if(is_best, served.size, NULL)",
+                served_mean_score="if(is_best, served.mean, NULL)",
+            ),
+        )
+    )
+
+
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a scoring run would publish, as a dry run that writes nothing."""
     tables = Tables(spark, data_dir)
     grid = FeatureGrid(observed_pairs(tables.shop_events), Catalog(tables.products))
-    return with_score(grid.rows(), served_model(tables.model_versions).model)
+    return with_score(grid.rows(), tables.served_model().model)
 
 
 def batch_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +152,7 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every model with its card and load it back; its scaler and weights per feature."""
     registry = ModelRegistry(scratch_folder(spark, "models"))
-    for version in registered_models(Tables(spark, data_dir).model_versions):
-        registry.register(version)
+    registry.register_all(Tables(spark, data_dir).model_versions)
     return (
         registry.as_table()
         .selectExpr("*", "posexplode(features) AS (place, weight)")

@@ -79,6 +79,24 @@ SELECT *, model_version IN (
 FROM judged
 """
 
+PROMOTE_MODEL_JOB = f"""
+WITH model_versions AS (
+    SELECT * REPLACE (if(approval_status = 'PendingManualApproval', 'Approved', approval_status)
+                      AS approval_status),
+           v.approval_status AS previous_status
+    FROM main.model_versions v
+), scored AS (
+    SELECT model_version, count(*) AS size, avg(recommendation_score) AS mean_score,
+           avg(round(recommendation_score, 9)) AS stored_mean
+    FROM ({VERSIONED_PREDICTIONS}) GROUP BY model_version
+)
+SELECT model_version, previous_status, v.approval_status, roc_auc, is_best AS is_served,
+       coalesce(size, 0) AS scored_rows, mean_score, if(is_best, size, NULL) AS served_rows,
+       if(is_best, stored_mean, NULL) AS served_mean_score
+FROM model_versions v JOIN ({MODEL_VERSION_COMPARISON}) USING (model_version)
+LEFT JOIN scored USING (model_version)
+"""
+
 MODEL_ARTIFACT_ROUNDTRIP = """
 SELECT model_version, f.feature, feature_position::INT AS feature_position, f.mean, f.std, f.coef,
        intercept, f.coef / f.std AS unit_coef

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.snapshot_names import new_run_id
-from cartcast.jobs.monitor import judge, monitor_snapshots, record_alerts
+from cartcast.jobs.monitor import judge, monitor_snapshots, read_reports, record_alerts
 from cartcast.operators import evaluation
 from cartcast.operators.drift import FeatureDrift
 from cartcast.operators.drift_sketches import approximate_deciles, approximate_ks
@@ -32,6 +32,13 @@ def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("feature_drift")
 
 
+def monitoring_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that monitoring stores, read back with their time and per-feature details."""
+    output = scratch_folder(spark, "reports")
+    monitor_snapshots(Tables(spark, data_dir), output)
+    return read_reports(output)
+
+
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift and retraining alerts that the snapshots call for, recorded but not sent."""
     tables = Tables(spark, data_dir)

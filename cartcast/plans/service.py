@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.times import HOUR
 from cartcast.jobs.ingest import ingest_logs
-from cartcast.jobs.metrics import export_metrics
+from cartcast.jobs.metrics import export_metrics, exported_payloads
 from cartcast.operators import load_tests, logs, metrics_export, scrapes, service_metrics
 from cartcast.operators.metrics_replay import replay_metrics
 from cartcast.sources.scratch import scratch_folder
@@ -18,6 +18,15 @@ def service_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.drop("last_logged_at")
 
 
+def metrics_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text and the series payload that the export wrote for each replica, as read back."""
+    output = scratch_folder(spark, "payloads")
+    export_metrics(Tables(spark, data_dir), output)
+    written = exported_payloads(output).read()
+    point_time = "unix_seconds(scraped_at) AS point_time"
+    return written.selectExpr("replica_id", "scrape_format", point_time, "payload")
+
+
 def metrics_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each replica's metrics as eight long-form points for a monitoring system."""
     metrics = service_metrics.replica_metrics(Tables(spark, data_dir).request_log)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs.serve import serve_filtered_requests, serve_plain_requests
 from cartcast.operators import filter_requests, serving
 from cartcast.operators.catalog import Catalog
+from cartcast.operators.click_through import click_through
 from cartcast.operators.events import observed_pairs
 from cartcast.operators.filtering import FilteredRequests
 from cartcast.operators.scoring import SCORE_DECIMALS, recommend
-from cartcast.sources.registry import served_model
 from cartcast.sources.scratch import scratch_folder
 from cartcast.sources.tables import Tables
 from cartcast.streaming.events import track_recommendations
@@ -28,7 +28,7 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
         serving.named_users(tables.api_requests),
         observed_pairs(tables.shop_events),
         Catalog(tables.products),
-        served_model(tables.model_versions).model,
+        tables.served_model().model,
         tie_decimals=SCORE_DECIMALS,
     )
 
@@ -123,3 +123,10 @@ def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     catalog = Catalog(tables.products)
     return serving.product_exposure(tables.api_requests, tables.serving_predictions, catalog)
+
+
+def recommendation_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily click and purchase rates of served items by position, for model and fallback."""
+    tables = Tables(spark, data_dir)
+    stored, catalog = tables.serving_predictions, Catalog(tables.products)
+    return click_through(tables.api_requests, stored, catalog, tables.shop_events)

@@ -89,6 +89,28 @@ SELECT product_id, count(*) AS times_shown, count(*) FILTER (cold_start_flag) AS
 FROM ({STREAM_ANSWER_REQUESTS}) GROUP BY product_id
 """
 
+RECOMMENDATION_CLICK_THROUGH = f"""
+WITH shown AS (
+    SELECT * FROM ({STREAM_ANSWER_REQUESTS})
+    JOIN (SELECT DISTINCT request_id, epoch_us(received_at) AS shown_at FROM api_requests)
+    USING (request_id)
+), credited AS (
+    SELECT DISTINCT request_id, item_rank, event_type
+    FROM (SELECT DISTINCT *, epoch_us(event_time) AS event_at FROM shop_events)
+    JOIN shown USING (user_id, product_id)
+    WHERE event_type IN ('click', 'purchase') AND event_at - shown_at BETWEEN 1 AND 86400000000
+    QUALIFY row_number() OVER (PARTITION BY user_id, product_id, event_type, event_at
+                               ORDER BY shown_at DESC, request_id DESC) = 1
+)
+SELECT make_timestamp(shown_at)::DATE AS request_date, cold_start_flag, item_rank,
+       count(DISTINCT request_id) AS impressions,
+       count(*) FILTER (event_type = 'click') AS clicked,
+       count(*) FILTER (event_type = 'purchase') AS purchased,
+       clicked / impressions AS click_rate, purchased / impressions AS purchase_rate
+FROM shown LEFT JOIN credited USING (request_id, item_rank)
+GROUP BY request_date, cold_start_flag, item_rank
+"""
+
 KNOWN_COLD_SPLIT = f"""
 SELECT *, CASE WHEN has_history THEN if(served_cold, 'awaiting_scores', 'known')
                ELSE if(served_cold, 'new', 'stale') END AS user_group

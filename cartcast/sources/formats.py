@@ -1,4 +1,4 @@
-"""Reading Parquet and CSV against a declared schema, and writing CSV that reads back unchanged."""
+"""Reading Parquet and small records against a declared schema."""
 
 import json
 from collections.abc import Collection, Mapping, Sequence
@@ -11,18 +11,6 @@ from cartcast.errors import InvalidDataError
 from cartcast.schemas import Schema, ddl, require_columns
 from cartcast.sources.storage import Location
 
-# RFC 4180 quoting. Spark's writer would trim values unless told not to.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
-}
-
-# A file whose values may hold line breaks cannot be split between tasks, so files stay small.
-_CSV_ROWS_PER_FILE = 2_000_000
-
 
 def require_present(source: Location) -> None:
     if not source.exists():
@@ -32,33 +20,12 @@ def require_present(source: Location) -> None:
 def read_parquet(source: Location, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
     """Read the declared columns. A missing one fails, or is null if it is `optional`."""
     require_present(source)
+    if not source.is_file() and not source.children(last=1):
+        raise InvalidDataError(f"the input {source} is an empty folder")
     require_columns(source.parquet_columns(), set(schema) - set(optional), source.path)
     return source.spark.read.schema(ddl(schema)).parquet(source.path).selectExpr(*schema)
 
 
-def read_csv(
-    source: Location, schema: Schema, optional: Collection[str] = (), line_breaks: bool = True
-) -> DataFrame:
-    """Read the declared columns by header name; values that do not parse become null.
-
-    All files must share one header. With `line_breaks` quoted values may span lines, at the
-    price of one task per file.
-    """
-    require_present(source)
-    reader = source.spark.read.options(**_CSV_OPTIONS, multiLine=line_breaks)
-    header = reader.csv(source.path).columns
-    require_columns(header, set(schema) - set(optional), source.path)
-    in_file_order = {name: schema.get(name, "string") for name in header}
-    rows = reader.schema(ddl(in_file_order)).csv(source.path, enforceSchema=False)
-    return rows.selectExpr(
-        *(n if n in header else f"CAST(NULL AS {kind}) AS {n}" for n, kind in schema.items())
-    )
-
-
-def write_csv(rows: DataFrame, target: Location) -> None:
-    rows.write.options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(target.path)
-
-
 def from_records(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: Schema
 ) -> DataFrame:

@@ -1,20 +1,28 @@
 """Registered models: reading them from the `model_versions` table, and saving them as artifacts."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartcast.errors import ModelError
-from cartcast.model import ModelVersion
-from cartcast.schemas import MODEL_VERSIONS, ddl
+from cartcast.functions.sql import array, is_finite, struct, text
+from cartcast.model import APPROVED, ModelVersion
+from cartcast.schemas import FEATURES, MODEL_VERSIONS, ddl
 from cartcast.sources.formats import from_records
 from cartcast.sources.storage import Location
 
 ARTIFACT_FILE = "model.json"
 CARD_FILE = "model_card.json"
 
+_CARD_TEXTS = {
+    "model_name": "purchase_propensity",
+    "model_type": "logistic regression on standardised features",
+    "output": "the probability of a purchase, used to rank products",
+}
 _FEATURE_DESCRIPTIONS = {
     "interactions": "how many events the user has on the product",
     "price": "the product's price in the catalog",
@@ -26,6 +34,12 @@ _FEATURE_DESCRIPTIONS = {
 _AS_JSON = """to_json(struct(*), map(
     'timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSXXX'))"""
 
+_IS_COMPLETE = f"""{" AND ".join(f"{name} IS NOT NULL" for name in MODEL_VERSIONS)}
+    AND {is_finite("intercept")}
+    AND sort_array(features.feature) = {array(map(text, sorted(FEATURES)))}
+    AND forall(features, w -> w.std > 0 AND {is_finite("greatest(abs(w.mean), w.std, abs(w.coef))")}
+                              AND w.mean IS NOT NULL AND w.coef IS NOT NULL)"""
+
 
 def registered_models(model_versions: DataFrame) -> list[ModelVersion]:
     """Every version, ascending. The table has one short row per training run."""
@@ -44,7 +58,11 @@ def served_model(model_versions: DataFrame, version: int | None = None) -> Model
 
 
 class ModelRegistry:
-    """A folder with one artifact and one model card per version. Versions are never replaced."""
+    """A folder with one artifact and one model card per version. Versions are never replaced.
+
+    Which versions were approved since, and which is served, is kept in `decisions/`, as a
+    numbered series of small files of which the last counts.
+    """
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
@@ -57,33 +75,91 @@ class ModelRegistry:
         """Save the scaler, the weights and the feature order, together with their card."""
         features = [weight.feature for weight in version.model.features]
         card = {
-            "model_name": "purchase_propensity",
-            "model_type": "logistic regression on standardised features",
+            **_CARD_TEXTS,
             "version": version.model_version,
             "release_tag": version.release_tag,
             "input_features": features,
-            "feature_descriptions": {name: _FEATURE_DESCRIPTIONS[name] for name in features},
-            "output": "the probability of a purchase, used to rank products",
+            "feature_descriptions": _FEATURE_DESCRIPTIONS,
             "training_metrics": dict(metrics or {}),
         }
         with self._entry(version.model_version).publishing() as staging:
             (staging / ARTIFACT_FILE).write_json(version.to_record())
             (staging / CARD_FILE).write_json(card)
 
+    def register_all(self, model_versions: DataFrame) -> None:
+        """Save the versions of a table that are not here yet, all in one Spark job."""
+        card = struct(
+            **{name: text(value) for name, value in _CARD_TEXTS.items()},
+            version="model_version",
+            release_tag="release_tag",
+            input_features="features.feature",
+            feature_descriptions=struct(**{n: text(d) for n, d in _FEATURE_DESCRIPTIONS.items()}),
+            training_metrics="named_struct()",
+        )
+        both = f"stack(2, {text(ARTIFACT_FILE)}, artifact, {text(CARD_FILE)}, card) AS (file, json)"
+        staging = self.folder.staging_area()
+        (
+            model_versions.where(~model_versions.model_version.isin(self.versions()))
+            .selectExpr("model_version", f"{_AS_JSON} AS artifact", f"to_json({card}) AS card")
+            .selectExpr("model_version", both)
+            .write.partitionBy("model_version", "file")
+            .text(staging.path)
+        )
+        for written in staging.children():
+            with self._entry(int(written.name.partition("=")[2])).publishing() as entry:
+                entry.make_folder()
+                for name in (ARTIFACT_FILE, CARD_FILE):
+                    (written / f"file={name}").children()[0].move_to(entry / name)
+
     def load(self, version: int) -> ModelVersion:
         """Load a version; a missing or incomplete artifact fails."""
-        return ModelVersion.from_record(self._read(version, ARTIFACT_FILE))
+        saved = ModelVersion.from_record(self._read(version, ARTIFACT_FILE))
+        is_approved = version in self._decisions()["approved"]
+        return replace(saved, approval_status=APPROVED) if is_approved else saved
 
     def card(self, version: int) -> dict[str, Any]:
         return self._read(version, CARD_FILE)
 
     def as_table(self) -> DataFrame:
-        """All artifacts as a `model_versions` table, once each has proved loadable."""
-        versions = [self.load(version).model_version for version in self.versions()]
+        """All artifacts as a `model_versions` table; a missing or incomplete one fails."""
+        versions = self.versions()
         if not versions:
             return from_records(self.folder.spark, [], MODEL_VERSIONS)
-        files = [(self._entry(version) / ARTIFACT_FILE).path for version in versions]
-        return self.folder.spark.read.json(files, ddl(MODEL_VERSIONS), mode="FAILFAST")
+        entries = [self._entry(version).path for version in versions]
+        rows = self.folder.spark.read.json(entries, ddl(MODEL_VERSIONS), pathGlobFilter=ARTIFACT_FILE)
+        if rows.selectExpr("count(*)", f"count_if({_IS_COMPLETE})").first() != (len(versions),) * 2:
+            raise ModelError(f"an artifact in {self.folder} is missing or incomplete")
+        is_approved = rows.model_version.isin(self._decisions()["approved"])
+        status = F.when(is_approved, APPROVED).otherwise(rows.approval_status)
+        return rows.withColumn("approval_status", status)
+
+    def approve(self, versions: Collection[int]) -> None:
+        """Mark all of the versions as approved, or none if one is unknown."""
+        self._require_known(versions)
+        self._decide(approved=sorted({*self._decisions()["approved"], *versions}))
+
+    def serve(self, version: int) -> None:
+        """Make scoring use this version wherever no other is named."""
+        self._require_known([version])
+        self._decide(served=version)
+
+    def served_version(self) -> int | None:
+        return self._decisions()["served"]
+
+    def _require_known(self, versions: Collection[int]) -> None:
+        if unknown := sorted(set(versions) - set(self.versions())):
+            raise ModelError(f"no model is registered as version {', '.join(map(str, unknown))}")
+
+    def _decisions(self) -> dict[str, Any]:
+        latest = (self.folder / "decisions").children(last=1)
+        return latest[0].read_json() if latest else {"number": 0, "approved": [], "served": None}
+
+    def _decide(self, **changes: Any) -> None:
+        before = self._decisions()
+        if before | changes != before:
+            number = before["number"] + 1
+            with (self.folder / "decisions" / f"{number:09d}.json").publishing() as staging:
+                staging.write_json(before | changes | {"number": number})
 
     def _entry(self, version: int) -> Location:
         return self.folder / f"version-{version}"

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import InvalidDataError
+from cartcast.operators.skew import narrow_to
 from cartcast.schemas import Schema, ddl
+from cartcast.session import parallelism
 from cartcast.sources.formats import from_records
+from cartcast.sources.scratch import scratch_folder
 from cartcast.sources.storage import Location
 
 Verifier = Callable[[DataFrame], None]
 
-_FOLDER_OF_ROW = "split_part(_metadata.file_path, '/', -2)"
+# Keys hash to so many slots, which each write folds into as many buckets as it has tasks.
+_MAX_BUCKETS = 1024
 
 
 class AppendTable:
@@ -63,8 +67,11 @@ class KeyedTable:
 
     A write is a numbered folder with either the whole table (`full`) or the rows of changed keys
     (`changes`), so an upsert costs what changed and not what is stored. Reading takes each key
-    from the newest folder that has it. Every so often an upsert first writes the whole table
-    afresh, after which the folders before it are no longer read.
+    from the newest folder that has it. Every so often an upsert first combines the changes into
+    one folder (`merged`), or, once they are half as large as the table, writes the table afresh.
+
+    With `bucket_by`, every folder is partitioned by a hash of that key, and a read for some keys
+    opens only their partitions.
 
     A write's `verify` function is given the written rows before anyone else can see them, and
     calls the write off by raising.
@@ -72,15 +79,18 @@ class KeyedTable:
 
     MAX_CHANGE_FOLDERS = 16
 
-    def __init__(self, folder: Location, schema: Schema, keys: Sequence[str]) -> None:
+    def __init__(
+        self, folder: Location, schema: Schema, keys: Sequence[str], bucket_by: str | None = None
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self._slot = bucket_by and f"pmod(xxhash64({bucket_by}), {_MAX_BUCKETS})"
 
     @property
     def version(self) -> int:
         """The number of the last write, or -1 before the first."""
-        writes = self._writes(last=1)
+        writes = self._writes("{full,merged,changes}", last=1)
         return int(writes[-1].name.partition("-")[0]) if writes else -1
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -88,18 +98,22 @@ class KeyedTable:
         live = self._live_writes()
         if not live:
             return from_records(self.folder.spark, [], self.schema)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only.distinct(), only.columns, "left_semi")
-
-        rows = wanted(self._read(live[0]))
-        if changes := live[1:]:
-            changed = wanted(self._read(*changes).selectExpr("*", f"{_FOLDER_OF_ROW} AS folder"))
-            newest = f"max(folder) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
-            current = changed.selectExpr("*", newest).where("folder = newest")
+        slots = None
+        if only is not None and self._slot:
+            slots = only.selectExpr(f"collect_set({self._slot})").first()[0]
+
+        def wanted(folders: Sequence[Location]) -> DataFrame:
+            rows = self._read(folders, slots)
+            if only is None:
+                return rows
+            rows = narrow_to(rows, only, *only.columns)
+            return rows.join(only.distinct(), only.columns, "left_semi")
+
+        rows = wanted(live[:1])
+        if live[1:]:
+            changed = wanted(live[1:])
             # As long as the changes are small, the whole table is not shuffled.
-            unchanged = rows.join(changed, self.keys, "left_anti")
-            rows = unchanged.unionByName(current.drop("folder", "newest"))
+            rows = rows.join(changed, self.keys, "left_anti").unionByName(self._newest(changed))
         return rows.selectExpr(*self.schema)
 
     def replace(self, rows: DataFrame, verify: Verifier | None = None) -> None:
@@ -116,27 +130,62 @@ class KeyedTable:
             return
         live = self._live_writes()
         if len(live) > self.MAX_CHANGE_FOLDERS:
-            self._write(self.read(), stored, "full")
+            if 2 * sum(folder.size() for folder in live[1:]) >= live[0].size():
+                self._write(self.read(), stored, "full")
+            else:
+                self._write(self._newest(self._read(live[1:])), stored, "merged")
         self._write(rows, version, "changes" if live else "full", verify)
 
-    def _writes(self, last: int) -> list[Location]:
-        return self.folder.children("[0-9]*-{full,changes}", last)
+    def _writes(self, kinds: str, last: int) -> list[Location]:
+        return self.folder.children(f"[0-9]*-{kinds}", last)
 
     def _live_writes(self) -> list[Location]:
-        writes = self._writes(last=self.MAX_CHANGE_FOLDERS + 1)
-        full = [place for place, folder in enumerate(writes) if folder.name.endswith("-full")]
-        if writes and not full:
-            raise InvalidDataError(f"{self.folder} has lost its last full write")
-        return writes[max(full, default=0) :]
-
-    def _read(self, *folders: Location) -> DataFrame:
+        """The last full write, and the changes since that were not merged into a later folder."""
+        live = self._writes("full", last=1)
+        for folder in self._writes("{merged,changes}", last=self.MAX_CHANGE_FOLDERS):
+            if not live:
+                raise InvalidDataError(f"{self.folder} has lost its last full write")
+            if folder.name > live[0].name:
+                live = [*live[: 1 if folder.name.endswith("merged") else None], folder]
+        return live
+
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        newest = f"max(folder) OVER (PARTITION BY {', '.join(self.keys)}) AS newest"
+        return changed.selectExpr("*", newest).where("folder = newest").drop("newest")
+
+    def _read(self, folders: Sequence[Location], slots: Sequence[int] | None = None) -> DataFrame:
+        """The rows with the name of their `folder`, from the buckets that hold the `slots`."""
+        if self._slot:
+            buckets = (bucket for folder in folders for bucket in folder.children())
+            folders = [bucket for bucket in buckets if slots is None or _holds_any(bucket, slots)]
+        if not folders:
+            return from_records(self.folder.spark, [], {**self.schema, "folder": "string"})
         reader = self.folder.spark.read.schema(ddl(self.schema))
-        return reader.parquet(*(folder.path for folder in folders))
+        name = f"split_part(_metadata.file_path, '/', {-3 if self._slot else -2}) AS folder"
+        return reader.parquet(*(folder.path for folder in folders)).selectExpr("*", name)
 
     def _write(
         self, rows: DataFrame, version: int, kind: str, verify: Verifier | None = None
     ) -> None:
+        rows, partitions = rows.selectExpr(*self.schema), []
+        if self._slot:
+            count = min(parallelism(rows.sparkSession), _MAX_BUCKETS)
+            bucket = f"concat({self._slot} % {count}, '-of-{count}') AS bucket"
+            rows, partitions = rows.selectExpr("*", bucket).hint("rebalance", "bucket"), ["bucket"]
         with (self.folder / f"{version:012d}-{kind}").publishing() as staging:
-            rows.selectExpr(*self.schema).write.parquet(staging.path)
+            rows.write.partitionBy(*partitions).parquet(staging.path)
             if verify:
-                verify(self._read(staging))
+                verify(self._read([staging]).drop("folder"))
+
+
+def _holds_any(bucket: Location, slots: Sequence[int]) -> bool:
+    number, count = map(int, bucket.name.removeprefix("bucket=").split("-of-"))
+    return any(slot % count == number for slot in slots)
+
+
+def lookup_table(rows: DataFrame, keys: Sequence[str], purpose: str) -> KeyedTable:
+    """Lay `rows` out in scratch space by the first key, for a stream to read a few keys a batch."""
+    table = KeyedTable(scratch_folder(rows.sparkSession, purpose), dict(rows.dtypes), keys, keys[0])
+    table.replace(rows)
+    table.folder.delete_on_exit()
+    return table

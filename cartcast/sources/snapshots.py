@@ -1,44 +1,100 @@
 """Where prediction snapshots are kept. A published run is never overwritten."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import InvalidDataError
-from cartcast.functions.snapshot_names import is_well_named, require_well_named
-from cartcast.schemas import PREDICTION_SNAPSHOTS, PREDICTIONS, ddl
-from cartcast.sources.formats import from_records, read_csv, write_csv
+from cartcast.functions.snapshot_names import (
+    RUN_HASH,
+    WELL_NAMED,
+    is_well_named,
+    require_well_named,
+)
+from cartcast.functions.sql import columns
+from cartcast.schemas import PREDICTION_SNAPSHOTS, PREDICTIONS, Schema, ddl
+from cartcast.sources.csv_files import FINISHED_MARK, header_of, read_csv, write_csv
+from cartcast.sources.formats import from_records, require_present
 from cartcast.sources.scratch import scratch_table
 from cartcast.sources.storage import Location
 
-# The low bits of `monotonically_increasing_id` count the rows of a task.
-_ROW_BITS = 33
+LOADED_RUNS: Schema = {
+    "snapshot_file": "string",
+    "run_hash": "string",
+    "row_no": "bigint",
+    **PREDICTIONS,
+}
 
 
 def write_snapshot(predictions: DataFrame, target: Location) -> None:
-    """Write a run as a folder of CSV parts which, in name order, hold the ids descending."""
+    """Write a run as a folder of CSV parts which, in order, hold the ids descending.
+
+    The partitions must hold the users in descending ranges, as those of a `FeatureGrid` do.
+    """
     descending = [F.desc("user_id"), F.desc("product_id")]
-    write_csv(predictions.select(*PREDICTIONS).orderBy(*descending), target)
+    write_csv(predictions.select(*PREDICTIONS).sortWithinPartitions(*descending), target)
+
+
+def read_snapshot(*runs: Location) -> DataFrame:
+    """The predictions of CSV snapshots that have the same header."""
+    return read_csv(runs, PREDICTIONS, optional=["is_cold_start"])
 
 
-def read_snapshot(source: Location) -> DataFrame:
-    """The predictions of one CSV snapshot."""
-    require_well_named(source.name)
-    return read_csv(source, PREDICTIONS, optional=["is_cold_start"])
+def published_runs(folder: Location) -> list[Location]:
+    """The well-named entries of a folder, except empty files and unfinished folders of parts."""
 
+    def is_whole(run: Location) -> bool:
+        return run.size() > 0 if run.is_file() else (run / FINISHED_MARK).exists()
 
-def snapshot_as_table(source: Location) -> DataFrame:
-    """One CSV snapshot in the shape of `prediction_snapshots`, parsed only once.
+    require_present(folder)
+    runs = folder.children("predictions_*.csv")
+    return [run for run in runs if is_well_named(run.name) and is_whole(run)]
 
-    Line numbers rise through each part and from part to part in name order, with gaps.
+
+def load_snapshot_folder(folder: Location) -> DataFrame:
+    """Every row, valid or not, of the folder's `published_runs`, as `load_runs` gives them."""
+    runs = published_runs(folder)
+    return load_runs(runs) if runs else from_records(folder.spark, [], LOADED_RUNS)
+
+
+def load_runs(runs: Sequence[Location]) -> DataFrame:
+    """CSV snapshots as one table of `LOADED_RUNS`, parsed only once.
+
+    `row_no` counts from 1 through each run's parts in order. A file's rows are numbered by the
+    task that reads it, and only the sizes of the files are summed up, so no run is ever sorted.
     """
-    parts = F.lit([part.name for part in source.children()])
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    part_no = F.array_position(parts, F.col("_metadata.file_name"))
-    line_no = F.shiftleft(part_no, _ROW_BITS) + row_in_task
-    rows = read_snapshot(source).select(
-        F.lit(source.name).alias("snapshot_file"), line_no.alias("line_no"), "*"
+    by_header = defaultdict(list)
+    for run in runs:
+        require_well_named(run.name)
+        by_header[run.is_file(), header_of(run)].append(run)
+    scans = (
+        read_snapshot(*alike).selectExpr(
+            f"struct(_metadata.file_path AS path, {is_file} AS is_whole_run) AS file",
+            "monotonically_increasing_id() AS place",
+            "*",
+        )
+        for (is_file, _), alike in by_header.items()
+    )
+    rows = scratch_table(reduce(DataFrame.union, scans), "snapshots")
+
+    part_no = "try_cast(regexp_extract(split_part(file.path, '/', -1), '[0-9]+', 0) AS bigint)"
+    in_order = f"PARTITION BY snapshot_file ORDER BY {part_no}, length(file.path), file.path"
+    files = (
+        rows.groupBy("file")
+        .agg(*columns(first_place="min(place)", size="count(*)"))
+        .selectExpr("*", "split_part(file.path, '/', if(file.is_whole_run, -1, -2)) AS snapshot_file")
+        .selectExpr(
+            "file",
+            "snapshot_file",
+            f"{RUN_HASH} AS run_hash",
+            f"sum(size) OVER ({in_order}) - size - first_place + 1 AS shift",
+        )
     )
-    return scratch_table(rows, "snapshot")
+    numbered = rows.join(scratch_table(files, "snapshot-parts"), "file")
+    return numbered.withColumn("row_no", F.expr("place + shift")).select(*LOADED_RUNS)
 
 
 class SnapshotArchive:
@@ -57,10 +113,9 @@ class SnapshotArchive:
 
         One Spark job writes them all out of sight; then each is renamed into place.
         """
-        # One name per run, as in a listing of the folder.
-        names = {name for (name,) in snapshots.select("snapshot_file").distinct().collect()}
-        missing = sorted(filter(is_well_named, names - set(self.runs())))
-        fresh = snapshots.where(F.col("snapshot_file").isin(missing))
+        archived = [{"snapshot_file": name} for name in self.runs()]
+        archived = from_records(self.folder.spark, archived, {"snapshot_file": "string"})
+        fresh = snapshots.join(archived, "snapshot_file", "left_anti").where(WELL_NAMED)
         staging = self.folder.staging_area()
         fresh.write.partitionBy("snapshot_file").parquet(staging.path)
         for run in staging.children():

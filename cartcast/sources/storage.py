@@ -45,9 +45,13 @@ class Location:
 
     def children(self, glob: str = "[^_.]*", last: int | None = None) -> list["Location"]:
         """The entries that match, by default all visible ones, in name order; or the `last` few."""
+        return list(self.each_child(glob, last))
+
+    def each_child(self, glob: str = "[^_.]*", last: int | None = None) -> Iterator["Location"]:
+        """The `children` one by one, for callers that may stop early."""
         found = self._file_system.globStatus((self / glob)._hadoop_path) or []
         places = range(len(found))[-last:] if last else range(len(found))
-        return [self / found[place].getPath().getName() for place in places]
+        return (self / found[place].getPath().getName() for place in places)
 
     def parquet_columns(self) -> list[str]:
         """The columns of a Parquet table; for a single file, without starting a Spark job."""
@@ -62,14 +66,12 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def first_line(self) -> str | None:
-        """The first line of a text file, which may be compressed; None if it is empty."""
+    def head(self, size: int) -> bytes:
+        """The first bytes of a file, after undoing any compression."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._configuration).getCodec(self._hadoop_path)
         with closing(self._file_system.open(self._hadoop_path)) as stream:
-            plain = codec.createInputStream(stream) if codec else stream
-            characters = self._java("java.io.InputStreamReader")(plain, "UTF-8")
-            return self._java("java.io.BufferedReader")(characters).readLine()
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
 
     def read_json(self) -> Any:
         with closing(self._file_system.open(self._hadoop_path)) as stream:

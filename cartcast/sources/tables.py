@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.errors import CartcastError
+from cartcast.model import ModelVersion
 from cartcast.schemas import (
     INPUT_TABLES,
     PAIR,
@@ -13,10 +14,11 @@ from cartcast.schemas import (
     ddl,
     require_columns,
 )
-from cartcast.sources.formats import read_csv, read_parquet, require_present
-from cartcast.sources.registry import ModelRegistry
+from cartcast.sources.csv_files import read_csv, read_csv_lines
+from cartcast.sources.formats import read_parquet, require_present
+from cartcast.sources.registry import ModelRegistry, served_model
 from cartcast.sources.sinks import KeyedTable
-from cartcast.sources.snapshots import snapshot_as_table
+from cartcast.sources.snapshots import load_runs, published_runs
 from cartcast.sources.storage import Location
 
 
@@ -38,10 +40,17 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._paths = paths
+        self._parsed_events: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def with_paths(self, **paths: str) -> "Tables":
         """The same tables, except for those given here."""
-        return Tables(self.spark, self.folder, **{**self._paths, **paths})
+        other = Tables(self.spark, self.folder, **{**self._paths, **paths})
+        other._parsed_events = self._parsed_events
+        return other
+
+    def only(self, *names: str) -> "Tables":
+        """The named tables, as if there were no others."""
+        return Tables(self.spark, **{name: self.location(name).path for name in names})
 
     def has(self, name: str) -> bool:
         """Whether a path was given for the table, or the folder holds it."""
@@ -56,7 +65,7 @@ class Tables:
 
     def _read(self, name: str) -> DataFrame:
         source, schema = self.location(name), INPUT_TABLES[name]
-        return read_csv(source, schema) if _is_csv(source) else read_parquet(source, schema)
+        return read_csv([source], schema) if _is_csv(source) else read_parquet(source, schema)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
@@ -72,13 +81,22 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(source.path).selectExpr(*schema)
 
+    def _event_export(self) -> tuple[DataFrame, DataFrame]:
+        """Event exports can be huge, so they must be splittable, and may come without times."""
+        source = self.location("shop_events")
+        if source.path not in self._parsed_events:
+            self._parsed_events[source.path] = read_csv_lines(source, SHOP_EVENTS, ["event_time"])
+        return self._parsed_events[source.path]
+
     @cached_property
     def shop_events(self) -> DataFrame:
-        source = self.location("shop_events")
-        if _is_csv(source):
-            # Event exports can be huge, so they must be splittable, and may come without times.
-            return read_csv(source, SHOP_EVENTS, optional=["event_time"], line_breaks=False)
-        return self._read("shop_events")
+        is_export = _is_csv(self.location("shop_events"))
+        return self._event_export()[0] if is_export else self._read("shop_events")
+
+    @property
+    def malformed_event_lines(self) -> DataFrame | None:
+        """The lines that `shop_events` leaves out of a CSV export; None for Parquet."""
+        return self._event_export()[1] if _is_csv(self.location("shop_events")) else None
 
     @cached_property
     def event_file_lines(self) -> DataFrame:
@@ -94,11 +112,19 @@ class Tables:
         registry = ModelRegistry(self.location("model_versions"))
         return registry.as_table() if registry.versions() else self._read("model_versions")
 
+    def served_model(self, version: int | None = None) -> ModelVersion:
+        """The named version; else the one that was last promoted, or else the baseline."""
+        if version is None:
+            version = ModelRegistry(self.location("model_versions")).served_version()
+        return served_model(self.model_versions, version)
+
     @cached_property
     def prediction_snapshots(self) -> DataFrame:
-        """Also reads a single CSV snapshot."""
+        """Also reads a single CSV snapshot, or a folder of them such as scoring writes."""
         source = self.location("prediction_snapshots")
-        return snapshot_as_table(source) if _is_csv(source) else self._read("prediction_snapshots")
+        if runs := [source] if _is_csv(source) else published_runs(source):
+            return load_runs(runs).drop("run_hash").withColumnRenamed("row_no", "line_no")
+        return self._read("prediction_snapshots")
 
     @cached_property
     def serving_predictions(self) -> DataFrame:

@@ -97,3 +97,13 @@ def test_the_event_scan_is_pruned_filtered_and_done_once(spark, sample_dir, caps
     assert plan.count("shop_events.parquet") == 1
     assert "ReadSchema: struct<user_id:string,product_id:string,event_type:string>" in plan
     assert "Not(EqualTo(user_id,))" in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_the_grid_is_never_shuffled(spark, odd_dir, monkeypatch, tiny_tasks, broadcast_bytes):
+    monkeypatch.setattr("cartcast.operators.catalog._BROADCAST_BYTES", broadcast_bytes)
+    grid = models.score_pairs(spark, odd_dir)
+    by_task = grid.selectExpr("spark_partition_id() AS task", "user_id").distinct().collect()
+    tasks = [task for task, _ in sorted(by_task, key=lambda row: row.user_id, reverse=True)]
+    assert len(by_task) == len({row.user_id for row in by_task})
+    assert tasks == sorted(tasks) and len(set(tasks)) > 4

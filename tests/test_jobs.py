@@ -9,14 +9,12 @@ import pytest
 from cartcast.errors import InvalidDataError, ModelError, PublishError
 from cartcast.jobs.cycle import run_cycle
 from cartcast.jobs.ingest import ingest_events, ingest_logs
-from cartcast.jobs.predict import (
-    batch_predict,
-    require_full_coverage,
-    rescore_changed,
-    score_versions,
-)
+from cartcast.jobs.monitor import monitor_snapshots, read_reports
+from cartcast.jobs.predict import batch_predict, rescore_changed, score_versions
 from cartcast.jobs.serving_table import Replacement, ServingTable, serve_latest_snapshot
+from cartcast.operators import features
 from cartcast.operators.catalog import Catalog
+from cartcast.operators.coverage import FullGrid
 from cartcast.operators.serving_changes import as_plain
 from cartcast.plans.inputs_sql import INGEST_EVENT_FILES
 from cartcast.plans.models_sql import BATCH_PREDICT_JOB
@@ -77,12 +75,54 @@ def test_prediction_publishes_nothing_when_it_fails(tables, make_tables, output)
     assert_same_rows(ServingTable(output).read(), tables.serving_predictions)
 
 
-def test_coverage_notices_a_missing_user(spark, make_tables):
-    catalog = Catalog(make_tables(products=odd_tables.PRODUCTS[:1]).products)
-    grid = spark.sql("FROM VALUES ('a', 'p_000'), ('b', 'p_000') t(user_id, product_id)")
-    require_full_coverage(grid, grid, catalog)
+@pytest.mark.parametrize(
+    "fault",
+    ["a0 a1", "a0 a1 b0", "a0 a1 b0 b0", "a0 a1 c0 c1", "a0 a1 b0 b1 c0 c1"],
+    ids=["lost user", "lost pair", "doubled pair", "wrong user", "extra user"],
+)
+def test_coverage_notices(spark, make_tables, fault):
+    def grid(pairs: str):
+        values = ", ".join(f"('{user}', 'p_00{product}')" for user, product in pairs.split())
+        return spark.sql(f"FROM VALUES {values} t(user_id, product_id)")
+
+    catalog = Catalog(make_tables(products=odd_tables.PRODUCTS[:2]).products)
+    expected = FullGrid(grid("a0 b0"), catalog)
+    expected.require_covered(grid("a0 a1 b0 b1"))
     with pytest.raises(PublishError, match="cover"):
-        require_full_coverage(grid.limit(1), grid, catalog)
+        expected.require_covered(grid(fault))
+
+
+def test_a_user_lost_by_the_feature_builder_stops_the_run(tables, output, monkeypatch):
+    build = features.pair_features
+    user = tables.shop_events.where("user_id <> '' AND product_id <> ''").first().user_id
+    monkeypatch.setattr(
+        features, "pair_features", lambda *inputs: build(*inputs).where(f"user_id <> '{user}'")
+    )
+    with pytest.raises(PublishError, match="cover"):
+        batch_predict(tables, output)
+    assert (output / "snapshots").children() == []
+    assert_same_rows(ServingTable(output).read(), tables.serving_predictions)
+
+
+def test_a_price_too_large_to_store_fails_before_any_output(make_tables, output):
+    tables = make_tables(
+        shop_events=[("u", "p", "view")],
+        products=[("p", "casa", 1e9, 4.0, 0.5)],
+        model_versions=odd_tables.MODELS,
+    )
+    with pytest.raises(InvalidDataError, match="too large"):
+        batch_predict(tables, output)
+    assert not output.exists()
+
+
+def test_all_published_runs_are_monitored_together_and_only_once(spark, tables, output):
+    names = {batch_predict(tables, output).snapshot.name for _ in range(2)}
+    published = tables.with_paths(prediction_snapshots=(output / "snapshots").path)
+    with pytest.raises(Stop), stop_before_publishing("alerts/"):
+        monitor_snapshots(published, output, run_id=RUN_ID)
+    monitor_snapshots(published, output, run_id=RUN_ID)
+    assert sorted(report.snapshot_file for report in read_reports(output).collect()) == sorted(names)
+    assert spark.read.parquet((output / "alerts").path).count() == 4
 
 
 @pytest.mark.parametrize("price", [-1.0, 1e9], ids=["no accepted row", "too large to store"])

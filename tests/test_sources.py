@@ -11,16 +11,19 @@ from cartcast.errors import (
     ModelError,
     PublishError,
 )
+from cartcast.jobs.predict import batch_predict
 from cartcast.operators.catalog import check_products
 from cartcast.plans.snapshots import snapshot_validation
 from cartcast.schemas import INPUT_TABLES
-from cartcast.sources.formats import from_records, write_csv
-from cartcast.sources.registry import ARTIFACT_FILE, ModelRegistry, served_model
+from cartcast.sources import csv_files
+from cartcast.sources.csv_files import write_csv
+from cartcast.sources.formats import from_records
+from cartcast.sources.registry import ARTIFACT_FILE, ModelRegistry, registered_models, served_model
 from cartcast.sources.scratch import scratch_folder
 from cartcast.sources.sinks import KeyedTable
-from cartcast.sources.snapshots import SnapshotArchive
+from cartcast.sources.snapshots import SnapshotArchive, load_snapshot_folder
 from cartcast.sources.tables import Tables
-from tests.odd_tables import SNAPSHOT_FILES
+from tests.odd_tables import MODELS, PRODUCTS, SNAPSHOT_FILES
 from tests.support import Stop, assert_same_rows, stop_before_publishing, utc
 
 
@@ -31,6 +34,49 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert events.collect() == [(" u_1", "p_1", "view", None)]
 
 
+def test_malformed_event_lines_are_quarantined_or_fail(spark, make_tables, tmp_path, output):
+    path = tmp_path / "events.csv"
+    malformed = ["u2,p_000", "u3,p_000,view,a,b", 'u4,p_000,view,5" disk']
+    path.write_text("\n".join(["user_id,product_id,event_type,note", "u1,p_000,view,", *malformed]))
+    tables = make_tables(products=PRODUCTS[:1], model_versions=MODELS)
+    tables = tables.with_paths(shop_events=str(path))
+    assert tables.shop_events.collect() == [("u1", "p_000", "view", None)]
+    with pytest.raises(InvalidDataError, match="malformed_event_lines"):
+        batch_predict(tables, output, strict=True)
+    batch_predict(tables, output)
+    set_aside = spark.read.parquet((output / "quarantine/malformed_event_lines").path)
+    assert sorted(row.line_text for row in set_aside.collect()) == malformed
+
+
+def test_a_quoted_line_break_never_makes_an_event(spark, tmp_path):
+    path = tmp_path / "events.csv"
+    path.write_text('user_id,product_id,event_type,note\nu1,p1,view,"a\nu9,p9,purchase,b\nc"\n')
+    with pytest.raises(InvalidDataError, match="inside quotes"):
+        Tables(spark, shop_events=str(path)).shop_events.count()
+
+
+def test_event_files_must_share_their_header(spark, tmp_path):
+    folder = tmp_path / "events.csv"
+    folder.mkdir()
+    (folder / "a").write_text("user_id,product_id,event_type\nu,p,view\n")
+    (folder / "b").write_text("product_id,user_id,event_type\np,u,view\n")
+    with pytest.raises(InvalidDataError, match="header"):
+        Tables(spark, shop_events=str(folder)).shop_events.count()
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [['a\0"b', "a\0\nb", "\0", '\0"', '"\0', '"', " a ", "a,b", "a\r\nb", "a\r", "#", "é\\"], []],
+    ids=["awkward text", "no rows"],
+)
+def test_text_comes_back_from_csv_unchanged(make_tables, output, monkeypatch, ids):
+    monkeypatch.setattr(csv_files, "_ROWS_PER_FILE", 5)
+    tables = make_tables(products=[(name, name, 1e-7, float("nan"), -float("inf")) for name in ids])
+    write_csv(tables.products, output / "products.csv")
+    loaded = tables.with_paths(products=(output / "products.csv").path).products
+    assert_same_rows(loaded, tables.products)
+
+
 def test_a_catalog_survives_csv_and_its_products_are_checked(spark, odd_dir, output):
     products, export = Tables(spark, odd_dir).products, output / "products.csv"
     write_csv(products, export)
@@ -88,7 +134,33 @@ def test_a_csv_snapshot_is_numbered_in_the_order_of_its_parts(spark, tmp_path):
     single_file = tmp_path / SNAPSHOT_FILES[3]
     single_file.write_text(header + lines)
     rows = Tables(spark, prediction_snapshots=str(single_file)).prediction_snapshots
-    assert [row[:3] for row in rows.collect()] == [(single_file.name, *r) for r in enumerate("ef")]
+    assert [row[:3] for row in rows.collect()] == [(single_file.name, *r) for r in enumerate("ef", 1)]
+
+
+def test_a_folder_of_snapshots_gives_only_its_whole_well_named_runs(output):
+    folder = Path(output.path)
+    header = "user_id,product_id,interactions,price,avg_rating,popularity_score,"
+    header += "user_affinity_match,recommendation_score\n"
+    parted, single, unfinished, empty = (f"predictions_{'1' * 14}_{n:08x}.csv" for n in range(4))
+    files = {
+        f"{parted}/part-99999": "ab",
+        f"{parted}/part-100000": "b",
+        f"{parted}/_SUCCESS": "",
+        single: "ab",
+        f"{unfinished}/part-0": "x",
+        "predictions_latest.csv": "x",
+    }
+    for name, users in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(header + "".join(f"{u},p,1,2,3,0.4,1,0.5\n" for u in users))
+    (folder / empty).touch()
+    assert sorted(row[:4] for row in load_snapshot_folder(output).collect()) == [
+        *((parted, "00000000", *row) for row in enumerate("abb", 1)),
+        *((single, "00000001", *row) for row in enumerate("ab", 1)),
+    ]
+    (folder / empty).write_text("user_id\n")
+    with pytest.raises(MissingColumnsError):
+        load_snapshot_folder(output)
 
 
 def test_scratch_goes_to_the_configured_folder(spark):
@@ -128,6 +200,27 @@ def test_a_keyed_table_keeps_the_newest_rows_of_each_key(spark, output, monkeypa
     assert kinds == ["full", "changes", "changes"] * 2
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_CHANGE_FOLDERS", 2)
+    table = KeyedTable(output, {"key": "bigint", "value": "bigint"}, ["key"])
+    table.replace(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for version in range(1, 6):
+        table.upsert(spark.sql(f"SELECT {version % 3}L AS key, {version}L AS value"), version)
+    assert [folder.name for folder in output.children("*-full")] == [f"{0:012d}-full"]
+    assert sorted(table.read().where("key < 3").collect()) == [(0, 3), (1, 4), (2, 5)]
+    assert table.read().count() == 20_000
+
+
+def test_reading_one_key_opens_only_its_bucket(spark, output):
+    table = KeyedTable(output, {"key": "bigint", "value": "int"}, ["key"], bucket_by="key")
+    for value in (1, 2):
+        table.upsert(spark.range(200).selectExpr("id AS key", f"{value} AS value"))
+    rows = table.read(only=spark.sql("SELECT 7L AS key"))
+    assert rows.collect() == [(7, 2)]
+    assert len({file.split("/")[-2] for file in rows.inputFiles()}) == 1
+    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 8
+
+
 def test_the_archive_shows_whole_runs_only_and_never_changes_them(spark, odd_dir, output):
     rows, archive = Tables(spark, odd_dir).prediction_snapshots, SnapshotArchive(output)
     name = SNAPSHOT_FILES[2]
@@ -165,6 +258,19 @@ def test_a_damaged_artifact_does_not_load(spark, odd_dir, output, damage):
     damaged.write_text(damage(version.to_record()))
     with pytest.raises(ModelError):
         registry.load(50)
+    with pytest.raises(ModelError):
+        registry.as_table()
+
+
+def test_a_whole_table_is_registered_like_its_versions_one_by_one(spark, odd_dir, output):
+    table = Tables(spark, odd_dir).model_versions
+    at_once, singly = ModelRegistry(output / "at-once"), ModelRegistry(output / "singly")
+    at_once.register_all(table.limit(1))
+    at_once.register_all(table)
+    for version in registered_models(table):
+        singly.register(version)
+        assert at_once.load(version.model_version) == version
+        assert at_once.card(version.model_version) == singly.card(version.model_version)
 
 
 def test_a_missing_model_does_not_load(make_tables, output):

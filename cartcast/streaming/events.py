@@ -7,7 +7,6 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import PAIR_TOTALS, usable_events
 from cartcast.operators.scoring import SCORE_DECIMALS, best_products, ranked_items
 from cartcast.schemas import PAIR, Schema
-from cartcast.sources.registry import served_model
 from cartcast.sources.scratch import cached
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.storage import Location
@@ -37,9 +36,9 @@ def track_pairs(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Data
 
 def track_recommendations(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> DataFrame:
     """Rebuild the favourite category and best products of each user who has new events."""
-    model, catalog = served_model(tables.model_versions).model, Catalog(tables.products)
+    model, catalog = tables.served_model().model, Catalog(tables.products)
     lists = KeyedTable(output / "recommendations", USER_LISTS, ["user_id"])
-    history = KeyedTable(state_folder(lists.folder) / "history", PAIR_COUNTS, PAIR)
+    history = KeyedTable(state_folder(lists.folder) / "history", PAIR_COUNTS, PAIR, "user_id")
 
     def refresh(events: DataFrame, batch_id: int) -> None:
         earlier = history.read(only=events.select("user_id")).selectExpr("*", "false AS is_new")

@@ -1,9 +1,10 @@
 """Answers and service metrics that follow the stream of requests."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartcast.functions.sql import columns, number, text
-from cartcast.functions.times import DAY, HOUR, MINUTE, window_start
+from cartcast.functions.times import HOUR, MINUTE, window_start
 from cartcast.jobs.serve import REJECTED_REQUESTS
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.logs import may_be_event, parse_lines
@@ -19,8 +20,8 @@ from cartcast.operators.service_metrics import (
 )
 from cartcast.operators.serving import answer_calls, plain_calls, rejected_calls, stored_lists
 from cartcast.schemas import Schema
-from cartcast.sources.scratch import scratch_table
-from cartcast.sources.sinks import AppendTable, KeyedTable
+from cartcast.sources.scratch import materialize
+from cartcast.sources.sinks import AppendTable, KeyedTable, lookup_table
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
 from cartcast.streaming.runner import (
@@ -35,9 +36,6 @@ from cartcast.streaming.runner import (
 WINDOW_SECONDS = 5 * MINUTE
 _REQUEST_EVENT = "api_request_metric"
 
-# A batch that touches more windows than this, five weeks' worth, has all windows recomputed.
-_MAX_NAMED_WINDOWS = 10_000
-
 ANSWER_ITEMS: Schema = {
     "request_id": "bigint",
     "item_rank": "int",
@@ -68,18 +66,19 @@ HOURLY_ERRORS: Schema = {
 
 def answer_requests(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> DataFrame:
     """Answer each GET request once, one row per item, and keep the rejected ones."""
-    lists = scratch_table(stored_lists(tables.serving_predictions), "lists")
+    lists = lookup_table(stored_lists(tables.serving_predictions), ["user_id"], "lists")
     catalog = Catalog(tables.products)
     answers = AppendTable(output / "live_answers", ANSWER_ITEMS)
     rejected = AppendTable(output / "live_rejections", REJECTED_REQUESTS)
 
     def answer(calls: DataFrame, batch_id: int) -> None:
         rejected.append(rejected_calls(calls), str(batch_id))
-        items = ranked_items(answer_calls(calls, lists, catalog), "recommendations")
+        wanted = lists.read(only=calls.select("user_id"))
+        items = ranked_items(answer_calls(calls, wanted, catalog), "recommendations")
         answers.append(items, str(batch_id))
 
     arriving = plain_calls(tables.stream("api_requests", pace.files_per_batch))
-    run_on_first_arrivals(arriving, answer, answers.folder, pace)
+    run_on_first_arrivals(arriving, "request_id", answer, answers.folder, pace)
     return answers.read()
 
 
@@ -87,30 +86,29 @@ def track_windows(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
     """Keep five-minute traffic figures and exact latency quantiles current.
 
     An exact quantile needs all of a window's latencies, which is too much for one state row.
-    Entries are kept in a table by day instead, and the windows that a batch touches are
+    Entries are kept in a table by hour instead, and the windows that a batch touches are
     recomputed. A replayed batch is kept twice, which is harmless: repeated entries count once.
     """
     windows = KeyedTable(output / "windows", WINDOW_METRICS, ["window_start"])
     history = state_folder(windows.folder) / "entries"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.partitionBy("day").mode("append").parquet(history.path)
-        touched = batch.select("day", "window_no").distinct().take(_MAX_NAMED_WINDOWS + 1)
-        if not touched:
+        batch.hint("rebalance", "hour").write.partitionBy("hour").parquet(history.path, "append")
+        hours = batch.selectExpr("collect_set(hour)").first()[0]
+        if not hours:
             return
-        reader = tables.spark.read.schema(batch.schema).option("basePath", history.path)
-        if len(touched) > _MAX_NAMED_WINDOWS:
-            entries = reader.parquet(history.path)
-        else:
-            entries = reader.parquet(*{f"{history}/day={day}" for day, _ in touched})
-            entries = entries.where(f"window_no IN ({', '.join(f'{no}L' for _, no in touched)})")
+        reader = tables.spark.read.schema(batch.drop("hour").schema)
+        entries = reader.parquet(*(f"{history}/hour={hour}" for hour in hours))
+        # A year has about 105,000 windows, however many entries they hold.
+        touched = materialize(batch.select("window_no").distinct())
+        entries = entries.join(F.broadcast(touched), "window_no", "left_semi")
         windows.upsert(windowed_metrics(entries, WINDOW_SECONDS), batch_id)
 
     start = f"unix_seconds({window_start('logged_at', WINDOW_SECONDS)})"
     log = tables.stream("request_log", pace.files_per_batch).selectExpr(
         "* EXCEPT (event_name, user_id)",
         f"{start} div {WINDOW_SECONDS} AS window_no",
-        f"{start} div {DAY} AS day",
+        f"{start} div {HOUR} AS hour",
     )
     run_stream(log, refresh, windows.folder, pace)
     return windows.read()
@@ -119,7 +117,7 @@ def track_windows(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> Da
 def track_replicas(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each replica's counters and the quantiles of its latest latencies current.
 
-    Spark's state only remembers the entries, spread evenly over tasks. A replica's row holds its
+    Spark's state only remembers the entry ids, spread evenly over tasks. A replica's row holds its
     latest latencies, so a batch is merged in without reading any history.
     """
     replicas = KeyedTable(output / "replicas", REPLICA_TOTALS, ["replica_id"])
@@ -139,7 +137,7 @@ def track_replicas(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> D
         replicas.upsert(merged, batch_id)
 
     log = metric_columns(tables.stream("request_log", pace.files_per_batch))
-    run_on_first_arrivals(log, merge, replicas.folder, pace)
+    run_on_first_arrivals(log, "entry_id", merge, replicas.folder, pace)
     return replicas.read().drop("latest")
 
 

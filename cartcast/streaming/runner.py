@@ -7,18 +7,26 @@ Batch numbers only mean something together with the checkpoint that issued them.
 stream's state is kept inside its result table's folder, where it cannot be parted from it.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.functions.sql import columns
 from cartcast.session import SHUFFLE_PARTITIONS, parallelism
 from cartcast.sources.scratch import cached
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.storage import Location
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,15 +44,21 @@ def state_folder(result: Location) -> Location:
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Size a new stream's state, whose partitions are fixed for good, if the session does not."""
-    is_chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
-    spark.conf.set(SHUFFLE_PARTITIONS, parallelism(spark))
-    try:
-        yield
-    finally:
-        if not is_chosen:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lay out a new stream's state, which is fixed for good, as far as the session does not.
+
+    Late rows always count, so state never expires and is kept on disk instead of on the heap.
+    """
+    defaults = {SHUFFLE_PARTITIONS: parallelism(spark), **_STATE_ON_DISK}
+    with _STARTING:
+        unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _advance_state(batch: DataFrame) -> None:
@@ -61,7 +75,7 @@ def run_stream(
 ) -> None:
     """Call `on_batch` with each micro-batch and its number, to fill the table in `result`."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_partitions(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         query = (
             rows.writeStream.outputMode(mode)
             .foreachBatch(on_batch)
@@ -76,28 +90,20 @@ def run_stream(
 
 
 def run_on_first_arrivals(
-    rows: DataFrame, on_batch: Callable[[DataFrame, int], None], result: Location, pace: Pace
+    rows: DataFrame,
+    id_column: str,
+    on_batch: Callable[[DataFrame, int], None],
+    result: Location,
+    pace: Pace,
 ) -> None:
-    """Like `run_stream`, but a batch holds only the distinct rows that no earlier batch had.
-
-    `dropDuplicates` on a stream would send every copy of a row to one task, whereas an
-    aggregation merges copies before the shuffle. In a stream, `current_timestamp()` is the
-    batch's own time, which stays the same if the batch is replayed.
-    """
-    first_arrivals = (
-        rows.selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy(*rows.columns)
-        .agg(*columns(first_batch="min(batch_time)"))
-        .where("first_batch = current_timestamp()")
-        .drop("first_batch")
-    )
+    """Like `run_stream`, but a batch holds one row for each id that no earlier batch had."""
 
     def on_whole_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             _advance_state(batch)
             on_batch(batch, batch_id)
 
-    run_stream(first_arrivals, on_whole_batch, result, pace, "update")
+    run_stream(rows.dropDuplicates([id_column]), on_whole_batch, result, pace)
 
 
 def keep_current(aggregated: DataFrame, table: KeyedTable, pace: Pace) -> DataFrame:

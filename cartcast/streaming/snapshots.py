@@ -17,8 +17,7 @@ from cartcast.operators.events import observed_pairs
 from cartcast.operators.features import training_rows
 from cartcast.operators.snapshots import accepted_rows
 from cartcast.schemas import PAIR, Schema
-from cartcast.sources.scratch import scratch_table
-from cartcast.sources.sinks import KeyedTable
+from cartcast.sources.sinks import KeyedTable, lookup_table
 from cartcast.sources.storage import Location
 from cartcast.sources.tables import Tables
 from cartcast.streaming.runner import CATCH_UP, Pace, keep_current, run_stream, state_folder
@@ -48,15 +47,17 @@ SNAPSHOT_STABILITY: Schema = {
 
 def track_quality(tables: Tables, output: Location, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each well-named snapshot's validation counts, precision and recall current."""
-    labels = scratch_table(observed_pairs(tables.shop_events).select(*PAIR, "purchased"), "labels")
+    pairs = observed_pairs(tables.shop_events).select(*PAIR, "purchased")
+    labels = lookup_table(pairs, PAIR, "labels")
     reports = KeyedTable(output / "quality", SNAPSHOT_QUALITY, ["snapshot_file"])
 
     def add(rows: DataFrame, batch_id: int) -> None:
         sizes = rows.groupBy("snapshot_file").agg(*columns(**_ROW_COUNTS))
+        outcomes = snapshot_outcomes(rows, labels.read(only=rows.select("user_id")))
         totals = (
             reports.read()
             .unionByName(sizes, allowMissingColumns=True)
-            .unionByName(snapshot_outcomes(rows, labels), allowMissingColumns=True)
+            .unionByName(outcomes, allowMissingColumns=True)
             .groupBy("snapshot_file")
             .agg(*columns(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}))
             .selectExpr("*", once(WELL_NAMED, "well_named"))

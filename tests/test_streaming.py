@@ -1,6 +1,7 @@
 """A stream must end with the batch result, however its rows arrive and wherever it is stopped."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,10 @@ from cartcast.streaming.runner import Pace
 from tests import odd_tables
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     stop_after_publishing,
     stop_before_publishing,
+    utc,
     write_table,
 )
 
@@ -69,10 +72,38 @@ def test_a_stream_without_rows_gives_an_empty_table(spark, odd_dir, make_tables,
     assert job(Tables(spark, odd_dir, **{source: str(inbox)}), output).isEmpty()
 
 
-def test_a_batch_over_very_many_windows_recomputes_all(spark, odd_dir, output, monkeypatch):
-    monkeypatch.setattr(requests, "_MAX_NAMED_WINDOWS", 3)
-    result = requests.track_windows(Tables(spark, odd_dir), output)
-    assert_matches_sql(result, sql_statements()["stream_request_metrics"], odd_dir)
+def test_a_batch_opens_only_the_hours_that_it_touches(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    tables = Tables(spark, request_log=str(inbox))
+
+    def deliver(*entries: tuple[int, int, float]) -> None:
+        rows = [(n, "r", utc(2026, 3, 1, hour), "e", "u", latency) for n, hour, latency in entries]
+        write_table(inbox / f"{entries[0][0]}.parquet", "request_log", rows)
+
+    deliver((1, 0, 10.0), (2, 1, 20.0))
+    requests.track_windows(tables, output)
+    # The damage is made up for the test: reading the earlier hour would now fail.
+    min(Path(output.path).glob("windows/_state/entries/*/*.parquet")).write_text("damaged")
+    deliver((3, 1, 40.0))
+    result = requests.track_windows(tables, output).select("requests", "latency_p50_ms")
+    assert sorted(result.collect()) == [(1, 10.0), (2, 30.0)]
+
+
+def test_the_latest_latencies_outlast_late_rows_repeats_and_restarts(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    tables = Tables(spark, request_log=str(inbox))
+    deliveries = [range(2001, 6001), range(1, 3001), range(5901, 7001)]
+    for part, numbers in enumerate(deliveries):
+        rows = [
+            (n, "r", utc(2026, 3, 1) + timedelta(seconds=n), "e", "u", float(n), n % 10 == 0)
+            for n in numbers
+        ]
+        write_table(inbox / f"{part}.parquet", "request_log", rows)
+        result = requests.track_replicas(tables, output)
+    # The latest 5000 latencies are 2001 to 7000.
+    assert_same_rows(result, [("r", 7000, 700, 0, 5000, 4500.5, 2001 + 0.95 * 4999)])
+    offsets = Path(output.path) / "replicas/_state/checkpoint/offsets/0"
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
 
 
 def test_each_malformed_request_is_rejected_once(spark, make_tables, output):

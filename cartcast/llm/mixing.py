@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import CartcastError
+from cartcast.functions.arrays import let, running
 from cartcast.functions.sql import columns, number, ratio
-from cartcast.llm.expressions import let, running, uniform
 from cartcast.llm.staging import look_up, row_key, staged
 from cartcast.sources.formats import from_records
 
@@ -99,10 +99,11 @@ def mix_sources(
         row_key("doc_id", "text").alias("row_key"),
         F.struct("*").alias("doc"),
     )
+    uniform = f"shiftrightunsigned(xxhash64({seed:d}L, row_key), 11) / {2**53}D"
     inverse = "fewest + size(filter(cumulative, share -> share <= draw))"
     lots = (
         look_up(rows, tables, "origin", ["row_key"])
-        .withColumn("copies", F.expr(let("draw", uniform(f"{seed:d}L", "row_key"), inverse)))
+        .withColumn("copies", F.expr(let("draw", uniform, inverse)))
         .selectExpr(
             "doc",
             "row_key",

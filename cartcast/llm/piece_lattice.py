@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.arrays import let
 from cartcast.functions.sql import array, columns, struct
-from cartcast.llm.expressions import let
 from cartcast.llm.piece_model import NORMAL, ONE_PLACE_FURTHER, PLACE_BITS, PieceModel
 
 MAX_WORD_CHARS = 1 << PLACE_BITS

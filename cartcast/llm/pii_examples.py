@@ -6,8 +6,8 @@ or a harmless number that looks like one.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.functions.arrays import let
 from cartcast.functions.sql import array, struct, text
-from cartcast.llm.expressions import let
 from cartcast.llm.pii_candidates import CUES, luhn_remainder
 
 # In a format, # is a digit, N a digit from 2, H a hex digit, W a word and L the Luhn check digit.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.errors import CartcastError
+from cartcast.functions.arrays import let
 from cartcast.functions.sql import columns, struct
 from cartcast.llm.batches import (
     ODD_CONSTANT,
@@ -32,7 +33,6 @@ from cartcast.llm.batches import (
     sliced,
     sliced_groups,
 )
-from cartcast.llm.expressions import let
 from cartcast.llm.staging import ROW_KEY, look_up, map_groups, row_key, staged
 from cartcast.llm.suffix_sort import SuffixSorter
 

@@ -12,8 +12,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.arrays import let
 from cartcast.functions.sql import aliased, columns, matches, number, struct, text
-from cartcast.llm.expressions import let
 from cartcast.llm.staging import look_up, staged
 
 

@@ -1,16 +1,31 @@
 """Segmenting words into pieces with joins: a relational lattice, and Viterbi as a fold."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.arrays import let
-from cartcast.functions.sql import array, columns, struct
-from cartcast.llm.piece_model import NORMAL, ONE_PLACE_FURTHER, PLACE_BITS, PieceModel
+from cartcast.functions.sql import array, columns, number, struct
+from cartcast.llm.piece_model import (
+    FINISHED,
+    NO_PIECE,
+    NORMAL,
+    ONE_PLACE_FURTHER,
+    PLACE_BITS,
+    PieceModel,
+)
 
 MAX_WORD_CHARS = 1 << PLACE_BITS
 
-# Ends every list of merges, so that a list that goes on sorts before one that stops.
-_NO_MORE_MERGES = 2**63 - 1
+
+class _Paths(NamedTuple):
+    """SQL for paths that compare by cost: the `empty` one, `{}` `extended` by `edge`, and the
+    `ids` along `path`."""
+
+    empty: str
+    extended: str
+    ids: str
 
 
 def lattice(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -41,31 +56,44 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         "binary(substring(word, -id, 1))",
         f"transform(sequence(1, length(bytes)), at -> {byte_ids})",
     )
-    ids = f"flatten(transform({_cheapest_path(model)}, id -> if(id < 0, {fallback}, array(id))))"
+    path = _cheapest_path(_merge_lists() if model.is_bpe else _summed_costs(model))
+    ids = f"flatten(transform({path}, id -> if(id < 0, {fallback}, array(id))))"
     return lattice(words, model).selectExpr(*words.columns, f"{ids} AS ids")
 
 
-def _cheapest_path(model: PieceModel) -> str:
-    """Viterbi over `edges`. The state is the best path to each recent position, newest first.
+def _cheapest_path(paths: _Paths) -> str:
+    """Viterbi over `edges`, keeping the best path to `here` and to each position `before` it.
 
     A position's shortest edge comes first and opens it; its longer edges may then improve it.
     """
-    if model.is_bpe:
-        no_cost = f"array({_NO_MORE_MERGES})"
-        placed = f"transform(edge.cost, m -> m + (edge.stop - edge.size) * {ONE_PLACE_FURTHER}L)"
-        first_cost = "best[0].cost"
-        other_cost = f"sort_array(concat(best[edge.size].cost, {placed}))"
-    else:
-        no_cost = "0D"
-        first_cost = f"best[0].cost + coalesce(edge.cost, {model.unknown_cost()!r}D)"
-        other_cost = "best[edge.size].cost + edge.cost"
+    opened = struct(
+        here=paths.extended.format("best.here"),
+        before="flatten(array(array(best.here), best.before))",
+    )
+    rival = paths.extended.format("best.before[edge.size - 1]")
+    improved = struct(here=f"least(best.here, {rival})", before="best.before")
+    start = struct(here=paths.empty, before=f"array({paths.empty})")
+    best = f"aggregate(edges, {start}, (best, edge) -> if(edge.size = 1, {opened}, {improved}))"
+    return let("path", f"{best}.here", paths.ids)
 
-    longest = max(map(len, model.ids_of(NORMAL)))
-    opened = struct(cost=first_cost, path="concat(best[0].path, array(edge.id))")
-    rival = struct(cost=other_cost, path="concat(best[edge.size].path, array(edge.id))")
-    step = (
-        f"if(edge.size = 1, concat(array({opened}), slice(best, 1, {longest})),"
-        f" concat(array(least(best[0], {rival})), slice(best, 2, {longest})))"
+
+def _summed_costs(model: PieceModel) -> _Paths:
+    cost = f"{{0}}.cost + coalesce(edge.cost, {number(model.unknown_cost())})"
+    return _Paths(
+        empty=struct(cost="0D", ids="CAST(array() AS array<int>)"),
+        extended=struct(cost=cost, ids="array_append({0}.ids, edge.id)"),
+        ids="path.ids",
+    )
+
+
+def _merge_lists() -> _Paths:
+    merges = f"coalesce(edge.cost, array({FINISHED | NO_PIECE << PLACE_BITS}L))"
+    placed = f"transform({merges}, merge -> merge + (edge.stop - edge.size) * {ONE_PLACE_FURTHER}L)"
+    piece_id = f"shiftright(done, {PLACE_BITS}) & {NO_PIECE}"
+    place = f"done & {MAX_WORD_CHARS - 1}"
+    edge_id = f"int(if(({piece_id}) = {NO_PIECE}, -1 - ({place}), {piece_id}))"
+    return _Paths(
+        empty="CAST(array() AS array<bigint>)",
+        extended=f"sort_array(flatten(array({{0}}, {placed})))",
+        ids=f"transform(filter(path, done -> done >= {FINISHED}L), done -> {edge_id})",
     )
-    start = struct(cost=no_cost, path="CAST(array() AS array<int>)")
-    return f"aggregate(edges, array({start}), (best, edge) -> {step}, best -> best[0].path)"

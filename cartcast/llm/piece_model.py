@@ -17,6 +17,10 @@ PLACE_BITS = 10
 _PRIORITY_BITS = 31
 ONE_PLACE_FURTHER = 1 << _PRIORITY_BITS | 1
 
+# A finished piece is stored like a merge in a turn after all others, with its id for a rank.
+FINISHED = 1 << 2 * _PRIORITY_BITS
+NO_PIECE = (1 << _PRIORITY_BITS - PLACE_BITS) - 1
+
 # The kinds of piece and of model, as the model file numbers them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
@@ -77,14 +81,14 @@ class PieceModel:
         """(piece, id, cost), such that a word's cheapest segmentation is the model's own.
 
         A unigram piece costs its negative log-probability. A BPE piece costs the merges that
-        build it. BPE always takes the best-ranked, leftmost merge that is possible, so of all
-        segmentations its own has the lexicographically smallest sorted list of merges.
+        build it, followed by its `FINISHED` self. BPE always takes the best-ranked, leftmost merge
+        that is possible, so its segmentation has the lexicographically smallest sorted list.
         """
         ids = self.ids_of(NORMAL)
         if self.is_bpe:
             rank_of = {score: rank for rank, score in enumerate(sorted(set(self.scores))[::-1])}
             ranks = {piece: rank_of[self.scores[at]] for piece, at in ids.items()}
-            costs = pa.array([_merges(piece, ranks) for piece in ids], pa.list_(pa.int64()))
+            costs = pa.array([_merges(piece, at, ranks) for piece, at in ids.items()])
         else:
             costs = pa.array([-self.scores[at] for at in ids.values()], pa.float64())
         table = {"piece": list(ids), "id": pa.array(ids.values(), pa.int32()), "cost": costs}
@@ -111,7 +115,7 @@ class PieceModel:
         return pa.array([*surfaces, _UNKNOWN_SURFACE.encode()], pa.binary())
 
 
-def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
+def _merges(piece: str, piece_id: int, ranks: dict[str, int]) -> list[int] | None:
     """The merges by which BPE builds the piece from its characters; None if it never does."""
     cuts, merges, turn = list(range(len(piece) + 1)), [], 0
     while len(cuts) > 2:
@@ -125,7 +129,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
         turn = max(turn, priority)
         merges.append(turn << _PRIORITY_BITS | priority)
         del cuts[at + 1]
-    return merges
+    return [*merges, FINISHED | piece_id << PLACE_BITS]
 
 
 def _last(values: list, default: object) -> object:

@@ -88,6 +88,10 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def delete(self) -> None:
+        """Remove the path now. Only for scratch made in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def delete_on_exit(self) -> None:
         """Have the path removed when the application ends. Only for scratch made in this run."""
         self._file_system.deleteOnExit(self._hadoop_path)

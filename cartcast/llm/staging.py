@@ -1,6 +1,7 @@
 """The steps between tasks: intermediate tables, and joins that hot keys and long texts survive."""
 
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import zstandard
@@ -11,18 +12,21 @@ from cartcast.llm.batches import Batches, whole_groups
 from cartcast.operators.skew import Salting
 from cartcast.session import parallelism
 from cartcast.sources.scratch import scratch_folder
+from cartcast.sources.storage import Location
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 ROW_KEY = "struct<id: bigint, content: bigint>"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+
+def staged(rows: DataFrame, purpose: str, replacing: Sequence[DataFrame] = ()) -> DataFrame:
     """Compute `rows` once into a table in the shared checkpoint folder.
 
-    Later steps start from the table, so a lost executor costs them nothing that came before,
-    and the shuffle files behind the table are given up at once. The table itself goes when the
-    application ends.
+    Later steps start from the table, so a lost executor costs them nothing that came before. The
+    shuffle files behind the table are given up at once, and so are the staged tables that it is
+    `replacing`. The table itself goes when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
@@ -33,7 +37,11 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
     folder.delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    for earlier in replacing:
+        _FOLDERS.pop(earlier).delete()
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[table] = folder
+    return table
 
 
 def look_up(

@@ -27,7 +27,7 @@ from cartcast.llm.batches import (
 )
 from cartcast.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from cartcast.llm.piece_model import SPACE_MARK, PieceModel
-from cartcast.llm.staging import ROW_KEY, look_up, packed, row_key, staged, unpack
+from cartcast.llm.staging import look_up, packed, staged, unpack
 from cartcast.session import parallelism
 
 # Broadcast words have at most 32 bytes, and so at most 32 ids: under 50 MB in all.
@@ -52,8 +52,9 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
     others = [name for name in docs.columns if name.lower() not in ("text", "token_ids")]
     lead = text(" " if model.leading_space else "")
     normal = f"{lead} || replace(make_valid_utf8(text), '{SPACE_MARK}', ' ')"
+    # Documents whose keys collide only get to see each other's rare words, which does no harm.
     rows = docs.select(
-        row_key("doc_id", "text").alias("key"),
+        F.xxhash64("doc_id", "text").alias("key"),
         F.struct(*(F.col(f"`{name}`") for name in others)).alias("doc"),
         *columns(text=f"if(text != '', {normal}, '')", has_text="text IS NOT NULL"),
     )
@@ -62,18 +63,21 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
     spellings = _spell_distinct_words(rows, model, joinable)
     frequent = _broadcast_frequent(spellings, frequent_words)
     list_rare = partial(_list_rare_words, joinable=joinable, frequent=frequent)
-    uses = rows.select("key", "text").mapInArrow(list_rare, f"key {ROW_KEY}, word string")
+    uses = rows.select("key", "text").mapInArrow(list_rare, "key bigint, word string")
+    uses = staged(uses.distinct(), "rare-words")
     rare = (
-        look_up(staged(uses.distinct(), "rare-words"), spellings.drop("n"), "word", ["key"])
+        look_up(uses, spellings.drop("n"), "word", ["key"])
+        .repartition("key")
         .groupBy("key")
         .agg(*columns(rare="collect_list((word, ids))"))
     )
+    rare = staged(rare, "rare-spellings", replacing=[uses, spellings])
 
     assemble = partial(_assemble, joinable=joinable, frequent=frequent)
     schema = f"{rows.select('doc', 'has_text').schema.toDDL()}, ids array<int>"
     return (
         rows.withColumn("text", packed("text"))
-        .join(staged(rare, "rare-spellings"), "key", "left")
+        .join(rare, "key", "left")
         .mapInArrow(assemble, schema)
         .select("doc.*", *columns(token_ids="if(has_text, ids, NULL)"))
     )
@@ -139,8 +143,8 @@ def _spell_distinct_words(rows: DataFrame, model: PieceModel, joinable: np.ndarr
     words = staged(counts.groupBy("word").agg(*columns(n="sum(n)")), "words")
     # A word grows into some tens of edges, which stay in its task and reach their sort in order.
     tasks = max(parallelism(rows.sparkSession), words.count() // _WORDS_PER_TASK)
-    words = words.repartition(tasks, "word").sortWithinPartitions("word")
-    return staged(segment_words(words, model), "spellings")
+    dealt = words.repartition(tasks, "word").sortWithinPartitions("word")
+    return staged(segment_words(dealt, model), "spellings", replacing=[words])
 
 
 def _broadcast_frequent(spellings: DataFrame, limit: int) -> Broadcast:

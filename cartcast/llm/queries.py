@@ -19,7 +19,7 @@ from cartcast.llm.pii_candidates import KINDS
 from cartcast.llm.quality_classifier import MIN_SCORE
 from cartcast.llm.quality_rules import judge_by_rules
 from cartcast.llm.repeated_passages import remove_repeated_passages
-from cartcast.llm.tokenizer import decode, encode
+from cartcast.llm.tokenizer import encode
 from cartcast.llm.url_filter import UrlRule, judge_urls, junk_outcomes
 
 URL_RULES = (
@@ -107,11 +107,6 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    model = load_piece_model()
-    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "md5(text) AS digest")
-    return encode(docs, model).select(
-        "doc_id",
-        "token_ids",
-        *columns(n_tokens="bigint(coalesce(array_size(token_ids), 0))"),
-        F.md5(decode(F.col("token_ids"), model)).eqNullSafe(F.col("digest")).alias("round_trips"),
-    )
+    encoded = encode(read_table(spark, data_dir, "documents"), load_piece_model(), verify=True)
+    n_tokens = "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens"
+    return encoded.selectExpr("doc_id", "token_ids", n_tokens, "round_trips")

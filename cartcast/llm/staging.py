@@ -76,18 +76,20 @@ def row_key(id_column: str, content_column: str) -> Column:
     return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(content_column).alias("content"))
 
 
-def packed(texts: Column | str) -> Column:
+def packed(column: str) -> Column:
     """Texts compressed for a shuffle, whose own codec leaves prose at two thirds of its size."""
 
     @F.arrow_udf("binary")
-    def pack(values: pa.Array) -> pa.Array:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        return pa.array([compress(value.as_py() or b"") for value in values], pa.binary())
+    def pack(texts: pa.Array) -> pa.Array:
+        return _each_text(zstandard.ZstdCompressor(level=1).compress, texts)
 
-    return pack((F.col(texts) if isinstance(texts, str) else texts).cast("binary"))
+    return pack(F.col(column).cast("binary"))
 
 
 def unpack(values: pa.Array) -> pa.Array:
-    """The bytes that `packed` was given; a null text comes back empty."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    return pa.array([decompress(value) for value in values.to_pylist()], pa.large_binary())
+    """The bytes that `packed` was given."""
+    return _each_text(zstandard.ZstdDecompressor().decompress, values)
+
+
+def _each_text(convert: Callable[[bytes], bytes], values: pa.Array) -> pa.Array:
+    return pa.array([convert(v.as_py()) if v.is_valid else None for v in values], pa.binary())

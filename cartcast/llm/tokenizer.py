@@ -5,6 +5,7 @@ goes through the `piece_lattice` once. The ids of the most frequent words, which
 keys, are then broadcast. Those of all other words reach their documents by a join.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,10 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.sql import columns, text
+from cartcast.functions.sql import columns
 from cartcast.llm.batches import (
     Batches,
-    as_lists,
     byte_lengths,
     cut_bytes,
     flat_bytes,
@@ -28,6 +28,7 @@ from cartcast.llm.batches import (
 from cartcast.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from cartcast.llm.piece_model import SPACE_MARK, PieceModel
 from cartcast.llm.staging import look_up, packed, staged, unpack
+from cartcast.schemas import ddl
 from cartcast.session import parallelism
 
 # Broadcast words have at most 32 bytes, and so at most 32 ids: under 50 MB in all.
@@ -35,34 +36,40 @@ FREQUENT_WORDS = 250_000
 _FREQUENT_WORD_BYTES = 32
 
 _WORDS_PER_TASK = 30_000
-_TEXT_BYTES_PER_BATCH = 16 << 20
+_TEXT_BYTES_PER_BATCH = 8 << 20
 
+_Cut = Callable[[pa.Array], tuple[pa.ChunkedArray, np.ndarray]]
+_Spell = Callable[[pa.Array], pa.Array]
 
-def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+
+def encode(
+    docs: DataFrame, model: PieceModel, verify: bool = False, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
     """Replace the text of `docs` (doc_id, text) by its `token_ids`; other columns pass through.
 
+    With `verify`, the ids are decoded again, and `round_trips` says whether that gave the text.
+
     The ids are SentencePiece's own, without start or end marks. The one exception is a run of
     over 1,024 bytes that offers no cut: it is cut all the same, which can cost a token there but
     decodes exactly. As in SentencePiece, U+2581 counts as a space and invalid UTF-8 as U+FFFD.
 
     A null text gives null and an empty one no ids. Every row gives one row, repeated ones and
-    those without an id included, and an empty table gives none. An input column `token_ids` is
-    replaced. Of equally good unigram segmentations, each prefix takes the one with lower ids.
+    those without an id included, and an empty table gives none. Input columns named like the new
+    ones are replaced. Of equally good unigram segmentations, the one with lower ids is taken.
     """
-    others = [name for name in docs.columns if name.lower() not in ("text", "token_ids")]
-    lead = text(" " if model.leading_space else "")
-    normal = f"{lead} || replace(make_valid_utf8(text), '{SPACE_MARK}', ' ')"
+    added = {"token_ids": "array<int>"} | ({"round_trips": "boolean"} if verify else {})
+    others = [name for name in docs.columns if name.lower() not in ("text", *added)]
     # Documents whose keys collide only get to see each other's rare words, which does no harm.
     rows = docs.select(
         F.xxhash64("doc_id", "text").alias("key"),
         F.struct(*(F.col(f"`{name}`") for name in others)).alias("doc"),
-        *columns(text=f"if(text != '', {normal}, '')", has_text="text IS NOT NULL"),
+        *columns(text="binary(text)"),
     )
-    joinable = model.joinable_bytes()
+    cut = partial(_cut_words, joinable=model.joinable_bytes(), leading_space=model.leading_space)
 
-    spellings = _spell_distinct_words(rows, model, joinable)
+    spellings = _spell_distinct_words(rows, model, cut)
     frequent = _broadcast_frequent(spellings, frequent_words)
-    list_rare = partial(_list_rare_words, joinable=joinable, frequent=frequent)
+    list_rare = partial(_list_rare_words, cut=cut, frequent=frequent)
     uses = rows.select("key", "text").mapInArrow(list_rare, "key bigint, word string")
     uses = staged(uses.distinct(), "rare-words")
     rare = (
@@ -73,13 +80,13 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
     )
     rare = staged(rare, "rare-spellings", replacing=[uses, spellings])
 
-    assemble = partial(_assemble, joinable=joinable, frequent=frequent)
-    schema = f"{rows.select('doc', 'has_text').schema.toDDL()}, ids array<int>"
+    spell = _speller(model) if verify else None
+    assemble = partial(_assemble, cut=cut, frequent=frequent, spell=spell)
     return (
         rows.withColumn("text", packed("text"))
         .join(rare, "key", "left")
-        .mapInArrow(assemble, schema)
-        .select("doc.*", *columns(token_ids="if(has_text, ids, NULL)"))
+        .mapInArrow(assemble, f"{rows.select('doc').schema.toDDL()}, {ddl(added)}")
+        .select("doc.*", *added)
     )
 
 
@@ -88,27 +95,46 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
 
     Control ids give nothing, unknown and null ids " ⁇ ", and bytes that are no UTF-8 U+FFFD.
     """
-    surfaces, lead = model.surfaces(), "^ " if model.leading_space else "^"
+    return F.make_valid_utf8(F.arrow_udf(_speller(model), "binary")(token_ids).cast("string"))
+
+
+def _speller(model: PieceModel) -> _Spell:
+    surfaces, leading_space = model.surfaces(), model.leading_space
+    unknown = len(surfaces) - 1
 
-    @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        texts, unknown = [pa.array([], pa.binary())], len(surfaces) - 1
+        parts = [pa.array([], pa.binary())]
         for start, stop in slice_bounds(sizes):
             ids = lists[start:stop].flatten().fill_null(unknown).to_numpy()
-            data, offsets = flat_bytes(surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-            texts.append(cut_bytes(data, offsets[offsets_of(sizes[start:stop])]))
-        spelled = pc.replace_substring_regex(pa.concat_arrays(texts), lead, "", max_replacements=1)
-        return pc.if_else(lists.is_valid(), spelled, None)
-
-    return F.make_valid_utf8(spell(token_ids).cast("string"))
-
-
-def _cut_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.ChunkedArray, np.ndarray]:
+            ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+            data, offsets = flat_bytes(surfaces.take(ids))
+            parts.append(cut_bytes(data, offsets[offsets_of(sizes[start:stop])]))
+        texts = pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
+        has_lead = pc.and_(pc.starts_with(texts, " "), leading_space)
+        return pc.if_else(has_lead, pc.binary_replace_slice(texts, 0, 1, ""), texts)
+
+    return spell
+
+
+def _normalised(texts: pa.Array, leading_space: bool) -> pa.Array:
+    """The texts as the model sees them: valid UTF-8, its space mark a space, and a space ahead."""
+    try:
+        texts = texts.fill_null(b"").cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([(raw or b"").decode(errors="replace") for raw in texts.to_pylist()])
+    texts = pc.replace_substring(texts, SPACE_MARK, " ")
+    led = pc.binary_join_element_wise(" " * leading_space, texts, "")
+    return pc.if_else(pc.equal(texts, ""), texts, led)
+
+
+def _cut_words(
+    texts: pa.Array, joinable: np.ndarray, leading_space: bool
+) -> tuple[pa.ChunkedArray, np.ndarray]:
     """All words of the texts in order, and where each text's words begin among them."""
     words, counts = [], []
     for start, stop in slice_bounds(byte_lengths(texts)):
-        data, offsets = flat_bytes(texts[start:stop])
+        data, offsets = flat_bytes(_normalised(texts[start:stop], leading_space))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
@@ -131,12 +157,12 @@ def _with_forced_cuts(cuts: np.ndarray, data: np.ndarray) -> np.ndarray:
     return np.sort(np.append(cuts, forced)) if forced else cuts
 
 
-def _spell_distinct_words(rows: DataFrame, model: PieceModel, joinable: np.ndarray) -> DataFrame:
+def _spell_distinct_words(rows: DataFrame, model: PieceModel, cut: _Cut) -> DataFrame:
     """(word, n, ids) for every distinct word, with the number of its occurrences."""
 
     def count(batches: Batches) -> Batches:
         for batch in sliced(batches, "text", 2 * _TEXT_BYTES_PER_BATCH):
-            counted = _cut_words(batch["text"], joinable)[0].value_counts()
+            counted = cut(batch["text"])[0].value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "n"])
 
     counts = rows.select("text").mapInArrow(count, "word string, n bigint")
@@ -161,22 +187,24 @@ def _broadcast_frequent(spellings: DataFrame, limit: int) -> Broadcast:
     return spellings.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
 
-def _list_rare_words(batches: Batches, joinable: np.ndarray, frequent: Broadcast) -> Batches:
+def _list_rare_words(batches: Batches, cut: _Cut, frequent: Broadcast) -> Batches:
     for batch in sliced(batches, "text", _TEXT_BYTES_PER_BATCH):
-        words, offsets = _cut_words(batch["text"], joinable)
+        words, offsets = cut(batch["text"])
         is_rare = pc.invert(pc.is_in(words, frequent.value["word"]))
         owner = np.searchsorted(offsets, np.flatnonzero(is_rare), side="right") - 1
         uses = pa.table({"key": batch["key"].take(owner), "word": words.filter(is_rare)})
         yield from uses.to_batches()
 
 
-def _assemble(batches: Batches, joinable: np.ndarray, frequent: Broadcast) -> Batches:
+def _assemble(batches: Batches, cut: _Cut, frequent: Broadcast, spell: _Spell | None) -> Batches:
     """String together the ids of each text's words, from the broadcast and its own rare words."""
-    for batch in sliced(batches, "text", _TEXT_BYTES_PER_BATCH // 4):
+    schema = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+    for batch in sliced(batches, "text", _TEXT_BYTES_PER_BATCH // 3):
         rare = pa.Table.from_struct_array(batch["rare"].flatten())
-        schema = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
         known = pa.concat_tables([table.cast(schema) for table in (frequent.value, rare)])
-        words, offsets = _cut_words(unpack(batch["text"]), joinable)
+        texts = unpack(batch["text"])
+        words, offsets = cut(texts)
         ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]).combine_chunks())
-        lists = as_lists(ids.values, ids.offsets.to_numpy()[offsets])
-        yield pa.record_batch({"doc": batch["doc"], "has_text": batch["has_text"], "ids": lists})
+        lists = pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null())
+        checked = {"round_trips": pc.equal(spell(lists), texts).fill_null(True)} if spell else {}
+        yield pa.record_batch({"doc": batch["doc"], "token_ids": lists, **checked})

@@ -67,13 +67,8 @@ def remove_repeated_passages(
     rows = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
     texts = rows.selectExpr("key", f"{data} AS data", "1L AS copies")
     repeats = _repeated_suffixes(texts, min_bytes, grams, bucket_bytes)
-
-    # The sorted ranges of suffixes are disjoint, so their passages also end in order.
-    reach = min_bytes - 1
-    opening = f"filter(repeats, (r, i) -> i = 0 OR r.start > repeats[i - 1].stop + {reach})"
-    closing = f"filter(repeats, (r, i) -> coalesce(get(repeats, i + 1).start > r.stop + {reach}, true))"
-    merged = f"zip_with({opening}, {closing}, (a, b) -> {struct(start='a.start', stop=f'b.stop + {reach}')})"
-    spans = staged(repeats.selectExpr("key", f"{merged} AS spans"), "repeated-spans")
+    passages = _merged("repeats", reach=min_bytes - 1)
+    spans = staged(repeats.selectExpr("key", f"{passages} AS spans"), "repeated-spans")
 
     gaps = (
         "zip_with(array_prepend(spans.stop, 0L), array_append(spans.start, bigint(length(data))),"
@@ -93,6 +88,14 @@ def remove_repeated_passages(
     )
 
 
+def _merged(disjoint: str, reach: int = 0) -> str:
+    """Sorted disjoint ranges, each made longer by `reach`, with those that then touch joined."""
+    opening = f"filter(parts, (r, i) -> i = 0 OR r.start > parts[i - 1].stop + {reach})"
+    closing = f"filter(parts, (r, i) -> i = size(parts) - 1 OR parts[i + 1].start > r.stop + {reach})"
+    joined = struct(start="a.start", stop=f"b.stop + {reach}")
+    return let("parts", disjoint, f"zip_with({opening}, {closing}, (a, b) -> {joined})")
+
+
 def _repeated_suffixes(
     texts: DataFrame, depth: int, grams: Sequence[int], bucket_bytes: int
 ) -> DataFrame:
@@ -125,7 +128,7 @@ def _repeated_suffixes(
         .selectExpr("key", f"{moved} AS suffixes")
         .distinct()
         .groupBy("key")
-        .agg(*columns(repeats="sort_array(collect_list(suffixes))"))
+        .agg(*columns(repeats=_merged("sort_array(collect_list(suffixes))")))
     )
 
 

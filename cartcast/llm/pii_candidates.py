@@ -115,6 +115,7 @@ FEATURES = {
     "first_group": f"length(get({_GROUPS}, 0))",
     "second_group": f"length(get({_GROUPS}, 1))",
     "last_group": f"length(try_element_at({_GROUPS}, -1))",
+    "years": f"size(filter({_GROUPS}, part -> part RLIKE '^(19|20)..$'))",
     "above_a_byte": f"exists({_GROUPS}, part -> double(part) > 255)",
     "dots": _count("."),
     "dashes": _count("-"),

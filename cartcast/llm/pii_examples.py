@@ -4,6 +4,8 @@ Real personal data cannot be shipped, so each sentence holds one made-up value i
 or a harmless number that looks like one.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.arrays import let
@@ -91,12 +93,20 @@ HARMLESS_FORMATS = (
     "##################",
 )
 
+# Dates, years and small numbers that merely stand next to each other.
+_NEIGHBOURS = ("20##-0N-1#", "1#.0N.20##", "19##-20##", "20##", "N#", "N.#")
+HARMLESS_RUNS = tuple(
+    joint.format(*pair)
+    for pair in product(_NEIGHBOURS, repeat=2)
+    for joint in ("{} {}", "{} ({})", "{}. {}")
+)
+
 _WORDS = ("amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heron", "the", "und")
 _JOINTS = (" ", ": ", " is ", " no. ")
 _ENDINGS = ("", ".", ", W", " W W.", ")", "\nW")
 
 
-def made_up_examples(spark: SparkSession, n: int = 6000) -> DataFrame:
+def made_up_examples(spark: SparkSession, n: int = 8000) -> DataFrame:
     """`n` rows (text, spans), the same in every run. A span is (start, stop, kind)."""
 
     def pick(options: str, *seeds: str) -> str:
@@ -119,6 +129,7 @@ def made_up_examples(spark: SparkSession, n: int = 6000) -> DataFrame:
         for form in formats:
             cases += [(form, CUES[kind], kind), (form, plain, ""), (form, harmless, "")]
     cases += [(form, cues, "") for form in HARMLESS_FORMATS for cues in (plain, harmless)]
+    cases += [(form, plain, "") for form in HARMLESS_RUNS]
     options = array(struct(form=text(f), cues=literals(c), kind=text(k)) for f, c, k in cases)
 
     digits = "regexp_replace(replace(value, 'L', '0'), '[^0-9]', '')"

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cartcast.errors import CartcastError
 from cartcast.functions.arrays import let, running
 from cartcast.functions.sql import columns, number, ratio
-from cartcast.llm.staging import look_up, row_key, staged
+from cartcast.llm.staging import Carried, look_up, row_key, staged
+from cartcast.session import parallelism
 from cartcast.sources.formats import from_records
 
 # Counts further than this many standard deviations from the mean are less likely than the
@@ -94,31 +95,24 @@ def mix_sources(
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
     tables = staged(_poisson_tables(rates), "poisson-tables")
-    rows = docs.select(
-        F.struct("source").alias("origin"),
-        row_key("doc_id", "text").alias("row_key"),
-        F.struct("*").alias("doc"),
-    )
+    added = ("copy_no", "shuffle_key")
+    carried = Carried(docs, without=added)
+    keys = (F.struct("source").alias("origin"), row_key("doc_id", "text").alias("row_key"))
     uniform = f"shiftrightunsigned(xxhash64({seed:d}L, row_key), 11) / {2**53}D"
     inverse = "fewest + size(filter(cumulative, share -> share <= draw))"
+    each_lot = f"explode(if(copies > 0, sequence(0, copies - 1, {_COPIES_PER_LOT}), NULL))"
     lots = (
-        look_up(rows, tables, "origin", ["row_key"])
+        look_up(docs.select(*keys, *carried.renamed()), tables, "origin", ["row_key"])
         .withColumn("copies", F.expr(let("draw", uniform, inverse)))
-        .selectExpr(
-            "doc",
-            "row_key",
-            "copies",
-            f"explode(if(copies > 0, sequence(0, copies - 1, {_COPIES_PER_LOT}), NULL)) AS lot",
-        )
+        .withColumn("lot", F.expr(each_lot))
     )
     if not rates.where(f"rate > {_COPIES_PER_LOT}").isEmpty():
         # A tiny source with a large weight would otherwise be multiplied by a single task.
-        lots = lots.repartition("row_key", "lot")
-    mixed = lots.selectExpr(
-        "doc",
-        "row_key",
-        f"explode(sequence(lot, least(lot + {_COPIES_PER_LOT}, copies) - 1)) AS copy_no",
-    ).withColumn("shuffle_key", F.expr(f"xxhash64(copy_no, {seed:d}L, row_key)"))
-    added = ["copy_no", "shuffle_key"]
-    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return mixed.orderBy("shuffle_key").select(*kept, *added)
+        lots = lots.repartition(parallelism(docs.sparkSession), "row_key", "lot")
+    each_copy = f"explode(sequence(lot, least(lot + {_COPIES_PER_LOT}, copies) - 1))"
+    return (
+        lots.withColumn("copy_no", F.expr(each_copy))
+        .withColumn("shuffle_key", F.expr(f"xxhash64(copy_no, {seed:d}L, row_key)"))
+        .select(*carried.restored(), *added)
+        .orderBy("shuffle_key")
+    )

@@ -23,7 +23,7 @@ from cartcast.functions.sql import columns
 from cartcast.llm.batches import Batches, as_lists, group_bounds, offsets_of, sliced, sliced_groups
 from cartcast.llm.components import LINKS, connected_components, spanning_links, with_component
 from cartcast.llm.shingles import band_keys, bands_for, shingle_sets, similar_pairs
-from cartcast.llm.staging import look_up, map_groups, staged
+from cartcast.llm.staging import Carried, look_up, map_groups, staged
 from cartcast.operators.skew import top_k
 
 THRESHOLD = 0.8
@@ -60,11 +60,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     Of several rows with a kept id, only the one whose text sorts first stays.
     """
     forest = _components(docs, _sign(docs, threshold), threshold, BLOCK_WEIGHT)
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("doc"))
+    carried = Carried(docs)
+    rows = docs.where("doc_id IS NOT NULL").select(*carried.renamed())
     return (
-        top_k(rows, ["doc_id"], "doc.text NULLS LAST", 1)
-        .join(forest, F.expr("doc_id = node"), "left_anti")
-        .select("doc.*")
+        top_k(rows, [carried["doc_id"]], f"{carried['text']} NULLS LAST", 1)
+        .join(forest, F.col(carried["doc_id"]) == F.col("node"), "left_anti")
+        .select(*carried.restored())
         .union(docs.where("doc_id IS NULL"))
     )
 

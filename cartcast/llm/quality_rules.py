@@ -8,12 +8,12 @@ and a document fails a rule when it lies far outside the quartiles of its own gr
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.sql import array, columns, names_where, number, ratio, struct, text
 from cartcast.llm import quantile_sketch
-from cartcast.llm.staging import look_up, row_key, staged
+from cartcast.llm.staging import Carried, look_up, row_key, staged
 from cartcast.llm.text_statistics import RATIOS, text_counts
 
 
@@ -42,6 +42,11 @@ MAX_REPEAT_PERCENT = 50
 _REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def _row_key() -> Column:
+    """Equal for rows that are equal in all that a verdict depends on."""
+    return row_key(F.to_json(F.struct("doc_id", "lang", "source")), "text").alias("row_key")
+
+
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Each document's counts, its `peers` (language and source), and whether it is `base_failed`:
     too short to measure, or mostly repetition."""
@@ -49,7 +54,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return (
         docs.select(
             "doc_id",
-            row_key("doc_id", "text").alias("row_key"),
+            _row_key(),
             F.struct("lang", "source").alias("peers"),
             text_counts(F.col("text")).alias("counts"),
         )
@@ -141,5 +146,6 @@ def filter_by_rules(
 ) -> DataFrame:
     """The rows of `docs` that `judge_by_rules` keeps, with all their columns unchanged."""
     failed = _verdicts(docs, rules, reach, min_docs).where("NOT kept").select("row_key").distinct()
-    rows = docs.select(row_key("doc_id", "text").alias("row_key"), F.struct("*").alias("doc"))
-    return rows.join(failed, "row_key", "left_anti").select("doc.*")
+    carried = Carried(docs)
+    rows = docs.select(_row_key(), *carried.renamed())
+    return rows.join(staged(failed, "failed"), "row_key", "left_anti").select(*carried.restored())

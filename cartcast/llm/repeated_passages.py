@@ -33,7 +33,7 @@ from cartcast.llm.batches import (
     sliced,
     sliced_groups,
 )
-from cartcast.llm.staging import ROW_KEY, look_up, map_groups, row_key, staged
+from cartcast.llm.staging import ROW_KEY, Carried, look_up, map_groups, row_key, staged
 from cartcast.llm.suffix_sort import SuffixSorter
 
 MIN_BYTES = 400
@@ -63,9 +63,8 @@ def remove_repeated_passages(
     if min_bytes < 8:
         raise CartcastError("passages must be at least 8 bytes long")
     grams = sorted({max(8, min_bytes // 3), max(8, min_bytes - 15), min_bytes})
-    data = "coalesce(binary(doc.text), X'')"
-    rows = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
-    texts = rows.selectExpr("key", f"{data} AS data", "1L AS copies")
+    key = row_key("doc_id", "text").alias("key")
+    texts = docs.select(key, *columns(data="binary(text)", copies="1L"))
     repeats = _repeated_suffixes(texts, min_bytes, grams, bucket_bytes)
     passages = _merged("repeats", reach=min_bytes - 1)
     spans = staged(repeats.selectExpr("key", f"{passages} AS spans"), "repeated-spans")
@@ -79,12 +78,13 @@ def remove_repeated_passages(
         "kept_bytes": "binary(array_join(gaps, ''))",
         "kept_text": "array_join(transform(gaps, gap -> make_valid_utf8(gap)), '')",
     }
-    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    carried = Carried(docs, without=added)
     return (
-        rows.join(spans, "key", "left")
-        .selectExpr("doc", "coalesce(spans, array()) AS spans")
-        .withColumn("gaps", F.expr(let("data", data, gaps)))
-        .select(*kept, *columns(**added))
+        docs.select(key, *carried.renamed())
+        .join(spans, "key", "left")
+        .withColumn("spans", F.expr("coalesce(spans, array())"))
+        .withColumn("gaps", F.expr(let("data", f"coalesce(binary({carried['text']}), X'')", gaps)))
+        .select(*carried.restored(), *columns(**added))
     )
 
 

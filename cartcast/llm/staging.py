@@ -1,6 +1,6 @@
 """The steps between tasks: intermediate tables, and joins that hot keys and long texts survive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -71,9 +71,27 @@ def map_groups(
     return dealt.sortWithinPartitions(key).mapInArrow(each_batch, schema)
 
 
-def row_key(id_column: str, content_column: str) -> Column:
+def row_key(row_id: Column | str, content: str) -> Column:
     """A join key that is never null, and is shared only by rows with equal id and content."""
-    return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(content_column).alias("content"))
+    return F.struct(F.xxhash64(row_id).alias("id"), F.xxhash64(content).alias("content"))
+
+
+class Carried:
+    """A table's columns under neutral names, so that none clashes with an operator's own."""
+
+    def __init__(self, rows: DataFrame, without: Collection[str] = ()) -> None:
+        self._originals = [name for name in rows.columns if name.lower() not in without]
+        self.names = [f"carried_{place}" for place in range(len(self._originals))]
+
+    def __getitem__(self, original: str) -> str:
+        return self.names[[name.lower() for name in self._originals].index(original)]
+
+    def renamed(self) -> list[Column]:
+        quoted = (F.col(f"`{name.replace('`', '``')}`") for name in self._originals)
+        return [column.alias(name) for column, name in zip(quoted, self.names)]
+
+    def restored(self) -> list[Column]:
+        return [F.col(name).alias(original) for name, original in zip(self.names, self._originals)]
 
 
 def packed(column: str) -> Column:

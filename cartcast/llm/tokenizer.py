@@ -27,7 +27,7 @@ from cartcast.llm.batches import (
 )
 from cartcast.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from cartcast.llm.piece_model import SPACE_MARK, PieceModel
-from cartcast.llm.staging import look_up, packed, staged, unpack
+from cartcast.llm.staging import Carried, look_up, packed, staged, unpack
 from cartcast.schemas import ddl
 from cartcast.session import parallelism
 
@@ -58,13 +58,10 @@ def encode(
     ones are replaced. Of equally good unigram segmentations, the one with lower ids is taken.
     """
     added = {"token_ids": "array<int>"} | ({"round_trips": "boolean"} if verify else {})
-    others = [name for name in docs.columns if name.lower() not in ("text", *added)]
+    carried = Carried(docs, without=("text", *added))
     # Documents whose keys collide only get to see each other's rare words, which does no harm.
-    rows = docs.select(
-        F.xxhash64("doc_id", "text").alias("key"),
-        F.struct(*(F.col(f"`{name}`") for name in others)).alias("doc"),
-        *columns(text="binary(text)"),
-    )
+    own = columns(key="xxhash64(doc_id, text)", text="binary(text)")
+    rows = docs.select(*own, *carried.renamed())
     cut = partial(_cut_words, joinable=model.joinable_bytes(), leading_space=model.leading_space)
 
     spellings = _spell_distinct_words(rows, model, cut)
@@ -85,8 +82,8 @@ def encode(
     return (
         rows.withColumn("text", packed("text"))
         .join(rare, "key", "left")
-        .mapInArrow(assemble, f"{rows.select('doc').schema.toDDL()}, {ddl(added)}")
-        .select("doc.*", *added)
+        .mapInArrow(assemble, f"{rows.select(*carried.names).schema.toDDL()}, {ddl(added)}")
+        .select(*carried.restored(), *added)
     )
 
 
@@ -206,5 +203,7 @@ def _assemble(batches: Batches, cut: _Cut, frequent: Broadcast, spell: _Spell |
         words, offsets = cut(texts)
         ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]).combine_chunks())
         lists = pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null())
-        checked = {"round_trips": pc.equal(spell(lists), texts).fill_null(True)} if spell else {}
-        yield pa.record_batch({"doc": batch["doc"], "token_ids": lists, **checked})
+        result = batch.drop_columns(["key", "text", "rare"]).append_column("token_ids", lists)
+        if spell:
+            result = result.append_column("round_trips", pc.equal(spell(lists), texts).fill_null(True))
+        yield result

@@ -71,10 +71,10 @@ class BoostedTrees:
 def fit_trees(
     rows: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 60,
+    n_trees: int = 40,
     depth: int = 4,
-    learning_rate: float = 0.15,
-    min_gain: float = 0.0,
+    learning_rate: float = 0.3,
+    min_gain: float = 0.5,
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps, choosing splits from per-bin gradient sums.
 

@@ -65,7 +65,7 @@ class PiiDetector:
             np.array([row[name] for row in sample], np.int64) for name in ("draw", "kind", "label")
         )
         held_out = draws % 4 == 0
-        trees = fit_trees(rows[~held_out], labels[~held_out], 40, depth=4, learning_rate=0.4, min_gain=1)
+        trees = fit_trees(rows[~held_out], labels[~held_out])
 
         margins, kinds, labels = trees.margins(rows[held_out]), kinds[held_out], labels[held_out]
         slope, intercept = _platt_scaling(margins, labels)

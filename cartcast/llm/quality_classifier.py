@@ -16,9 +16,6 @@ from cartcast.sources.storage import Location
 MIN_SCORE = 0.3
 MAX_TRAINING_ROWS = 50_000
 
-# Labels are noisy, so a split must lower the loss by more than chance would.
-_MIN_GAIN = 6.0
-
 
 def _feature_rows(counts: dict[str, np.ndarray]) -> np.ndarray:
     ratios = [counts[part] / np.maximum(counts[whole], 1) for part, whole in RATIOS.values()]
@@ -59,7 +56,7 @@ class QualityClassifier:
             .toArrow()
         )
         rows = _feature_rows({name: sample[name].to_numpy() for name in COUNTS})
-        return cls(fit_trees(rows, sample["label"].to_numpy(), min_gain=_MIN_GAIN))
+        return cls(fit_trees(rows, sample["label"].to_numpy()))
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a text is good. Null is scored like the empty text."""

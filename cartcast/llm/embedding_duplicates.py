@@ -17,7 +17,7 @@ from cartcast.functions.sql import columns, is_finite
 from cartcast.llm.batches import Batches, as_lists, cut_bytes, flat_bytes, group_bounds
 from cartcast.llm.binary_codes import BinaryCoder, unit_rows
 from cartcast.llm.components import connected_components, union_find, with_component
-from cartcast.llm.staging import look_up, map_groups, staged
+from cartcast.llm.staging import look_up, look_up_summary, map_groups, staged
 
 MIN_COSINE = 0.93
 BLOCK_ROWS = 1024
@@ -127,7 +127,7 @@ def _encode(distinct: DataFrame, coder: BinaryCoder, min_cosine: float, block_ro
     carried = distinct.columns
     sizes = staged(distinct.groupBy("space").count(), "label-sizes")
     schema = f"{distinct.schema.toDDL()}, code binary, factor double, bits bigint, cells array<bigint>"
-    return staged(look_up(distinct, sizes, "space", ["digest"]).mapInArrow(encode, schema), "codes")
+    return staged(look_up_summary(distinct, sizes, "space", ["digest"]).mapInArrow(encode, schema), "codes")
 
 
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
@@ -140,7 +140,7 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     layout = members.groupBy("cell").count().where("count > 1")
     layout = layout.selectExpr("cell", f"ceil(count / {block_rows:d}) AS blocks")
     return (
-        look_up(members, staged(layout, "cell-layout"), "cell", ["digest"])
+        look_up_summary(members, staged(layout, "cell-layout"), "cell", ["digest"])
         .selectExpr("*", "pmod(digest.a, blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
         .withColumn("tile", F.expr("xxhash64(cell, least(own, other), greatest(own, other))"))
         .withColumn("side", F.expr("int(sign(own - other))"))

@@ -20,7 +20,7 @@ from cartcast.functions.sql import columns
 from cartcast.llm.batches import Batches, sliced
 from cartcast.llm.html_tree import Page, parse_page
 from cartcast.llm.page_importance import MIN_IMPORTANCE, StyleNode, main_text
-from cartcast.llm.staging import ROW_KEY, look_up, packed, staged, unpack
+from cartcast.llm.staging import ROW_KEY, look_up_summary, packed, staged, unpack
 from cartcast.llm.url_filter import host_of
 
 
@@ -37,14 +37,14 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     nodes = _page_nodes(pages)
     tree = staged(_merge(nodes).where("pages > 1"), "style-trees")
     own_nodes = (
-        look_up(nodes.select("key", "path"), tree, "path", ["key"])
+        look_up_summary(nodes.select("key", "path"), tree, "path", ["key"])
         .groupBy("key")
         .agg(*columns(nodes="collect_list((path, pages, presentation, content))"))
     )
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
     return (
         pages.withColumn("html", packed("html"))
-        .join(staged(own_nodes, "page-styles"), "key", "left")
+        .join(staged(own_nodes, "page-styles", replacing=[nodes, tree]).hint("merge"), "key", "left")
         .mapInArrow(partial(_prune, min_importance=min_importance), schema)
     )
 

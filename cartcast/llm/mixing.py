@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartcast.errors import CartcastError
 from cartcast.functions.arrays import let, running
 from cartcast.functions.sql import columns, number, ratio
-from cartcast.llm.staging import Carried, look_up, row_key, staged
+from cartcast.llm.staging import Carried, look_up_summary, row_key, staged
 from cartcast.session import parallelism
 from cartcast.sources.formats import from_records
 
@@ -102,7 +102,7 @@ def mix_sources(
     inverse = "fewest + size(filter(cumulative, share -> share <= draw))"
     each_lot = f"explode(if(copies > 0, sequence(0, copies - 1, {_COPIES_PER_LOT}), NULL))"
     lots = (
-        look_up(docs.select(*keys, *carried.renamed()), tables, "origin", ["row_key"])
+        look_up_summary(docs.select(*keys, *carried.renamed()), tables, "origin", ["row_key"])
         .withColumn("copies", F.expr(let("draw", uniform, inverse)))
         .withColumn("lot", F.expr(each_lot))
     )

@@ -115,8 +115,8 @@ def _components(docs: DataFrame, signed: DataFrame, threshold: float, block: int
 
     members = originals.selectExpr("explode(buckets) AS bucket", "doc_id", "weight")
     members = staged(_with_load(members), "shared-buckets")
-    candidates = staged(members.select("doc_id").distinct(), "candidates")
-    texts = staged(_texts(docs).join(candidates, "doc_id").distinct(), "candidate-texts")
+    candidates = members.select("doc_id").distinct()
+    texts = staged(_texts(docs).join(candidates.hint("merge"), "doc_id").distinct(), "candidate-texts")
 
     crowded = members.where(f"load > {block:d}")
     if not crowded.isEmpty():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.sql import array, columns, names_where, number, ratio, struct, text
 from cartcast.llm import quantile_sketch
-from cartcast.llm.staging import Carried, look_up, row_key, staged
+from cartcast.llm.staging import Carried, look_up_summary, row_key, staged
 from cartcast.llm.text_statistics import RATIOS, text_counts
 
 
@@ -121,7 +121,7 @@ def _verdicts(docs: DataFrame, rules: Mapping[str, Rule], reach: float, min_docs
         for name in rules
     }
     return (
-        look_up(measured, staged(limits, "thresholds"), "peers", ["row_key"], "left")
+        look_up_summary(measured, staged(limits, "thresholds"), "peers", ["row_key"], "left")
         .withColumn("failed_rules", F.expr(names_where(outside)))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
     )

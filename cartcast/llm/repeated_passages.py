@@ -81,7 +81,7 @@ def remove_repeated_passages(
     carried = Carried(docs, without=added)
     return (
         docs.select(key, *carried.renamed())
-        .join(spans, "key", "left")
+        .join(spans.hint("merge"), "key", "left")
         .withColumn("spans", F.expr("coalesce(spans, array())"))
         .withColumn("gaps", F.expr(let("data", f"coalesce(binary({carried['text']}), X'')", gaps)))
         .select(*carried.restored(), *columns(**added))
@@ -149,7 +149,7 @@ def _distinct_pieces(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame
     pieces = (
         texts.select("key", "data")
         .dropDuplicates(["key"])
-        .join(wanted, "key")
+        .join(wanted.hint("merge"), "key")
         .selectExpr(f"inline({cut})")
         .selectExpr("*", "key.id AS bucket", "length(data) AS size")
     )

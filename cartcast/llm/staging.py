@@ -47,9 +47,19 @@ def staged(rows: DataFrame, purpose: str, replacing: Sequence[DataFrame] = ()) -
 def look_up(
     facts: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a staged `table` that has one row per key, salting the keys that are hot in `facts`.
+    """Join a `table` with one row per key, salting the keys that are hot in `facts`.
 
-    Spark sees the table's true size, and broadcasts it only if that is small.
+    The table grows with the corpus, so it is never broadcast and the plan is alike at every size.
+    """
+    return Salting(facts, [key]).join(facts, table.hint("merge"), spread_by, how)
+
+
+def look_up_summary(
+    facts: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`look_up` in a staged table with a row per source, label or host, which is often tiny.
+
+    Spark sees the table's true size, and broadcasts it only if that is below its threshold.
     """
     return Salting(facts, [key]).join(facts, table, spread_by, how)
 

@@ -81,7 +81,7 @@ def encode(
     assemble = partial(_assemble, cut=cut, frequent=frequent, spell=spell)
     return (
         rows.withColumn("text", packed("text"))
-        .join(rare, "key", "left")
+        .join(rare.hint("merge"), "key", "left")
         .mapInArrow(assemble, f"{rows.select(*carried.names).schema.toDDL()}, {ddl(added)}")
         .select(*carried.restored(), *added)
     )

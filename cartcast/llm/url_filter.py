@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.arrays import let
 from cartcast.functions.sql import aliased, columns, matches, number, struct, text
-from cartcast.llm.staging import look_up, staged
+from cartcast.llm.staging import look_up_summary, staged
 
 
 class UrlRule(NamedTuple):
@@ -143,7 +143,7 @@ def host_reputation(
         mean = f"least(greatest((bad + {strength} * prior) / (n + {strength}), 1e-9), 1 - 1e-9)"
         posterior = groups.selectExpr(level, f"{mean} AS prior", f"n + {strength} AS evidence")
         below = hosts.drop("prior", "evidence")
-        hosts = look_up(below, staged(posterior, f"{level}-reputation"), level, ["host"])
+        hosts = look_up_summary(below, staged(posterior, f"{level}-reputation"), level, ["host"])
 
     # On the arcsine scale a beta distribution is close to normal, whatever its mean.
     angle = f"asin(sqrt(prior)) - {number(confidence_z)} / (2 * sqrt(evidence))"
@@ -188,7 +188,7 @@ def judge_urls(
     parsed = pages.selectExpr("page_id", *aliased(host=host_of("url"), path=path_of("url")))
     by_reputation = f"if(bad_rate_bound > {number(max_bad_rate)}, 'block', 'allow')"
     return (
-        look_up(parsed, staged(reputation, "reputation"), "host", ["page_id", "path"], "left")
+        look_up_summary(parsed, staged(reputation, "reputation"), "host", ["page_id", "path"], "left")
         .withColumn("fitting", F.expr(_longest_rule(rules)))
         .selectExpr(
             "page_id",

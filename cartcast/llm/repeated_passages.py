@@ -100,12 +100,7 @@ def _repeated_suffixes(
     texts: DataFrame, depth: int, grams: Sequence[int], bucket_bytes: int
 ) -> DataFrame:
     """Per key of `texts` (key, data, copies), the sorted ranges of suffixes that have a tie."""
-    runs = staged(texts.mapInArrow(partial(_cut_runs, depth=depth, gram=grams[0]), _RUNS), "runs")
-    runs = runs.withColumn("bucket", F.col("piece.id"))
-    shared = runs.groupBy("bucket").agg(*columns(ties="sum(copies) > 1 OR bool_or(periodic)"))
-    shared = staged(shared.where("ties"), "shared-buckets")
-    runs = staged(look_up(runs, shared, "bucket", ["key", "start"], "left_semi"), "shared-runs")
-
+    runs = _runs_that_may_tie(texts, depth, grams[0])
     pieces = _distinct_pieces(runs, texts, depth)
     sizes = pieces.groupBy("bucket").agg(*columns(size="sum(size)"))
     crowded = staged(sizes.where(f"size > {bucket_bytes:d}").select("bucket"), "crowded-buckets")
@@ -132,6 +127,15 @@ def _repeated_suffixes(
     )
 
 
+def _runs_that_may_tie(texts: DataFrame, depth: int, gram: int) -> DataFrame:
+    table = staged(texts.mapInArrow(partial(_cut_runs, depth=depth, gram=gram), _RUNS), "runs")
+    runs = table.withColumn("bucket", F.col("piece.id"))
+    buckets = runs.groupBy("bucket").agg(*columns(may_tie="sum(copies) > 1 OR bool_or(periodic)"))
+    buckets = staged(buckets.where("may_tie"), "shared-buckets")
+    shared = look_up(runs, buckets, "bucket", ["key", "start"], "left_semi")
+    return staged(shared, "shared-runs", replacing=[table, buckets])
+
+
 def _distinct_pieces(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """Each distinct piece once, with its bytes and the number of its copies."""
     wanted = (

@@ -15,8 +15,8 @@ from cartcast.sources.storage import Location
 
 FINISHED_MARK = "_SUCCESS"
 
-# RFC 4180 quoting, and times without a zone in UTC.
-_OPTIONS = {"escape": '"', "timeZone": "UTC"}
+# RFC 4180 quoting, with no special meaning for NUL, and times without a zone in UTC.
+_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
 
 # A file whose values may hold line breaks cannot be split between tasks, so files stay small.
 _ROWS_PER_FILE = 2_000_000

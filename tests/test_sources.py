@@ -1,4 +1,5 @@
 import json
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -66,11 +67,11 @@ def test_event_files_must_share_their_header(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "ids",
-    [['a\0"b', "a\0\nb", "\0", '\0"', '"\0', '"', " a ", "a,b", "a\r\nb", "a\r", "#", "é\\"], []],
+    [["".join(text) for n in (1, 2, 3) for text in product('\0",\r\n #é\\', repeat=n)], []],
     ids=["awkward text", "no rows"],
 )
 def test_text_comes_back_from_csv_unchanged(make_tables, output, monkeypatch, ids):
-    monkeypatch.setattr(csv_files, "_ROWS_PER_FILE", 5)
+    monkeypatch.setattr(csv_files, "_ROWS_PER_FILE", 300)
     tables = make_tables(products=[(name, name, 1e-7, float("nan"), -float("inf")) for name in ids])
     write_csv(tables.products, output / "products.csv")
     loaded = tables.with_paths(products=(output / "products.csv").path).products

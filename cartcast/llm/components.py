@@ -1,7 +1,7 @@
 """Connected components of a graph of any size, by union-find within tasks.
 
 Links are rows (node, parent) with parent < node. A hub is only ever a parent, so its links are
-spread over all tasks, and no task or driver sees more than a batch of them at a time.
+spread over all tasks, and none of those sees more than a batch of them at a time.
 """
 
 import numpy as np
@@ -58,7 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         shortened = look_up(forest, above, "parent", ["node"], "left").selectExpr(
             "node", "coalesce(above, parent) AS parent"
         )
-        forest = staged(map_groups(shortened, "node", _merge_parents, LINKS), "links")
+        united = map_groups(shortened, "node", _merge_parents, LINKS)
+        forest = staged(united, "links", replacing=[forest])
     return forest
 
 

@@ -20,7 +20,7 @@ from cartcast.functions.sql import columns
 from cartcast.llm.batches import Batches, sliced
 from cartcast.llm.html_tree import Page, parse_page
 from cartcast.llm.page_importance import MIN_IMPORTANCE, StyleNode, main_text
-from cartcast.llm.staging import ROW_KEY, look_up_summary, packed, staged, unpack
+from cartcast.llm.staging import ROW_KEY, look_up, look_up_summary, packed, staged, unpack
 from cartcast.llm.url_filter import host_of
 
 
@@ -41,12 +41,11 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
         .groupBy("key")
         .agg(*columns(nodes="collect_list((path, pages, presentation, content))"))
     )
+    own_nodes = staged(own_nodes, "page-styles", replacing=[nodes, tree])
+    pages = pages.withColumn("html", packed("html"))
+    pages = look_up(pages, own_nodes, "key", ["page_id", "url"], "left")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
-    return (
-        pages.withColumn("html", packed("html"))
-        .join(staged(own_nodes, "page-styles", replacing=[nodes, tree]).hint("merge"), "key", "left")
-        .mapInArrow(partial(_prune, min_importance=min_importance), schema)
-    )
+    return pages.mapInArrow(partial(_prune, min_importance=min_importance), schema)
 
 
 def _keyed(pages: DataFrame) -> DataFrame:

@@ -43,11 +43,16 @@ _Spell = Callable[[pa.Array], pa.Array]
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, verify: bool = False, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame,
+    model: PieceModel,
+    verify: bool = False,
+    keep_order: bool = False,
+    frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Replace the text of `docs` (doc_id, text) by its `token_ids`; other columns pass through.
 
     With `verify`, the ids are decoded again, and `round_trips` says whether that gave the text.
+    `keep_order` returns the rows in the order in which they came, at the price of a shuffle.
 
     The ids are SentencePiece's own, without start or end marks. The one exception is a run of
     over 1,024 bytes that offers no cut: it is cut all the same, which can cost a token there but
@@ -79,12 +84,11 @@ def encode(
 
     spell = _speller(model) if verify else None
     assemble = partial(_assemble, cut=cut, frequent=frequent, spell=spell)
-    return (
-        rows.withColumn("text", packed("text"))
-        .join(rare.hint("merge"), "key", "left")
-        .mapInArrow(assemble, f"{rows.select(*carried.names).schema.toDDL()}, {ddl(added)}")
-        .select(*carried.restored(), *added)
-    )
+    rows = rows.withColumn("text", packed("text")).withColumn("place", F.monotonically_increasing_id())
+    rows = look_up(rows, rare, "key", ["place"], "left")
+    schema = f"{rows.select(*carried.names).schema.toDDL()}, {ddl(added)}"
+    encoded = (rows.orderBy("place") if keep_order else rows).mapInArrow(assemble, schema)
+    return encoded.select(*carried.restored(), *added)
 
 
 def decode(token_ids: Column, model: PieceModel) -> Column:
@@ -203,7 +207,7 @@ def _assemble(batches: Batches, cut: _Cut, frequent: Broadcast, spell: _Spell |
         words, offsets = cut(texts)
         ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]).combine_chunks())
         lists = pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null())
-        result = batch.drop_columns(["key", "text", "rare"]).append_column("token_ids", lists)
+        result = batch.drop_columns(["key", "text", "place", "rare"]).append_column("token_ids", lists)
         if spell:
             result = result.append_column("round_trips", pc.equal(spell(lists), texts).fill_null(True))
         yield result

@@ -46,8 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into doc_id, lang, source, token_ids and n_tokens, which is 0 without text."""
-    encoded = encode(docs.select("doc_id", "lang", "source", "text"), load_piece_model())
+    """Turn the rows, in their shuffled order, into doc_id, lang, source, token_ids and n_tokens."""
+    texts = docs.select("doc_id", "lang", "source", "text")
+    encoded = encode(texts, load_piece_model(), keep_order=True)
     return encoded.withColumn("n_tokens", F.expr("bigint(coalesce(array_size(token_ids), 0))"))
 
 

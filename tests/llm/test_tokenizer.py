@@ -35,9 +35,10 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, model, library, fre
     texts += ["".join(pick.choices(letters, k=50)) for letters in ["ab ", "-= ", "aeinst"] * 40]
     texts += [character * n + "x" for character in " -.a\n" for n in range(1, 50)]
     texts += ["<s> <0x41> <unk>", "𝔘😀\0\r\n\t 汉字 e\u0301", prose(100_000, "long")]
-    encoded = encode(documents(spark, enumerate(texts)), model, True, frequent_words)
+    docs = documents(spark, enumerate(texts))
+    encoded = encode(docs, model, verify=True, keep_order=True, frequent_words=frequent_words)
     result = encoded.select("doc_id", "token_ids", decode(encoded.token_ids, model), "round_trips")
-    assert_same_rows(result, [(n, library.encode(t), t, True) for n, t in enumerate(texts)])
+    assert result.collect() == [(n, library.encode(t), t, True) for n, t in enumerate(texts)]
 
 
 def test_a_unigram_model_gets_its_likeliest_segmentation(spark):

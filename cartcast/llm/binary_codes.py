@@ -61,5 +61,6 @@ class BinaryCoder:
 
     def cells(self, units: np.ndarray, band: int, bits: int) -> np.ndarray:
         """On which side of each of a band's random hyperplanes the rows lie, as one integer."""
-        planes = np.random.default_rng([self._seed, 1, band]).standard_normal((bits, units.shape[1]))
+        chance = np.random.default_rng([self._seed, 1, band])
+        planes = chance.standard_normal((bits, units.shape[1]))
         return (units @ planes.T > 0) @ (1 << np.arange(bits))

@@ -78,7 +78,8 @@ def embedding_groups(
     rows = look_up(rows, staged(per_vector, "link-counts"), "digest", ["vec_id"], "left")
     rows = staged(rows.drop("digest"), "linked-vectors")
     copies = rows.where("vec_id != original").select("vec_id", "original")
-    forest = connected_components(found.where("node != parent").select("node", "parent").union(copies))
+    links = found.where("node != parent").select("node", "parent")
+    forest = connected_components(links.union(copies))
     counted = rows.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links")
     return with_component(counted, "vec_id", forest).withColumn(
         "kept", F.expr("vec_id <=> component_id")
@@ -86,7 +87,7 @@ def embedding_groups(
 
 
 def band_layout(n_vectors: int, min_cosine: float, block_rows: int) -> tuple[int, int]:
-    """The bands, and hyperplanes per band, that keep `MISS_CHANCE` and copy a vector least often."""
+    """The bands, and hyperplanes per band, that keep `MISS_CHANCE` with the fewest copies."""
     same_side = 1 - math.acos(min_cosine) / math.pi
 
     def bands(bits: int) -> int:
@@ -104,7 +105,9 @@ def _units(batch: pa.RecordBatch) -> np.ndarray:
     return unit_rows(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
 
 
-def _encode(distinct: DataFrame, coder: BinaryCoder, min_cosine: float, block_rows: int) -> DataFrame:
+def _encode(
+    distinct: DataFrame, coder: BinaryCoder, min_cosine: float, block_rows: int
+) -> DataFrame:
     """Store each vector with its `code`, correction `factor`, and its cell in every band."""
 
     def encode(batches: Batches) -> Batches:
@@ -126,8 +129,9 @@ def _encode(distinct: DataFrame, coder: BinaryCoder, min_cosine: float, block_ro
 
     carried = distinct.columns
     sizes = staged(distinct.groupBy("space").count(), "label-sizes")
-    schema = f"{distinct.schema.toDDL()}, code binary, factor double, bits bigint, cells array<bigint>"
-    return staged(look_up_summary(distinct, sizes, "space", ["digest"]).mapInArrow(encode, schema), "codes")
+    sized = look_up_summary(distinct, sizes, "space", ["digest"])
+    coding = "code binary, factor double, bits bigint, cells array<bigint>"
+    return staged(sized.mapInArrow(encode, f"{distinct.schema.toDDL()}, {coding}"), "codes")
 
 
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
@@ -141,7 +145,8 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     layout = layout.selectExpr("cell", f"ceil(count / {block_rows:d}) AS blocks")
     return (
         look_up_summary(members, staged(layout, "cell-layout"), "cell", ["digest"])
-        .selectExpr("*", "pmod(digest.a, blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+        .withColumn("own", F.expr("pmod(digest.a, blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumn("tile", F.expr("xxhash64(cell, least(own, other), greatest(own, other))"))
         .withColumn("side", F.expr("int(sign(own - other))"))
         .drop("cell", "blocks", "own", "other")
@@ -171,7 +176,8 @@ def _linked_pairs(
     units, side = _units(tile), tile["side"].to_numpy()
     codes = flat_bytes(tile["code"])[0].reshape(len(tile), -1)
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    undecided = coder.may_reach(codes[left], tile["factor"].to_numpy()[left], units[right], min_cosine)
+    factors = tile["factor"].to_numpy()
+    undecided = coder.may_reach(codes[left], factors[left], units[right], min_cosine)
     if side[0] == 0:
         undecided = np.triu(undecided, 1)
 

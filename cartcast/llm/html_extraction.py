@@ -7,6 +7,7 @@ pruned with the rows of its own nodes.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
@@ -55,34 +56,39 @@ def _keyed(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("page_id", "url", key, "binary(html) AS html")
 
 
-def _parsed(batch: pa.RecordBatch, markup: pa.Array) -> list[Page]:
+def _parsed(batch: pa.RecordBatch, markup: pa.Array) -> Iterator[Page]:
     sources = ((raw or b"").decode("utf-8-sig", errors="replace") for raw in markup.to_pylist())
-    return list(map(parse_page, sources, batch["key"].field("id").to_pylist()))
+    return map(parse_page, sources, batch["key"].field("id").to_pylist())
+
+
+def _nodes_of(page: Page) -> Iterator[tuple[int, int, int]]:
+    """Each node's path, with digests of its style, the run of its children, and of its text."""
+    children, texts = defaultdict(list), defaultdict(list)
+    for element in page.elements:
+        children[element.path] += (child.path for child in element.children)
+        texts[element.path] += element.texts
+    for path in children:
+        style = repr([child for child, _ in groupby(children[path])])
+        yield path, *map(xxhash.xxh3_64_intdigest, (style, "\n".join(texts[path])))
 
 
 def _page_nodes(pages: DataFrame) -> DataFrame:
-    """Per distinct page and node: digests of its `style`, the run of its children, and its text."""
+    """(key, path, style, text) for every node of every distinct page."""
 
     def describe(batches: Batches) -> Batches:
         for batch in sliced(batches, "html"):
-            rows = []
-            for place, page in enumerate(_parsed(batch, batch["html"])):
-                styles, texts = defaultdict(list), defaultdict(list)
-                for element in page.elements:
-                    styles[element.path] += (child.path for child in element.children)
-                    texts[element.path] += element.texts
-                for path, children in styles.items():
-                    style = xxhash.xxh3_64_intdigest(repr([child for child, _ in groupby(children)]))
-                    rows.append((place, path, style, xxhash.xxh3_64_intdigest("\n".join(texts[path]))))
+            parsed = enumerate(_parsed(batch, batch["html"]))
+            rows = [(place, *node) for place, page in parsed for node in _nodes_of(page)]
             place, *digests = np.array(rows, np.uint64).view(np.int64).T
-            yield pa.record_batch([batch["key"].take(place), *digests], ["key", "path", "style", "text"])
+            names = ["key", "path", "style", "text"]
+            yield pa.record_batch([batch["key"].take(place), *digests], names)
 
     schema = f"key {ROW_KEY}, path bigint, style bigint, text bigint"
     return staged(pages.select("key", "html").mapInArrow(describe, schema).distinct(), "page-nodes")
 
 
 def _merge(nodes: DataFrame) -> DataFrame:
-    """Per node of every site: its `pages`, and the entropies of its styles and texts to that base."""
+    """Per node of every site: its `pages`, and to that base the entropy of its styles and texts."""
     variants = (
         nodes.selectExpr("path", "stack(2, true, style, false, text) AS (is_style, variant)")
         .groupBy("path", "is_style", "variant")
@@ -93,9 +99,8 @@ def _merge(nodes: DataFrame) -> DataFrame:
         spread = f"sum(if({aspect}, n * ln(n), 0))"
         return f"round(1 - try_divide({spread}, sum(n) / 2 * ln(sum(n) / 2)), 6)"
 
-    return variants.groupBy("path").agg(
-        *columns(pages="sum(n) DIV 2", presentation=entropy("is_style"), content=entropy("NOT is_style"))
-    )
+    entropies = {"presentation": entropy("is_style"), "content": entropy("NOT is_style")}
+    return variants.groupBy("path").agg(*columns(pages="sum(n) DIV 2", **entropies))
 
 
 def _prune(batches: Batches, min_importance: float) -> Batches:

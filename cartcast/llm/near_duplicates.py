@@ -115,8 +115,8 @@ def _components(docs: DataFrame, signed: DataFrame, threshold: float, block: int
 
     members = originals.selectExpr("explode(buckets) AS bucket", "doc_id", "weight")
     members = staged(_with_load(members), "shared-buckets")
-    candidates = members.select("doc_id").distinct()
-    texts = staged(_texts(docs).join(candidates.hint("merge"), "doc_id").distinct(), "candidate-texts")
+    candidates = members.select("doc_id").distinct().hint("merge")
+    texts = staged(_texts(docs).join(candidates, "doc_id").distinct(), "candidate-texts")
 
     crowded = members.where(f"load > {block:d}")
     if not crowded.isEmpty():
@@ -186,7 +186,8 @@ def _without_loners(
     uses = staged(sets, "shingle-sets").selectExpr(
         "doc_id", "component_id", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
-    bridging = uses.groupBy("shingle").agg(*columns(bridges="min(component_id) < max(component_id)"))
+    in_several = "min(component_id) < max(component_id)"
+    bridging = uses.groupBy("shingle").agg(*columns(bridges=in_several))
     hopeful = (
         look_up(uses, staged(bridging.where("bridges"), "bridges"), "shingle", ["doc_id"])
         .groupBy("doc_id")
@@ -240,5 +241,6 @@ def _verify(members: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
             ]
             yield spanning_links(batch["component_id"].to_numpy(), *np.hstack(pairs))
 
-    dealt = members.join(texts, "doc_id").selectExpr("explode(tiles) AS tile", "component_id", "text")
+    members = members.join(texts, "doc_id")
+    dealt = members.selectExpr("explode(tiles) AS tile", "component_id", "text")
     return map_groups(dealt, "tile", link, LINKS)

@@ -36,6 +36,7 @@ def lattice(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     longest = max(map(len, model.ids_of(NORMAL)))
     pieces = words.sparkSession.createDataFrame(model.piece_table())
+    edge = "struct(stop, size, coalesce(id, -stop) AS id, cost)"
     return (
         words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(1, least(stop, {longest}))) AS size")
@@ -43,7 +44,7 @@ def lattice(words: DataFrame, model: PieceModel) -> DataFrame:
         .join(F.broadcast(pieces), "piece", "left")
         .where("id IS NOT NULL OR size = 1")
         .groupBy(*words.columns)
-        .agg(*columns(edges="sort_array(collect_list((stop, size, coalesce(id, -stop) AS id, cost)))"))
+        .agg(*columns(edges=f"sort_array(collect_list({edge}))"))
     )
 
 

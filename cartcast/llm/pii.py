@@ -54,7 +54,8 @@ class PiiDetector:
             " - greatest(s.start, c.start)) >= 4 * greatest(s.stop - s.start, c.stop - c.start))"
         )
         sample = (
-            examples.selectExpr("spans", "xxhash64(text) AS draw", f"explode({candidates('text')}) AS c")
+            examples.selectExpr("spans", "text", "xxhash64(text) AS draw")
+            .withColumn("c", F.expr(f"explode({candidates('text')})"))
             .where("c.features IS NOT NULL")
             .selectExpr("draw", "c.kind", "c.features", f"coalesce({is_annotated}, false) AS label")
             .orderBy("draw", "features", "label")
@@ -100,7 +101,8 @@ class PiiDetector:
             return f"substring(decode(X'00000020' || {cut}, 'UTF-32'), 2)"
 
         done = "coalesce(get(reach, i - 1), 0)"
-        marked = f"if(s.start < {done}, '', {stretch(done, 's.start')} || '<' || upper(s.kind) || '>')"
+        mark = "'<' || upper(s.kind) || '>'"
+        marked = f"if(s.start < {done}, '', {stretch(done, 's.start')} || {mark})"
         rest = "substring(text, element_at(reach, -1) + 1)"
         rebuilt = f"array_join(transform(spans, (s, i) -> {marked}), '') || {rest}"
         rebuilt = let("reach", running("spans.stop", "greatest({}, {})"), rebuilt)

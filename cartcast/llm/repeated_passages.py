@@ -43,7 +43,9 @@ BUCKET_BYTES = 1 << 18
 _SUFFIXES_PER_PASS = 1 << 15
 _MAX_RUN_SUFFIXES = 1 << 12
 
-_RUNS = f"key {ROW_KEY}, start bigint, stop bigint, piece {ROW_KEY}, copies bigint, periodic boolean"
+_RUNS = (
+    f"key {ROW_KEY}, start bigint, stop bigint, piece {ROW_KEY}, copies bigint, periodic boolean"
+)
 _REPEATS = f"key {ROW_KEY}, repeats array<struct<start: bigint, stop: bigint>>"
 
 
@@ -91,7 +93,8 @@ def remove_repeated_passages(
 def _merged(disjoint: str, reach: int = 0) -> str:
     """Sorted disjoint ranges, each made longer by `reach`, with those that then touch joined."""
     opening = f"filter(parts, (r, i) -> i = 0 OR r.start > parts[i - 1].stop + {reach})"
-    closing = f"filter(parts, (r, i) -> i = size(parts) - 1 OR parts[i + 1].start > r.stop + {reach})"
+    is_last = "i = size(parts) - 1"
+    closing = f"filter(parts, (r, i) -> {is_last} OR parts[i + 1].start > r.stop + {reach})"
     joined = struct(start="a.start", stop=f"b.stop + {reach}")
     return let("parts", disjoint, f"zip_with({opening}, {closing}, (a, b) -> {joined})")
 

@@ -84,7 +84,7 @@ def encode(
 
     spell = _speller(model) if verify else None
     assemble = partial(_assemble, cut=cut, frequent=frequent, spell=spell)
-    rows = rows.withColumn("text", packed("text")).withColumn("place", F.monotonically_increasing_id())
+    rows = rows.withColumns({"text": packed("text"), "place": F.monotonically_increasing_id()})
     rows = look_up(rows, rare, "key", ["place"], "left")
     schema = f"{rows.select(*carried.names).schema.toDDL()}, {ddl(added)}"
     encoded = (rows.orderBy("place") if keep_order else rows).mapInArrow(assemble, schema)
@@ -206,8 +206,11 @@ def _assemble(batches: Batches, cut: _Cut, frequent: Broadcast, spell: _Spell |
         texts = unpack(batch["text"])
         words, offsets = cut(texts)
         ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]).combine_chunks())
-        lists = pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null())
-        result = batch.drop_columns(["key", "text", "place", "rare"]).append_column("token_ids", lists)
+        bounds = ids.offsets.take(offsets)
+        lists = pa.ListArray.from_arrays(bounds, ids.values, mask=texts.is_null())
+        result = batch.drop_columns(["key", "text", "place", "rare"])
+        result = result.append_column("token_ids", lists)
         if spell:
-            result = result.append_column("round_trips", pc.equal(spell(lists), texts).fill_null(True))
+            round_trips = pc.equal(spell(lists), texts).fill_null(True)
+            result = result.append_column("round_trips", round_trips)
         yield result

@@ -66,12 +66,14 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Collection[str]) -> Dat
     name = f"regexp_replace(host, {text(r'^.*@|\.?(:[0-9]*)?$')}, '')"
     numeric = matches("name", r"[0-9.]+|\[.*\]")
     is_compound = F.substring_index("name", ".", -2).isin(list(compound_suffixes))
+    ancestors = aliased(
+        suffix=f"if({numeric}, '', substring_index(name, '.', -labels))",
+        domain=f"if({numeric}, name, substring_index(name, '.', -labels - 1))",
+    )
     return (
         hosts.withColumn("name", F.expr(name))
         .withColumn("labels", F.when(is_compound, 2).otherwise(1))
-        .withColumn("suffix", F.expr(f"if({numeric}, '', substring_index(name, '.', -labels))"))
-        .withColumn("domain", F.expr(f"if({numeric}, name, substring_index(name, '.', -labels - 1))"))
-        .drop("name", "labels")
+        .selectExpr(*hosts.columns, *ancestors)
     )
 
 
@@ -129,7 +131,8 @@ def host_reputation(
         .selectExpr(f"{host_of('url')} AS host", "bad")
     )
     counts = (
-        labelled.unionByName(pages.selectExpr(f"{host_of('url')} AS host"), allowMissingColumns=True)
+        pages.selectExpr(f"{host_of('url')} AS host")
+        .unionByName(labelled, allowMissingColumns=True)
         .groupBy("host")
         .agg(*columns(n="count(bad)", bad="count_if(bad = 1)"))
     )
@@ -184,11 +187,11 @@ def judge_urls(
     host has a reputation like any other. Every row gives one row, repeated ones and those
     without an id included; an empty table gives none. Other columns are ignored.
     """
-    reputation = host_reputation(pages, outcomes).select("host", "bad_rate", "bad_rate_bound")
+    reputation = staged(host_reputation(pages, outcomes), "reputation")
     parsed = pages.selectExpr("page_id", *aliased(host=host_of("url"), path=path_of("url")))
     by_reputation = f"if(bad_rate_bound > {number(max_bad_rate)}, 'block', 'allow')"
     return (
-        look_up_summary(parsed, staged(reputation, "reputation"), "host", ["page_id", "path"], "left")
+        look_up_summary(parsed, reputation, "host", ["page_id", "path"], "left")
         .withColumn("fitting", F.expr(_longest_rule(rules)))
         .selectExpr(
             "page_id",

@@ -25,7 +25,8 @@ def corpus_dir(spark, tmp_path_factory):
     rows = [(n, t, None, ["a", "a", "a", None][n % 4]) for n, t in (CLEAN | JUNK | COPIES).items()]
     docs = documents(spark, rows + rows[:3]).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(str(folder / "documents.parquet"))
-    labels = spark.createDataFrame([(n, int(n in CLEAN)) for n in CLEAN | JUNK], "doc_id long, quality int")
+    marks = [(n, int(n in CLEAN)) for n in CLEAN | JUNK]
+    labels = spark.createDataFrame(marks, "doc_id bigint, quality int")
     labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 

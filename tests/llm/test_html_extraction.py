@@ -11,6 +11,7 @@ from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
+SOUP = '<|>|</|"|=|!|--|&|#x9|;| |p|li|div|td|h1|script|article|a'.split("|")
 
 
 def alone(markup: str) -> str:
@@ -26,9 +27,9 @@ def alone(markup: str) -> str:
         ("<div>a<p>b</p>c</div></div></p>d", "a\nb\nc\nd"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", "a"),
         ('<p>a</p><div id="cookieNotice">n</div><p hidden>h<div class="comments"><p>c', "a"),
-        ('<div><a href="/">Home</a> <a href="/a">About</a></div><p>See <a href=x>it</a> here', "See it here"),
+        ("<div><a href=a>Home</a> <a href=b>Us</a></div>Do see <a href=x>it</a>", "Do see it"),
         ("<p>teaser<article><header><h1>t</h1></header><p><a href=x>a</a></article>", "t\na"),
-        ('<form class="with-sidebar"><h1>title</h1><p>a</p><div class="sidebar">s</div>', "title\na"),
+        ("<form class=with-sidebar><h1>title</h1><p>a</p><div class=sidebar>s</div>", "title\na"),
         ('<p>a<div class="comments"><article>c</article></div>', "a"),
         ("<p>a<script>never closed", "a"),
     ],
@@ -38,7 +39,7 @@ def test_a_single_page_is_judged_by_its_markup(markup, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from('< > </ " = ! -- & #x9 ; p li div td h1 script article a'.split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(line == " ".join(line.split()) for line in alone("".join(parts)).split("\n"))
 
@@ -46,7 +47,8 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
 def test_the_style_tree_finds_a_template_that_no_markup_declares(spark):
     def page(n: int, motto: str) -> str:
         tip = ["Drink water", "Sleep well"][n % 2]
-        return f"<div>{motto}</div><div><h2>{prose(4, n)}</h2><p>{prose(40, -n)}</div><div>{tip}</div>"
+        story = f"<h2>{prose(4, n)}</h2><p>{prose(40, -n)}"
+        return f"<div>{motto}</div><div>{story}</div><div>{tip}</div>"
 
     def article(n: int) -> str:
         return f"{prose(4, n)}\n{prose(40, -n)}"

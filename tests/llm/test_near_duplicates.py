@@ -41,12 +41,13 @@ def awkward_corpus() -> list[str | None]:
     texts += [f"{passage} {prose(pick.randrange(1, 60), n)}" for n in range(120)]
     texts += [" ".join(road[at : at + 100]) for at in range(0, 300, 6)]
     texts += [" ".join(numbered), " ".join(numbered[:89]), " ".join(numbered[16:])]
-    texts += [None, None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é", "a " * 9, "a " * 5]
+    texts += [None, None, "", " \n", "One two", "one\tTWO", "one two three"]
+    texts += ["É", "é", "a " * 9, "a " * 5]
     pick.shuffle(texts)
     return texts
 
 
-@pytest.mark.parametrize("block_weight", [BLOCK_WEIGHT, 1500], ids=["whole buckets", "split buckets"])
+@pytest.mark.parametrize("block_weight", [BLOCK_WEIGHT, 1500], ids=["whole", "split"])
 def test_groups_equal_those_of_comparing_all_pairs(spark, block_weight):
     texts = awkward_corpus()
     groups = near_duplicate_groups(documents(spark, enumerate(texts)), 0.85, block_weight)

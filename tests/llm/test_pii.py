@@ -47,8 +47,9 @@ def test_certain_spans_equal_a_plain_search(spark, tmp_path):
     docs = documents(spark, enumerate(texts)).selectExpr("*", "0L AS n_chars")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     for row in personal_data_spans(spark, str(tmp_path)).collect():
+        text = texts[row.doc_id] or ""
         found = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(form, texts[row.doc_id] or "") if holds(m[0])]
+            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(form, text) if holds(m[0])]
             for kind, (form, holds) in STRICT_FORMS.items()
         ]
         listed = [span for spans in found for span in spans]
@@ -60,7 +61,8 @@ def test_unseen_examples_are_found_and_look_alikes_are_spared(spark, detector):
     unseen = made_up_examples(spark, 11_000).subtract(made_up_examples(spark))
     rows = detector.find(unseen).collect()
     personal = [bool(row.pii_spans) for row in rows if row.spans]
-    harmless = [bool(row.pii_spans) for row in rows if not row.spans and not any(s.certain for s in row.pii_spans)]
+    judged = [row for row in rows if not any(span.certain for span in row.pii_spans)]
+    harmless = [bool(row.pii_spans) for row in judged if not row.spans]
     assert sum(personal) / len(personal) > 0.97
     assert sum(harmless) / len(harmless) < 0.02
 

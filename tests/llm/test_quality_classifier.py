@@ -19,7 +19,8 @@ def test_trees_learn_an_interaction_and_agree_with_their_sql(spark):
     margins = trees.margins(rows[2500:])
     assert ((margins > 0) == labels[2500:]).mean() > 0.96
     table = spark.createDataFrame(rows[2500:].tolist(), "a double, b double, c double")
-    assert [row[0] for row in table.selectExpr(trees.margin_sql("abc")).collect()] == pytest.approx(margins)
+    by_sql = [row[0] for row in table.selectExpr(trees.margin_sql("abc")).collect()]
+    assert by_sql == pytest.approx(margins)
 
 
 def test_held_out_labels_are_predicted_but_never_learned(spark, sample_dir, tmp_path):
@@ -31,7 +32,8 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_dir, tmp_
 
     flipped = labels.selectExpr("doc_id", f"if({HELD_OUT}, 1 - quality, quality) AS quality")
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    moved = read_table(spark, sample_dir, "documents").withColumns({"lang": F.lit("x"), "source": F.lit("y")})
+    elsewhere = {"lang": F.lit("x"), "source": F.lit("y")}
+    moved = read_table(spark, sample_dir, "documents").withColumns(elsewhere)
     moved.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(quality_scores(spark, str(tmp_path)), scores)
 

@@ -25,7 +25,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-_PARTS = ["a", "a ", "b ", "é", "😀", "#", "\0", "\n", "\r", "\t", "\x0b", "\x1c", "\xa0", "long" * 7]
+_PARTS = ["a ", "b ", "long" * 7, *"aé😀#\0\n\r\t\x0b\x1c\xa0"]
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -73,7 +73,8 @@ def test_odd_rows(spark):
         (2, " ".join(distinct[:75] + distinct[:25])),
         *[(None, prose(200_000, "long"))] * 2,
     ]
-    failed = [(3, None), (4, ""), (1, " ".join(distinct[:49])), (5, " ".join(distinct[:74] + distinct[:26]))]
+    too_short, too_repetitive = " ".join(distinct[:49]), " ".join(distinct[:74] + distinct[:26])
+    failed = [(3, None), (4, ""), (1, too_short), (5, too_repetitive)]
     docs = with_clashing_columns(documents(spark, kept + failed))
     expected = [
         (doc_id, *plain_counts(text), (doc_id, text) in failed, (doc_id, text) in kept)

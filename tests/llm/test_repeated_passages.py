@@ -50,14 +50,15 @@ def test_ranks_equal_those_of_a_plain_sort(depth, pick):
 
 
 @pytest.mark.parametrize(
-    ("size", "bucket_bytes"), [(400, BUCKET_BYTES), (60, 500)], ids=["whole buckets", "divided buckets"]
+    ("size", "bucket_bytes"), [(400, BUCKET_BYTES), (60, 500)], ids=["whole", "divided"]
 )
 def test_removal_equals_counting_all_windows(spark, size, bucket_bytes):
     pick = random.Random(2)
-    passage, exact, short = (prose(size, seed)[:length] for seed, length in enumerate([2 * size, size, size - 1]))
-    texts = [prose(pick.randrange(size), n) + passage + prose(30, -n) for n in range(3, 60)]
+    passage, exact, short = (prose(size, n)[:n] for n in (2 * size, size, size - 1))
+    texts = [prose(pick.randrange(size), [n]) + passage + prose(30, -n) for n in range(3, 60)]
     texts += [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", exact + "5" + exact]
-    texts += ["z" * size, "y" * (size + 1), "né " * size, "x" * 50_000, prose(40_000, "long") + exact]
+    texts += ["z" * size, "y" * (size + 1), "né " * size, "x" * 50_000]
+    texts += [prose(40_000, "long") + exact]
     texts += [f"é{short}é", f"è{short}è", passage[: size // 2], passage[size // 2 : size], None, ""]
     result = remove_repeated_passages(documents(spark, enumerate(texts)), size, bucket_bytes)
     expected = [(n, *row) for n, row in enumerate(count_all_windows(texts, size))]
@@ -67,7 +68,8 @@ def test_removal_equals_counting_all_windows(spark, size, bucket_bytes):
 def test_odd_rows(spark, tiny_tasks):
     rows = [*[(1, "the same row")] * 6, (None, "é12345678é"), (None, "é12345678è"), (1, None)]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "0 AS kept_text")
-    kept = [*[([(0, 12)], b"", "")] * 6, ([(0, 11)], b"\xa9", "�"), ([(0, 11)], b"\xa8", "�"), ([], b"", "")]
+    kept = [([(0, 12)], b"", "")] * 6
+    kept += [([(0, 11)], b"\xa9", "�"), ([(0, 11)], b"\xa8", "�"), ([], b"", "")]
     expected = [(*row, None, None, *CLASHING_NAMES, *added) for row, added in zip(rows, kept)]
     assert_same_rows(remove_repeated_passages(docs, min_bytes=8), expected)
 

@@ -78,4 +78,5 @@ def test_junk_pages_are_labelled_bad(spark):
 
 
 def test_an_empty_table(spark):
-    assert judge_urls(spark.createDataFrame([], PAGES), spark.createDataFrame([], OUTCOMES)).isEmpty()
+    pages, outcomes = (spark.createDataFrame([], schema) for schema in (PAGES, OUTCOMES))
+    assert judge_urls(pages, outcomes).isEmpty()

@@ -7,7 +7,7 @@ the wrong type spoils one field rather than the row.
 from collections.abc import Iterable
 
 from cartcast.functions.arrays import let, running
-from cartcast.functions.sql import text
+from cartcast.functions.sql import struct, text
 
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -58,20 +58,22 @@ def _with_unique_keys(document: str) -> str:
     insides of strings change, so a text that is no JSON stays none.
     """
     name = "get_json_object('[' || left(mark.token, length(mark.token) - 1) || ']', '$[0]')"
+    mark = struct(depth="depths[i]", place="i", token="token")
+    is_key = """startswith(mark.token, '"') AND endswith(mark.token, ':')"""
+    placed = f"transform(tokens, (token, i) -> {mark})"
+    marks = f"filter({placed}, mark -> mark.token = '{{' OR {is_key})"
+    entry = struct(key=f"objects[i] || ':' || {name}", place="mark.place")
     steps = {
         "tokens": f"regexp_extract_all({document}, {text(_TOKEN)}, 0)",
         "depths": running("transform(tokens, token -> int(token = '{') - int(token = '}'))"),
-        "marks": """sort_array(filter(
-            transform(tokens, (token, i) -> struct(depths[i] AS depth, i AS place, token AS token)),
-            mark -> mark.token = '{' OR startswith(mark.token, '"') AND endswith(mark.token, ':')))""",
+        "marks": f"sort_array({marks})",
         "objects": running("transform(marks, mark -> int(mark.token = '{'))"),
-        "named": f"""sort_array(transform(
-            marks, (mark, i) -> struct(objects[i] || ':' || {name} AS key, mark.place AS place)))""",
+        "named": f"sort_array(transform(marks, (mark, i) -> {entry}))",
         "overridden": "filter(named, (entry, i) -> entry.key = get(named, i + 1).key).place",
     }
     prefixed = f"""concat('"', xxhash64({document}, i), substring(token, 2))"""
-    result = f"""array_join(
-        transform(tokens, (token, i) -> if(array_contains(overridden, i), {prefixed}, token)), '')"""
+    renamed = f"if(array_contains(overridden, i), {prefixed}, token)"
+    result = f"array_join(transform(tokens, (token, i) -> {renamed}), '')"
     for step, value in reversed(steps.items()):
         result = let(step, value, result)
     return result

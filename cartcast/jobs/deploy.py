@@ -52,7 +52,8 @@ def deploy_first_model(tables: Tables, output: Location, strict: bool = False) -
             raise ModelError(f"{registry.folder} already holds other models")
 
     inputs = tables.only("shop_events", "products")
-    shared = {"strict": strict, "run_id": run_id, "pairs": materialize(all_pairs(inputs.shop_events))}
+    pairs = materialize(all_pairs(inputs.shop_events))
+    shared = {"strict": strict, "run_id": run_id, "pairs": pairs}
     training = train_model(inputs, output, "baseline", **shared)
     registered = inputs.with_paths(model_versions=registry.folder.path)
     return Deployment(training, batch_predict(registered, output, **shared))

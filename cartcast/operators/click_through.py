@@ -46,8 +46,9 @@ def click_through(
     answered = Salting(per_user, ["user_id"]).join(
         per_user, lists, ["request_date", "product_id"], "left"
     )
-    ranks = """filter(transform(recommendations, (item, place) -> place + 1),
-                      rank -> product_id IS NULL OR recommendations[rank - 1].product_id = product_id)"""
+    # A count of requests applies to every position, and a product's reactions to its own.
+    applies = "product_id IS NULL OR item.product_id = product_id"
+    ranks = f"array_compact(transform(recommendations, (item, i) -> if({applies}, i + 1, NULL)))"
     return (
         with_fallback(answered, catalog, n)
         .selectExpr("*", f"explode({ranks}) AS item_rank")
@@ -83,7 +84,7 @@ def _credited(showings: DataFrame, events: DataFrame, credit_seconds: int) -> Da
     )
     showing = ["user_id", "showing_no"]
     kinds = {"clicked": "click", "purchased": "purchase"}
-    firsts = {name: f"min(if(event_type = '{kind}', instant, NULL))" for name, kind in kinds.items()}
+    firsts = {n: f"min(if(event_type = '{kind}', instant, NULL))" for n, kind in kinds.items()}
     deadline = f"unix_micros(instant) + {credit_seconds * 10**6}L"
     return (
         timeline.where("is_showing = 0")

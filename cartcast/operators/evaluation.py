@@ -160,7 +160,8 @@ def hit_rates(snapshots: DataFrame, events: DataFrame, n: int = DEFAULT_LIST_LEN
     buyers = purchases.groupBy("user_id").agg(*columns(user_bought_at="max(pair_bought_at)"))
     user_run = ["user_id", "snapshot_file"]
     rows = narrow_to(accepted_rows(snapshots).where(WELL_NAMED), purchases, "user_id")
-    rows = Salting(snapshots, ["user_id"]).join(rows, buyers.hint("merge"), ["line_no"], "left_semi")
+    by_user = Salting(snapshots, ["user_id"])
+    rows = by_user.join(rows, buyers.hint("merge"), ["line_no"], "left_semi")
     candidates = last_line_per_pair(rows).selectExpr(
         "snapshot_file",
         *PAIR,

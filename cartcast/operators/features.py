@@ -141,7 +141,8 @@ class FeatureGrid:
         if self._catalog.is_small:
             grid = user_blocks.join(self._products(), "block")
         else:
-            copies = self._products().selectExpr("*", f"explode(sequence(0, {self._tasks - 1})) task")
+            every_task = f"explode(sequence(0, {self._tasks - 1})) AS task"
+            copies = self._products().selectExpr("*", every_task)
             users, products = (
                 side.repartitionById(self._tasks, "task") for side in (user_blocks, copies)
             )

@@ -108,11 +108,12 @@ class FilteredRequests:
         self._is_paged = bool(paging) or catalog_size > page_rows
 
         depth = f"least(result_limit, {catalog_size})"
-        popular_pages = f"if(cold_start_flag, sequence(0, int(({depth} - 1) div {page_rows})), NULL)"
+        popular_pages = f"sequence(0, int(({depth} - 1) div {page_rows}))"
+        own_pages = _own_pages(stored, catalog, paging)
         matched = (
-            busy.join(_packed(requests), _own_pages(stored, catalog, paging), ["request_id"], "left")
+            busy.join(_packed(requests), own_pages, ["request_id"], "left")
             .selectExpr("*", "own IS NULL AS cold_start_flag")
-            .selectExpr("*", f"explode_outer({popular_pages}) AS page")
+            .selectExpr("*", f"explode_outer(if(cold_start_flag, {popular_pages}, NULL)) AS page")
         )
         popular = _popular_pages(catalog, page_rows)
         if catalog.is_small:

@@ -127,7 +127,7 @@ def _untouched_leaders(
 ) -> DataFrame:
     """For each user, at least the `n` best untouched products in and outside their favourite.
 
-    Shortlists come in depths that double, and a user takes one deep enough to lose all they touched.
+    Shortlists come in depths that double. A user takes one that can lose all they touched.
     """
     needed = f"{n:d} + count_if(is_valid)"
     users = history.groupBy("user_id").agg(
@@ -138,8 +138,9 @@ def _untouched_leaders(
     )
     depths = array(f"{2 << level}L" for level in range(max_products.bit_length() + 1))
     order, size = ["sort_key", "product_id"], {"group_rows": max_products}
+    per_category = ["category", "user_affinity_match"]
     leaders = (
-        running_totals(untouched, ["category", "user_affinity_match"], order, {"place": "1"}, **size)
+        running_totals(untouched, per_category, order, {"place": "1"}, **size)
         .selectExpr("*", f"explode(filter({depths}, depth -> place <= depth)) AS depth")
         .drop("place")
     )

@@ -63,6 +63,7 @@ def read_csv_lines(
     """
     layout = _layout(source, header_of(source), schema, optional)
     options = ", ".join(f"{text(name)}, {text(value)}" for name, value in _OPTIONS.items())
+    record = f"from_csv(line_text, {text(ddl(layout))}, map({options}))"
     status = f"""CASE
         WHEN fields = array({", ".join(map(text, layout))}) THEN 'header'
         WHEN array_size(fields) = {len(layout)} THEN 'ok'
@@ -79,7 +80,7 @@ def read_csv_lines(
             "file_name",
             "status",
             "if(status = 'ok', NULL, line_text) AS line_text",
-            f"if(status = 'ok', from_csv(line_text, {text(ddl(layout))}, map({options})), NULL) record",
+            f"if(status = 'ok', {record}, NULL) AS record",
         ),
         "csv-lines",
     )

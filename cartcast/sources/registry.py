@@ -126,7 +126,8 @@ class ModelRegistry:
         if not versions:
             return from_records(self.folder.spark, [], MODEL_VERSIONS)
         entries = [self._entry(version).path for version in versions]
-        rows = self.folder.spark.read.json(entries, ddl(MODEL_VERSIONS), pathGlobFilter=ARTIFACT_FILE)
+        reader = self.folder.spark.read.schema(ddl(MODEL_VERSIONS))
+        rows = reader.json(entries, pathGlobFilter=ARTIFACT_FILE)
         if rows.selectExpr("count(*)", f"count_if({_IS_COMPLETE})").first() != (len(versions),) * 2:
             raise ModelError(f"an artifact in {self.folder} is missing or incomplete")
         is_approved = rows.model_version.isin(self._decisions()["approved"])

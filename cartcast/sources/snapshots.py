@@ -80,12 +80,13 @@ def load_runs(runs: Sequence[Location]) -> DataFrame:
     )
     rows = scratch_table(reduce(DataFrame.union, scans), "snapshots")
 
+    run_name = "split_part(file.path, '/', if(file.is_whole_run, -1, -2))"
     part_no = "try_cast(regexp_extract(split_part(file.path, '/', -1), '[0-9]+', 0) AS bigint)"
     in_order = f"PARTITION BY snapshot_file ORDER BY {part_no}, length(file.path), file.path"
     files = (
         rows.groupBy("file")
         .agg(*columns(first_place="min(place)", size="count(*)"))
-        .selectExpr("*", "split_part(file.path, '/', if(file.is_whole_run, -1, -2)) AS snapshot_file")
+        .selectExpr("*", f"{run_name} AS snapshot_file")
         .selectExpr(
             "file",
             "snapshot_file",

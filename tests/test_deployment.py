@@ -74,7 +74,8 @@ def test_the_lowest_of_the_best_approved_versions_is_served_from_then_on(shop, o
 
     promotion = promote_models(shop, output)
     assert promotion.served_version == 3
-    assert sorted(promotion.comparison.select("model_version", "approval_status", "roc_auc").collect()) == [
+    compared = promotion.comparison.select("model_version", "approval_status", "roc_auc")
+    assert sorted(compared.collect()) == [
         (1, "Approved", 0.0),
         (2, "Rejected", 1.0),
         (3, "Approved", 1.0),

@@ -121,7 +121,7 @@ def test_all_published_runs_are_monitored_together_and_only_once(spark, tables,
     with pytest.raises(Stop), stop_before_publishing("alerts/"):
         monitor_snapshots(published, output, run_id=RUN_ID)
     monitor_snapshots(published, output, run_id=RUN_ID)
-    assert sorted(report.snapshot_file for report in read_reports(output).collect()) == sorted(names)
+    assert sorted(row.snapshot_file for row in read_reports(output).collect()) == sorted(names)
     assert spark.read.parquet((output / "alerts").path).count() == 4
 
 

@@ -28,13 +28,15 @@ def test_a_logged_snapshot_is_still_found(spark, make_tables):
 
 
 def test_a_streamed_request_still_counts(spark, make_tables):
-    lines = log_lines("api_request_metric", '"is_error":false', f'"is_error":true,"reason":{REPEATED}')
+    fields = ['"is_error":false', f'"is_error":true,"reason":{REPEATED}']
+    lines = log_lines("api_request_metric", *fields)
     result = service.stream_log_alerts(spark, make_tables(api_log_lines=lines).folder)
     assert_same_rows(result, [(NOON, 2, 1, 0.5, False)])
 
 
 def test_a_switch_takes_such_a_value(spark, make_tables):
-    bodies = [f'{{"user_id":"u_0001","{key}":{REPEATED}}}' for key in ("only_affinity_match", "limit")]
+    keys = ("only_affinity_match", "limit")
+    bodies = [f'{{"user_id":"u_0001","{key}":{REPEATED}}}' for key in keys]
     calls = [(n, NOON, "POST", None, body) for n, body in enumerate(bodies)]
     result = serving.request_body_parsing(spark, make_tables(api_requests=calls).folder)
     outcomes = result.select("request_id", "reason", "only_affinity_match")
@@ -48,6 +50,7 @@ def test_each_series_entry_takes_its_own_last_values(spark, make_tables):
         f'{{"type":3,"points":{point}}}',
         '{"type":1,"type":9,"points":[{"timestamp":1,"value":2,"value":null}]}',
     ]
-    scrape = {"scrape_id": 1, "scrape_format": "series", "payload": f'{{"series":[{",".join(entries)}]}}'}
+    payload = f'{{"series":[{",".join(entries)}]}}'
+    scrape = {"scrape_id": 1, "scrape_format": "series", "payload": payload}
     result = service.series_payload_checks(spark, make_tables(metric_scrapes=[scrape]).folder)
     assert result.select("series_count", "bad_types", "bad_points").collect() == [(3, 1, 1)]

@@ -135,7 +135,8 @@ def test_a_csv_snapshot_is_numbered_in_the_order_of_its_parts(spark, tmp_path):
     single_file = tmp_path / SNAPSHOT_FILES[3]
     single_file.write_text(header + lines)
     rows = Tables(spark, prediction_snapshots=str(single_file)).prediction_snapshots
-    assert [row[:3] for row in rows.collect()] == [(single_file.name, *r) for r in enumerate("ef", 1)]
+    expected = [(single_file.name, *row) for row in enumerate("ef", 1)]
+    assert [row[:3] for row in rows.collect()] == expected
 
 
 def test_a_folder_of_snapshots_gives_only_its_whole_well_named_runs(output):

@@ -34,8 +34,8 @@ def version(number: int, status: str, weight: float) -> tuple:
     return number, "tag", status, MONDAY, 0.0, features
 
 
-def predicted(file, line, user, product, score, interactions=1, popularity=0.5, cold=False) -> tuple:
-    return file, line, user, product, cold, interactions, 1.0, 1.0, popularity, 0, score
+def predicted(file, line, user, product, score, interactions=1, cold=False) -> tuple:
+    return file, line, user, product, cold, interactions, 1.0, 1.0, 0.5, 0, score
 
 
 def stored(user, product, score: str, cold=False, match=0) -> tuple:
@@ -67,7 +67,11 @@ TABLES = {
         (DEE, "", "purchase", MONDAY),
         (None, "p_001", "view", MONDAY),
     ],
-    "model_versions": [version(1, "Rejected", 2.0), version(2, "Approved", 0.0), version(3, "Approved", 0.0)],
+    "model_versions": [
+        version(1, "Rejected", 2.0),
+        version(2, "Approved", 0.0),
+        version(3, "Approved", 0.0),
+    ],
     "prediction_snapshots": [
         predicted(FIRST, 1, ANN, "p_001", 0.5, cold=None),
         predicted(FIRST, 2, ANN, "p_002", 0.5),
@@ -98,7 +102,7 @@ TABLES = {
         (8, MONDAY, "POST", CY),
     ],
     "filter_requests": [
-        {"request_id": 1, "user_id": ANN, "category": "\tcasa ", "min_price": 1.0, "max_price": 1.0},
+        {"request_id": 1, "user_id": ANN, "category": "\tcasa ", "min_price": 1, "max_price": 1},
         {"request_id": 2, "user_id": EVE, "min_avg_rating": 5.0, "categories": []},
         {"request_id": 3, "user_id": None, "result_limit": 0},
         {"request_id": 4, "user_id": CY, "result_limit": 0, "category": ""},
@@ -114,7 +118,7 @@ TABLES = {
         (5, "r", after(hours=1), "e", CY, None, False, True),
     ],
     "api_log_lines": [
-        (1, "r", MONDAY, '{"event":"api_metrics_snapshot","requests_total":5.0,"latency_p50_ms":2}'),
+        (1, "r", MONDAY, '{"event":"api_metrics_snapshot","errors_total":5.0,"latency_p50_ms":2}'),
         (2, "s", MONDAY, '{"event":"api_metrics_snapshot","requests_total":5,"errors_total":null}'),
         (3, "r", after(days=1), '{"event":"api_metrics_snapshot","requests_total":5'),
     ],

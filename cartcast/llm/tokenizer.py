@@ -52,7 +52,7 @@ def encode(
     """Replace the text of `docs` (doc_id, text) by its `token_ids`; other columns pass through.
 
     With `verify`, the ids are decoded again, and `round_trips` says whether that gave the text.
-    `keep_order` returns the rows in the order in which they came, at the price of a shuffle.
+    `keep_order` returns the rows of a stored table in their order, at the price of a shuffle.
 
     The ids are SentencePiece's own, without start or end marks. The one exception is a run of
     over 1,024 bytes that offers no cut: it is cut all the same, which can cost a token there but
@@ -85,7 +85,7 @@ def encode(
     spell = _speller(model) if verify else None
     assemble = partial(_assemble, cut=cut, frequent=frequent, spell=spell)
     rows = rows.withColumns({"text": packed("text"), "place": F.monotonically_increasing_id()})
-    rows = look_up(rows, rare, "key", ["place"], "left")
+    rows = look_up(rows, rare, "key", ["place"] if keep_order else carried.names, "left")
     schema = f"{rows.select(*carried.names).schema.toDDL()}, {ddl(added)}"
     encoded = (rows.orderBy("place") if keep_order else rows).mapInArrow(assemble, schema)
     return encoded.select(*carried.restored(), *added)

@@ -115,8 +115,8 @@ def _prior_strength(groups: DataFrame) -> float:
 def host_reputation(
     pages: DataFrame,
     outcomes: DataFrame,
-    confidence_z: float = 1.645,
     compound_suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    confidence_z: float = 1.645,
 ) -> DataFrame:
     """The reputation of every host of `pages` (url) or of `outcomes` (url, bad).
 
@@ -178,6 +178,7 @@ def judge_urls(
     outcomes: DataFrame,
     rules: Sequence[UrlRule] = (),
     max_bad_rate: float = 0.5,
+    compound_suffixes: Collection[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """Give each of `pages` (page_id, url) the `verdict` allow or block.
 
@@ -187,7 +188,7 @@ def judge_urls(
     host has a reputation like any other. Every row gives one row, repeated ones and those
     without an id included; an empty table gives none. Other columns are ignored.
     """
-    reputation = staged(host_reputation(pages, outcomes), "reputation")
+    reputation = staged(host_reputation(pages, outcomes, compound_suffixes), "reputation")
     parsed = pages.selectExpr("page_id", *aliased(host=host_of("url"), path=path_of("url")))
     by_reputation = f"if(bad_rate_bound > {number(max_bad_rate)}, 'block', 'allow')"
     return (

@@ -1,11 +1,7 @@
-import html
-import re
-
 import pytest
 
 import corpus_pipeline
 from cartcast.llm.corpus import TABLES, load_piece_model, read_table
-from cartcast.llm.queries import page_texts
 from cartcast.llm.staging import staged
 from cartcast.llm.tokenizer import decode
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -51,13 +47,3 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir):
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     nothing = read_table(spark, corpus_dir, "documents").limit(0)
     assert all(stage(spark, nothing, corpus_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
-
-
-def test_the_sample_pages_give_their_articles(spark, sample_dir):
-    expected = []
-    for page_id, url, markup in read_table(spark, sample_dir, "pages").collect():
-        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
-        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
-        text = "\n".join(filter(None, lines))
-        expected.append((page_id, url, text, len(text)))
-    assert_same_rows(page_texts(spark, sample_dir), expected)

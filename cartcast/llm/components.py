@@ -39,11 +39,11 @@ def _merge_parents(links: pa.RecordBatch) -> Batches:
     yield spanning_links(ends, *np.arange(len(ends)).reshape(2, -1))
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every node has one parent, and no parent has one."""
-    roles = forest.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    parts = roles.groupBy("id").agg(*columns(n="count_if(is_child) + int(bool_or(NOT is_child))"))
-    return parts.where("n > 1").isEmpty()
+def _unsettled(forest: DataFrame) -> DataFrame:
+    """The nodes that have several parents or are one themselves, with the lowest as `above`."""
+    ends = forest.selectExpr("stack(2, node, parent, parent, NULL) AS (id, above)")
+    nodes = ends.groupBy("id").agg(*columns(above="min(above)", n="count(*)"))
+    return nodes.where("above IS NOT NULL AND n > 1").selectExpr("id AS parent", "above")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -53,13 +53,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     parents of each node.
     """
     forest = staged(links.select("node", "parent"), "links")
-    while not _is_flat(forest):
-        above = forest.groupBy("node").agg(*columns(above="min(parent)")).toDF("parent", "above")
+    while not (above := staged(_unsettled(forest), "unsettled")).isEmpty():
         shortened = look_up(forest, above, "parent", ["node"], "left").selectExpr(
             "node", "coalesce(above, parent) AS parent"
         )
         united = map_groups(shortened, "node", _merge_parents, LINKS)
-        forest = staged(united, "links", replacing=[forest])
+        forest = staged(united, "links", replacing=[forest, above])
     return forest
 
 

@@ -73,6 +73,21 @@ def _with_ks_test(gaps: DataFrame) -> DataFrame:
     )
 
 
+def _beside_training(values: DataFrame, **figures: str) -> DataFrame:
+    """Aggregate each side alone, then give every snapshot's figures those of the training rows."""
+    of_training = "max(if(snapshot_file IS NULL, {}, NULL)) OVER (PARTITION BY feature)"
+    return (
+        values.groupBy(*_KEY)
+        .agg(*columns(**figures))
+        .selectExpr(
+            *_KEY,
+            *(f"{of_training.format(name)} AS training_{name}" for name in figures),
+            *(f"{name} AS prediction_{name}" for name in figures),
+        )
+        .where("snapshot_file IS NOT NULL")
+    )
+
+
 def value_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each `feature` takes each `feature_value`.
 
@@ -134,6 +149,7 @@ class FeatureDrift:
             raise InvalidDataError("drift cannot be measured without training rows")
         self._distinct_values = measured["values"]
         self._training_values = measured["training_values"]
+        self._counts = counts
         self._training = counts.where("snapshot_file IS NULL").drop("snapshot_file")
         self._predictions = counts.where("snapshot_file IS NOT NULL")
 
@@ -149,7 +165,16 @@ class FeatureDrift:
         )
 
     def median_shift(self) -> DataFrame:
-        return _with_median_shift(self._cumulative().groupBy(*_KEY).agg(*columns(**_MEDIANS)))
+        cumulative = running_totals(
+            self._counts,
+            _KEY,
+            ["feature_value"],
+            {"so_far": "value_count"},
+            {"total": "value_count"},
+            group_rows=self._distinct_values,
+        )
+        median = MEDIAN.of_cumulative("feature_value", "so_far", "total")
+        return _with_median_shift(_beside_training(cumulative, median=median))
 
     def ks_test(self) -> DataFrame:
         gaps = self._cumulative().groupBy(*_KEY).agg(*columns(**_SIZES, **_LARGEST_GAP))
@@ -157,14 +182,14 @@ class FeatureDrift:
 
     def stability(self) -> DataFrame:
         """The stability index. Values outside the training range only count in the divisor."""
-        rated = with_stability_index(self._binned(self._side_by_side()))
+        rated = with_stability_index(self._histograms())
         return rated.select(*_KEY, "bin_count", "psi", "psi_drift_detected")
 
     def histogram(self) -> DataFrame:
         """Both sides' counts in every training decile bin, empty bins included."""
         upper_edges = "posexplode(slice(edges, 2, size(edges))) AS (place, upper_edge)"
         return (
-            self._binned(self._side_by_side())
+            self._histograms()
             .selectExpr("*", upper_edges)
             .selectExpr(
                 *_KEY,
@@ -176,7 +201,10 @@ class FeatureDrift:
 
     def report(self) -> DataFrame:
         """All three tests, and `drift_detected` if any of them fires."""
-        measured = self._binned(self._cumulative(), **_MEDIANS, **_LARGEST_GAP)
+        edges = self._edges()
+        figures = columns(**_SIZES, **_BIN_COUNTS, **_MEDIANS, **_LARGEST_GAP)
+        measured = self._cumulative().join(edges, "feature").groupBy(*_KEY).agg(*figures)
+        measured = measured.join(edges, "feature")
         return _with_ks_test(with_stability_index(_with_median_shift(measured))).selectExpr(
             *_KEY,
             *_MEDIANS,
@@ -219,7 +247,10 @@ class FeatureDrift:
             group_rows=self._distinct_values,
         ).selectExpr("*", *(f"{side}_so_far / {side}_total AS {side}_cdf" for side in _SIDES))
 
-    def _binned(self, values: DataFrame, **further_aggregates: str) -> DataFrame:
-        edges = F.broadcast(decile_edges(self._training, self._training_values))
-        aggregates = columns(**_SIZES, **_BIN_COUNTS, **further_aggregates)
-        return values.join(edges, "feature").groupBy(*_KEY).agg(*aggregates).join(edges, "feature")
+    def _edges(self) -> DataFrame:
+        return F.broadcast(decile_edges(self._training, self._training_values))
+
+    def _histograms(self) -> DataFrame:
+        edges, bins = self._edges(), bin_totals("feature_value", "edges", BINS, "value_count")
+        binned = self._counts.join(edges, "feature")
+        return _beside_training(binned, rows="sum(value_count)", bins=bins).join(edges, "feature")

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import timedelta
 
@@ -78,3 +79,26 @@ def test_only_the_chosen_format_is_exported(spark, make_tables, output):
     export_metrics(tables, output, "series")
     exported = spark.read.parquet((output / "metrics").path)
     assert [row.scrape_format for row in exported.collect()] == ["series"]
+
+
+def test_both_payloads_of_a_replica_written_out(spark, make_tables):
+    folder = make_tables(request_log=[entry(1, 12.345, is_error=True)]).folder
+    payloads = named_queries()["metrics_payloads"](spark, folder).orderBy("scrape_format").collect()
+    second = START.timestamp()
+    assert [row[:3] for row in payloads] == [("a", "series", second), ("a", "text", second)]
+    assert json.loads(payloads[0].payload)["series"][1] == {
+        "metric": "recommendations_api.errors.total",
+        "type": 1,
+        "points": [{"timestamp": second, "value": 1}],
+        "tags": ["service:recommendations_api"],
+    }
+    lines = payloads[1].payload.replace("recommendations_api_", "").split("\n")
+    assert len(lines) == 19 and lines[-1] == ""
+    assert lines[9:15] == [
+        "# HELP latency_ms Request latency in milliseconds.",
+        "# TYPE latency_ms summary",
+        "latency_ms_count 1.0",
+        "latency_ms_sum 12.345",
+        'latency_ms{quantile="0.5"} 12.345',
+        'latency_ms{quantile="0.95"} 12.345',
+    ]

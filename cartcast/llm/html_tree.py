@@ -64,7 +64,7 @@ class Page:
 
 
 def parse_page(markup: str, site: int) -> Page:
-    """Never fails, and takes linear time. Text has references decoded and white space collapsed."""
+    """Accepts any text. Blocks have their entities decoded and their white space collapsed."""
     builder, done = _Builder(site), 0
     for match in _MARKUP.finditer(markup):
         if match.start() > done:

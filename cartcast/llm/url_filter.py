@@ -44,6 +44,9 @@ COMPOUND_SUFFIXES = (
     "org.uk",
 )
 
+# Words that are typical of the URLs of gambling, pharmacy and adult spam.
+SPAM_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra")
+
 # A prior is worth between so few and so many pages: it never vanishes, and never drowns a host.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
 
@@ -78,10 +81,11 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Collection[str]) -> Dat
 
 
 def junk_outcomes(pages: DataFrame) -> DataFrame:
-    """Label `pages` (url, html) by their own text, for crawls that nobody has labelled.
+    """Label `pages` (url, html) by rules of thumb, for crawls that nobody has labelled.
 
-    A page is `bad` if its text is mostly capitals, is over 5% symbols, or keeps repeating a few
-    words. One without text is unlabelled.
+    A page is `bad` if its URL has one of the `SPAM_WORDS`, or its text is mostly capitals, is over
+    5% symbols, or keeps repeating words. Any other page without text is unlabelled. Such labels
+    are too crude to block a page by, but they add up to a fair picture of its host.
     """
     markup = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[^<>]*+>|&#?\w++;"
     words = "filter(split(translate(shown, '\\n\\t\\r', '   '), ' '), word -> word != '')"
@@ -96,7 +100,8 @@ def junk_outcomes(pages: DataFrame) -> DataFrame:
     )
     bad = let("words", words, f"if(size(words) > 0, {junk}, NULL)")
     shown = f"regexp_replace(html, {text(markup)}, ' ')"
-    return pages.selectExpr("url", f"{let('shown', shown, bad)} AS bad")
+    is_spam = f"(lower(url) RLIKE '(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])') IS TRUE"
+    return pages.selectExpr("url", f"{is_spam} OR {let('shown', shown, bad)} AS bad")
 
 
 def _prior_strength(groups: DataFrame) -> float:

@@ -70,6 +70,8 @@ def test_junk_pages_are_labelled_bad(spark):
         f"<p>{text.upper()}</p>": True,
         f"<p>{text.replace(' ', ' | ')}</p>": True,
         "<p>" + "buy " * 80: True,
+        "https://best-casino.example/": True,
+        "https://adulthood.example/": False,
         "<br>": None,
         None: None,
     }

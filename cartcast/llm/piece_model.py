@@ -4,7 +4,6 @@ import struct
 from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 
 from cartcast.errors import ModelError
@@ -69,6 +68,11 @@ class PieceModel:
     def ids_of(self, kind: int) -> dict[str, int]:
         return {piece: at for at, piece in enumerate(self.pieces) if self.kinds[at] == kind}
 
+    def ranks(self) -> dict[str, int]:
+        """Each piece's rank by score, from 0 for the best. Equal scores share one."""
+        rank_of = {score: rank for rank, score in enumerate(sorted(set(self.scores), reverse=True))}
+        return {piece: rank_of[self.scores[at]] for piece, at in self.ids_of(NORMAL).items()}
+
     def byte_ids(self) -> list[int]:
         """The id that stands for each byte of a character that has no piece."""
         ids = self.ids_of(BYTE)
@@ -86,25 +90,13 @@ class PieceModel:
         """
         ids = self.ids_of(NORMAL)
         if self.is_bpe:
-            rank_of = {score: rank for rank, score in enumerate(sorted(set(self.scores))[::-1])}
-            ranks = {piece: rank_of[self.scores[at]] for piece, at in ids.items()}
+            ranks = self.ranks()
             costs = pa.array([_merges(piece, at, ranks) for piece, at in ids.items()])
         else:
             costs = pa.array([-self.scores[at] for at in ids.values()], pa.float64())
         table = {"piece": list(ids), "id": pa.array(ids.values(), pa.int32()), "cost": costs}
         return pa.table(table).drop_null()
 
-    def joinable_bytes(self) -> np.ndarray:
-        """By 256 * byte + next byte, whether one piece or character can hold both.
-
-        Between all others a text can be cut without changing its encoding.
-        """
-        joinable = np.zeros((256, 256), bool)
-        joinable[0x80:, 0x80:0xC0] = True
-        pieces = np.frombuffer(b"\xff".join(map(str.encode, self.ids_of(NORMAL))), np.uint8)
-        joinable[pieces[:-1], pieces[1:]] = True
-        return joinable.ravel()
-
     def surfaces(self) -> pa.Array:
         """The bytes that each id decodes to, followed by those for an id that is no piece's."""
         shown = {UNKNOWN: _UNKNOWN_SURFACE, CONTROL: ""}

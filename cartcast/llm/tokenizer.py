@@ -16,18 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.sql import columns
-from cartcast.llm.batches import (
-    Batches,
-    byte_lengths,
-    cut_bytes,
-    flat_bytes,
-    offsets_of,
-    slice_bounds,
-    sliced,
-)
-from cartcast.llm.piece_lattice import MAX_WORD_CHARS, segment_words
-from cartcast.llm.piece_model import SPACE_MARK, PieceModel
+from cartcast.llm.batches import Batches, cut_bytes, flat_bytes, offsets_of, slice_bounds, sliced
+from cartcast.llm.piece_lattice import segment_words
+from cartcast.llm.piece_model import PieceModel
 from cartcast.llm.staging import Carried, look_up, packed, staged, unpack
+from cartcast.llm.word_cuts import WordCutter
 from cartcast.schemas import ddl
 from cartcast.session import parallelism
 
@@ -38,7 +31,6 @@ _FREQUENT_WORD_BYTES = 32
 _WORDS_PER_TASK = 30_000
 _TEXT_BYTES_PER_BATCH = 8 << 20
 
-_Cut = Callable[[pa.Array], tuple[pa.ChunkedArray, np.ndarray]]
 _Spell = Callable[[pa.Array], pa.Array]
 
 
@@ -67,7 +59,7 @@ def encode(
     # Documents whose keys collide only get to see each other's rare words, which does no harm.
     own = columns(key="xxhash64(doc_id, text)", text="binary(text)")
     rows = docs.select(*own, *carried.renamed())
-    cut = partial(_cut_words, joinable=model.joinable_bytes(), leading_space=model.leading_space)
+    cut = WordCutter(model)
 
     spellings = _spell_distinct_words(rows, model, cut)
     frequent = _broadcast_frequent(spellings, frequent_words)
@@ -118,47 +110,7 @@ def _speller(model: PieceModel) -> _Spell:
     return spell
 
 
-def _normalised(texts: pa.Array, leading_space: bool) -> pa.Array:
-    """The texts as the model sees them: valid UTF-8, its space mark a space, and a space ahead."""
-    try:
-        texts = texts.fill_null(b"").cast(pa.string())
-    except pa.ArrowInvalid:
-        texts = pa.array([(raw or b"").decode(errors="replace") for raw in texts.to_pylist()])
-    texts = pc.replace_substring(texts, SPACE_MARK, " ")
-    led = pc.binary_join_element_wise(" " * leading_space, texts, "")
-    return pc.if_else(pc.equal(texts, ""), texts, led)
-
-
-def _cut_words(
-    texts: pa.Array, joinable: np.ndarray, leading_space: bool
-) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """All words of the texts in order, and where each text's words begin among them."""
-    words, counts = [], []
-    for start, stop in slice_bounds(byte_lengths(texts)):
-        data, offsets = flat_bytes(_normalised(texts[start:stop], leading_space))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[offsets] = True
-        cuts = _with_forced_cuts(np.flatnonzero(is_cut), data)
-        words.append(cut_bytes(data, cuts).view(pa.string()))
-        counts.append(np.diff(np.searchsorted(cuts, offsets)))
-    return pa.chunked_array(words), offsets_of(np.concatenate(counts))
-
-
-def _with_forced_cuts(cuts: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Cut overlong words between characters, since the fold takes quadratic time in a word."""
-    forced = []
-    for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS):
-        at = cuts[word] + MAX_WORD_CHARS
-        while at < cuts[word + 1]:
-            while data[at] & 0xC0 == 0x80:
-                at -= 1
-            forced.append(at)
-            at += MAX_WORD_CHARS
-    return np.sort(np.append(cuts, forced)) if forced else cuts
-
-
-def _spell_distinct_words(rows: DataFrame, model: PieceModel, cut: _Cut) -> DataFrame:
+def _spell_distinct_words(rows: DataFrame, model: PieceModel, cut: WordCutter) -> DataFrame:
     """(word, n, ids) for every distinct word, with the number of its occurrences."""
 
     def count(batches: Batches) -> Batches:
@@ -188,7 +140,7 @@ def _broadcast_frequent(spellings: DataFrame, limit: int) -> Broadcast:
     return spellings.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
 
-def _list_rare_words(batches: Batches, cut: _Cut, frequent: Broadcast) -> Batches:
+def _list_rare_words(batches: Batches, cut: WordCutter, frequent: Broadcast) -> Batches:
     for batch in sliced(batches, "text", _TEXT_BYTES_PER_BATCH):
         words, offsets = cut(batch["text"])
         is_rare = pc.invert(pc.is_in(words, frequent.value["word"]))
@@ -197,7 +149,9 @@ def _list_rare_words(batches: Batches, cut: _Cut, frequent: Broadcast) -> Batche
         yield from uses.to_batches()
 
 
-def _assemble(batches: Batches, cut: _Cut, frequent: Broadcast, spell: _Spell | None) -> Batches:
+def _assemble(
+    batches: Batches, cut: WordCutter, frequent: Broadcast, spell: _Spell | None
+) -> Batches:
     """String together the ids of each text's words, from the broadcast and its own rare words."""
     schema = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
     for batch in sliced(batches, "text", _TEXT_BYTES_PER_BATCH // 3):

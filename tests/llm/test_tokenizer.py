@@ -1,7 +1,10 @@
 import os
 import random
 from functools import cache
+from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 
@@ -9,6 +12,7 @@ from cartcast.errors import ModelError
 from cartcast.llm.corpus import PIECE_MODEL_FILE, load_piece_model
 from cartcast.llm.piece_model import BYTE, NORMAL, PieceModel
 from cartcast.llm.tokenizer import FREQUENT_WORDS, decode, encode
+from cartcast.llm.word_cuts import WordCutter
 from tests.llm.support import CLASHING_NAMES, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -41,6 +45,18 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, model, library, fre
     assert result.collect() == [(n, library.encode(t), t, True) for n, t in enumerate(texts)]
 
 
+def test_no_token_of_the_sentencepiece_library_spans_a_cut(model, library):
+    pick, pieces, surfaces = random.Random(1), list(model.ids_of(NORMAL)), model.surfaces()
+    texts = ["".join(pick.choices(pieces[:size], k=200)) for size in [300, 3000, None] * 100]
+    words, offsets = WordCutter(model)(pa.array(texts, pa.binary()))
+    for text, start, stop in zip(texts, offsets, offsets[1:]):
+        cuts, token_ends = (
+            set(accumulate(pc.binary_length(parts).to_pylist()))
+            for parts in (words[start:stop], surfaces.take(library.encode(text)))
+        )
+        assert cuts <= token_ends and len(cuts) > len(text.split())
+
+
 def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
     # The vocabulary is made up for the test.
     pick = random.Random(0)

@@ -104,6 +104,7 @@ def _repeated_suffixes(
 ) -> DataFrame:
     """Per key of `texts` (key, data, copies), the sorted ranges of suffixes that have a tie."""
     runs = _runs_that_may_tie(texts, depth, grams[0])
+    runs, merged_away = runs.where("piece IS NOT NULL"), runs.where("piece IS NULL")
     pieces = _distinct_pieces(runs, texts, depth)
     sizes = pieces.groupBy("bucket").agg(*columns(size="sum(size)"))
     crowded = staged(sizes.where(f"size > {bucket_bytes:d}").select("bucket"), "crowded-buckets")
@@ -124,6 +125,7 @@ def _repeated_suffixes(
         look_up(runs.select("piece", "key", "start"), found, "piece", ["key", "start"])
         .selectExpr("key", "start", "explode(repeats) AS within")
         .selectExpr("key", f"{moved} AS suffixes")
+        .union(merged_away.selectExpr("key", "struct(start, stop)"))
         .distinct()
         .groupBy("key")
         .agg(*columns(repeats=_merged("sort_array(collect_list(suffixes))")))
@@ -132,10 +134,11 @@ def _repeated_suffixes(
 
 def _runs_that_may_tie(texts: DataFrame, depth: int, gram: int) -> DataFrame:
     table = staged(texts.mapInArrow(partial(_cut_runs, depth=depth, gram=gram), _RUNS), "runs")
-    runs = table.withColumn("bucket", F.col("piece.id"))
+    runs = table.where("piece IS NOT NULL").withColumn("bucket", F.col("piece.id"))
     buckets = runs.groupBy("bucket").agg(*columns(may_tie="sum(copies) > 1 OR bool_or(periodic)"))
     buckets = staged(buckets.where("may_tie"), "shared-buckets")
     shared = look_up(runs, buckets, "bucket", ["key", "start"], "left_semi")
+    shared = shared.select(*table.columns).union(table.where("piece IS NULL"))
     return staged(shared, "shared-runs", replacing=[table, buckets])
 
 
@@ -183,6 +186,7 @@ def _cut_runs(batches: Batches, depth: int, gram: int) -> Batches:
     """Each text's runs of suffixes with one bucket. A `piece` is named by bucket and digest.
 
     Two suffixes of one run can only tie if its lowest gram occurs twice: it is `periodic`.
+    Further copies of a piece within a batch are counted with the first, and have a null `piece`.
     """
     for batch in sliced(batches, "data"):
         data, offsets = flat_bytes(batch["data"])
@@ -206,19 +210,32 @@ def _cut_runs(batches: Batches, depth: int, gram: int) -> Batches:
         periodic = np.searchsorted(leaving, stops - 1) > np.searchsorted(leaving, starts)
         view, ends = memoryview(data), (stops + depth - 1).tolist()
         digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends)]
-        piece = [bucket[starts].view(np.int64), np.array(digests, np.uint64).view(np.int64)]
+        names = np.array([bucket[starts], np.array(digests, np.uint64)]).view(np.int64)
+
+        copies = _counted_with_first(names, batch["copies"].to_numpy()[text])
+        row = np.flatnonzero((copies > 0) | changes(copies > 0) | changes(text))
+        base, is_copy = offsets[text[row]], pa.array(copies[row] == 0)
         yield pa.record_batch(
             {
-                "key": batch["key"].take(text),
-                "start": starts - offsets[text],
-                "stop": stops - offsets[text],
-                "piece": pa.StructArray.from_arrays(piece, ["id", "content"]),
-                "copies": batch["copies"].take(text),
-                "periodic": periodic,
+                "key": batch["key"].take(text[row]),
+                "start": starts[row] - base,
+                "stop": np.maximum.reduceat(stops, row) - base,
+                "piece": pa.StructArray.from_arrays(names[:, row], ["id", "content"], mask=is_copy),
+                "copies": copies[row],
+                "periodic": periodic[row],
             }
         )
 
 
+def _counted_with_first(names: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """For the first of equal columns of `names` the sum of their `copies`, and 0 for the rest."""
+    order = np.lexsort(names)
+    firsts = np.flatnonzero(changes(names[0, order]) | changes(names[1, order]))
+    counted = np.zeros_like(copies)
+    counted[order[firsts]] = np.add.reduceat(copies[order], firsts)
+    return counted
+
+
 def _sort_buckets(buckets: pa.RecordBatch, depth: int) -> Batches:
     """Sort the suffixes of a block of buckets at a time; return each piece's tied ones."""
     for block in sliced_groups(buckets, "bucket", "data"):

@@ -90,10 +90,11 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     Other rows may remain, so this only saves work ahead of a real join.
     """
     hashes = wanted.selectExpr(f"{_hash(keys)} AS wanted_hash")
-    if hashes.selectExpr("approx_count_distinct(wanted_hash, 0.1)").first()[0] > _BROADCAST_KEYS:
+    size, distinct = hashes.agg(F.count("*"), F.approx_count_distinct("wanted_hash", 0.1)).first()
+    if distinct > _BROADCAST_KEYS:
         return rows
-    is_wanted = F.expr(f"{_hash(keys)} = wanted_hash")
-    return rows.join(F.broadcast(hashes.distinct()), is_wanted, "left_semi")
+    hashes = F.broadcast(hashes.distinct() if size > _BROADCAST_KEYS else hashes)
+    return rows.join(hashes, F.expr(f"{_hash(keys)} = wanted_hash"), "left_semi")
 
 
 class Salting:

@@ -171,6 +171,15 @@ def test_scratch_goes_to_the_configured_folder(spark):
     assert scratch_folder(spark, "trial").path.startswith(configured)
 
 
+def test_without_a_setting_scratch_goes_to_the_warehouse(spark, tmp_path, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": str(tmp_path)}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    folder = scratch_folder(spark, "trial").parent
+    assert chosen == [folder.path] and folder.parent.path == str(tmp_path) and folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     settings = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 
 from cartcast.errors import PublishError
+from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.sql import columns
 from cartcast.operators.serving_changes import as_stored, stale_keys
+from cartcast.operators.skew import Salting, in_tasks
 from cartcast.operators.snapshots import accepted_rows, last_line_per_pair, latest_run
 from cartcast.schemas import DECIMAL_COLUMNS, PAIR, SERVING_PREDICTIONS
 from cartcast.sources.sinks import KeyedTable, Verifier
@@ -88,9 +90,16 @@ def _checked(predictions: DataFrame, may_be_empty: bool) -> tuple[DataFrame, Ver
     return as_stored(predictions).observe(incoming, *counts), verify, incoming
 
 
-def latest_predictions(snapshots: DataFrame) -> DataFrame:
-    """What the newest snapshot would have served: its last accepted row for each pair."""
-    return last_line_per_pair(accepted_rows(latest_run(snapshots)))
+def latest_predictions(snapshots: DataFrame, joined_rows: int = 0) -> DataFrame:
+    """What the newest snapshot would have served: its last accepted row for each pair.
+
+    The result is partitioned by pair, into tasks with room for a join with `joined_rows` others.
+    """
+    run = latest_run(snapshots)
+    row_count = run.count() + joined_rows
+    by_pair = Salting(run.where(HAS_IDS), PAIR)
+    latest = by_pair.per_key(accepted_rows(run), row_count, last_line_per_pair)
+    return in_tasks(latest, PAIR, row_count) if by_pair else latest
 
 
 def serve_latest_snapshot(tables: Tables, output: Location) -> Replacement:

@@ -11,7 +11,7 @@ from cartcast.model import APPROVED, ModelVersion
 from cartcast.operators.events import IS_PURCHASE
 from cartcast.operators.ordered import running_totals
 from cartcast.operators.scoring import DEFAULT_LIST_LENGTH, with_score_per_version
-from cartcast.operators.skew import Salting, narrow_to, top_k
+from cartcast.operators.skew import Salting, in_tasks, narrow_to, top_k
 from cartcast.operators.snapshots import accepted_rows, dated_runs, last_line_per_pair
 from cartcast.schemas import FEATURES, PAIR
 from cartcast.sources.scratch import materialize, materialize_measured
@@ -160,16 +160,29 @@ def hit_rates(snapshots: DataFrame, events: DataFrame, n: int = DEFAULT_LIST_LEN
     buyers = purchases.groupBy("user_id").agg(*columns(user_bought_at="max(pair_bought_at)"))
     user_run = ["user_id", "snapshot_file"]
     rows = narrow_to(accepted_rows(snapshots).where(WELL_NAMED), purchases, "user_id")
-    by_user = Salting(snapshots, ["user_id"])
-    rows = by_user.join(rows, buyers.hint("merge"), ["line_no"], "left_semi")
-    candidates = last_line_per_pair(rows).selectExpr(
-        "snapshot_file",
-        *PAIR,
-        "stack(2, true, recommendation_score, false, popularity_score) AS (by_model, merit)",
+    row_count = snapshots.count() + purchases.count()
+    identified = snapshots.where(HAS_IDS)
+    by_user = Salting(identified, ["user_id"])
+    # Buyers are distinct. A semi join would be moved ahead of the shuffle that sizes its tasks.
+    rows = by_user.join(
+        rows, buyers.select("user_id").hint("merge"), ["line_no"], row_count=row_count
     )
-    listed = top_k(candidates, [*user_run, "by_model"], "merit DESC, product_id", n)
+
+    def both_lists(lines: DataFrame) -> DataFrame:
+        candidates = last_line_per_pair(lines).selectExpr(
+            "snapshot_file",
+            *PAIR,
+            "stack(2, true, recommendation_score, false, popularity_score) AS (by_model, merit)",
+        )
+        return top_k(candidates, [*user_run, "by_model"], "merit DESC, product_id", n)
+
+    if by_user:
+        listed = Salting(identified, user_run).per_key(rows, row_count, both_lists)
+    else:
+        listed = both_lists(rows)
     hits = (
-        listed.join(purchases, list(PAIR), "left")
+        in_tasks(listed, PAIR, row_count)
+        .join(in_tasks(purchases, PAIR, row_count), list(PAIR), "left")
         .groupBy("snapshot_file", "user_id")
         .agg(
             *columns(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cartcast.functions.sql import columns, once
 from cartcast.operators.features import FeatureGrid
+from cartcast.operators.skew import in_tasks
 from cartcast.schemas import DECIMAL_COLUMNS, PAIR, PREDICTIONS, PRODUCT_FEATURES, STORED_DECIMAL
 
 # Half a unit of the last stored place is lost in storing; a whole unit is a real change.
@@ -49,7 +50,8 @@ def change_set(serving: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def stale_keys(serving: DataFrame, predictions: DataFrame) -> DataFrame:
     """The stored keys that `predictions` no longer has."""
-    current = predictions.select(*PAIR).hint("merge")
+    row_count = serving.count() + predictions.count()
+    current = in_tasks(predictions.select(*PAIR), PAIR, row_count).hint("merge")
     return serving.select(*PAIR).join(current, list(PAIR), "left_anti")
 
 

@@ -10,7 +10,7 @@ from cartcast.functions.sql import columns, finite_or_null, once
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import first_seen
 from cartcast.operators.ordered import running_totals, with_previous
-from cartcast.operators.skew import colocate, largest_group, top_k
+from cartcast.operators.skew import Salting, top_k
 from cartcast.schemas import PAIR, PREDICTIONS
 from cartcast.sources.scratch import materialize_measured, scratch_table
 
@@ -136,21 +136,25 @@ def diff_with_previous(snapshots: DataFrame) -> DataFrame:
     )
     rows = (
         snapshots.join(runs, "snapshot_file")
-        .select("run_no", *PREDICTIONS)
+        .select("run_no", "line_no", *PREDICTIONS)
         .fillna(False, ["is_cold_start"])
     )
-    # A row is the current side of its own run's comparison and the previous side of the next.
-    sides = colocate(rows, PAIR, largest_group(snapshots, PAIR)).selectExpr(
-        *PREDICTIONS, "stack(2, run_no, 1, run_no + 1, 0) AS (compared_run, is_current)"
-    )
-    per_content = (
-        sides.where(f"compared_run BETWEEN 2 AND {measured['rows']}")
-        .groupBy("compared_run", *PREDICTIONS)
-        .agg(*columns(now="sum(is_current)", before="sum(1 - is_current)"))
-    )
-    per_pair = per_content.groupBy("compared_run", *PAIR).agg(
-        *columns(now="sum(now)", before="sum(before)", common="sum(least(now, before))")
-    )
+
+    def compare_pairs(lines: DataFrame) -> DataFrame:
+        # A row is the current side of its own run's comparison and the previous side of the next.
+        sides = lines.selectExpr(
+            *PREDICTIONS, "stack(2, run_no, 1, run_no + 1, 0) AS (compared_run, is_current)"
+        )
+        per_content = (
+            sides.where(f"compared_run BETWEEN 2 AND {measured['rows']}")
+            .groupBy("compared_run", *PREDICTIONS)
+            .agg(*columns(now="sum(is_current)", before="sum(1 - is_current)"))
+        )
+        return per_content.groupBy("compared_run", *PAIR).agg(
+            *columns(now="sum(now)", before="sum(before)", common="sum(least(now, before))")
+        )
+
+    per_pair = Salting(snapshots, PAIR).per_key(rows, snapshots.count(), compare_pairs)
     has_changed = """user_id IS NOT NULL AND product_id IS NOT NULL
                      AND least(now, before) > 0 AND greatest(now, before) > common"""
     per_run = per_pair.groupBy(*columns(run_no="compared_run")).agg(

@@ -51,7 +51,7 @@ def snapshot_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """What serving the newest snapshot would insert, update and delete. Writes nothing."""
     tables = Tables(spark, data_dir)
-    newest = latest_predictions(tables.prediction_snapshots)
+    newest = latest_predictions(tables.prediction_snapshots, tables.serving_predictions.count())
     return serving_changes.change_set(tables.serving_predictions, newest)
 
 

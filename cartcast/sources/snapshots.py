@@ -15,6 +15,7 @@ from cartcast.functions.snapshot_names import (
     require_well_named,
 )
 from cartcast.functions.sql import columns
+from cartcast.operators.skew import task_count
 from cartcast.schemas import PREDICTION_SNAPSHOTS, PREDICTIONS, Schema, ddl
 from cartcast.sources.csv_files import FINISHED_MARK, header_of, read_csv, write_csv
 from cartcast.sources.formats import from_records, require_present
@@ -112,11 +113,14 @@ class SnapshotArchive:
     def publish(self, snapshots: DataFrame) -> None:
         """Add the well-named runs that the archive lacks, with all their rows.
 
-        One Spark job writes them all out of sight; then each is renamed into place.
+        One Spark job writes them all out of sight; then each is renamed into place. A task sorts
+        the rows it writes by run, so many rows are first cut into even ranges of lines.
         """
         archived = [{"snapshot_file": name} for name in self.runs()]
         archived = from_records(self.folder.spark, archived, {"snapshot_file": "string"})
         fresh = snapshots.join(archived, "snapshot_file", "left_anti").where(WELL_NAMED)
+        if (tasks := task_count(self.folder.spark, fresh.count())) > 1:
+            fresh = fresh.repartitionByRange(tasks, "snapshot_file", "line_no")
         staging = self.folder.staging_area()
         fresh.write.partitionBy("snapshot_file").parquet(staging.path)
         for run in staging.children():

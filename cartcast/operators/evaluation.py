@@ -54,9 +54,13 @@ def with_precision_and_recall(counts: DataFrame) -> DataFrame:
 
 
 def labelled_predictions(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The accepted snapshot rows whose pair was observed, with its `purchased` label."""
+    """The accepted snapshot rows whose pair was observed, with its `purchased` label.
+
+    Tasks are sized by the snapshots alone, since counting `pairs` would compute them twice.
+    """
     rows, labels = accepted_rows(snapshots), pairs.select(*PAIR, "purchased").hint("merge")
-    return Salting(snapshots, PAIR).join(rows, labels, ["snapshot_file", "line_no"])
+    by_pair = Salting(snapshots, PAIR)
+    return by_pair.join(rows, labels, ["snapshot_file", "line_no"], row_count=snapshots.count())
 
 
 def snapshot_outcomes(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:

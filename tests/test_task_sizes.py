@@ -55,6 +55,13 @@ def test_the_backtest_ranks_and_joins_in_tasks_sized_by_rows(tables, either_plan
     assert stage_tasks(tables, "recommendation_hit_rate")[1] >= len(RUNS) * len(PAIRS) / TASK_ROWS
 
 
+@pytest.mark.parametrize(
+    ("name", "runs"), [("snapshot_performance", len(RUNS)), ("evaluation_frame", 1)]
+)
+def test_predictions_meet_their_labels_in_tasks_sized_by_rows(tables, either_plan, name, runs):
+    assert stage_tasks(tables, name)[0] >= runs * len(PAIRS) / TASK_ROWS
+
+
 def test_runs_are_archived_in_tasks_sized_by_rows(tables):
     assert stage_tasks(tables, "publish_snapshots")[0] >= len(RUNS) * len(PAIRS) / TASK_ROWS
 

@@ -2,16 +2,18 @@ import os
 import random
 from functools import cache
 from itertools import accumulate
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 import sentencepiece
+import zstandard
 
 from cartcast.errors import ModelError
 from cartcast.llm.corpus import PIECE_MODEL_FILE, load_piece_model
 from cartcast.llm.piece_model import BYTE, NORMAL, PieceModel
-from cartcast.llm.tokenizer import FREQUENT_WORDS, decode, encode
+from cartcast.llm.tokenizer import FREQUENT_WORDS, _assemble, _list_rare_words, decode, encode
 from cartcast.llm.word_cuts import WordCutter
 from tests.llm.support import CLASHING_NAMES, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -57,6 +59,31 @@ def test_no_token_of_the_sentencepiece_library_spans_a_cut(model, library):
         assert cuts <= token_ends and len(cuts) > len(text.split())
 
 
+@pytest.mark.parametrize("step", ["listing rare words", "assembling"])
+def test_a_task_holds_the_words_of_little_text_however_well_it_compresses(model, step):
+    text, rows = b" ".join([b"the"] * 10_000), 150
+    cutter, held = WordCutter(model), []
+
+    def cut(texts: pa.Array):
+        held.append(pc.sum(pc.binary_length(texts)).as_py())
+        return cutter(texts)
+
+    known = pa.table({"word": [" a"], "ids": pa.array([[5]], pa.list_(pa.int32()))})
+    frequent = SimpleNamespace(value=known)
+    if step == "assembling":
+        row = {"key": 0, "place": 0, "size": len(text), "text": zstandard.compress(text)}
+        rare = pa.array([[(" the", [7])]] * rows, pa.list_(pa.struct(known.schema)))
+        batch = pa.RecordBatch.from_pylist([row] * rows).append_column("rare", rare)
+        result = pa.Table.from_batches(_assemble([batch], cut, frequent, spell=None))
+        assert result["token_ids"].to_pylist() == [[7] * 10_000] * rows
+    else:
+        batch = pa.record_batch({"key": range(rows), "text": [text] * rows})
+        result = pa.Table.from_batches(_list_rare_words([batch], cut, frequent))
+        assert result["word"].unique().to_pylist() == [" the"]
+        assert result["key"].unique().to_pylist() == list(range(rows))
+    assert sum(held) == rows * len(text) and max(held) <= (1 << 20) + len(text)
+
+
 def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
     # The vocabulary is made up for the test.
     pick = random.Random(0)

@@ -19,6 +19,7 @@ from cartcast.sources.formats import read_parquet, require_present
 from cartcast.sources.registry import ModelRegistry, served_model
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.snapshots import load_runs, published_runs
+from cartcast.sources.splits import split_by_rows
 from cartcast.sources.storage import Location
 
 
@@ -67,6 +68,14 @@ class Tables:
         source, schema = self.location(name), INPUT_TABLES[name]
         return read_csv([source], schema) if _is_csv(source) else read_parquet(source, schema)
 
+    def _read_predictions(self, name: str) -> DataFrame:
+        source, schema = self.location(name), INPUT_TABLES[name]
+        if _is_csv(source):
+            return self._read(name)
+        return split_by_rows(
+            [source], lambda spark: read_parquet(Location(spark, source.path), schema)
+        )
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files, present and future, as a stream."""
         source, schema = self.location(name), INPUT_TABLES[name]
@@ -124,7 +133,7 @@ class Tables:
         source = self.location("prediction_snapshots")
         if runs := [source] if _is_csv(source) else published_runs(source):
             return load_runs(runs).drop("run_hash").withColumnRenamed("row_no", "line_no")
-        return self._read("prediction_snapshots")
+        return self._read_predictions("prediction_snapshots")
 
     @cached_property
     def serving_predictions(self) -> DataFrame:

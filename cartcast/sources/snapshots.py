@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.errors import InvalidDataError
@@ -20,6 +20,7 @@ from cartcast.schemas import PREDICTION_SNAPSHOTS, PREDICTIONS, Schema, ddl
 from cartcast.sources.csv_files import FINISHED_MARK, header_of, read_csv, write_csv
 from cartcast.sources.formats import from_records, require_present
 from cartcast.sources.scratch import scratch_table
+from cartcast.sources.splits import split_by_rows
 from cartcast.sources.storage import Location
 
 LOADED_RUNS: Schema = {
@@ -133,6 +134,10 @@ class SnapshotArchive:
             if name:
                 raise InvalidDataError(f"{name} is not in the archive {self.folder}")
             return from_records(self.folder.spark, [], PREDICTION_SNAPSHOTS)
-        reader = self.folder.spark.read.schema(ddl(PREDICTION_SNAPSHOTS))
-        rows = reader.option("basePath", self.folder.path).parquet(source.path)
-        return rows.selectExpr(*PREDICTION_SNAPSHOTS)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            reader = spark.read.schema(ddl(PREDICTION_SNAPSHOTS))
+            rows = reader.option("basePath", self.folder.path).parquet(source.path)
+            return rows.selectExpr(*PREDICTION_SNAPSHOTS)
+
+        return split_by_rows([source], scan)

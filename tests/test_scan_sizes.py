@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.plans import snapshots
+from cartcast.sources.snapshots import SnapshotArchive
 from cartcast.sources.tables import Tables
 from tests.support import assert_same_rows, write_table
 
@@ -62,3 +63,11 @@ def test_a_scan_is_sized_in_a_session_that_holds_settings_of_the_cluster(spark,
     session.conf.set("spark.executor.memory", "3g")
     session.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
     assert most_rows_in_a_task(Tables(session, tables.folder).prediction_snapshots) <= 3 * TASK_ROWS
+
+
+def test_the_archive_is_read_in_tasks_sized_by_rows(tables, output):
+    archive = SnapshotArchive(output)
+    archive.publish(tables.prediction_snapshots)
+    assert most_rows_in_a_task(archive.read()) <= 3 * TASK_ROWS
+    assert_same_rows(archive.read(), LINES)
+    assert_same_rows(archive.read(RUNS[0]), LINES[: len(PAIRS)])

@@ -6,7 +6,7 @@ reader sees the table as it was before a write or as it is after it.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.errors import InvalidDataError
@@ -15,6 +15,7 @@ from cartcast.schemas import Schema, ddl
 from cartcast.session import parallelism
 from cartcast.sources.formats import from_records
 from cartcast.sources.scratch import scratch_folder
+from cartcast.sources.splits import split_by_rows
 from cartcast.sources.storage import Location
 
 Verifier = Callable[[DataFrame], None]
@@ -160,9 +161,14 @@ class KeyedTable:
             folders = [bucket for bucket in buckets if slots is None or _holds_any(bucket, slots)]
         if not folders:
             return from_records(self.folder.spark, [], {**self.schema, "folder": "string"})
-        reader = self.folder.spark.read.schema(ddl(self.schema))
         name = f"split_part(_metadata.file_path, '/', {-3 if self._slot else -2}) AS folder"
-        return reader.parquet(*(folder.path for folder in folders)).selectExpr("*", name)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            reader = spark.read.schema(ddl(self.schema))
+            return reader.parquet(*(folder.path for folder in folders)).selectExpr("*", name)
+
+        # Buckets are read for a few keys in every micro-batch, which is not worth a count.
+        return scan(self.folder.spark) if self._slot else split_by_rows(folders, scan)
 
     def _write(
         self, rows: DataFrame, version: int, kind: str, verify: Verifier | None = None

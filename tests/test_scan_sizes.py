@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.jobs.serving_table import Replacement, ServingTable
 from cartcast.plans import snapshots
 from cartcast.sources.snapshots import SnapshotArchive
 from cartcast.sources.tables import Tables
@@ -71,3 +72,14 @@ def test_the_archive_is_read_in_tasks_sized_by_rows(tables, output):
     assert most_rows_in_a_task(archive.read()) <= 3 * TASK_ROWS
     assert_same_rows(archive.read(), LINES)
     assert_same_rows(archive.read(RUNS[0]), LINES[: len(PAIRS)])
+
+
+def test_the_stored_serving_table_is_read_in_tasks_sized_by_rows(tables, output):
+    serving = ServingTable(output)
+    serving.start_from(tables)
+    newest = tables.prediction_snapshots.where(F.col("snapshot_file") == RUNS[1])
+    in_even_files = newest.repartitionByRange(len(PAIRS) // TASK_ROWS, "line_no")
+    assert serving.replace(in_even_files) == Replacement(len(PAIRS), rows_deleted=1)
+    stored = serving.read()
+    assert most_rows_in_a_task(stored) <= 3 * TASK_ROWS
+    assert_same_rows(stored.select("user_id", "product_id"), PAIRS)

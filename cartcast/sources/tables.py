@@ -139,7 +139,7 @@ class Tables:
     def serving_predictions(self) -> DataFrame:
         """Also reads the serving table that scoring keeps."""
         table = KeyedTable(self.location("serving_predictions"), SERVING_PREDICTIONS, PAIR)
-        return table.read() if table.version >= 0 else self._read("serving_predictions")
+        return table.read() if table.version >= 0 else self._read_predictions("serving_predictions")
 
     @cached_property
     def api_requests(self) -> DataFrame:

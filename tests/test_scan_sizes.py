@@ -83,3 +83,10 @@ def test_the_stored_serving_table_is_read_in_tasks_sized_by_rows(tables, output)
     stored = serving.read()
     assert most_rows_in_a_task(stored) <= 3 * TASK_ROWS
     assert_same_rows(stored.select("user_id", "product_id"), PAIRS)
+
+
+def test_served_predictions_are_read_in_tasks_sized_by_rows(spark, tables):
+    assert most_rows_in_a_task(tables.serving_predictions) <= 3 * TASK_ROWS
+    expected = [(*STALE, "delete", 0.5, None), (*PAIRS[0], "insert", None, 0.5)]
+    expected += [(*pair, "unchanged", 0.5, 0.5) for pair in PAIRS[1:]]
+    assert_same_rows(snapshots.serving_change_set(spark, tables.folder), expected)

@@ -5,11 +5,14 @@ from datetime import UTC, datetime
 from functools import cache
 from typing import Any
 
+from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.snapshot_names import new_run_id
 from cartcast.jobs.monitor import monitor_snapshots
 from cartcast.jobs.predict import batch_predict
 from cartcast.jobs.train import train_model
+from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import all_pairs
+from cartcast.operators.features import shared_features
 from cartcast.schemas import Schema
 from cartcast.sources.scratch import materialize
 from cartcast.sources.storage import Location
@@ -50,9 +53,11 @@ def run_cycle(
 
     @cache
     def shared() -> dict[str, Any]:
-        """What all three jobs are given. The events are counted once, when first needed."""
-        pairs = materialize(all_pairs(tables.shop_events))
-        return {"strict": strict, "run_id": done["run_id"], "pairs": pairs}
+        """What all three jobs are given. Pairs and features are built once, when first needed."""
+        pairs, features = materialize(all_pairs(tables.shop_events)), None
+        if monitoring:
+            features = shared_features(pairs.where(HAS_IDS), Catalog(tables.products))
+        return {"strict": strict, "run_id": done["run_id"], "pairs": pairs, "features": features}
 
     def predict() -> dict[str, Any]:
         run = batch_predict(tables, output, **shared())
@@ -69,6 +74,7 @@ def run_cycle(
             output,
             snapshot.name,
             monitored_at=datetime.fromisoformat(done["monitored_at"]),
+            row_count=done["prediction_rows"],
             **shared(),
         )
         return verdicts.drop("feature_drift").first().asDict()

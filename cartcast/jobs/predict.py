@@ -56,6 +56,7 @@ def batch_predict(
     strict: bool = False,
     run_id: str | None = None,
     pairs: DataFrame | None = None,
+    features: DataFrame | None = None,
 ) -> PredictionRun:
     """Write a new snapshot to `snapshots/` and make it the serving table.
 
@@ -81,7 +82,8 @@ def batch_predict(
     quarantine, staging = Quarantine(output, run_id, strict), snapshot.parent.staging_area()
 
     def score() -> None:
-        write_snapshot(with_score(FeatureGrid(observed, catalog).rows(), served.model), staging)
+        grid = FeatureGrid(observed if features is None else features, catalog)
+        write_snapshot(with_score(grid.rows(), served.model), staging)
 
     def count_stale_rows() -> int:
         serving.start_from(tables)

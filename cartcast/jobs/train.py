@@ -10,6 +10,7 @@ from cartcast.concurrency import concurrently
 from cartcast.errors import ModelError
 from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.snapshot_names import new_run_id
+from cartcast.functions.sql import columns
 from cartcast.jobs.quarantine import Quarantine
 from cartcast.model import APPROVED, PENDING_APPROVAL, ModelVersion, PurchaseModel
 from cartcast.operators.catalog import Catalog
@@ -38,6 +39,7 @@ def train_model(
     strict: bool = False,
     run_id: str | None = None,
     pairs: DataFrame | None = None,
+    features: DataFrame | None = None,
 ) -> TrainingRun:
     """Add a version to the registry in `models/`; earlier ones stay.
 
@@ -60,11 +62,12 @@ def train_model(
     pairs = materialize(all_pairs(events)) if pairs is None else pairs
     quarantine = Quarantine(output, run_id, strict)
     quarantine.set_aside("malformed_event_lines", tables.malformed_event_lines)
+    training = training_rows(pairs.where(HAS_IDS) if features is None else features, catalog)
     _, pair_count, (model, metrics) = concurrently(
         tables.spark,
         lambda: quarantine.set_aside("rejected_pairs", rejected_pairs(pairs, catalog)),
         pairs.count,
-        lambda: _fit_and_evaluate(training_rows(pairs.where(HAS_IDS), catalog)),
+        lambda: _fit_and_evaluate(training, is_materialized=features is not None),
     )
     metrics |= {"rejected_rows": pair_count - metrics["validated_rows"], "run_id": run_id}
 
@@ -76,10 +79,14 @@ def train_model(
     return TrainingRun(registry.load(number), metrics)
 
 
-def _fit_and_evaluate(training: DataFrame) -> tuple[PurchaseModel, dict[str, Any]]:
-    rows, sizes = materialize_measured(
-        training, validated_rows="count(*)", positive_labels="count_if(purchased = 1)"
-    )
+def _fit_and_evaluate(
+    rows: DataFrame, is_materialized: bool
+) -> tuple[PurchaseModel, dict[str, Any]]:
+    counts = {"validated_rows": "count(*)", "positive_labels": "count_if(purchased = 1)"}
+    if is_materialized:
+        sizes = rows.agg(*columns(**counts)).first().asDict()
+    else:
+        rows, sizes = materialize_measured(rows, **counts)
     if not 2 <= sizes["positive_labels"] <= sizes["validated_rows"] - 2:
         raise ModelError("training needs at least two purchased and two unpurchased pairs")
     sides = stratified_split(rows)

@@ -53,19 +53,25 @@ def with_precision_and_recall(counts: DataFrame) -> DataFrame:
     )
 
 
-def labelled_predictions(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+def labelled_predictions(
+    snapshots: DataFrame, pairs: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """The accepted snapshot rows whose pair was observed, with its `purchased` label.
 
     Tasks are sized by the snapshots alone, since counting `pairs` would compute them twice.
+    The snapshots are counted too, unless the caller knows their `row_count` or a bound on it.
     """
     rows, labels = accepted_rows(snapshots), pairs.select(*PAIR, "purchased").hint("merge")
     by_pair = Salting(snapshots, PAIR)
-    return by_pair.join(rows, labels, ["snapshot_file", "line_no"], row_count=snapshots.count())
+    row_count = snapshots.count() if row_count is None else row_count
+    return by_pair.join(rows, labels, ["snapshot_file", "line_no"], row_count=row_count)
 
 
-def snapshot_outcomes(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+def snapshot_outcomes(
+    snapshots: DataFrame, pairs: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """The `outcome_counts` of each snapshot that has a labelled row."""
-    labelled = labelled_predictions(snapshots, pairs)
+    labelled = labelled_predictions(snapshots, pairs, row_count)
     return labelled.groupBy("snapshot_file").agg(*columns(**outcome_counts()))
 
 

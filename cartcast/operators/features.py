@@ -13,7 +13,7 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.skew import max_group_rows
 from cartcast.schemas import FEATURES, PAIR, PRODUCT_FEATURES
 from cartcast.session import parallelism
-from cartcast.sources.scratch import materialize_measured
+from cartcast.sources.scratch import materialize, materialize_measured
 
 AFFINITY_MATCH = "if(category = top_affinity_category, 1, 0) AS user_affinity_match"
 
@@ -26,7 +26,11 @@ def pair_features(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     A product that the catalog lacks neither votes for the user's favourite nor matches it. Such
     a pair has its product as `unlisted_id`, which gives it a window of its own and a null
     favourite. So no window is ever larger than the catalog, whatever ids a user sends.
+
+    Pairs that have their features already, as `shared_features` do, stay as they are.
     """
+    if "user_affinity_match" in pairs.columns:
+        return pairs
     per_user = "PARTITION BY user_id, unlisted_id"
     votes = f"sum(if(category IS NULL, 0, interactions)) OVER ({per_user}, category)"
     favourite = leading_category("votes", f"OVER ({per_user})")
@@ -40,6 +44,11 @@ def pair_features(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def shared_features(pairs: DataFrame, catalog: Catalog) -> DataFrame:
+    """`pair_features` computed once, for `training_rows` and `FeatureGrid` to take as pairs."""
+    return materialize(pair_features(pairs, catalog).drop("category", "unlisted_id"))
+
+
 def training_rows(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Features and the `purchased` label of every observed pair with a valid product."""
     return pair_features(pairs, catalog).where("is_valid").select(*PAIR, *FEATURES, "purchased")

@@ -9,6 +9,7 @@ from cartcast.errors import ModelError
 from cartcast.functions.sql import array, number, struct
 from cartcast.model import FeatureWeight, PurchaseModel
 from cartcast.schemas import FEATURES
+from cartcast.sources.scratch import materialize
 
 MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-10
@@ -46,11 +47,9 @@ def fit_model(rows: DataFrame, l2: float = 1.0) -> PurchaseModel:
         raise ModelError("fitting needs both purchased and unpurchased pairs")
 
     scaled = array(f"({s.feature} - {number(s.mean)}) / {number(s.std)}" for s in scaler)
-    examples = (
-        rows.groupBy(*FEATURES, "purchased")
-        .count()
-        .withColumn("features", array_to_vector(F.expr(scaled)))
-    )
+    # The estimator plans its input four times, and would count the rows anew for each.
+    merged = materialize(rows.groupBy(*FEATURES, "purchased").count())
+    examples = merged.withColumn("features", array_to_vector(F.expr(scaled)))
     # Spark minimises the mean loss, so the penalty is divided by the number of rows as well.
     fitted = LogisticRegression(
         labelCol="purchased",

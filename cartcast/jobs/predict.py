@@ -73,7 +73,7 @@ def batch_predict(
         replacement = serving.replace(read_snapshot(snapshot))
         return PredictionRun(snapshot, served.model_version, replacement)
 
-    events, catalog = tables.shop_events, Catalog(tables.products)
+    events, catalog = tables.shop_events, Catalog(tables.products).materialized()
     observed, _ = concurrently(
         tables.spark,
         lambda: materialize(observed_pairs(events)) if pairs is None else pairs.where(HAS_IDS),
@@ -85,9 +85,10 @@ def batch_predict(
         grid = FeatureGrid(observed if features is None else features, catalog)
         write_snapshot(with_score(grid.rows(), served.model), staging)
 
-    def count_stale_rows() -> int:
+    def prepare_serving() -> tuple[FullGrid, int]:
         serving.start_from(tables)
-        return count_outside_grid(serving.read(), observed, catalog.valid)
+        expected = FullGrid(observed, catalog)
+        return expected, count_outside_grid(serving.read(), expected.users, catalog.valid)
 
     def set_aside() -> None:
         invalid = check_products(tables.products).where("NOT is_valid")
@@ -95,15 +96,13 @@ def batch_predict(
         quarantine.set_aside("unusable_events", events.where(broken(HAS_IDS)))
         quarantine.set_aside("malformed_event_lines", tables.malformed_event_lines)
 
-    expected, stale_rows, *_ = concurrently(
-        tables.spark, lambda: FullGrid(observed, catalog), count_stale_rows, score, set_aside
+    (expected, stale_rows), *_ = concurrently(tables.spark, prepare_serving, score, set_aside)
+    replacement = serving.replace(
+        read_snapshot(staging),
+        stale_rows,
+        before_publishing=lambda _: staging.move_to(snapshot),
+        covering=expected,
     )
-
-    def publish_if_covered(stored: DataFrame) -> None:
-        expected.require_covered(stored)
-        staging.move_to(snapshot)
-
-    replacement = serving.replace(read_snapshot(staging), stale_rows, publish_if_covered)
     return PredictionRun(snapshot, served.model_version, replacement)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from cartcast.errors import PublishError
 from cartcast.functions.rules import HAS_IDS
 from cartcast.functions.sql import columns
+from cartcast.operators.coverage import FullGrid
 from cartcast.operators.serving_changes import as_stored, stale_keys
 from cartcast.operators.skew import Salting, in_tasks
 from cartcast.operators.snapshots import accepted_rows, last_line_per_pair, latest_run
@@ -44,14 +45,16 @@ class ServingTable:
         predictions: DataFrame,
         stale_rows: int | None = None,
         before_publishing: Verifier | None = None,
+        covering: FullGrid | None = None,
     ) -> Replacement:
         """Upsert `predictions`, one per key, and delete all other keys, in one atomic step.
 
         The keys to delete are counted for the report, unless the caller knows their number.
+        Given `covering`, the pass that counts the stored rows also checks that they are that grid.
         `before_publishing` is given the rows as stored, and may still call the step off.
         """
         before = self.read()
-        rows, verify_count, incoming = _checked(predictions, may_be_empty=False)
+        rows, verify_count, incoming = _checked(predictions, may_be_empty=False, covering=covering)
 
         def verify(written: DataFrame) -> None:
             verify_count(written)
@@ -72,7 +75,9 @@ class ServingTable:
         return incoming.get["rows"]
 
 
-def _checked(predictions: DataFrame, may_be_empty: bool) -> tuple[DataFrame, Verifier, Observation]:
+def _checked(
+    predictions: DataFrame, may_be_empty: bool, covering: FullGrid | None = None
+) -> tuple[DataFrame, Verifier, Observation]:
     """The rows to store, counted as they are written, and the check of what was stored."""
     incoming = Observation()
     overflowed = " OR ".join(f"{name} IS NULL" for name in DECIMAL_COLUMNS)
@@ -84,7 +89,8 @@ def _checked(predictions: DataFrame, may_be_empty: bool) -> tuple[DataFrame, Ver
             raise PublishError(f"{too_large} predictions hold a number too large to store")
         if not rows and not may_be_empty:
             raise PublishError("refusing to replace the serving table with no predictions")
-        if (stored := written.count()) != rows:
+        stored = covering.require_covered(written) if covering else written.count()
+        if stored != rows:
             raise PublishError(f"stored {stored} rows for {rows} incoming keys")
 
     return as_stored(predictions).observe(incoming, *counts), verify, incoming

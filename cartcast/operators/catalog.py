@@ -1,5 +1,6 @@
 """The product catalog: which products the model may use, and which are most popular."""
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,6 +13,7 @@ from cartcast.functions.statistics import Quantile
 from cartcast.operators.ordered import running_totals
 from cartcast.operators.quantiles import aggregate_with_quantiles
 from cartcast.schemas import PRODUCTS, STORED_DECIMAL
+from cartcast.sources.scratch import materialize
 
 _BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_BYTES = "64 + octet_length(product_id) + coalesce(octet_length(category), 0)"
@@ -29,6 +31,13 @@ class Catalog:
         self.products = distinct.selectExpr("*", f"{passes(PRODUCT_RULES)} IS TRUE AS is_valid")
         self.valid = distinct.where(passes(PRODUCT_RULES))
 
+    def materialized(self) -> "Catalog":
+        """The same catalog with its rows collapsed only once, for a job with many uses for it."""
+        stored = copy(self)
+        stored.products = materialize(self.products)
+        stored.valid = stored.products.where("is_valid").drop("is_valid")
+        return stored
+
     @cached_property
     def _size(self) -> Row:
         unstorable = f"{passes(PRODUCT_RULES)} AND try_cast(price AS {STORED_DECIMAL}) IS NULL"

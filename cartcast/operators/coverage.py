@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cartcast.errors import InvalidDataError, PublishError
 from cartcast.functions.sql import columns, struct
 from cartcast.operators.catalog import Catalog
+from cartcast.sources.scratch import materialize_measured
 
 
 def _census(ids: str) -> str:
@@ -13,17 +14,21 @@ def _census(ids: str) -> str:
 
 
 class FullGrid:
-    """The users of the observed `pairs` times the valid products. Fails if there are none."""
+    """The `users` of the observed `pairs` times the valid products. Fails if there are none."""
 
     def __init__(self, pairs: DataFrame, catalog: Catalog) -> None:
-        users = pairs.select("user_id").distinct().selectExpr(_census("user_id"))
-        products = catalog.valid.selectExpr(_census("product_id"))
-        self._users, self._products = users.withColumn("products", products.scalar()).first()
+        users = pairs.select("user_id").distinct()
+        self.users, measured = materialize_measured(users, census=_census("user_id"))
+        self._users = measured["census"]
+        self._products = catalog.valid.selectExpr(_census("product_id")).first()[0]
         if not self._users.n * self._products.n:
             raise InvalidDataError("there is no user with usable events, or no valid product")
 
-    def require_covered(self, predictions: DataFrame) -> None:
-        """Fail unless exactly these users have predictions, each for exactly these products."""
+    def require_covered(self, predictions: DataFrame) -> int:
+        """Fail unless exactly these users have predictions, each for exactly these products.
+
+        Returns the number of predictions, all of which the check has counted.
+        """
         is_whole = f"products.n = {self._products.n} AND products.digest = {self._products.digest}L"
         found = (
             predictions.groupBy("user_id")
@@ -36,3 +41,4 @@ class FullGrid:
                 f"predictions do not cover {self._users.n} users times {self._products.n} products:"
                 f" they have {found.users.n} users, {found.whole} of them with all products"
             )
+        return found.whole * self._products.n

@@ -58,12 +58,16 @@ def stale_keys(serving: DataFrame, predictions: DataFrame) -> DataFrame:
 def count_outside_grid(serving: DataFrame, users: DataFrame, products: DataFrame) -> int:
     """The number of `stale_keys` against all `users` times all `products`, which stays unbuilt."""
     listed = products.selectExpr("product_id", "true AS has_product")
-    active = users.selectExpr("user_id", "true AS has_user").distinct()
+    active = users.selectExpr("user_id", "user_id IS NOT NULL AS has_user")
+    counts = columns(
+        stored="count(is_stored)", still_listed="count(has_product)", has_user="max(has_user)"
+    )
     per_user = (
         serving.join(listed, "product_id", "left")
+        .selectExpr("user_id", "has_product", "true AS is_stored")
+        .unionByName(active, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(*columns(stored="count(*)", still_listed="count(has_product)"))
-        .join(active, "user_id", "left")
+        .agg(*counts)
     )
     return per_user.selectExpr("sum(stored - if(has_user, still_listed, 0))").first()[0] or 0
 

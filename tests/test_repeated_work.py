@@ -3,13 +3,18 @@
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from cartcast.errors import PublishError
 from cartcast.jobs.cycle import run_cycle
+from cartcast.jobs.predict import batch_predict
+from cartcast.jobs.serving_table import ServingTable
 from cartcast.jobs.train import train_model
 from cartcast.operators import training
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import observed_pairs
 from cartcast.operators.features import FeatureGrid, shared_features, training_rows
+from cartcast.operators.serving_changes import count_outside_grid
 from cartcast.sources.registry import ModelRegistry
+from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.tables import Tables
 from tests import odd_tables
 from tests.support import Stop, assert_same_rows
@@ -84,3 +89,41 @@ def test_shared_features_give_the_same_rows_for_odd_and_empty_tables(make_tables
     features = shared_features(pairs, catalog)
     assert_same_rows(training_rows(features, catalog), training_rows(pairs, catalog))
     assert_same_rows(FeatureGrid(features, catalog).rows(), FeatureGrid(pairs, catalog).rows())
+
+
+def test_prediction_finds_users_and_products_once_and_reads_back_once(tables, output, actions):
+    batch_predict(tables, output)
+    assert having(actions, "purchased#", "keys=[user_id#", "functions=[]") == ["checkpoint"]
+    assert having(actions, "FileScan parquet [product_id#", "functions=[]") == ["checkpoint"]
+    assert "count" not in having(actions, "FileScan parquet [user_id#")
+
+
+def test_a_row_lost_in_storing_still_stops_the_prediction(tables, output, monkeypatch):
+    ServingTable(output).start_from(tables)
+    read = KeyedTable._read
+    with monkeypatch.context() as faulty, pytest.raises(PublishError):
+        faulty.setattr(KeyedTable, "_read", lambda *arguments: read(*arguments).offset(1))
+        batch_predict(tables, output)
+    assert (output / "snapshots").children() == []
+    assert_same_rows(ServingTable(output).read(), tables.serving_predictions)
+
+
+@pytest.mark.parametrize("rows", [odd_tables.PRODUCTS + ODD_LISTINGS, []], ids=["odd", "empty"])
+def test_a_materialized_catalog_has_the_same_products(make_tables, rows):
+    catalog = Catalog(make_tables(products=rows).products)
+    stored = catalog.materialized()
+    assert_same_rows(stored.products, catalog.products)
+    assert_same_rows(stored.valid, catalog.valid)
+
+
+def test_null_and_repeated_keys_count_as_stale_row_by_row(make_tables):
+    kept, stale = [("a", "p")] * 2, [(None, "p"), ("a", None), ("", "p"), *[("gone", "p")] * 2]
+    tables = make_tables(
+        serving_predictions=kept + stale,
+        shop_events=[("a",), ("a",), ("new",), (None,)],
+        products=[("p",)],
+    )
+    stored, users, products = tables.serving_predictions, tables.shop_events, tables.products
+    assert count_outside_grid(stored, users, products) == len(stale)
+    assert count_outside_grid(stored, users.limit(0), products) == len(kept + stale)
+    assert count_outside_grid(stored.limit(0), users, products) == 0

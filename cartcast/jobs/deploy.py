promote_model_job: stop shuffling the same rows again

Symptom: A promotion shuffled 209 MB for 0.06 GB of input, and more with every approved version.
Evidence: Pair features were shuffled twice (25 and 31 MB), the users' histories once for each table written (5 x 10 MB), and all old and new serving keys for the stale count (56 MB).
Fix: The catalog, the features and the grid's layout are checkpointed once and shared. stale_keys looks the old keys up in the users and products of the verified grid, so the new rows are not shuffled. Product ids are broadcast only if the catalog measures small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1438 -> 971 s, shuffle 2.34 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.59 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 5093 -> 3639 s, shuffle 14.47 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.21 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 1376 -> 1019 s, shuffle 2.24 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.56 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -16,7 +16,7 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.coverage import FullGrid
 from cartcast.operators.evaluation import compare_versions
 from cartcast.operators.events import all_pairs, observed_pairs
-from cartcast.operators.features import FeatureGrid, training_rows
+from cartcast.operators.features import FeatureGrid, shared_features, training_rows
 from cartcast.operators.scoring import with_score
 from cartcast.sources.registry import ModelRegistry, registered_models
 from cartcast.sources.scratch import materialize
@@ -72,7 +72,7 @@ def promote_models(
     registry, serving = ModelRegistry(output / "models"), ServingTable(output)
     if tables.has("model_versions"):
         registry.register_all(tables.model_versions)
-    catalog = Catalog(tables.products)
+    catalog = Catalog(tables.products).materialized()
     catalog.require_storable()
     if versions is None:
         known = registered_models(registry.as_table())
@@ -81,17 +81,18 @@ def promote_models(
 
     own = tables.with_paths(model_versions=registry.folder.path)
     pairs = materialize(observed_pairs(tables.shop_events))
-    training, models = training_rows(pairs, catalog), own.model_versions
+    features = shared_features(pairs, catalog)
+    training, models = training_rows(features, catalog), own.model_versions
     comparison, grid, _ = concurrently(
         tables.spark,
         lambda: materialize(compare_versions(training, models, registered_models(models))),
-        lambda: FeatureGrid(pairs, catalog),
+        lambda: FeatureGrid(features, catalog).materialized(),
         lambda: serving.start_from(tables),
     )
     scores = score_versions(own, output, grid=grid)
     best = comparison.where("is_best").first()
     if best:
         predictions = with_score(grid.rows(), registry.load(best.model_version).model)
-        serving.replace(predictions, before_publishing=FullGrid(pairs, catalog).require_covered)
+        serving.replace(predictions, covering=FullGrid(pairs, catalog))
         registry.serve(best.model_version)
     return Promotion(comparison, scores, best.model_version if best else None)

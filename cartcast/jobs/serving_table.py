@@ -63,7 +63,7 @@ class ServingTable:
 
         self._table.replace(rows, verify)
         if stale_rows is None:
-            stale_rows = stale_keys(before, self.read()).count()
+            stale_rows = stale_keys(before, covering or self.read()).count()
         done = Replacement(incoming.get["rows"], stale_rows)
         _log.info("replaced %s: %s", self._table.folder, done)
         return done

@@ -17,6 +17,7 @@ class FullGrid:
     """The `users` of the observed `pairs` times the valid products. Fails if there are none."""
 
     def __init__(self, pairs: DataFrame, catalog: Catalog) -> None:
+        self.catalog = catalog
         users = pairs.select("user_id").distinct()
         self.users, measured = materialize_measured(users, census=_census("user_id"))
         self._users = measured["census"]
@@ -24,6 +25,11 @@ class FullGrid:
         if not self._users.n * self._products.n:
             raise InvalidDataError("there is no user with usable events, or no valid product")
 
+    @property
+    def id_count(self) -> int:
+        """The number of users and products together."""
+        return self._users.n + self._products.n
+
     def require_covered(self, predictions: DataFrame) -> int:
         """Fail unless exactly these users have predictions, each for exactly these products.
 

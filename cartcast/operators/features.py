@@ -1,6 +1,7 @@
 """The five model features, built once for training, scoring and drift monitoring alike."""
 
 import math
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,12 +100,19 @@ class FeatureGrid:
             top_affinity_category="max(top_affinity_category)",
             history=f"map_from_entries(collect_list({entry}))",
         )
-        self._profiles, measured = materialize_measured(
+        profiles, measured = materialize_measured(
             pair_features(pairs, catalog).groupBy("user_id", F.expr(self._block)).agg(*profile),
             rows="count(*)",
         )
         spark, max_rows = pairs.sparkSession, measured["rows"] * catalog.max_products
         self._tasks = min(1 + max_rows // max_group_rows(spark), parallelism(spark))
+        self._layout = self._lay_out(profiles)
+
+    def materialized(self) -> "FeatureGrid":
+        """The same grid with its compact rows laid out only once, for a job that reads it often."""
+        stored = copy(self)
+        stored._layout = materialize(self._layout)
+        return stored
 
     def rows(self, *further_columns: str) -> DataFrame:
         """The grid, with users in descending ranges so that a sorted export needs no shuffle."""
@@ -128,24 +136,24 @@ class FeatureGrid:
     def _products(self) -> DataFrame:
         return self._catalog.broadcast_if_small(self._catalog.valid.selectExpr("*", self._block))
 
-    def _user_blocks(self) -> DataFrame:
-        """One row for every user and every block."""
+    def _lay_out(self, profiles: DataFrame) -> DataFrame:
+        """The histories in descending ranges of users, each with the blocks that it serves."""
         by_block = "OVER (PARTITION BY user_id ORDER BY block)"
         # A row also stands in for the untouched blocks next to it, whose products its map lacks.
-        return (
-            self._profiles.repartitionByRange(self._tasks, F.desc("user_id"))
-            .selectExpr(
-                "user_id",
-                "is_cold_start",
-                "history",
-                "max(top_affinity_category) OVER (PARTITION BY user_id) AS top_affinity_category",
-                f"if(lag(block) {by_block} IS NULL, 0, block) AS first_block",
-                f"lead(block, 1, {self._blocks}) {by_block} - 1 AS last_block",
-            )
-            .selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
-            .withColumn("task", F.spark_partition_id())
+        return profiles.repartitionByRange(self._tasks, F.desc("user_id")).selectExpr(
+            "user_id",
+            "is_cold_start",
+            "history",
+            "max(top_affinity_category) OVER (PARTITION BY user_id) AS top_affinity_category",
+            f"if(lag(block) {by_block} IS NULL, 0, block) AS first_block",
+            f"lead(block, 1, {self._blocks}) {by_block} - 1 AS last_block",
         )
 
+    def _user_blocks(self) -> DataFrame:
+        """One row for every user and every block."""
+        blocks = self._layout.selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
+        return blocks.withColumn("task", F.spark_partition_id())
+
     def _with_products(self, user_blocks: DataFrame, *further_columns: str) -> DataFrame:
         if self._catalog.is_small:
             grid = user_blocks.join(self._products(), "block")

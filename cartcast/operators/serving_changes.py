@@ -7,8 +7,9 @@ broadcast, so the joins here ask for a sort-merge.
 from pyspark.sql import DataFrame
 
 from cartcast.functions.sql import columns, once
+from cartcast.operators.coverage import FullGrid
 from cartcast.operators.features import FeatureGrid
-from cartcast.operators.skew import in_tasks
+from cartcast.operators.skew import Salting, in_tasks
 from cartcast.schemas import DECIMAL_COLUMNS, PAIR, PREDICTIONS, PRODUCT_FEATURES, STORED_DECIMAL
 
 # Half a unit of the last stored place is lost in storing; a whole unit is a real change.
@@ -48,13 +49,37 @@ def change_set(serving: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def stale_keys(serving: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The stored keys that `predictions` no longer has."""
+def stale_keys(serving: DataFrame, predictions: DataFrame | FullGrid) -> DataFrame:
+    """The stored keys that `predictions` no longer has.
+
+    Predictions that cover a full grid may be given as that grid. It lacks a key just when it lacks
+    the user or the product, so only those ids are joined and the predictions are not shuffled.
+    """
+    if isinstance(predictions, FullGrid):
+        return _lacking_an_id(serving.select(*PAIR), predictions)
     row_count = serving.count() + predictions.count()
     current = in_tasks(predictions.select(*PAIR), PAIR, row_count).hint("merge")
     return serving.select(*PAIR).join(current, list(PAIR), "left_anti")
 
 
+def _lacking_an_id(keys: DataFrame, grid: FullGrid) -> DataFrame:
+    """The `keys` whose user or product is not in the grid."""
+    row_count = keys.count() + grid.id_count
+
+    def look_up(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+        return Salting(keys, [key]).join(rows, ids.hint("merge"), PAIR, "left", row_count)
+
+    listed = grid.catalog.valid.selectExpr("product_id", "true AS has_product").distinct()
+    active = grid.users.selectExpr("user_id", "true AS has_user")
+    # Products go first, so that a count of the result shuffles a flag in place of their ids.
+    if grid.catalog.is_small:
+        marked = keys.join(listed.hint("broadcast"), "product_id", "left")
+    else:
+        marked = look_up(keys, listed, "product_id")
+    marked = look_up(marked, active, "user_id")
+    return marked.where("has_user IS NULL OR has_product IS NULL").select(*PAIR)
+
+
 def count_outside_grid(serving: DataFrame, users: DataFrame, products: DataFrame) -> int:
     """The number of `stale_keys` against all `users` times all `products`, which stays unbuilt."""
     listed = products.selectExpr("product_id", "true AS has_product")

@@ -5,14 +5,16 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from cartcast.errors import PublishError
 from cartcast.jobs.cycle import run_cycle
+from cartcast.jobs.deploy import promote_models
 from cartcast.jobs.predict import batch_predict
 from cartcast.jobs.serving_table import ServingTable
 from cartcast.jobs.train import train_model
 from cartcast.operators import training
 from cartcast.operators.catalog import Catalog
+from cartcast.operators.coverage import FullGrid
 from cartcast.operators.events import observed_pairs
 from cartcast.operators.features import FeatureGrid, shared_features, training_rows
-from cartcast.operators.serving_changes import count_outside_grid
+from cartcast.operators.serving_changes import count_outside_grid, stale_keys
 from cartcast.sources.registry import ModelRegistry
 from cartcast.sources.sinks import KeyedTable
 from cartcast.sources.tables import Tables
@@ -88,7 +90,9 @@ def test_shared_features_give_the_same_rows_for_odd_and_empty_tables(make_tables
     pairs, catalog = observed_pairs(tables.shop_events), Catalog(tables.products)
     features = shared_features(pairs, catalog)
     assert_same_rows(training_rows(features, catalog), training_rows(pairs, catalog))
-    assert_same_rows(FeatureGrid(features, catalog).rows(), FeatureGrid(pairs, catalog).rows())
+    grid, expected = FeatureGrid(features, catalog), FeatureGrid(pairs, catalog).rows().toArrow()
+    assert_same_rows(grid.rows(), expected)
+    assert_same_rows(grid.materialized().rows(), expected)
 
 
 def test_prediction_finds_users_and_products_once_and_reads_back_once(tables, output, actions):
@@ -127,3 +131,28 @@ def test_null_and_repeated_keys_count_as_stale_row_by_row(make_tables):
     assert count_outside_grid(stored, users, products) == len(stale)
     assert count_outside_grid(stored, users.limit(0), products) == len(kept + stale)
     assert count_outside_grid(stored.limit(0), users, products) == 0
+
+
+def test_promotion_shuffles_features_and_histories_once_and_scores_never(tables, output, actions):
+    assert promote_models(tables, output).served_version is not None
+    assert having(actions, "AS votes") == ["checkpoint"]
+    assert having(actions, "lead(block") == ["checkpoint"]
+    assert having(actions, "LeftAnti") == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_full_grid_leaves_the_same_keys_stale_as_its_rows(
+    tables, make_tables, monkeypatch, either_plan, broadcast_bytes
+):
+    monkeypatch.setattr("cartcast.operators.catalog._BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("cartcast.operators.features._PRODUCTS_PER_BLOCK", 5)
+    users = [*odd_tables.USERS[:3], *odd_tables.ODD_USERS, "u_gone"]
+    products = odd_tables.PRODUCT_IDS + odd_tables.ODD_PRODUCTS
+    keys = [(user, product) for user in users for product in products]
+    stored = make_tables(serving_predictions=keys + keys[::7]).serving_predictions
+    pairs, catalog = observed_pairs(tables.shop_events), Catalog(tables.products)
+    grid = FullGrid(pairs, catalog)
+    expected = stale_keys(stored, FeatureGrid(pairs, catalog).materialized().rows()).collect()
+    assert 0 < len(expected) < len(keys)
+    assert_same_rows(stale_keys(stored, grid), expected)
+    assert stale_keys(stored.limit(0), grid).isEmpty()
